@@ -1,0 +1,86 @@
+"""Rosters over time, and what their bands imply before any cat is weighed."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from boxwatch.operators import bands
+from boxwatch.operators.timeline import with_preceding
+
+_ENTRY = ["account_id", "removed", "cat_name", "avg_weight", "weight_range"]
+
+
+def as_unedited(cats: DataFrame) -> DataFrame:
+    """The configured cats in the shape of edits. Their null `edited_at` sorts before any real one."""
+    return cats.withColumns(
+        {"edit_id": F.lit(None).cast("long"), "edited_at": F.lit(None).cast("timestamp"), "removed": F.lit(False)}
+    )
+
+
+def deciding_edits(edits: DataFrame, *further_keys: str) -> DataFrame:
+    """Each cat's latest edit; of several at one instant, the one that arrived last."""
+    latest = F.max(F.struct("edited_at", "edit_id", *_ENTRY)).alias("latest")
+    return edits.groupBy("cat_id", *further_keys).agg(latest).select("cat_id", "latest.*")
+
+
+def roster_versions(cats: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every entry that a cat has had, from `valid_from` to just before `valid_until`; null is open."""
+    changes = deciding_edits(edits, "edited_at").withColumnRenamed("edited_at", "ts")
+    edited = with_preceding(changes, ["cat_id"], "valid_until", F.min, F.col("ts"), backwards=True)
+    first_edits = edits.groupBy("cat_id").agg(F.min("edited_at").alias("valid_until"))
+    return (
+        edited.where(~F.col("removed"))
+        .drop("removed")
+        .withColumnRenamed("ts", "valid_from")
+        .unionByName(cats.join(first_edits, "cat_id", "left"), allowMissingColumns=True)
+    )
+
+
+def attribute_as_of(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """Give each `weight` to a cat by the versions in force at its `ts`, adding their name and edit."""
+    carry, ts = ["cat_name", "edit_id"], F.col("ts")
+    index = bands.band_index(versions, carry, apart_by=["valid_from", "valid_until"])
+
+    def in_force(band):
+        return ~((ts < band["valid_from"]) | (ts >= band["valid_until"])).eqNullSafe(True)
+
+    candidates = bands.with_holding_bands(rows, index).withColumn("bands", F.filter("bands", in_force))
+    return bands.winning_cat(candidates, carry)
+
+
+def overlap_groups(cats: DataFrame) -> DataFrame:
+    """Add the id, size and extent of the group of bands that each cat's band is chained to.
+
+    In order of their lower ends, a band starts a new group if it lies above all earlier ones, so
+    no pairs of cats are formed. Equal bands are swept as one.
+    """
+    banded = bands.usable_bands(cats)
+    band = ["account_id", "low", "high"]
+    rising = Window.partitionBy("account_id").orderBy("low", "high")
+    group = Window.partitionBy("account_id", "group")
+    groups = (
+        banded.groupBy(*band)
+        .agg(F.min("cat_id").alias("first_cat"), F.count("*").alias("n_cats"))
+        .withColumn("after_gap", F.col("low") > F.max("high").over(rising.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("group", F.count_if("after_gap").over(rising))
+        .select(
+            *band,
+            F.min("first_cat").over(group).alias("group_id"),
+            F.sum("n_cats").over(group).alias("group_size"),
+            F.min("low").over(group).alias("group_low"),
+            F.max("high").over(group).alias("group_high"),
+        )
+    )
+    return banded.join(groups, band)
+
+
+def possible_winners(cats: DataFrame) -> DataFrame:
+    """The cats to which some weight would be attributed.
+
+    The winner changes only at the ends of bands, so it suffices to try each end, and the weights
+    just above it.
+    """
+    ends = bands.usable_bands(cats).select("account_id", F.explode(F.array("low", "high")).alias("weight")).distinct()
+    just_above = F.filter("bands", lambda band: band["high"] > F.col("weight"))
+    winners = F.concat(F.slice("bands", 1, 1), F.slice(just_above, 1, 1))
+    probed = bands.with_holding_bands(ends, bands.band_index(cats), spread_by="weight")
+    return probed.select(F.explode(winners["cat_id"]).alias("cat_id")).distinct()
