@@ -40,12 +40,15 @@ def cycle_count() -> Column:
     return F.regexp_extract("action", _FINAL_DIGITS, 1).try_cast("double")
 
 
+def with_status(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
+    """Add the `label` and `family` of known statuses; they are null for all other entries."""
+    coded = entries.withColumn("code", F.when(F.col("action_kind") == "status", F.col("action")))
+    return lookup(coded, status_codes, ["code"], ["device_id", "ts"], "left").drop("code")
+
+
 def interpret(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Add `event_type`, `value` and `raw`, and for entries that don't parse the `reason`."""
     kind, action = F.col("action_kind"), F.col("action")
-    # Other entries get a code that is not null, or the join would give them all one partition.
-    coded = entries.withColumn("code", F.when((kind == "status") & action.isNotNull(), action).otherwise(""))
-    labelled = lookup(coded, status_codes.select("code", "label"), ["code"], ["device_id", "ts"], "left")
     event_type = F.when(kind == "status", F.col("label")).when(is_text(WEIGHT), WEIGHT).when(is_text(COUNTER), COUNTER)
     reason = (
         F.when(F.col("ts").isNull(), "no_ts")
@@ -53,7 +56,7 @@ def interpret(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
         .when(action.isNull(), "no_action")
         .when(event_type.isNull(), F.concat(F.lit("unknown_"), kind))
     )
-    return labelled.select(
+    return with_status(entries, status_codes).select(
         *entries.columns,
         event_type.alias("event_type"),
         F.when(is_text(WEIGHT), pounds()).when(is_text(COUNTER), cycle_count()).alias("value"),
