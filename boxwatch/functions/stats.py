@@ -3,8 +3,13 @@
 Whether an alert fires must not change with the partitioning. Means that get rounded are therefore
 summed as whole numbers, and comparisons with a standard deviation treat values that differ only
 by floating-point error as equal.
+
+The whole numbers are held in doubles. These add exactly up to 2**53, and beyond that lose their last
+digits where a long would overflow and fail the job.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,19 +19,24 @@ MILLION = 1_000_000
 ROUNDING_ERROR = 1e-12
 
 
-def millionths(value: Column | str) -> Column:
+def next_double(value: str) -> Column:
+    """The least double above the value, which turns an included end into an excluded one.
+
+    See Rump, Zimmermann, Boldo and Melquiond, "Computing predecessor and successor in rounding to
+    nearest" (2009).
+    """
+    step = F.abs(value) * math.nextafter(2.0**-53, 1) + math.ulp(0.0)
+    return F.nanvl(F.col(value) + step, value)
+
+
+def millionths(value: str) -> Column:
     """The value as a whole number of millionths, which can be summed without error."""
-    value = F.col(value) if isinstance(value, str) else value
-    whole = F.rint(value)
-    fraction = F.rint((value - whole) * MILLION).try_cast("long")
-    return whole.try_cast("long").cast("decimal(19,0)") * MILLION + fraction
+    return F.rint(F.col(value) * MILLION)
 
 
 def mean_in_hundredths(total_millionths: Column, count: Column) -> Column:
     """The exact mean as a whole number of hundredths, halves away from zero; null without values."""
-    divisor = F.nullif(count, F.lit(0)) * (MILLION // 100)
-    magnitude = F.call_function("div", F.abs(total_millionths) * 2 + divisor, divisor * 2)
-    return F.when(total_millionths < 0, -magnitude).otherwise(magnitude)
+    return F.round(F.try_divide(total_millionths, count * (MILLION / 100)))
 
 
 def within_deviations(value: Column, mean: Column, deviation: Column, multiplier: Column | float) -> Column:
@@ -57,8 +67,8 @@ def least_squares_slope(x: Column, y: Column) -> Column:
 
 
 def moments(whole_number: str) -> list[Column]:
-    """Aggregates `n`, `total` and `squares`. Being exact, they can be added up across groups."""
-    value = F.col(whole_number).cast("decimal(18,0)")
+    """Aggregates `n`, `total` and `squares`, which can be added up across groups."""
+    value = F.col(whole_number).cast("double")
     return [F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")]
 
 
@@ -68,11 +78,11 @@ def summed_moments() -> list[Column]:
 
 
 def mean_of_moments() -> Column:
-    return F.try_divide(F.col("total").cast("double"), F.col("n"))
+    return F.try_divide("total", "n")
 
 
 def deviation_of_moments() -> Column:
     """The sample standard deviation: null for one value, and exactly 0 if all are equal."""
     n, total = F.col("n"), F.col("total")
-    scatter = (n * F.col("squares") - total * total).cast("double")
+    scatter = F.abs(n * F.col("squares") - total * total)
     return F.sqrt(F.try_divide(scatter, n.cast("double") * (n - 1)))

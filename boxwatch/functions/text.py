@@ -18,7 +18,7 @@ def stripped(text: Column) -> Column:
 
 def pounds_text(pounds: str) -> Column:
     """A number rounded to hundredths, in its shortest form with a decimal: 0.65, 0.6, 12.0."""
-    return F.regexp_replace(F.col(pounds).cast("decimal(20,2)").cast("string"), "0$", "")
+    return F.regexp_replace(F.col(pounds).try_cast("decimal(38,2)").cast("string"), "0$", "")
 
 
 def joined_in_order(text: Column | str, order: Column | str, separator: str) -> Column:

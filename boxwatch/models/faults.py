@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before, midnight, utc_date
 from boxwatch.models.logistic import learned_chance
+from boxwatch.operators.boxes import with_model
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX, is_status, with_status
-from boxwatch.plans.devices import with_model
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables

@@ -2,6 +2,9 @@
 
 A box reports weights but not who was weighed. Each cat has a band around its usual weight, and a
 weight goes to the cat whose band holds it. Where bands overlap, the cat configured last wins.
+
+Overlaps are settled once, on the roster: each account's weight scale is cut into pieces that have
+one winner. A reading then matches at most one piece, in a plain join that needs no regrouping.
 """
 
 from collections.abc import Sequence
@@ -9,74 +12,101 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxwatch.functions.stats import next_double
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import weights
 
-# Bands are indexed by cells of the weight scale. The first and last cell are open-ended, so that
+# Pieces are indexed by cells of the weight scale. The first and last cell are open-ended, so that
 # even an absurdly wide band covers few of them.
 _CELL_POUNDS = 2.0
 _LAST_CELL = 20.0
 
-
-def weight_cell(weight: str) -> Column:
-    return F.greatest(F.least(F.col(weight) / _CELL_POUNDS, F.lit(_LAST_CELL)), F.lit(0.0)).cast("int")
+_ACCOUNT = ("account_id",)
 
 
 def with_band(cats: DataFrame) -> DataFrame:
     """Add the band's ends `low` and `high`. Both are null for a missing weight or a negative range."""
-    centre, reach = F.col("avg_weight"), F.col("weight_range")
-    low, high = centre - reach, centre + reach
-    usable = (reach >= 0) & ~F.isnan(low) & ~F.isnan(high)
-    return cats.withColumns({"low": F.when(usable, low), "high": F.when(usable, high)})
+    usable, ends = _band()
+    return cats.withColumns({name: F.when(usable, end) for name, end in ends.items()})
 
 
 def usable_bands(cats: DataFrame) -> DataFrame:
-    return with_band(cats).where(F.col("low").isNotNull())
+    """The cats that have a band, with its ends `low` and `high`."""
+    usable, ends = _band()
+    return cats.where(usable).withColumns(ends)
 
 
-def band_index(cats: DataFrame, carry: Sequence[str] = (), apart_by: Sequence[str] = ()) -> DataFrame:
-    """Per account and weight cell, the different bands that reach into it, the winning one first.
+def band_pieces(cats: DataFrame, carry: Sequence[str] = (), roster: Sequence[str] = _ACCOUNT) -> DataFrame:
+    """Per roster and `cell`, the disjoint ranges [`piece_from`, `piece_until`) and the `cat_id` that wins each.
 
-    Cats with the same band are folded into one entry, which names the winner among them and counts
-    them in `n_cats`. The lists so stay short however many cats an account has, and a weight is
-    joined to one row. `carry` names further columns of the winner to keep, and `apart_by` columns
-    that keep equal bands apart.
+    `roster` names the columns that tell rosters apart, and `carry` further columns of the winner to
+    keep. Cats with the same band are folded first, so a cell's list is as long as there are different
+    bands in it, however many cats share them.
     """
     distinct_bands = (
         usable_bands(cats)
-        .groupBy("account_id", "low", "high", *apart_by)
-        .agg(F.max("cat_id").alias("cat_id"), F.count("*").alias("n_cats"), *[F.max_by(c, "cat_id").alias(c) for c in carry])
+        .groupBy(*roster, "low", "high")
+        .agg(F.max("cat_id").alias("cat_id"), *[F.max_by(name, "cat_id").alias(name) for name in carry])
     )
-    band = F.struct("cat_id", "low", "high", "n_cats", *apart_by, *carry)
+    band = F.struct("cat_id", F.col("low").alias("piece_from"), next_double("high").alias("piece_until"), *carry)
     return (
-        distinct_bands.withColumn("cell", F.explode(F.sequence(weight_cell("low"), weight_cell("high"))))
-        .groupBy("account_id", "cell")
-        .agg(F.sort_array(F.collect_list(band), asc=False).alias("bands"))
+        distinct_bands.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
+        .groupBy(*roster, "cell")
+        .agg(F.sort_array(F.collect_list(band)).alias("bands"))
+        .select(*roster, "cell", F.inline(F.aggregate("bands", F.slice("bands", 1, 0), _laid_over)))
     )
 
 
-def with_holding_bands(rows: DataFrame, index: DataFrame, spread_by: str = "ts") -> DataFrame:
-    """Add `bands`: the entries of the index that hold the row's `weight`; null or empty if none do."""
-    nearby = lookup(rows.withColumn("cell", weight_cell("weight")), index, ["account_id", "cell"], [spread_by], "left")
-    holding = F.filter("bands", lambda band: F.col("weight").between(band["low"], band["high"]))
-    return nearby.select(*rows.columns, holding.alias("bands"))
-
-
-def winning_cat(rows: DataFrame, carry: Sequence[str] = (), keep_unmatched: bool = False) -> DataFrame:
-    """Replace `bands` by the `cat_id` and the carried columns of the first of them."""
-    explode = F.explode_outer if keep_unmatched else F.explode
-    own = [name for name in rows.columns if name != "bands"]
-    winners = rows.select(*own, explode(F.slice("bands", 1, 1)).alias("band"))
-    return winners.select(*own, *[F.col("band")[name].alias(name) for name in ("cat_id", *carry)])
-
-
 def attribute(
-    rows: DataFrame, cats: DataFrame, carry: Sequence[str] = (), spread_by: str = "ts", keep_unmatched: bool = False
+    rows: DataFrame,
+    cats: DataFrame,
+    carry: Sequence[str] = (),
+    spread_by: str = "ts",
+    keep_unmatched: bool = False,
+    roster: Sequence[str] = _ACCOUNT,
 ) -> DataFrame:
     """Add the `cat_id` that each row's `weight` points to, and that cat's `carry` columns."""
-    return winning_cat(with_holding_bands(rows, band_index(cats, carry), spread_by), carry, keep_unmatched)
+    # No piece holds NaN. With a nullable weight, Spark would parse each text again for a null check.
+    weight = F.coalesce("weight", F.lit(float("nan")))
+    matched = lookup(
+        rows.withColumn("cell", _cell("weight")),
+        band_pieces(cats, carry, roster),
+        [*roster, "cell"],
+        [spread_by],
+        "left" if keep_unmatched else "inner",
+        where=(F.col("piece_from") <= weight) & (weight < F.col("piece_until")),
+    )
+    return matched.drop("cell", "piece_from", "piece_until")
 
 
 def cat_readings(entries: DataFrame, cats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The weights in raw log entries that belong to a cat. Each one counts as a visit of that cat."""
     return attribute(weights(entries), cats, carry)
+
+
+def possible_winners(cats: DataFrame) -> DataFrame:
+    """The `cat_id` of each cat to which some weight would be attributed.
+
+    Outside its cell a piece knows nothing of other bands, so it counts only if it reaches into it.
+    """
+    cell = F.col("cell")
+    in_cell = (_cell("piece_from") <= cell) & ((cell == 0) | (F.col("piece_until") > cell * _CELL_POUNDS))
+    return band_pieces(cats).where(in_cell).select("cat_id").distinct()
+
+
+def _band() -> tuple[Column, dict[str, Column]]:
+    centre, reach = F.col("avg_weight"), F.col("weight_range")
+    low, high = centre - reach, centre + reach
+    return centre.isNotNull() & (reach >= 0) & ~F.isnan(low) & ~F.isnan(high), {"low": low, "high": high}
+
+
+def _cell(weight: str) -> Column:
+    return F.greatest(F.least(F.col(weight) / _CELL_POUNDS, F.lit(_LAST_CELL)), F.lit(0.0)).cast("int")
+
+
+def _laid_over(pieces: Column, band: Column) -> Column:
+    """The band, and what it leaves uncovered of the earlier pieces on either side."""
+    start, end = "piece_from", "piece_until"
+    below = F.transform(pieces, lambda piece: piece.withField(end, F.least(piece[end], band[start])))
+    above = F.transform(pieces, lambda piece: piece.withField(start, F.greatest(piece[start], band[end])))
+    return F.filter(F.concat(below, F.array(band), above), lambda piece: piece[start] < piece[end])

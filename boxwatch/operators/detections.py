@@ -11,6 +11,7 @@ from boxwatch.operators import lookback, rules, sessions
 from boxwatch.operators.bands import attribute, cat_readings
 from boxwatch.operators.policy import Policy, window_seconds
 from boxwatch.operators.rules import ALERT_COLUMNS, Rule, raise_alerts
+from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
 
@@ -104,7 +105,7 @@ class Detector:
 
 def score_today(visits: DataFrame, run_date: date) -> DataFrame:
     """Score each cat's visits from the run date on against all its earlier ones."""
-    is_today = F.col("start_time") >= midnight(run_date)
+    visits, is_today = materialized(visits, "visits"), F.col("start_time") >= midnight(run_date)
     baselines = sessions.duration_baselines(visits.where(~is_today), ["cat_id"])
     return sessions.score_durations(visits.where(is_today), baselines, ["cat_id"])
 

@@ -1,13 +1,20 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 8
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[str], how: str = "inner") -> DataFrame:
-    """Join many rows to a much smaller table, as an inner, left or semi join.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    spread_by: list[str],
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """Join many rows to a much smaller table on `keys` and perhaps `where`, as an inner, left or semi join.
 
     The table is broadcast only if it is below the session's broadcast threshold. Otherwise the
     rows of each key are dealt to several tasks by a hash of `spread_by`, and the table is repeated
@@ -16,10 +23,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: list[s
     to split a partition that is still too large.
     """
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+        return _join(rows, F.broadcast(table), keys, where, how)
     dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [*keys, "salt"], how).drop("salt")
+    return _join(dealt, repeated, [*keys, "salt"], where, how).drop("salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -28,6 +35,15 @@ def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> D
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
 
 
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], where: Column | None, how: str) -> DataFrame:
+    if where is None:
+        return rows.join(table, keys, how)
+    others = {key: f"other_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in others.items()]
+    return rows.join(table.withColumnsRenamed(others), [*same_keys, where], how).drop(*others.values())
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
+    """PySpark has no call for a plan's estimated size, so this asks the JVM."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

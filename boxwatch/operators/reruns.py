@@ -14,8 +14,10 @@ from boxwatch.functions import stats
 from boxwatch.functions.clock import HOUR, days_before, midnight, period_start, seconds_between, shifted, utc_date
 from boxwatch.operators import rules, sessions
 from boxwatch.operators.bands import attribute, cat_readings
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.settings import Settings
+from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
 FIRST_RUN = 1
@@ -55,8 +57,10 @@ def _spikes(readings: DataFrame, settings: Settings) -> DataFrame:
 def _unusual_visits(entries: DataFrame, tables: Tables, today: Column, settings: Settings) -> DataFrame:
     span = ["first_run", "last_run"]
     marks = _per_span_of_runs(sessions.Markers.listed_in(tables.status_codes).marks(entries))
-    completed = sessions.completed(sessions.sessionize(marks, ["account_id", *span]))
-    visits = attribute(sessions.as_visits(completed, tables.accounts), tables.cats, spread_by="start_time")
+    started = sessions.sessionize(marks, ["account_id", *span], HotKeys(entries, ["account_id"]))
+    completed = sessions.as_visits(sessions.completed(started), tables.accounts)
+    attributed = attribute(completed, tables.cats, spread_by="start_time")
+    visits = materialized(attributed.select("cat_id", *span, "start_time", "duration_s"), "visits")
     each_run, is_today = F.explode(F.sequence(*span)), F.col("start_time") >= today
     baselines = (
         sessions.duration_baselines(visits.where(~is_today), ["cat_id", *span])
@@ -64,9 +68,12 @@ def _unusual_visits(entries: DataFrame, tables: Tables, today: Column, settings:
         .groupBy("cat_id", "run")
         .agg(*stats.summed_moments())
     )
-    scored = sessions.score_durations(visits.where(is_today).withColumn("run", each_run), baselines, ["cat_id", "run"])
-    return scored.where(stats.exceeds(F.col("z_score"), settings.duration_stddev_multiplier)).select(
-        "cat_id", F.col("start_time").alias("started_at"), "run", F.lit(rules.VISIT_DURATION.name).alias("rule_triggered")
+    todays = visits.where(is_today).withColumn("run", each_run)
+    return (
+        sessions.score_durations(todays, baselines, ["cat_id", "run"])
+        .where(stats.exceeds(F.col("z_score"), settings.duration_stddev_multiplier))
+        .select("cat_id", F.col("start_time").alias("started_at"), "run")
+        .withColumn("rule_triggered", F.lit(rules.VISIT_DURATION.name))
     )
 
 

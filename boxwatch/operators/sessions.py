@@ -6,14 +6,15 @@ the next, and the visit's length is estimated from the last cleaning cycle that
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
 from boxwatch.functions.clock import MINUTE, whole_seconds_between
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX, CAT_ENTERED, CYCLE_COMPLETE, WEIGHT, is_status, is_text, pounds
-from boxwatch.operators.timeline import segments, with_preceding
+from boxwatch.operators.timeline import SlicedTimelines, Timelines
 from boxwatch.settings import DEFAULT_CYCLE_DELAY
 
 
@@ -45,35 +46,39 @@ class Markers(NamedTuple):
         )
 
 
-def sessionize(marks: DataFrame, keys: list[str]) -> DataFrame:
+def sessionize(marks: DataFrame, keys: list[str], hot_keys: HotKeys | None = None) -> DataFrame:
     """One row per key and `start_time`, with the session's last `end_time` and its first `value`.
 
     Marks have `ts`, `is_start`, `is_end` and `value`; of values at one instant the smallest counts.
     End and value are null if the session has none. With no keys, the whole table is one timeline.
+    Pass `hot_keys` if they are cheaper to find in the table that the marks come from.
     """
-    instants = marks.groupBy(*keys, "ts").agg(
-        F.max("is_start").alias("is_start"),
-        F.when(F.max("is_end"), F.col("ts")).alias("end_time"),
-        F.min("value").alias("value"),
-    )
-    instants = instants.withColumn("value_at", F.when(F.col("value").isNotNull(), F.col("ts")))
-    folds = [
-        F.max("end_time").alias("end_time"),
-        F.min_by("value", "value_at").alias("value"),
-        F.min("value_at").alias("value_at"),
-    ]
-    return (
-        segments(instants, keys, F.col("is_start"), folds)
-        .where(F.col("marker_at").isNotNull())
-        .select(*keys, F.col("marker_at").alias("start_time"), "end_time", "value")
-    )
+    if keys:
+        sessions = (hot_keys or HotKeys(marks, keys)).route(
+            marks, ordinary=lambda part: _whole_sessions(part, keys), hot=lambda part: _sliced_sessions(part, keys)
+        )
+    else:
+        sessions = _sliced_sessions(marks, keys)
+    return sessions.where(F.col("start_time").isNotNull())
 
 
-def session_numbers(events: DataFrame, keys: list[str], is_start: Column) -> DataFrame:
+def session_numbers(events: DataFrame, timelines: Timelines, is_start: Column) -> DataFrame:
     """Per key and instant, `session_id`: the number of starts up to that instant, repeats included."""
-    instants = events.groupBy(*keys, "ts").agg(F.count_if(is_start).alias("starts"))
-    counted = with_preceding(instants, keys, "earlier", F.sum, F.col("starts"))
-    return counted.select(*keys, "ts", (F.zeroifnull("earlier") + F.col("starts")).alias("session_id"))
+    instants = timelines.instants(events, F.count_if(is_start).alias("starts"))
+    counted = timelines.with_preceding(instants, "earlier", F.sum, F.col("starts"))
+    return counted.select(*timelines.keys, "ts", (F.zeroifnull("earlier") + F.col("starts")).alias("session_id"))
+
+
+def with_session_numbers(
+    events: DataFrame, keys: list[str], is_start: Column, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Add its instant's `session_id` to every event."""
+    starts_so_far = F.count_if(is_start).over(Window.partitionBy(*keys).orderBy("ts"))
+    return (hot_keys or HotKeys(events, keys)).route(
+        events,
+        ordinary=lambda part: part.withColumn("session_id", starts_so_far),
+        hot=lambda part: part.join(session_numbers(part, SlicedTimelines(keys), is_start), [*keys, "ts"]),
+    )
 
 
 def net_duration(delay_minutes: Column) -> Column:
@@ -96,12 +101,16 @@ def completed(sessions: DataFrame) -> DataFrame:
     return sessions.where(F.col("end_time").isNotNull())
 
 
+def logged_sessions(entries: DataFrame, status_codes: DataFrame, keys: list[str] = BOX) -> DataFrame:
+    """The sessions in raw log entries, per box unless told otherwise."""
+    return sessionize(Markers.listed_in(status_codes).marks(entries), keys, HotKeys(entries, keys))
+
+
 def completed_visits(
     entries: DataFrame, status_codes: DataFrame, accounts: DataFrame, keys: list[str] = BOX
 ) -> DataFrame:
-    """The visits in raw log entries that ended in a cleaning cycle, per box unless told otherwise."""
-    marks = Markers.listed_in(status_codes).marks(entries)
-    return as_visits(completed(sessionize(marks, keys)), accounts)
+    """The visits in raw log entries that ended in a cleaning cycle."""
+    return as_visits(completed(logged_sessions(entries, status_codes, keys)), accounts)
 
 
 def duration_baselines(visits: DataFrame, keys: list[str | Column]) -> DataFrame:
@@ -123,3 +132,34 @@ def score_durations(visits: DataFrame, baselines: DataFrame, keys: list[str]) ->
             "z_score": stats.z_score(F.col("duration_s"), F.col("baseline_mean"), F.col("baseline_sd")),
         }
     )
+
+
+def _whole_sessions(marks: DataFrame, keys: list[str]) -> DataFrame:
+    ts, value = F.col("ts"), F.col("value")
+    in_order = Window.partitionBy(*keys).orderBy(ts, F.desc("is_start"), value)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    placed = marks.withColumns(
+        {"start_time": F.max(F.when(F.col("is_start"), ts)).over(so_far), "place": F.row_number().over(so_far)}
+    )
+    return placed.groupBy(*keys, "start_time").agg(
+        F.max(F.when(F.col("is_end"), ts)).alias("end_time"),
+        F.min_by(value, F.when(value.isNotNull(), F.col("place"))).alias("value"),
+    )
+
+
+def _sliced_sessions(marks: DataFrame, keys: list[str]) -> DataFrame:
+    timelines, ts = SlicedTimelines(keys), F.col("ts")
+    instants = timelines.instants(
+        marks,
+        F.max("is_start").alias("is_start"),
+        F.when(F.max("is_end"), ts).alias("end_time"),
+        F.min("value").alias("value"),
+        F.when(F.min("value").isNotNull(), ts).alias("value_at"),
+    )
+    folds = [
+        F.max("end_time").alias("end_time"),
+        F.min_by("value", "value_at").alias("value"),
+        F.min("value_at").alias("value_at"),
+    ]
+    segments = timelines.segments(instants, F.col("is_start"), folds)
+    return segments.select(*keys, F.col("marker_at").alias("start_time"), "end_time", "value")

@@ -1,19 +1,18 @@
-"""Computations along each key's timeline that never put a whole key into one task.
+"""Computations along each key's timeline, for keys of any size.
 
-A window over a key, ordered by time, sends all rows of a busy account or box to one task. The
-operators here run such windows within one-hour slices, and then pass on between slices only what
-crosses their edges. A task so sees at most one hour's clock ticks, or two rows per hour of history.
-
-Their input has one row per key and instant, in a column `ts`. Aggregating to that grain first
-also removes repeated rows before they are shuffled.
+A window over a key, ordered by time, needs one shuffle, but sends all rows of a busy account or box
+to one task. `Timelines` does just that and serves ordinary keys. `SlicedTimelines` gives the same
+results for hot keys, and `along_timelines` runs a computation with the right one for each key.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import HOUR, period_number
+from boxwatch.operators.hot_keys import HotKeys
+from boxwatch.sources.scratch import materialized
 
 Fold = Callable[[Column], Column]
 
@@ -22,66 +21,110 @@ def time_slice(ts: str = "ts") -> Column:
     return period_number(ts, HOUR)
 
 
-def segments(
-    instants: DataFrame, keys: list[str], is_marker: Column, folds: list[Column], backwards: bool = False
-) -> DataFrame:
-    """Cut each timeline at its markers and aggregate the stretches between them.
+class Timelines:
+    """The timelines of keys whose rows fit into one task. Time is in the column `ts`."""
+
+    def __init__(self, keys: list[str]):
+        self.keys = keys
+
+    def instants(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per key and instant, which is the input that the other methods need."""
+        return rows.repartition(*self.keys).groupBy(*self.keys, "ts").agg(*aggregates)
+
+    def segments(self, instants: DataFrame, marker: Column, folds: list[Column], backwards: bool = False) -> DataFrame:
+        """Cut each timeline at the instants where `marker` is true, and aggregate the stretches between.
+
+        An instant belongs to the latest marker at or before it, or with `backwards` to the earliest
+        at or after it. The result has a row per key and `marker_at`, which is null for the instants
+        that have no such marker. Each of `folds` must be named like the column that it reads and
+        accept its own partial results, as `F.max("x").alias("x")` does.
+        """
+        marked = instants.withColumn("marker_at", F.when(marker, F.col("ts")))
+        placed = marked.withColumn("marker_at", _latest_marker(self.keys, backwards))
+        return placed.groupBy(*self.keys, "marker_at").agg(*folds)
+
+    def with_preceding(
+        self, instants: DataFrame, name: str, fold: Fold, value: Column, backwards: bool = False
+    ) -> DataFrame:
+        """Add the sum, minimum or maximum of `value` over all earlier instants of the key.
+
+        With `backwards` it is taken over all later instants. It is null if there are none.
+        """
+        return instants.withColumn(name, fold(value).over(_before(self.keys, "ts", backwards)))
+
 
-    An instant belongs to the latest marker at or before it, or with `backwards` to the earliest at
-    or after it. The result has a row per key and `marker_at`, which is null for the instants that
-    have no such marker. Each of `folds` must be named like the column that it reads and give the
-    same result when it is applied again to partial results, as `F.max("x").alias("x")` does.
+class SlicedTimelines(Timelines):
+    """Timelines that never meet in one task. Without keys, the whole table is one timeline.
+
+    Windows run within one-hour slices, and only what crosses their edges is passed on between them.
+    Repeated rows are folded before they are shuffled, so a task sees at most one hour's clock ticks
+    of a key, or two rows per hour of its history.
     """
-    in_order = F.desc("ts") if backwards else F.asc("ts")
-
-    def latest_marker(partition: str) -> Column:
-        so_far = Window.partitionBy(*keys, partition).orderBy(in_order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.last("marker_at", ignorenulls=True).over(so_far)
-
-    ends_slice = F.lead("ts").over(Window.partitionBy(*keys, "slice").orderBy(in_order)).isNull()
-    pieces = (
-        instants.withColumns({"slice": time_slice(), "marker_at": F.when(is_marker, F.col("ts"))})
-        .withColumns({"marker_at": latest_marker("slice"), "ends_slice": ends_slice})
-        .groupBy(*keys, "slice", "marker_at")
-        .agg(F.min("ts").alias("ts"), F.max("ends_slice").alias("ends_slice"), *folds)
-    )
-    # Pieces between two markers of a slice are whole and stay spread out. Only the first and last
-    # piece of each slice share a lane, in which they are joined to their neighbours.
-    is_whole = F.col("marker_at").isNotNull() & ~F.col("ends_slice")
-    return (
-        pieces.withColumn("lane", F.when(is_whole, F.col("slice")))
-        .withColumn("marker_at", latest_marker("lane"))
-        .groupBy(*keys, "lane", "marker_at")
-        .agg(*folds)
-        .drop("lane")
+
+    def instants(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        return rows.groupBy(*self.keys, "ts").agg(*aggregates)
+
+    def segments(self, instants: DataFrame, marker: Column, folds: list[Column], backwards: bool = False) -> DataFrame:
+        in_slice, in_lane = [*self.keys, "slice"], [*self.keys, "lane"]
+        ends_slice = F.lead("ts").over(_in_order(in_slice, "ts", backwards)).isNull()
+        pieces = (
+            instants.withColumns({"slice": time_slice(), "marker_at": F.when(marker, F.col("ts"))})
+            .withColumns({"marker_at": _latest_marker(in_slice, backwards), "ends_slice": ends_slice})
+            .groupBy(*in_slice, "marker_at")
+            .agg(F.min("ts").alias("ts"), F.max("ends_slice").alias("ends_slice"), *folds)
+        )
+        # Pieces between two markers of a slice are whole and stay spread out. Only the first and last
+        # piece of each slice share a lane, in which they are joined to their neighbours.
+        is_whole = F.col("marker_at").isNotNull() & ~F.col("ends_slice")
+        return (
+            pieces.withColumn("lane", F.when(is_whole, F.col("slice")))
+            .withColumn("marker_at", _latest_marker(in_lane, backwards))
+            .groupBy(*in_lane, "marker_at")
+            .agg(*folds)
+            .drop("lane")
+        )
+
+    def with_preceding(
+        self, instants: DataFrame, name: str, fold: Fold, value: Column, backwards: bool = False
+    ) -> DataFrame:
+        combine = {F.sum: _add, F.min: F.least, F.max: F.greatest}[fold]
+        in_slice = [*self.keys, "slice"]
+        sliced = materialized(instants, "instants").withColumn("slice", time_slice())
+        from_other_slices = (
+            sliced.groupBy(*in_slice)
+            .agg(fold(value).alias("carried"))
+            .withColumn("carried", fold(F.col("carried")).over(_before(self.keys, "slice", backwards)))
+        )
+        return (
+            sliced.withColumn(name, fold(value).over(_before(in_slice, "ts", backwards)))
+            .join(from_other_slices, in_slice)
+            .withColumn(name, combine(F.col(name), F.col("carried")))
+            .drop("slice", "carried")
+        )
+
+
+def along_timelines(
+    rows: DataFrame, keys: list[str], compute: Callable[[DataFrame, Timelines], DataFrame]
+) -> DataFrame:
+    """Apply `compute` to the rows of ordinary keys and to those of hot keys, each with its kind of timelines."""
+    return HotKeys(rows, keys).route(
+        rows,
+        ordinary=lambda part: compute(part, Timelines(keys)),
+        hot=lambda part: compute(part, SlicedTimelines(keys)),
     )
 
 
-def with_preceding(
-    instants: DataFrame, keys: list[str], name: str, fold: Fold, value: Column, backwards: bool = False
-) -> DataFrame:
-    """Add the sum, minimum or maximum of `value` over all earlier instants of the key.
+def _in_order(partition: list[str], order: str, backwards: bool) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(F.desc(order) if backwards else order)
 
-    With `backwards` it is taken over all later instants. It is null if there are none.
-    """
-    combine = {F.sum: _add, F.min: F.least, F.max: F.greatest}[fold]
-    direction = F.desc if backwards else F.asc
 
-    def before(partition: list[str], order: str):
-        return Window.partitionBy(*partition).orderBy(direction(order)).rowsBetween(Window.unboundedPreceding, -1)
+def _before(partition: list[str], order: str, backwards: bool) -> WindowSpec:
+    return _in_order(partition, order, backwards).rowsBetween(Window.unboundedPreceding, -1)
 
-    sliced = instants.withColumn("slice", time_slice())
-    from_other_slices = (
-        sliced.groupBy(*keys, "slice")
-        .agg(fold(value).alias("carried"))
-        .withColumn("carried", fold(F.col("carried")).over(before(keys, "slice")))
-    )
-    return (
-        sliced.withColumn(name, fold(value).over(before([*keys, "slice"], "ts")))
-        .join(from_other_slices, [*keys, "slice"])
-        .withColumn(name, combine(F.col(name), F.col("carried")))
-        .drop("slice", "carried")
-    )
+
+def _latest_marker(partition: list[str], backwards: bool) -> Column:
+    so_far = _in_order(partition, "ts", backwards).rowsBetween(Window.unboundedPreceding, 0)
+    return F.last("marker_at", ignorenulls=True).over(so_far)
 
 
 def _add(left: Column, right: Column) -> Column:

@@ -1,40 +1,33 @@
 """Reports on the boxes themselves. A box that is down, full or faulty can't watch a cat."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import seconds_between, utc_date
-from boxwatch.operators.joins import lookup
-from boxwatch.operators.parsing import BOX, COUNTER, CYCLE_COMPLETE, is_status, statuses, typed_events
-from boxwatch.operators.timeline import segments, time_slice, with_preceding
-from boxwatch.sources.scratch import materialized
+from boxwatch.operators import boxes
+from boxwatch.operators.parsing import statuses
 from boxwatch.sources.tables import Tables
 
 
 def device_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods from a box going offline or off until its next other status, if there was one."""
     tables = Tables(spark, data_dir)
-    instants = statuses(tables.activity_log, tables.status_codes).groupBy(*BOX, "ts").agg(
-        F.min(F.when(F.col("family") == "down", F.col("ts"))).alias("down_at")
-    )
-    is_up = F.col("down_at").isNull()
-    return (
-        segments(instants, BOX, is_up, [F.min("down_at").alias("down_at")], backwards=True)
-        .where(~is_up)
-        .select(*BOX, "down_at", F.col("marker_at").alias("up_at"))
-        .withColumn("down_seconds", seconds_between("down_at", "up_at"))
-    )
+    return boxes.outages(tables.activity_log, tables.status_codes)
 
 
 def fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Faults per thousand cleaning cycles for each firmware of a model, each model and the fleet."""
     tables = Tables(spark, data_dir)
     is_cycle, is_fault = F.col("code") == "CLEAN_CYCLE", F.col("family") == "fault"
-    # Other statuses only show that a box exists. Without their instants they fold before the shuffle.
-    entries = statuses(tables.activity_log, tables.status_codes).withColumn("ts", F.when(is_cycle | is_fault, F.col("ts")))
-    boxes = entries.distinct().groupBy("device_id").agg(F.count_if(is_cycle).alias("cycles"), F.count_if(is_fault).alias("faults"))
+    counts = (
+        statuses(tables.activity_log, tables.status_codes)
+        # Other statuses only show that a box exists. Without their instants they fold before the shuffle.
+        .withColumn("ts", F.when(is_cycle | is_fault, F.col("ts")))
+        .distinct()
+        .groupBy("device_id")
+        .agg(F.count_if(is_cycle).alias("cycles"), F.count_if(is_fault).alias("faults"))
+    )
     grain = F.when(F.grouping("model") == 1, "fleet").when(F.grouping("firmware") == 1, "model").otherwise("firmware")
-    rates = with_model(boxes, tables.devices, "cycles").rollup("model", "firmware").agg(
+    rates = boxes.with_model(counts, tables.devices, "cycles").rollup("model", "firmware").agg(
         grain.alias("grain"),
         F.count("*").alias("n_devices"),
         F.sum("cycles").alias("n_cycles"),
@@ -45,75 +38,11 @@ def fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cycle_counter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cycles per box and date by the lifetime counter, across resets, beside the logged completions.
-
-    Steps of the counter are summed within time slices first. Only the steps from one slice to the
-    next need the box's whole history, at one row per slice.
-    """
+    """Cycles per box and date by the lifetime counter, across resets, beside the logged completions."""
     tables = Tables(spark, data_dir)
-    events = typed_events(tables.activity_log, tables.status_codes)
-    instants = events.where(F.col("event_type").isin(COUNTER, CYCLE_COMPLETE)).groupBy(*BOX, "ts").agg(
-        F.max("value").alias("counter"), F.max(F.col("event_type") == CYCLE_COMPLETE).alias("completed")
-    )
-
-    def step(current: str, previous: str, timeline):
-        earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-        return F.col(current) - F.last(previous, ignorenulls=True).over(earlier)
-
-    read_at = F.when(F.col("counter").isNotNull(), F.col("ts"))
-    gain, is_reset = F.greatest("step", F.lit(0.0)), F.col("step") < 0
-    slices = (
-        instants.withColumn("slice", time_slice())
-        .withColumn("step", step("counter", "counter", Window.partitionBy(*BOX, "slice").orderBy("ts")))
-        .groupBy(*BOX, "slice", utc_date("ts").alias("cycle_date"))
-        .agg(
-            F.min_by("counter", read_at).alias("first"),
-            F.max_by("counter", read_at).alias("last"),
-            F.max(read_at).alias("last_at"),
-            F.sum(gain).alias("gained"),
-            F.count_if(is_reset).alias("resets"),
-            F.count_if("completed").alias("completions"),
-        )
-    )
-    return (
-        slices.withColumn("step", step("first", "last", Window.partitionBy(*BOX).orderBy("slice")))
-        .groupBy(*BOX, "cycle_date")
-        .agg(
-            F.sum(F.col("gained") + gain).alias("counted_cycles"),
-            (F.sum("resets") + F.count_if(is_reset)).alias("n_resets"),
-            F.max_by("last", "last_at").alias("last_counter"),
-            F.sum("completions").alias("logged_cycles"),
-        )
-        .where(F.col("last_counter").isNotNull())
-    )
+    return boxes.counted_cycles(tables.activity_log, tables.status_codes)
 
 
 def drawer_full_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each full waste drawer waited to be emptied, and how many cats entered meanwhile."""
-    codes = {"full": "DRAWER_FULL", "emptied": "EMPTY_CYCLE", "entered": "CAT_DETECTED"}
-    log = Tables(spark, data_dir).activity_log.where(F.col("ts").isNotNull() & is_status(*codes.values()))
-    instants = log.groupBy(*BOX, "ts").agg(*[F.max(F.col("action") == code).alias(flag) for flag, code in codes.items()])
-
-    # Entries are first folded into the few drawer events: those at the event, and all until the next.
-    is_drawer_event, entered = F.col("full") | F.col("emptied"), F.col("entered")
-    counted = instants.withColumns({"entries_at": (is_drawer_event & entered).cast("long"), "entries": entered.cast("long")})
-    folds = [F.max(flag).alias(flag) for flag in ("full", "emptied")] + [F.sum(n).alias(n) for n in ("entries_at", "entries")]
-    events = segments(counted, BOX, is_drawer_event, folds).withColumnRenamed("marker_at", "ts").dropna(subset="ts")
-
-    timeline = with_preceding(materialized(events, "drawer-events"), BOX, "later", F.sum, F.col("entries"), backwards=True)
-    timeline = timeline.withColumn("entries_left", F.col("entries") + F.zeroifnull("later"))
-    emptying = F.when(F.col("emptied"), F.struct("ts", "entries_left"))
-    waits = with_preceding(timeline, BOX, "next", F.min, emptying, backwards=True).where(F.col("full"))
-    return waits.select(
-        *BOX,
-        F.col("ts").alias("full_at"),
-        F.col("next.ts").alias("emptied_at"),
-        seconds_between("ts", "next.ts").alias("wait_seconds"),
-        (F.col("entries_left") - F.col("entries_at") - F.zeroifnull("next.entries_left")).alias("visits_meanwhile"),
-    )
-
-
-def with_model(rows: DataFrame, devices: DataFrame, spread_by: str) -> DataFrame:
-    """Add the box's `model` and `firmware`, each 'unknown' where the register doesn't say."""
-    register = devices.select("device_id", "model", "firmware")
-    return lookup(rows, register, ["device_id"], [spread_by], "left").fillna("unknown", ["model", "firmware"])
+    return boxes.drawer_waits(Tables(spark, data_dir).activity_log)

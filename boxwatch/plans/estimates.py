@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from boxwatch.functions.clock import each_date, utc_date, whole_seconds_between
 from boxwatch.operators import sessions
 from boxwatch.operators.bands import cat_readings
+from boxwatch.operators.boxes import with_model
 from boxwatch.operators.parsing import COUNTER, WEIGHT, is_text
-from boxwatch.plans.devices import with_model
 from boxwatch.sources.tables import Tables
 
 # A quantile is off by at most one part in this many of the group's rows.

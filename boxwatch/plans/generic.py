@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before, instant_to_wall_clock, wall_clock_to_instant
 from boxwatch.operators import lookback, sessions
+from boxwatch.operators.timeline import SlicedTimelines
 from boxwatch.settings import DEFAULT_CYCLE_DELAY, Settings
 from boxwatch.sources.tables import Tables
 
@@ -36,7 +37,7 @@ def unkeyed_marker_sessions(
         F.when((event_type == measurement) & ~F.isnan("value"), F.col("value")).alias("value"),
     )
     completed = sessions.completed(sessions.sessionize(marks, []))
-    numbers = sessions.session_numbers(marks.where("is_start"), [], F.col("is_start"))
+    numbers = sessions.session_numbers(marks.where("is_start"), SlicedTimelines([]), F.col("is_start"))
     band = F.coalesce(*[F.when(F.col("value").between(*ends), name) for name, ends in reversed(value_bands.items())])
     return completed.join(numbers.withColumnRenamed("ts", "start_time"), "start_time").select(
         "session_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import midnight
-from boxwatch.operators import bands, rosters
+from boxwatch.operators import bands, roster_history, sweeps
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX, statuses, weights
 from boxwatch.plans.periods import RUN_DATE
@@ -27,36 +27,27 @@ def attribute_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_readings_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `attribute_readings`, but by the roster as the owner's edits had left it at the time."""
     tables = Tables(spark, data_dir)
-    versions = rosters.roster_versions(tables.cats, tables.roster_edits)
-    readings = rosters.attribute_as_of(weights(tables.activity_log), versions)
+    readings = roster_history.attribute_as_of(weights(tables.activity_log), tables.cats, tables.roster_edits)
     return readings.select(*BOX, "ts", "weight", "cat_id", "cat_name", "edit_id")
 
 
 def attribution_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, how many weight readings are unreadable or fit no cat, one cat or several."""
     tables = Tables(spark, data_dir)
-    readings = bands.with_holding_bands(weights(tables.activity_log), bands.band_index(tables.cats))
-    n_cats = F.zeroifnull(F.aggregate("bands.n_cats", F.lit(0).cast("long"), lambda total, n: total + n))
-    fits = F.col("fits")
-    return (
-        readings.withColumn("fits", F.when(F.col("weight").isNotNull(), n_cats))
-        .groupBy("account_id")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(fits.isNull()).alias("n_unreadable"),
-            F.count_if(fits == 0).alias("n_unmatched"),
-            F.count_if(fits == 1).alias("n_single"),
-            F.count_if(fits > 1).alias("n_ambiguous"),
-        )
+    fits = F.when(F.col("weight").isNotNull(), F.col("fits"))
+    kinds = {"n_unreadable": fits.isNull(), "n_unmatched": fits == 0, "n_single": fits == 1, "n_ambiguous": fits > 1}
+    return sweeps.fit_counts(weights(tables.activity_log), tables.cats).groupBy("account_id").agg(
+        F.sum("n").alias("n_readings"),
+        *[F.sum(F.when(is_kind, F.col("n")).otherwise(0)).alias(name) for name, is_kind in kinds.items()],
     )
 
 
 def confusable_cat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of cats whose bands overlap, and the cats that can never win a reading."""
     cats = Tables(spark, data_dir).cats
-    winners = rosters.possible_winners(cats).withColumn("can_win", F.lit(True))
+    winners = bands.possible_winners(cats).withColumn("can_win", F.lit(True))
     return (
-        rosters.overlap_groups(cats)
+        sweeps.overlap_groups(cats)
         .join(winners, "cat_id", "left")
         .withColumn("shadowed", F.col("can_win").isNull())
         .select("cat_id", "account_id", "group_id", "group_size", "group_low", "group_high", "shadowed")
@@ -70,9 +61,9 @@ def roster_upsert(spark: SparkSession, data_dir: str, home: str | None = None, s
     """
     tables = Tables(spark, data_dir)
     roster = KeyedTable(spark, table_path(spark, home, "roster"), schemas.ROSTER_EDITS, ["cat_id"])
-    roster.upsert(rosters.as_unedited(tables.cats), "initial")
+    roster.upsert(roster_history.as_unedited(tables.cats), "initial")
     for name, edits in increments(tables.roster_edits, "edit_id", steps, done=roster.names()):
-        roster.merge(edits, rosters.deciding_edits, name)
+        roster.merge(edits, roster_history.deciding_edits, name)
     listed = roster.read().where(~F.col("removed"))
     return listed.select("cat_id", "account_id", "cat_name", "avg_weight", "weight_range", "edited_at")
 
@@ -86,10 +77,11 @@ def missed_day_causes(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     missed = cats.where(F.col("last_seen").isNull() | (F.col("last_seen") < today))
 
     todays_rows = log.where(F.col("ts") >= today)
-    todays_weights = bands.with_holding_bands(weights(todays_rows).dropna(subset="weight"), bands.band_index(tables.cats))
-    hit_bands = todays_weights.select("account_id", F.inline("bands")).select("account_id", "low", "high").distinct()
-    with_hits = missed.join(hit_bands.withColumn("band_hit", F.lit(True)), ["account_id", "low", "high"], "left")
-    symptoms = _account_symptoms(statuses(log, tables.status_codes), todays_rows, todays_weights)
+    todays_weights = weights(todays_rows).select("account_id", "weight").distinct()
+    hit_bands = sweeps.weighed_bands(todays_weights, tables.cats).withColumn("band_hit", F.lit(True))
+    with_hits = lookup(missed, hit_bands, sweeps.BAND, ["cat_id"], "left")
+    claimed = bands.attribute(todays_weights, tables.cats, spread_by="weight", keep_unmatched=True)
+    symptoms = _account_symptoms(statuses(log, tables.status_codes), todays_rows, claimed)
     cause = (
         F.when(F.col("low").isNull(), "no_band")
         .when(F.col("box_down"), "box_down")
@@ -107,6 +99,7 @@ def _account_symptoms(known_statuses: DataFrame, todays_rows: DataFrame, todays_
     last_down = F.max(F.when(F.col("family") == "down", F.col("ts")))
     boxes = known_statuses.groupBy(*BOX).agg((last_down == F.max("ts")).alias("box_down")).drop("device_id")
     rows = todays_rows.select("account_id", F.lit(True).alias("has_rows"))
-    strays = todays_weights.select("account_id", F.get("bands", 0).isNull().alias("stray_weight"))
+    is_stray = F.col("weight").isNotNull() & F.col("cat_id").isNull()
+    strays = todays_weights.select("account_id", is_stray.alias("stray_weight"))
     signs = boxes.unionByName(rows, allowMissingColumns=True).unionByName(strays, allowMissingColumns=True)
-    return signs.groupBy("account_id").agg(*[F.max(name).alias(name) for name in ("box_down", "has_rows", "stray_weight")])
+    return signs.groupBy("account_id").agg(*[F.max(name).alias(name) for name in signs.columns[1:]])

@@ -10,6 +10,7 @@ from boxwatch.functions.stats import exceeds
 from boxwatch.operators import sessions
 from boxwatch.operators.bands import attribute
 from boxwatch.operators.detections import score_today
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.parsing import BOX, CAT_ENTERED, typed_events
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.settings import DEFAULTS
@@ -27,10 +28,11 @@ def visit_sessions(spark: SparkSession, data_dir: str, since: date | None = None
 
 def event_session_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the number of entry markers that its account's boxes had logged by then."""
-    tables = Tables(spark, data_dir)
+    tables, account = Tables(spark, data_dir), ["account_id"]
     events = typed_events(tables.activity_log, tables.status_codes)
-    numbers = sessions.session_numbers(events, ["account_id"], F.col("event_type") == CAT_ENTERED)
-    return events.join(numbers, ["account_id", "ts"]).select(*BOX, "ts", "event_type", "session_id")
+    is_start = F.col("event_type") == CAT_ENTERED
+    numbered = sessions.with_session_numbers(events, account, is_start, HotKeys(tables.activity_log, account))
+    return numbered.select(*BOX, "ts", "event_type", "session_id")
 
 
 def visit_duration_scores(
@@ -59,8 +61,8 @@ def visit_duration_scores(
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per box, how many entries became completed, weighed, attributed and plausible visits."""
     tables = Tables(spark, data_dir)
-    started = sessions.sessionize(sessions.Markers.listed_in(tables.status_codes).marks(tables.activity_log), BOX)
-    visits = attribute(sessions.as_visits(started, tables.accounts), tables.cats, spread_by="start_time", keep_unmatched=True)
+    started = sessions.as_visits(sessions.logged_sessions(tables.activity_log, tables.status_codes), tables.accounts)
+    visits = attribute(started, tables.cats, spread_by="start_time", keep_unmatched=True)
     completed = F.col("end_time").isNotNull()
     attributed = completed & F.col("cat_id").isNotNull()
     return visits.groupBy(*BOX).agg(

@@ -92,9 +92,9 @@ def weight_change_points(spark: SparkSession, data_dir: str, min_readings: int =
             "cat_id",
             "change_date",
             n_before,
-            (total_before.cast("double") / n_before / MILLION).alias("mean_before"),
+            (total_before / n_before / MILLION).alias("mean_before"),
             n_after,
-            (total_after.cast("double") / n_after / MILLION).alias("mean_after"),
+            (total_after / n_after / MILLION).alias("mean_after"),
         )
     )
 
