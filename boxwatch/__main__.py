@@ -1,44 +1,6 @@
-"""Run the monitoring job: `python -m boxwatch DATA_DIR HOME [--refresh] [--mode hourly]`."""
-
-import argparse
-import json
-from datetime import UTC, date, datetime
-
-from boxwatch.operators import merging
-from boxwatch.operators.policy import OwnerPolicy, Policy
-from boxwatch.plans.runs import MODES, Monitor
-from boxwatch.session import build_session
-from boxwatch.settings import DEFAULTS, Settings
-from boxwatch.sources.tables import Tables
-
-_MERGES = {"timestamp": merging.new_by_timestamp, "entry": merging.new_by_entry}
-
-
-def main(argv: list[str] | None = None) -> None:
-    options = _parser().parse_args(argv)
-    tables = Tables(build_session(), options.data_dir)
-    policy = OwnerPolicy(tables.cats, tables.accounts, options.settings) if options.owner_settings else Policy(options.settings)
-    monitor = Monitor(tables, options.home, policy, merge=_MERGES[options.merge_by])
-    outcome = monitor.run(options.date, options.refresh, options.mode)
-    print(f"{options.mode} run for {options.date}: {outcome.alerts.count()} alerts, {outcome.messages.count()} new messages")
-
-
-def _settings(text: str) -> Settings:
-    return Settings(**json.loads(text))
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="boxwatch", description="Raise cat health alerts from litter box logs.")
-    parser.add_argument("data_dir", help="folder with the input tables")
-    parser.add_argument("home", help="folder for the history, the alerts and the outbox")
-    parser.add_argument("--date", type=date.fromisoformat, default=datetime.now(UTC).date(), help="run date; today in UTC by default")
-    parser.add_argument("--mode", choices=MODES, default="daily", help="which detections to run")
-    parser.add_argument("--refresh", action="store_true", help="merge the fetches into the history first")
-    parser.add_argument("--merge-by", choices=_MERGES, default="timestamp", help="what makes a fetched entry new")
-    parser.add_argument("--settings", type=_settings, default=DEFAULTS, help='thresholds as JSON, like {"lookback_days": 14}')
-    parser.add_argument("--owner-settings", action="store_true", help="let each account's own settings override them")
-    return parser
+"""Makes the command line available as `python -m boxwatch` and to `spark-submit`."""
 
+from boxwatch.cli import main
 
 if __name__ == "__main__":
     main()

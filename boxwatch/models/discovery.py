@@ -30,7 +30,8 @@ def discover_cats(spark: SparkSession, data_dir: str, min_day_share: float = 0.5
         _hills(weights(tables.activity_log))
         .withColumn("active_days", F.size(F.array_distinct(F.flatten(F.collect_list("days").over(account)))))
         .where((F.size("days") >= min_day_share * F.col("active_days")) & (F.col("n_readings") >= min_readings))
-        .withColumns({"cat_no": F.row_number().over(account.orderBy("weight")), "n_cats_found": F.count("*").over(account)})
+        .withColumn("cat_no", F.row_number().over(account.orderBy("weight")))
+        .withColumn("n_cats_found", F.count("*").over(account))
     )
     return attribute(found, tables.cats, spread_by="weight", keep_unmatched=True).select(
         "account_id",
@@ -48,10 +49,11 @@ def _hills(readings: DataFrame) -> DataFrame:
     """Cut each account's smoothed histogram at its valleys. It has a fixed number of bins at most."""
     weight, n, own_bin = F.col("weight"), F.col("n"), F.col("offset") == 0
     all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+    offsets = F.sequence(F.lit(-_SMOOTHING_BINS), F.lit(_SMOOTHING_BINS))
     bins = (
         readings.groupBy("account_id", F.when(weight <= _HEAVIEST_CAT, F.rint(weight * _BINS_PER_POUND)).alias("bin"))
         .agg(F.count("*").alias("n"), F.collect_set(utc_date("ts")).alias("days"))
-        .withColumn("offset", F.explode(F.when(F.col("bin").isNotNull(), F.lit(list(range(-_SMOOTHING_BINS, _SMOOTHING_BINS + 1))))))
+        .withColumn("offset", F.explode(F.when(F.col("bin").isNotNull(), offsets)))
         .repartition("account_id")
         .groupBy("account_id", (F.col("bin") + F.col("offset")).alias("bin"))
         .agg(

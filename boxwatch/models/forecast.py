@@ -30,6 +30,7 @@ def visit_count_forecast(
     count as zero, but only once the cat has been seen.
     """
     tables, yesterday = Tables(spark, data_dir), days_before(cutoff, 1)
+    last_forecast = yesterday + timedelta(days=horizon_days)
     readings = cat_readings(tables.activity_log, tables.cats)
     days = visits_per_day(readings, tables.cats, days_before(cutoff, history_days), yesterday)
     seen_by_then = F.max("visits").over(Window.partitionBy("cat_id").orderBy("visit_date")) > 0
@@ -38,5 +39,5 @@ def visit_count_forecast(
         days.withColumn("visits", F.when(seen_by_then, F.col("visits")))
         .groupBy("cat_id")
         .agg(F.zeroifnull(F.percentile("visits", 0.5, recency)).alias("expected_visits"))
-        .select("cat_id", each_date(cutoff, yesterday + timedelta(days=horizon_days)).alias("visit_date"), "expected_visits")
+        .select("cat_id", each_date(cutoff, last_forecast).alias("visit_date"), "expected_visits")
     )

@@ -26,7 +26,8 @@ def habit_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4, min_
     clustered = profiles.withColumn("distances", distances).withColumn(
         "cluster_id", (F.array_position("distances", F.array_min("distances")) - 1).cast("int")
     )
-    means = clustered.groupBy("cluster_id").agg(F.array([F.avg(F.col("profile")[hour]) for hour in _HOURS]).alias("mean"))
+    mean_profile = F.array([F.avg(F.col("profile")[hour]) for hour in _HOURS])
+    means = clustered.groupBy("cluster_id").agg(mean_profile.alias("mean"))
     return lookup(clustered, means, ["cluster_id"], ["cat_id"]).select(
         "cat_id", "n_readings", "cluster_id", F.round(_distance(F.col("profile"), F.col("mean")), 10).alias("distance")
     )

@@ -24,13 +24,16 @@ _DRIFT_ODDS = 0.02
 _MISREAD_ODDS = 0.001
 # A cat's favourite time of day counts half once it has this many tags.
 _TAGS_TO_TRUST_TIMING = 8
+# A box that more cats than this share is no clue to which one was in it.
+_LARGEST_HOUSEHOLD = 32
 
 
 def cat_identity_model(spark: SparkSession, data_dir: str, cutoff: date = days_before(RUN_DATE, 6)) -> DataFrame:
     """Name the cat of every weighing from `cutoff` on, in the accounts that tagged some before it.
 
     This is naive Bayes over weight, box and time of day. A weighing is compared with the cats that
-    were tagged on its box and the cat that its weight points to, never with a whole roster.
+    were tagged on its box and the cat that its weight points to, never with a whole roster. On a
+    communal box, the weight alone decides.
     """
     tables, cut = Tables(spark, data_dir), midnight(cutoff)
     tags = tables.reading_tags.where(F.col("ts") < cut).join(tables.cats, ["account_id", "cat_id"], "left_semi")
@@ -40,10 +43,11 @@ def cat_identity_model(spark: SparkSession, data_dir: str, cutoff: date = days_b
 
     favourites = profiles.groupBy("account_id").agg(F.max(F.struct("n_tags", "cat_id"))["cat_id"].alias("favourite"))
     asked = lookup(_weighings(tables.activity_log.where(F.col("ts") >= cut)), favourites, ["account_id"], ["ts"])
-    regulars = examples.groupBy(*BOX, "cat_id").agg(F.count("*").alias("n_on_box"))
     learned_bands = profiles.withColumns({"avg_weight": F.col("centre"), "weight_range": F.lit(3 * _SCALE_NOISE)})
-    by_weight = attribute(asked, learned_bands, keep_unmatched=True).withColumn("cat_id", F.coalesce("cat_id", "favourite"))
-    candidates = lookup(asked, regulars, BOX, ["ts"]).unionByName(by_weight.withColumn("n_on_box", F.lit(0)))
+    by_weight = attribute(asked, learned_bands, keep_unmatched=True).withColumns(
+        {"cat_id": F.coalesce("cat_id", "favourite"), "n_on_box": F.lit(0)}
+    )
+    candidates = lookup(asked, _regulars(examples), BOX, ["ts"]).unionByName(by_weight)
     return (
         lookup(candidates, profiles.drop("account_id"), ["cat_id"], ["ts"])
         .groupBy(*_WEIGHING)
@@ -55,6 +59,13 @@ def _weighings(entries: DataFrame) -> DataFrame:
     return weights(entries).groupBy(*_WEIGHING).agg(F.min("weight").alias("weight")).dropna(subset="weight")
 
 
+def _regulars(examples: DataFrame) -> DataFrame:
+    """How often each cat was tagged on each box that is not communal."""
+    regulars = examples.groupBy(*BOX, "cat_id").agg(F.count("*").alias("n_on_box"))
+    households = regulars.groupBy(*BOX).count().where(F.col("count") <= _LARGEST_HOUSEHOLD)
+    return lookup(regulars, households, BOX, ["cat_id"], "left_semi")
+
+
 def _profiles(examples: DataFrame, cats: DataFrame) -> DataFrame:
     """Each cat of a tagging account: its number of tags, usual weight and favourite time of day.
 

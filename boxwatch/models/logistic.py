@@ -18,7 +18,7 @@ def learned_chance(examples: DataFrame, features: list[Column], label: str, pena
     n, n_positive = examples.agg(F.count("*"), F.count_if(label)).first()
     if n_positive in (0, n):
         return F.lit((n_positive + 1) / (n + 2))
-    training = examples.select(array_to_vector(F.array(values)).alias("features"), F.col(label).cast("double").alias("label"))
+    training = examples.select(array_to_vector(F.array(values)), F.col(label).cast("double")).toDF("features", "label")
     model = LogisticRegression(regParam=penalty).fit(training)
     terms = [value * round(float(weight), _DECIMALS) for value, weight in zip(values, model.coefficients.toArray())]
     return F.round(1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS))))), _DECIMALS)

@@ -41,7 +41,8 @@ def unusual_day_model(
     signals = [F.col(f"{name}_z") for name in _LEAST_SPREAD]
     precision = np.linalg.inv(_correlations(days, signals)).round(6)
     terms = [float(weight) * a * b for weight, (a, b) in zip(precision.flat, product(signals, repeat=2))]
-    strongest = F.greatest(*[F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in zip(_LEAST_SPREAD, signals)])
+    sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
+    strongest = F.greatest(*sizes)
     unusual = F.col("score") > threshold
     return days.withColumn("score", F.round(F.sqrt(sum(terms)), 6)).withColumns(
         {

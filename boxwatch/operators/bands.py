@@ -66,7 +66,7 @@ def attribute(
     roster: Sequence[str] = _ACCOUNT,
 ) -> DataFrame:
     """Add the `cat_id` that each row's `weight` points to, and that cat's `carry` columns."""
-    # No piece holds NaN. With a nullable weight, Spark would parse each text again for a null check.
+    # No piece holds NaN, and unlike null it needs no check before the join.
     weight = F.coalesce("weight", F.lit(float("nan")))
     matched = lookup(
         rows.withColumn("cell", _cell("weight")),
@@ -101,7 +101,9 @@ def _band() -> tuple[Column, dict[str, Column]]:
 
 
 def _cell(weight: str) -> Column:
-    return F.greatest(F.least(F.col(weight) / _CELL_POUNDS, F.lit(_LAST_CELL)), F.lit(0.0)).cast("int")
+    """Never null, also in Spark's eyes, which would otherwise parse each text again for a null check."""
+    cell = F.greatest(F.least(F.col(weight) / _CELL_POUNDS, F.lit(_LAST_CELL)), F.lit(0.0))
+    return F.coalesce(cell.cast("int"), F.lit(0))
 
 
 def _laid_over(pieces: Column, band: Column) -> Column:

@@ -9,11 +9,11 @@ from boxwatch.functions.clock import HOUR, MINUTE, shifted
 _PAYLOADS = "array<struct<ts: string, action_kind: string, action: variant, seal: string>>"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-# ISO 8601 with seconds and an offset. Groups: local time, and the offset's sign, hours and minutes.
-_INSTANT = (
-    r"\A((?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)"
-    r"(?:Z|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))\z"
-)
+# ISO 8601 with seconds, and an offset written as 'Z', '+hh:mm' or '-hh:mm'.
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_HOUR_AND_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
+_SECOND = r"[0-5][0-9](?:\.[0-9]{1,6})?"
+_INSTANT = rf"\A{_DATE}T{_HOUR_AND_MINUTE}:{_SECOND}(?:Z|[+-]{_HOUR_AND_MINUTE})\z"
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def _sole_object(payload: Column) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    local, sign, hours, minutes = (F.regexp_extract(text, _INSTANT, group) for group in (1, 2, 3, 4))
-    offset = F.zeroifnull(hours.try_cast("long") * HOUR + minutes.try_cast("long") * MINUTE)
-    as_if_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
-    return shifted(as_if_utc, F.when(sign == "-", offset).otherwise(-offset))
+    """The offset is applied here, because Spark's cast refuses one of more than 18 hours."""
+    local = F.left(text, F.length(text) - len("+hh:mm"))
+    sign, hours, minutes = F.substring(text, -6, 1), F.substring(text, -5, 2), F.substring(text, -2, 2)
+    offset = (hours.try_cast("long") * HOUR + minutes.try_cast("long") * MINUTE) * F.when(sign == "-", -1).otherwise(1)
+    in_utc = shifted(F.concat(local, F.lit("Z")).try_cast("timestamp"), -offset)
+    return F.when(text.rlike(_INSTANT), F.when(text.endswith("Z"), text.try_cast("timestamp")).otherwise(in_utc))

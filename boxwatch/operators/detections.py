@@ -53,7 +53,8 @@ class Detector:
 
     def weight_drops(self) -> DataFrame:
         """Cats whose cleaned average weight fell from the early to the late half of the lookback."""
-        return self._alerts(self.lookback_measures(), [rules.WEIGHT_DROP], "past_average", "current_average", "difference")
+        evidence = ["past_average", "current_average", "difference"]
+        return self._alerts(self.lookback_measures(), [rules.WEIGHT_DROP], *evidence)
 
     def usage_trends(self) -> DataFrame:
         """Cats whose visits per day have been rising over the lookback."""
@@ -120,4 +121,5 @@ def daily_alerts_between(entries: DataFrame, cats: DataFrame, first: date, last:
     tallies = lookback.weight_tallies(cat_readings(entries.where(period), cats)).repartition("cat_id")
     measures = measure_cats(lookback.for_alert_dates(tallies, policy.longest_lookback, first, last), policy)
     cat_dates = policy.attach(cats).withColumn("alert_date", each_date(first, last))
-    return raise_alerts(cat_dates.join(measures, ["cat_id", "alert_date"], "left"), rules.DAILY_RULES).select(ALERT_COLUMNS)
+    measured = cat_dates.join(measures, ["cat_id", "alert_date"], "left")
+    return raise_alerts(measured, rules.DAILY_RULES).select(ALERT_COLUMNS)

@@ -20,9 +20,10 @@ def digests(alerts: DataFrame, keys: list[str], order: Column) -> DataFrame:
     )
     noun = F.when(F.col("n") == 1, "alert").otherwise("alerts")
     block = F.format_string("%s (%s %s):\n%s", "cat_name", "n", noun, "lines")
+    names = joined_in_order("cat_name", "cat_name", ", ")
     return cats.groupBy(*keys).agg(
         F.sum("n").alias("n_alerts"),
-        F.format_string("Litter box alert: %s (%s total)", joined_in_order("cat_name", "cat_name", ", "), F.sum("n")).alias("subject"),
+        F.format_string("Litter box alert: %s (%s total)", names, F.sum("n")).alias("subject"),
         stripped(joined_in_order(block, "first", "\n\n")).alias("body"),
     )
 

@@ -9,33 +9,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows from which a key counts as hot, and its default.
+# The session setting for a fixed number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.boxwatch.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
+
+# Without that setting, a key is hot if it has this many rows and fills this share of an average task.
+_SMALLEST_HOT_KEY = 100_000
+_HOT_SHARE_OF_TASK = 0.5
 
 # With more hot keys than this, all keys take the path for hot ones, so the list stays small.
 _MOST_HOT_KEYS = 1000
-# Sizes are estimated from so many rows of a key that is just at the limit.
+# Sizes are estimated from so many rows of the smallest key that could be hot.
 _PROBED_ROWS = 100
 
 Path = Callable[..., DataFrame]
 
 
 class HotKeys:
-    """The values of `keys` that have more than about `limit` rows.
+    """The values of `keys` that would hold up a task, or that have more than about `limit` rows.
 
     Finding them runs a small job that reads only the key columns. The estimate decides nothing but
     the route: both paths process every row that they get, and give the same result.
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], limit: int | None = None):
-        if limit is None:
-            limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        share = _PROBED_ROWS / max(limit, _PROBED_ROWS)
+        conf = rows.sparkSession.conf
+        fixed_limit = limit or int(conf.get(HOT_KEY_ROWS, "0"))
+        smallest = fixed_limit or _SMALLEST_HOT_KEY
+        share = _PROBED_ROWS / max(smallest, _PROBED_ROWS)
         self._fingerprint = F.xxhash64(*keys)
-        sizes = rows.select(keys).sample(share, seed=0).groupBy(self._fingerprint).count()
-        found = sizes.where(F.col("count") > limit * share).limit(_MOST_HOT_KEYS + 1).collect()
-        self._found = sorted(fingerprint for fingerprint, _ in found)
+
+        probed = rows.select(keys).sample(share, seed=0).select(self._fingerprint.alias("key"))
+        largest = probed.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 2)
+        sizes = {key: count / share for key, count in largest.collect()}
+        average_task = sizes.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
+        limit = fixed_limit or max(smallest, average_task * _HOT_SHARE_OF_TASK)
+        self._found = sorted(key for key, size in sizes.items() if size > limit)
 
     def route(self, *tables: DataFrame, ordinary: Path, hot: Path) -> DataFrame:
         """Call `hot` with the hot keys' rows of each table and `ordinary` with the rest, and unite the results."""

@@ -35,7 +35,9 @@ def weight_tallies(readings: DataFrame, *further_keys: str | Column) -> DataFram
     return grouped.agg(F.count("*").alias("n"))
 
 
-def for_alert_dates(rows: DataFrame, lookback_days: int, first: date | None = None, last: date | None = None) -> DataFrame:
+def for_alert_dates(
+    rows: DataFrame, lookback_days: int, first: date | None = None, last: date | None = None
+) -> DataFrame:
     """Repeat each row for every `alert_date` that looks back on its day, from `first` to `last`."""
     earliest = F.greatest("day", F.lit(first))
     latest = F.least(F.date_add("day", lookback_days), F.lit(last))

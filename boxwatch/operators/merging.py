@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import DAY, HOUR, period_number, seconds_between, shifted
-from boxwatch.operators.joins import matching
+from boxwatch.operators.joins import lookup, matching
 from boxwatch.operators.parsing import BOX
 from boxwatch.operators.timeline import time_slice
 
@@ -35,7 +35,7 @@ def fetched_entries(fetches: DataFrame) -> DataFrame:
 def first_refreshes(fetches: DataFrame) -> DataFrame:
     """The responses of each account's earliest refresh."""
     earliest = fetches.groupBy("account_id").agg(F.min("fetched_at").alias("fetched_at"))
-    return fetches.join(earliest, ["account_id", "fetched_at"], "left_semi")
+    return lookup(fetches, earliest, ["account_id", "fetched_at"], ["fetch_id"], "left_semi")
 
 
 def newest_entries(entries: DataFrame, cap: int = DEFAULT_HISTORY_CAP) -> DataFrame:

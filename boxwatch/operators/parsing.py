@@ -8,6 +8,8 @@ from boxwatch.operators.joins import lookup
 # A box is identified by both of these columns.
 BOX = ["account_id", "device_id"]
 
+EVENT_SCHEMA = "account_id bigint, device_id bigint, ts timestamp, event_type string, value double, raw string"
+
 # The beginnings of the two texts that boxes log, which are also their event types.
 WEIGHT = "Pet Weight Recorded"
 COUNTER = "Clean Cycles"
@@ -16,10 +18,11 @@ COUNTER = "Clean Cycles"
 CAT_ENTERED = "Cat Detected"
 CYCLE_COMPLETE = "Clean Cycle Complete"
 
-# The leftmost number before 'lbs', and the digits that end a text. Matches start only where a run
-# of digits starts and never backtrack, so that long diagnostic dumps take linear time.
-_POUNDS = r"(?<![0-9])([0-9]++\.?+[0-9]*+)\s*+lbs"
-_FINAL_DIGITS = r"(?<![0-9])([0-9]++)\n?\z"
+# The leftmost number before 'lbs', and the digits that end a text. The search leaps to the first digit,
+# tries only where a run of digits starts and never backtracks, so that long dumps take linear time.
+_NUMBER_START = r"(?:\A[^0-9]*+|(?<![0-9]))"
+_POUNDS = _NUMBER_START + r"([0-9]++\.?+[0-9]*+)\s*+lbs"
+_FINAL_DIGITS = _NUMBER_START + r"([0-9]++)\n?\z"
 
 
 def is_text(beginning: str) -> Column:

@@ -94,17 +94,24 @@ def _per_span_of_runs(marks: DataFrame) -> DataFrame:
     spans = F.zip_with(
         "changes",
         F.slice("changes", 2, LAST_RUN),
-        lambda first, following: F.struct(first.alias("first_run"), F.coalesce(following - 1, F.lit(LAST_RUN)).alias("last_run")),
+        lambda first, following: _span(first, F.coalesce(following - 1, F.lit(LAST_RUN))),
     )
     accounts = (
         days.withColumn("settled", ~late_so_far)
         .groupBy("account_id")
-        .agg(F.max(F.when(F.col("settled"), F.col("last_start"))).alias("settled_until"), F.bit_or("run_bits").alias("run_bits"))
+        .agg(
+            F.max(F.when(F.col("settled"), F.col("last_start"))).alias("settled_until"),
+            F.bit_or("run_bits").alias("run_bits"),
+        )
         .withColumn("changes", changes)
         .select("account_id", "settled_until", spans.alias("spans"))
     )
-    all_runs = F.array(F.struct(F.lit(FIRST_RUN).alias("first_run"), F.lit(LAST_RUN).alias("last_run")))
+    all_runs = F.array(_span(F.lit(FIRST_RUN), F.lit(LAST_RUN)))
     seeing = F.filter("spans", lambda span: span["first_run"] >= run)
     return lookup(marks, accounts, ["account_id"], ["ts"]).select(
         *marks.columns, F.inline(F.when(F.col("ts") < F.col("settled_until"), all_runs).otherwise(seeing))
     )
+
+
+def _span(first: Column, last: Column) -> Column:
+    return F.struct(first.alias("first_run"), last.alias("last_run"))

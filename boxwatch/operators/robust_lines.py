@@ -49,13 +49,14 @@ def _fit_across_tasks(points: DataFrame, bend: float, min_distinct_x: int, toler
         points.groupBy("cat_id")
         .agg(F.count_distinct("x").alias("distinct_x"))
         .where(F.col("distinct_x") >= min_distinct_x)
-        .select("cat_id", no_line.alias("earlier"), no_line.alias("current"), F.lit(None).cast("double").alias("earlier_loss"))
+        .select("cat_id", no_line.alias("earlier"), no_line.alias("current"))
+        .withColumn("earlier_loss", F.lit(None).cast("double"))
     )
     finished, unfinished = [], start
     while not finished or not unfinished.isEmpty():
         judged = materialized(_round(lookup(points, unfinished, ["cat_id"], ["x"]), bend, tolerance), "lines")
         finished.append(judged.where(~F.col("goes_on")).select(_RESULT))
-        unfinished = judged.where("goes_on").selectExpr("cat_id", "current AS earlier", "next AS current", "loss AS earlier_loss")
+        unfinished = judged.where("goes_on").select("cat_id", "current", "next", "loss").toDF(*start.columns)
     return reduce(DataFrame.unionByName, finished)
 
 

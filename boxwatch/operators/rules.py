@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from boxwatch.functions.stats import exceeds
 from boxwatch.functions.text import pounds_text
 
-ALERT_SCHEMA = "alert_date date, account_id bigint, cat_id bigint, cat_name string, rule_triggered string, details string"
+ALERT_SCHEMA = """
+    alert_date date, account_id bigint, cat_id bigint, cat_name string, rule_triggered string, details string"""
 ALERT_COLUMNS = ["alert_date", "account_id", "cat_id", "cat_name", "rule_triggered", "details"]
 
 

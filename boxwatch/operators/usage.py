@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import each_date, on_dates, period_number, shifted, utc_date, utc_hour, zone_or_utc
@@ -27,11 +27,14 @@ def rolling_counts(readings: DataFrame, seconds: int) -> DataFrame:
     """
     ts, n, period = F.col("ts"), F.col("count"), period_number("ts", seconds)
 
-    def change(in_period, at, by, is_reading):
-        return F.struct(in_period.alias("period"), at.alias("ts"), by.alias("change"), F.lit(is_reading).alias("is_reading"))
+    def change(in_period: Column, at: Column, by: Column, is_reading: bool = False) -> Column:
+        fields = {"period": in_period, "ts": at, "change": by, "is_reading": F.lit(is_reading)}
+        return F.struct([value.alias(name) for name, value in fields.items()])
 
     changes = F.array(
-        change(period, ts, n, True), change(period + 1, ts, n, False), change(period + 1, shifted(ts, seconds), -n, False)
+        change(period, ts, n, is_reading=True),
+        change(period + 1, ts, n),
+        change(period + 1, shifted(ts, seconds), -n),
     )
     up_to_now = Window.partitionBy("cat_id", "period").orderBy("ts")
     return (
@@ -57,7 +60,11 @@ def bursts(readings: DataFrame, seconds: int, threshold: int) -> DataFrame:
         periods.withColumn("follows_pause", follows_pause)
         .withColumn("burst", F.count_if("follows_pause").over(in_order))
         .groupBy("cat_id", "burst")
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.max("peak_count").alias("peak_count"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.max("peak_count").alias("peak_count"),
+        )
         .drop("burst")
     )
 

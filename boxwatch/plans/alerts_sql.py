@@ -2,7 +2,8 @@
 
 from boxwatch.plans.common_sql import digests
 
-WITH_ALERT_LOG = "WITH RECURSIVE alerts AS (SELECT * REPLACE (make_timestamp(epoch_us(run_at)) AS run_at) FROM alert_log)"
+WITH_ALERT_LOG = """
+WITH RECURSIVE alerts AS (SELECT * REPLACE (make_timestamp(epoch_us(run_at)) AS run_at) FROM alert_log)"""
 
 ALERT_DIGEST = WITH_ALERT_LOG + digests("alerts", "account_id, run_at, run_mode", "alert_id")
 

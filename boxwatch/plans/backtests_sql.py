@@ -13,12 +13,14 @@ SELECT * REPLACE (run AS stored_limit)
 FROM (SELECT * REPLACE (d + to_hours(unnest(range(1, 24))) AS run) FROM ({TODAYS_RUNS}))"""
 
 HOURLY_REPLAY = f"""{with_alerts(runs=_HOURLY_RUNS)}
-SELECT cat_id, rule_triggered, started_at, min(run) AS first_run_at, max(run) AS last_run_at, count(*)::INTEGER AS n_runs
+SELECT cat_id, rule_triggered, started_at, min(run) AS first_run_at, max(run) AS last_run_at,
+    count(*)::INTEGER AS n_runs
 FROM hourly GROUP BY ALL"""
 
 _TWO_VIEWS = f"""
 SELECT * REPLACE ('added' AS run) FROM ({_DATED_RUNS})
-UNION ALL SELECT * REPLACE ('withdrawn' AS run, ts_limit - INTERVAL 1 MICROSECOND AS stored_limit) FROM ({_DATED_RUNS})"""
+UNION ALL
+SELECT * REPLACE ('withdrawn' AS run, ts_limit - INTERVAL 1 MICROSECOND AS stored_limit) FROM ({_DATED_RUNS})"""
 
 LATE_DATA_REVISIONS = f"""{with_alerts(runs=_TWO_VIEWS)}
 SELECT alert_date, cat_id, rule_triggered, min(run) AS revision
@@ -51,5 +53,6 @@ cases AS (
 SELECT rule AS rule_triggered,
     count(*) FILTER (flagged AND unwell) AS true_pos, count(*) FILTER (flagged AND NOT unwell) AS false_pos,
     count(*) FILTER (NOT flagged AND unwell) AS false_neg, count(*) FILTER (NOT flagged AND NOT unwell) AS true_neg,
-    true_pos / nullif(true_pos + false_pos, 0) AS alert_precision, true_pos / nullif(true_pos + false_neg, 0) AS alert_recall
+    true_pos / nullif(true_pos + false_pos, 0) AS alert_precision,
+    true_pos / nullif(true_pos + false_neg, 0) AS alert_recall
 FROM cases GROUP BY rule"""

@@ -38,8 +38,8 @@ def recalibrate_bands(spark: SparkSession, data_dir: str, reach: float = 2.0, ma
     accounts = _contenders(cats, max_rounds, centre=_in_millionths("avg_weight")).join(
         _tally_lists(_exact_weights(tables.activity_log), "account_id"), "account_id"
     )
-    moved = accounts.select(F.inline(fits.recentred(F.col("cats"), F.col("tallies"), round(reach * MILLION), max_rounds)))
-    return cats.join(moved, "cat_id", "left").select(
+    recentred = fits.recentred(F.col("cats"), F.col("tallies"), round(reach * MILLION), max_rounds)
+    return cats.join(accounts.select(F.inline(recentred)), "cat_id", "left").select(
         "cat_id",
         F.coalesce(F.col("centre") / MILLION, "avg_weight").alias("centre"),
         F.zeroifnull((F.col("centre") - _in_millionths("avg_weight")) / MILLION).alias("shift"),
@@ -47,7 +47,9 @@ def recalibrate_bands(spark: SparkSession, data_dir: str, reach: float = 2.0, ma
     )
 
 
-def track_weight_bands(spark: SparkSession, data_dir: str, first: date = PERIOD_START, last: date = RUN_DATE) -> DataFrame:
+def track_weight_bands(
+    spark: SparkSession, data_dir: str, first: date = PERIOD_START, last: date = RUN_DATE
+) -> DataFrame:
     """Let each band follow its cat from date to date, so that a growing or wasting cat stays in it."""
     tables, n_days = Tables(spark, data_dir), (last - first).days + 1
     cats = tables.cats.where(F.col("avg_weight").isNotNull() & F.col("weight_range").isNotNull())
@@ -69,7 +71,12 @@ def track_weight_bands(spark: SparkSession, data_dir: str, first: date = PERIOD_
 
 
 def robust_weight_trend(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 14, bend: float = 0.2, min_instants: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    days: int = 14,
+    bend: float = 0.2,
+    min_instants: int = 10,
 ) -> DataFrame:
     """Each cat's weight trend in pounds per day; readings over `bend` pounds off the line barely sway it."""
     tables, first = Tables(spark, data_dir), days_before(run_date, days)

@@ -21,7 +21,8 @@ NEW_BY_TIMESTAMP = """
 SELECT account_id, device_id, ts, action_kind, action, fetched_at FROM fetched f
 WHERE NOT EXISTS (FROM log l WHERE l.account_id = f.account_id AND l.ts IS NOT DISTINCT FROM f.ts)
     AND NOT EXISTS (
-        FROM fetched e WHERE e.account_id = f.account_id AND e.ts IS NOT DISTINCT FROM f.ts AND e.fetched_at < f.fetched_at)"""
+        FROM fetched e
+        WHERE e.account_id = f.account_id AND e.ts IS NOT DISTINCT FROM f.ts AND e.fetched_at < f.fetched_at)"""
 
 DEFAULT_SETTINGS = """
 6 AS lookback_days, 0.5::DOUBLE AS weight_drop_threshold, 2::DOUBLE AS weight_stddev_multiplier,
@@ -77,7 +78,8 @@ halves AS (
         {exact_mean("weight", "kept AND ts BETWEEN d - to_days(lookback_days // 2) AND d - to_days(1)")} AS recent
     FROM looked_back GROUP BY ALL),
 drops AS (
-    SELECT run, d, cat_id, past / 100 AS past_average, recent / 100 AS current_average, (past - recent) / 100 AS difference
+    SELECT run, d, cat_id, past / 100 AS past_average, recent / 100 AS current_average,
+        (past - recent) / 100 AS difference
     FROM halves),
 slopes AS (
     SELECT run, d, cat_id, round(regr_slope(n, day - d::DATE), 12) AS slope
@@ -107,7 +109,8 @@ trend_alerts AS (
         concat(cat_name, ' has been using the litter box more over the past ', lookback_days, ' days') AS details
     FROM watched JOIN slopes USING (run, d, cat_id) WHERE slope > usage_increase_threshold),
 missed_alerts AS (
-    SELECT *, 'missed_day_detection' AS rule_triggered, cat_name || ' was not seen using the litter box today' AS details
+    SELECT *, 'missed_day_detection' AS rule_triggered,
+        cat_name || ' was not seen using the litter box today' AS details
     FROM watched ANTI JOIN (SELECT run, d, cat_id FROM seen WHERE ts >= d) USING (run, d, cat_id)),
 spike_alerts AS (
     SELECT *, 'sudden_usage_spike_detection' AS rule_triggered,
@@ -139,12 +142,14 @@ def digests(alerts: str, keys: str, order: str) -> str:
 SELECT {keys}, sum(n)::BIGINT AS n_alerts,
     concat('Litter box alert: ', string_agg(cat_name, ', ' ORDER BY cat_name), ' (', sum(n), ' total)') AS subject,
     regexp_replace(
-        string_agg(concat(cat_name, ' (', n, if(n = 1, ' alert):', ' alerts):'), lines), chr(10) || chr(10) ORDER BY first),
+        string_agg(
+            concat(cat_name, ' (', n, if(n = 1, ' alert):', ' alerts):'), lines), chr(10) || chr(10) ORDER BY first),
         '^[\t-\r\x85\p{{Z}}]+|[\t-\r\x85\p{{Z}}]+$', '', 'g') AS body
 FROM (
     SELECT {keys}, cat_name, count(*) AS n, min(place) AS first,
         string_agg(
-            concat(chr(10), '  - ', coalesce(rule_triggered, 'None'), ': ' || nullif(details, '')), '' ORDER BY place) AS lines
+            concat(chr(10), '  - ', coalesce(rule_triggered, 'None'), ': ' || nullif(details, '')), ''
+            ORDER BY place) AS lines
     FROM (SELECT *, row_number() OVER (ORDER BY {order}) AS place FROM {alerts})
     GROUP BY ALL)
 GROUP BY {keys}"""

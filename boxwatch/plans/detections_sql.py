@@ -2,7 +2,8 @@
 
 from boxwatch.plans.common_sql import ALERT_COLUMNS, with_alerts
 
-WEIGHT_DROP_ALERTS = f"{with_alerts()} SELECT {ALERT_COLUMNS}, past_average, current_average, difference FROM drop_alerts"
+WEIGHT_DROP_ALERTS = f"""{with_alerts()}
+SELECT {ALERT_COLUMNS}, past_average, current_average, difference FROM drop_alerts"""
 
 USAGE_SPIKE_ALERTS = f"{with_alerts()} SELECT {ALERT_COLUMNS}, window_start, activity_count FROM spike_alerts"
 

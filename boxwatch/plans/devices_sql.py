@@ -4,7 +4,8 @@ from boxwatch.plans.common_sql import WITH_BASICS, with_events
 
 DEVICE_OUTAGES = f"""{with_events()},
 instants AS (
-    SELECT account_id, device_id, ts, bool_or(family = 'down') AS down FROM events WHERE action_kind = 'status' GROUP BY ALL),
+    SELECT account_id, device_id, ts, bool_or(family = 'down') AS down
+    FROM events WHERE action_kind = 'status' GROUP BY ALL),
 changes AS (FROM instants QUALIFY down <> lag(down, 1, false) OVER (PARTITION BY account_id, device_id ORDER BY ts))
 SELECT account_id, device_id, ts AS down_at, lead(ts) OVER (PARTITION BY account_id, device_id ORDER BY ts) AS up_at,
     (epoch_us(up_at) - epoch_us(ts)) / 1e6 AS down_seconds
@@ -32,7 +33,8 @@ counted AS (
 logged AS (
     SELECT account_id, device_id, ts::DATE AS cycle_date, count(DISTINCT ts) AS n
     FROM events WHERE event_type = 'Clean Cycle Complete' GROUP BY ALL)
-SELECT counted.*, coalesce(n, 0) AS logged_cycles FROM counted LEFT JOIN logged USING (account_id, device_id, cycle_date)"""
+SELECT counted.*, coalesce(n, 0) AS logged_cycles
+FROM counted LEFT JOIN logged USING (account_id, device_id, cycle_date)"""
 
 DRAWER_FULL_WAITS = f"""{WITH_BASICS},
 marks AS (SELECT DISTINCT account_id, device_id, ts, action FROM log WHERE action_kind = 'status' AND ts IS NOT NULL),

@@ -40,8 +40,8 @@ def approx_weight_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date of storing, how long entries took to get there. No alert can be fresher than that."""
     dated = Tables(spark, data_dir).activity_log.dropna(subset="ts")
-    lags = dated.select(utc_date("fetched_at").alias("fetch_date"), whole_seconds_between("ts", "fetched_at").alias("lag"))
-    return lags.groupBy("fetch_date").agg(
+    lags = dated.withColumn("lag", whole_seconds_between("ts", "fetched_at"))
+    return lags.groupBy(utc_date("fetched_at").alias("fetch_date")).agg(
         F.count("*").alias("n_entries"),
         F.count_if(F.col("lag") < 0).alias("n_ahead"),
         *_quantiles("lag", p50_s=0.5, p95_s=0.95, p99_s=0.99),
@@ -60,14 +60,16 @@ def approx_active_cats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_own_day = F.col("day") == F.col("active_date")
     daily = [F.max(F.when(is_own_day, F.theta_sketch_estimate(name))).alias(f"{name}_day") for name in counted]
-    weekly = [F.theta_sketch_estimate(F.theta_union_agg(name, _DISTINCT_PRECISION)).alias(f"{name}_week") for name in counted]
+    unions = {name: F.theta_union_agg(name, _DISTINCT_PRECISION) for name in counted}
+    weekly = [F.theta_sketch_estimate(union).alias(f"{name}_week") for name, union in unions.items()]
     weeks = days.withColumn("active_date", each_date(F.col("day"), F.date_add("day", 6)))
     return weeks.groupBy("active_date").agg(*daily, *weekly).dropna(subset="cats_day")
 
 
 def frequent_unparsed_texts(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The common shapes, with '#' for numbers, among the texts that the parser doesn't know yet."""
-    texts = Tables(spark, data_dir).activity_log.where((F.col("action_kind") == "text") & ~is_text(WEIGHT) & ~is_text(COUNTER))
+    is_unknown = (F.col("action_kind") == "text") & ~is_text(WEIGHT) & ~is_text(COUNTER)
+    texts = Tables(spark, data_dir).activity_log.where(is_unknown)
     return _heavy_hitters(texts.select(F.regexp_replace("action", "[0-9]+", "#").alias("shape")), [], "shape", share)
 
 

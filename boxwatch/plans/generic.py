@@ -60,7 +60,8 @@ def generic_daily_detections(
     events, value = Tables(spark, data_dir).events.dropna(subset="user_id"), F.col("value")
     lookback_start = F.lit(days_before(run_date, settings.lookback_days)).cast("timestamp_ntz")
     readings = (
-        events.where((F.col("event_type") == measurement) & (F.col("ts") >= lookback_start) & (F.abs(value) < float("inf")))
+        events.where((F.col("event_type") == measurement) & (F.col("ts") >= lookback_start))
+        .where(F.abs(value) < float("inf"))
         .withColumn("ts", wall_clock_to_instant("ts"))
         .transform(lookback.with_day)
         .withColumns({"n": F.lit(1), "alert_date": F.lit(run_date), "lookback_days": F.lit(settings.lookback_days)})

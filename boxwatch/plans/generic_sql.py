@@ -4,7 +4,8 @@ from boxwatch.plans.common_sql import exact_mean, typical
 
 UNKEYED_MARKER_SESSIONS = """
 WITH numbered AS (
-    SELECT *, count(*) FILTER (event_type = 'signup') OVER (ORDER BY ts) AS session_id FROM events WHERE ts IS NOT NULL),
+    SELECT *, count(*) FILTER (event_type = 'signup') OVER (ORDER BY ts) AS session_id
+    FROM events WHERE ts IS NOT NULL),
 sessions AS (
     SELECT session_id, min(ts) AS start_time, max(ts) FILTER (event_type = 'purchase') AS end_time,
         first(value ORDER BY ts, value) FILTER (event_type = 'view' AND NOT isnan(value)) AS value

@@ -16,7 +16,7 @@ from boxwatch.sources.scratch import cached, table_path
 from boxwatch.sources.store import AppendTable
 from boxwatch.sources.tables import Tables
 
-_EVENTS = "account_id bigint, device_id bigint, ts timestamp, event_type string, value double, raw string"
+_EVENTS = f"{parsing.EVENT_SCHEMA}, event_date date"
 _RAW_ACTIVITY = "line_id bigint, account_id bigint, device_id bigint, ts timestamp, action_kind string, action string"
 
 
@@ -24,8 +24,8 @@ def parse_activity(spark: SparkSession, data_dir: str, home: str | None = None)
     """Build the typed event table, partitioned by date: labels for statuses, numbers for texts."""
     tables = Tables(spark, data_dir)
     events = parsing.typed_events(tables.activity_log, tables.status_codes)
-    table = AppendTable(spark, table_path(spark, home, "events"), f"{_EVENTS}, event_date date", "event_date")
-    return table.rewrite(events.withColumn("event_date", utc_date("ts"))).drop("event_date")
+    table = AppendTable(spark, table_path(spark, home, "events"), _EVENTS, "event_date")
+    return table.rewrite(events.withColumn("event_date", utc_date("ts")), in_order=True).drop("event_date")
 
 
 def parse_rejects(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

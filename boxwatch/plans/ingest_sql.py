@@ -21,7 +21,8 @@ WITH parsed AS (SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END A
 members AS (
     SELECT *, entry ->> 'action_kind' AS kind,
         CASE WHEN regexp_full_match(
-            entry ->> 'ts', '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
+            entry ->> 'ts',
+            '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)')
         THEN make_timestamp(epoch_us(try_cast(entry ->> 'ts' AS TIMESTAMPTZ))) END AS instant
     FROM parsed)
 SELECT line_id, account_id, device_id,

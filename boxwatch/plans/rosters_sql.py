@@ -38,8 +38,10 @@ covered AS (
     SELECT cat_id, account_id, low AS up_to, high, false AS started FROM bands
     UNION
     SELECT c.cat_id, c.account_id, b.high, c.high, true
-    FROM covered c JOIN bands b ON b.account_id = c.account_id AND b.cat_id > c.cat_id AND up_to BETWEEN b.low AND b.high)
-SELECT cat_id, account_id, min(other) AS group_id, count(*) AS group_size, min(low) AS group_low, max(high) AS group_high,
+    FROM covered c
+    JOIN bands b ON b.account_id = c.account_id AND b.cat_id > c.cat_id AND up_to BETWEEN b.low AND b.high)
+SELECT cat_id, account_id, min(other) AS group_id, count(*) AS group_size,
+    min(low) AS group_low, max(high) AS group_high,
     cat_id IN (SELECT cat_id FROM covered WHERE started AND up_to >= high) AS shadowed
 FROM reach GROUP BY cat_id, account_id"""
 

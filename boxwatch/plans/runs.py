@@ -13,10 +13,9 @@ from boxwatch.operators.joins import lookup
 from boxwatch.operators.policy import OwnerPolicy, Policy
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
-from boxwatch.sources import schemas
 from boxwatch.sources.history import History, Merge
 from boxwatch.sources.scratch import new_folder, table_path
-from boxwatch.sources.store import AppendTable, empty_frame
+from boxwatch.sources.store import AppendTable
 from boxwatch.sources.tables import Tables
 
 MODES = {"daily": Detector.daily_alerts, "hourly": Detector.hourly_alerts}
@@ -57,7 +56,7 @@ class Monitor:
         self.history = History(spark, f"{home}/history")
         self.outbox = AppendTable(spark, f"{home}/outbox", _OUTBOX)
         self._enrolled = AppendTable(spark, f"{home}/enrolled", "account_id bigint")
-        self._tables = tables if tables.has("accounts") else tables.using(accounts=empty_frame(spark, schemas.ACCOUNTS))
+        self._tables = tables
         self._home = home
         self._policy = policy or Policy()
         self._adopts_log = adopt_log and tables.has("activity_log")
@@ -139,7 +138,11 @@ def first_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, hom
 
 
 def account_settings_run(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, home: str | None = None, defaults: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    home: str | None = None,
+    defaults: Settings = DEFAULTS,
 ) -> DataFrame:
     """Raise the alerts of all five rules, judging each account by its own settings."""
     tables = Tables(spark, data_dir)

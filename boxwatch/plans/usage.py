@@ -109,13 +109,19 @@ def hourly_usage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     clock = (
         hours.groupBy("cat_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("local_hour", "usage"))).alias("by_hour"), F.sum("usage.days").alias("days"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("local_hour", "usage"))).alias("by_hour"),
+            F.sum("usage.days").alias("days"),
+        )
         .withColumn("local_hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .withColumn("usage", F.try_element_at("by_hour", "local_hour"))
     )
     days_opened = F.sum(F.zeroifnull("usage.days")).over(Window.partitionBy("cat_id").orderBy("local_hour"))
     return clock.select(
-        "cat_id", "local_hour", F.zeroifnull("usage.visits").alias("visits"), (days_opened / F.col("days")).alias("seen_by_share")
+        "cat_id",
+        "local_hour",
+        F.zeroifnull("usage.visits").alias("visits"),
+        (days_opened / F.col("days")).alias("seen_by_share"),
     )
 
 

@@ -102,7 +102,7 @@ def weight_change_points(spark: SparkSession, data_dir: str, min_readings: int =
 def cat_daily_summary_upsert(spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2) -> DataFrame:
     """Fold newly stored readings into a summary per cat and date, however old that date is."""
     tables = Tables(spark, data_dir)
-    summary = KeyedTable(spark, table_path(spark, home, "cat_days"), _SUMMARY, _CAT_DAY)
+    summary = KeyedTable(spark, table_path(spark, home, "cat_days"), _SUMMARY, _CAT_DAY, "reading_date")
 
     def single_readings(entries: DataFrame) -> DataFrame:
         return cat_readings(entries, tables.cats).select(

@@ -9,7 +9,8 @@ FROM readings WHERE ts BETWEEN '2025-03-15' AND '2025-03-21'"""
 
 WEIGHT_DROP_CALENDAR = f"""{with_events()},
 weeks AS (
-    SELECT cat_id, {exact_mean("weight", "ts < '2025-03-14'")} AS past, {exact_mean("weight", "ts >= '2025-03-14'")} AS recent
+    SELECT cat_id, {exact_mean("weight", "ts < '2025-03-14'")} AS past,
+        {exact_mean("weight", "ts >= '2025-03-14'")} AS recent
     FROM (FROM readings WHERE ts >= '2025-03-07' AND ts < '2025-03-21' QUALIFY {typical("PARTITION BY cat_id")})
     GROUP BY ALL)
 SELECT cat_id, past / 100 AS past_average, recent / 100 AS current_average, (past - recent) / 100 AS difference,
@@ -21,7 +22,8 @@ splits AS (
     SELECT cat_id, change_date,
         count(*) FILTER (ts < change_date) AS n_before, avg(weight) FILTER (ts < change_date) AS mean_before,
         count(*) FILTER (ts >= change_date) AS n_after, avg(weight) FILTER (ts >= change_date) AS mean_after,
-        n_before * var_pop(weight) FILTER (ts < change_date) + n_after * var_pop(weight) FILTER (ts >= change_date) AS cost
+        n_before * var_pop(weight) FILTER (ts < change_date)
+            + n_after * var_pop(weight) FILTER (ts >= change_date) AS cost
     FROM (SELECT DISTINCT cat_id, ts::DATE AS change_date FROM readings) JOIN readings USING (cat_id)
     GROUP BY cat_id, change_date)
 SELECT * EXCLUDE (cost) FROM splits WHERE n_before >= 5 AND n_after >= 5

@@ -9,6 +9,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets a task write all dates of a partitioned table at once, without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Streams accept entries however late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,6 +23,6 @@ RECOMMENDED = {
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. These settings affect speed only, never results."""
+    """Get or create a session. The recommended settings affect speed only, and `options` override them."""
     builder = SparkSession.builder.appName("boxwatch").config(map=RECOMMENDED | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()

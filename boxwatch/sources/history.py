@@ -27,17 +27,22 @@ class History:
 
     def create(self, entries: DataFrame) -> None:
         """Start the history from these entries as they are. Doing so again changes nothing."""
-        self._table.append(_dated(entries), "initial")
+        self._table.append(_dated(entries), "initial", in_order=True)
 
     def read(self, since: date | None = None) -> DataFrame:
         """All entries, or only the partitions from a date on."""
         stored = self._table.read()
         return (stored.where(F.col("event_date") >= since) if since else stored).drop("event_date")
 
-    def refresh(self, fetched: DataFrame, merge: Merge = merging.new_by_timestamp) -> DataFrame:
-        """Append the fetched entries that `merge` finds new, and return them as written."""
-        stored = self._table.read().where(near_dates(F.col("event_date"), fetched.select(utc_date("ts"))))
-        return self._table.append(_dated(merge(fetched, stored))).drop("event_date")
+    def refresh(self, fetched: DataFrame, merge: Merge, name: str | None = None) -> DataFrame:
+        """Append the fetched entries that `merge` finds new, and return them as written.
+
+        Of the history, only the dates on which something was fetched are read.
+        """
+        stored = self._table.read()
+        if self.exists():
+            stored = stored.where(near_dates(F.col("event_date"), fetched.select(utc_date("ts"))))
+        return self._table.append(_dated(merge(fetched, stored)), name).drop("event_date")
 
     def compact(self, entries: DataFrame | None = None) -> None:
         """Replace the history, in one step, by its distinct entries or by those of another log."""

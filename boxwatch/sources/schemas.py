@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. Nothing is ever inferred from the files."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
 ACTIVITY_LOG = """
     account_id bigint, device_id bigint, ts timestamp, action_kind string, action string,
     fetched_at timestamp"""
@@ -36,3 +40,24 @@ READING_TAGS = "tag_id bigint, account_id bigint, device_id bigint, ts timestamp
 STATUS_CODES = "code string, label string, family string"
 
 EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double"
+
+TABLES = {
+    "activity_log": ACTIVITY_LOG,
+    "fetches": FETCHES,
+    "landing_lines": LANDING_LINES,
+    "accounts": ACCOUNTS,
+    "cats": CATS,
+    "roster_edits": ROSTER_EDITS,
+    "devices": DEVICES,
+    "alert_log": ALERT_LOG,
+    "vet_checks": VET_CHECKS,
+    "reading_tags": READING_TAGS,
+    "status_codes": STATUS_CODES,
+    "events": EVENTS,
+}
+
+
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins with it cost nothing."""
+    fields = StructType.fromDDL(schema).fields
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)

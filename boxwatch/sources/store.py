@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from boxwatch.operators.joins import matching
 from boxwatch.sources import files
+from boxwatch.sources.pruning import near_dates
+from boxwatch.sources.schemas import empty_frame
 from boxwatch.sources.scratch import cached
 
 _ADDS = "_COMMIT_ADDS"
@@ -32,13 +34,12 @@ class Batch(NamedTuple):
     replaces_earlier: bool
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    fields = StructType.fromDDL(schema).fields
-    return spark.range(1).select([F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
-
-
 class AppendTable:
-    """A table that grows by atomic batches, optionally partitioned by one column."""
+    """A table that grows by atomic batches, optionally partitioned by a date column.
+
+    Rows are regrouped by that date before they are written, which gives evenly sized files. Rows
+    that come roughly `in_order` of it already, as those of a log do, are written without a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self._spark = spark
@@ -54,17 +55,17 @@ class AppendTable:
         """The names of all committed batches."""
         return {batch.name for batch in self._committed()}
 
-    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, name: str | None = None, in_order: bool = False) -> DataFrame:
         """Add the rows, unless a batch of this name exists, and return the batch as written."""
-        return self._commit(rows, name, _ADDS)
+        return self._commit(rows, name, _ADDS, in_order)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose key the table lacks, and return them as written."""
         return self.append(matching(rows, self.read(), key, "left_anti") if self.exists() else rows)
 
-    def rewrite(self, rows: DataFrame) -> DataFrame:
+    def rewrite(self, rows: DataFrame, in_order: bool = False) -> DataFrame:
         """Replace the content, which `rows` may be derived from, in one step."""
-        return self._commit(rows, None, _REPLACES)
+        return self._commit(rows, None, _REPLACES, in_order)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.live_batches()).drop("batch")
@@ -97,7 +98,7 @@ class AppendTable:
             batches.append(Batch(int(number), name, folder, marker == _REPLACES))
         return batches
 
-    def _commit(self, rows: DataFrame, name: str | None, marker: str) -> DataFrame:
+    def _commit(self, rows: DataFrame, name: str | None, marker: str, in_order: bool) -> DataFrame:
         if name is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {name!r}")
         committed = self._committed()
@@ -106,16 +107,15 @@ class AppendTable:
             number = committed[-1].number + 1 if committed else 0
             folder = f"{self._path}/batch={number:010d}.{name or ''}.{uuid4().hex[:12]}"
             batch = Batch(number, name or "", folder, marker == _REPLACES)
-            self._write(rows.select(StructType.fromDDL(self._schema).names), folder)
+            self._write(rows.select(StructType.fromDDL(self._schema).names), folder, in_order)
             files.touch(self._spark, f"{folder}/{marker}")
         return self.read_batches([batch]).drop("batch")
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._partition_by:
-            # Rebalancing gives evenly sized files: it merges small partitions and splits large ones.
-            rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+    def _write(self, rows: DataFrame, folder: str, in_order: bool) -> None:
+        if self._partition_by and not in_order:
+            # Unlike repartitioning, rebalancing also splits a date that is too large for one task.
+            rows = rows.hint("rebalance", self._partition_by)
+        rows.write.parquet(folder, partitionBy=self._partition_by)
 
 
 class KeyedTable:
@@ -123,6 +123,7 @@ class KeyedTable:
 
     An upsert writes only the rows that it touches, and readers take the newest version of each
     key. After `max_batches` upserts the versions are folded into one batch, to keep reads short.
+    `partition_by` must be part of the key.
     """
 
     def __init__(
@@ -136,6 +137,7 @@ class KeyedTable:
     ):
         self._versions = AppendTable(spark, path, f"{schema}, withdrawn boolean", partition_by)
         self._key = key
+        self._partition_by = partition_by
         self._max_batches = max_batches
 
     def names(self) -> set[str]:
@@ -143,16 +145,15 @@ class KeyedTable:
         return self._versions.names()
 
     def read(self) -> DataFrame:
-        newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch"), "withdrawn")
-        return (
-            self._versions.read_batches(self._versions.live_batches())
-            .withColumn("place", F.row_number().over(newest_first))
-            .where((F.col("place") == 1) & ~F.col("withdrawn"))
-            .drop("batch", "place", "withdrawn")
-        )
+        batches = self._versions.live_batches()
+        versions = self._versions.read_batches(batches)
+        if len(batches) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch"), "withdrawn")
+            versions = versions.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") == 1)
+        return versions.where(~F.col("withdrawn")).drop("batch", "place", "withdrawn")
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Insert or update the rows, once per name. Rows with a true `withdrawn` column are removed."""
+        """Insert or update rows with distinct keys, once per name. Those with a true `withdrawn` are removed."""
         if len(self._versions.live_batches()) >= self._max_batches:
             self._versions.rewrite(self.read().withColumn("withdrawn", F.lit(False)))
         if "withdrawn" not in rows.columns:
@@ -174,5 +175,8 @@ class KeyedTable:
             self.upsert(fold(rows), name)
             return
         with cached(fold(rows)) as increment:
-            touched = matching(self.read(), increment, self._key, "left_semi")
+            stored = self.read()
+            if self._partition_by:
+                stored = stored.where(near_dates(F.col(self._partition_by), increment.select(self._partition_by)))
+            touched = matching(stored, increment, self._key, "left_semi")
             self.upsert(fold(touched.unionByName(increment)), name)

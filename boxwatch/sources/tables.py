@@ -1,12 +1,17 @@
 """The input tables of a fleet of litter boxes."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwatch.sources import files, schemas
+from boxwatch.sources.statuses import known_statuses
+
+_MOST_FILES_PER_MICRO_BATCH = 10_000
 
 
-def _input_table(name: str, schema: str) -> property:
-    return property(lambda tables: tables.read(name, schema))
+def _input_table(name: str) -> property:
+    return property(lambda tables: tables.read(name))
 
 
 class Tables:
@@ -14,37 +19,60 @@ class Tables:
 
     DataFrames passed by table name take the place of the files, so that the jobs can run on
     any source: `Tables(spark, activity_log=spark.table("raw.log"), cats=my_cats)`.
+
+    Two tables are optional. Without `status_codes` the built-in statuses apply, and without
+    `accounts` every account has the default settings and no mail addresses.
     """
 
-    activity_log = _input_table("activity_log", schemas.ACTIVITY_LOG)
-    fetches = _input_table("fetches", schemas.FETCHES)
-    landing_lines = _input_table("landing_lines", schemas.LANDING_LINES)
-    accounts = _input_table("accounts", schemas.ACCOUNTS)
-    cats = _input_table("cats", schemas.CATS)
-    roster_edits = _input_table("roster_edits", schemas.ROSTER_EDITS)
-    devices = _input_table("devices", schemas.DEVICES)
-    alert_log = _input_table("alert_log", schemas.ALERT_LOG)
-    vet_checks = _input_table("vet_checks", schemas.VET_CHECKS)
-    reading_tags = _input_table("reading_tags", schemas.READING_TAGS)
-    status_codes = _input_table("status_codes", schemas.STATUS_CODES)
-    events = _input_table("events", schemas.EVENTS)
+    activity_log = _input_table("activity_log")
+    fetches = _input_table("fetches")
+    landing_lines = _input_table("landing_lines")
+    cats = _input_table("cats")
+    roster_edits = _input_table("roster_edits")
+    devices = _input_table("devices")
+    alert_log = _input_table("alert_log")
+    vet_checks = _input_table("vet_checks")
+    reading_tags = _input_table("reading_tags")
+    events = _input_table("events")
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame):
+        if unknown := frames.keys() - schemas.TABLES.keys():
+            raise ValueError(f"no input table is called {', '.join(sorted(unknown))}")
         self.spark = spark
         self._folder = folder
-        self._frames = frames
+        self._given = frames
+        self._opened: dict[str, DataFrame] = {}
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self.read("accounts") if self.has("accounts") else schemas.empty_frame(self.spark, schemas.ACCOUNTS)
+
+    @property
+    def status_codes(self) -> DataFrame:
+        return self.read("status_codes") if self.has("status_codes") else known_statuses(self.spark)
 
     def using(self, **frames: DataFrame) -> "Tables":
         """The same tables, with some of them replaced."""
-        return Tables(self.spark, self._folder, **(self._frames | frames))
+        return Tables(self.spark, self._folder, **(self._given | frames))
 
     def has(self, name: str) -> bool:
-        return name in self._frames or bool(self._folder and files.exists(self.spark, self._path(name)))
+        return name in self._given or bool(self._folder and files.exists(self.spark, self._path(name)))
+
+    def read(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
+        return self._opened[name]
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self.spark.read.schema(schema).parquet(self._path(name))
-        return self._frames[name]
+    def file_stream(self, name: str) -> DataFrame | None:
+        """The table's own files as a stream of several micro-batches, if it consists of several files."""
+        n_files = 0 if name in self._given else len(self.read(name).inputFiles())
+        if n_files < 2:
+            return None
+        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        files_per_batch = min(math.ceil(n_files / 2), _MOST_FILES_PER_MICRO_BATCH)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
         if self._folder is None:

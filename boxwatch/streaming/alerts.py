@@ -23,6 +23,10 @@ class LiveOutbox(LiveTable):
     shuffled, so that the walk through a topic takes one step per run and not one per alert.
     """
 
+    source = "alert_log"
+    arrival = "run_at"
+    needs_order = True
+
     def __init__(self, tables: Tables, home: str, cooldown_hours: int = 72):
         if cooldown_hours <= 0:
             raise ValueError("the cooldown must be above zero")
@@ -57,7 +61,8 @@ class LiveOutbox(LiveTable):
     def _step(self, wait: Column, run: Column) -> Column:
         alert = F.struct(run["alert_id"].alias("alert_id"), wait["muted"].alias("muted_before"))
         muted = _wait(wait["quiet_until"], wait["muted"] + run["n"], wait["passed"])
-        passed = _wait(shifted(run["run_at"], self._cooldown_seconds), run["n"] - 1, F.array_append(wait["passed"], alert))
+        quiet_until = shifted(run["run_at"], self._cooldown_seconds)
+        passed = _wait(quiet_until, run["n"] - 1, F.array_append(wait["passed"], alert))
         return F.when(run["run_at"] < wait["quiet_until"], muted).otherwise(passed)
 
 
@@ -65,8 +70,7 @@ def stream_alert_cooldown(
     spark: SparkSession, data_dir: str, home: str | None = None, cooldown_hours: int = 72
 ) -> DataFrame:
     """Stream the logged alerts into an outbox, muting repeats on a cat and rule during the cooldown."""
-    tables = Tables(spark, data_dir)
-    return LiveOutbox(tables, table_path(spark, home, "live_outbox"), cooldown_hours).catch_up(tables.alert_log, "run_at")
+    return LiveOutbox(Tables(spark, data_dir), table_path(spark, home, "live_outbox"), cooldown_hours).catch_up()
 
 
 def _wait(quiet_until: Column, muted: Column, passed: Column) -> Column:

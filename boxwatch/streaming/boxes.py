@@ -68,9 +68,11 @@ class LiveUnfinishedCycles(LiveTable):
     def read(self) -> DataFrame:
         return self._unfinished.read()
 
+    def is_relevant(self) -> Column:
+        return F.col("ts").isNotNull() & is_status(_STARTED, _COMPLETED)
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        marks = stream.where(F.col("ts").isNotNull() & is_status(_STARTED, _COMPLETED))
-        return marks.select(*BOX, "ts", is_status(_COMPLETED).alias("completes"), utc_date("ts").alias("day"))
+        return stream.select(*BOX, "ts", is_status(_COMPLETED).alias("completes"), utc_date("ts").alias("day"))
 
     def absorb(self, rows: DataFrame, name: str) -> None:
         scope = [*BOX, "period"]
@@ -83,7 +85,8 @@ class LiveUnfinishedCycles(LiveTable):
             .join(stale, scope, "left_semi")
             .withColumn("completed_at", F.min(F.when(F.col("completes"), F.col("ts"))).over(from_now_on))
             .where(F.col("completed_at").isNull() | (F.col("completed_at") > shifted("ts", self._seconds)))
-            .withColumnRenamed("ts", "started_at")
+            .select(*scope, F.col("ts").alias("started_at"))
+            .distinct()
         )
         reported = self.read().withColumn("period", period_number("started_at", self._seconds))
         self._unfinished.replace(reported.join(stale, scope, "left_semi"), unfinished, name)
@@ -95,12 +98,9 @@ class LiveUnfinishedCycles(LiveTable):
 
 def stream_device_state(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the stored entries into a table of each box's latest status, weight and counter."""
-    tables = Tables(spark, data_dir)
-    return LiveBoxState(tables, table_path(spark, home, "live_box_state")).catch_up(tables.activity_log, "fetched_at")
+    return LiveBoxState(Tables(spark, data_dir), table_path(spark, home, "live_box_state")).catch_up()
 
 
 def stream_unfinished_cycles(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the stored cycle statuses into a table of the cycles that never finished."""
-    tables = Tables(spark, data_dir)
-    live = LiveUnfinishedCycles(tables, table_path(spark, home, "live_unfinished_cycles"))
-    return live.catch_up(tables.activity_log.where(is_status(_STARTED, _COMPLETED)), "fetched_at")
+    return LiveUnfinishedCycles(Tables(spark, data_dir), table_path(spark, home, "live_unfinished_cycles")).catch_up()

@@ -27,7 +27,12 @@ _TALLIES = "cat_id bigint, at_midnight boolean, weight double, n bigint, day dat
 _DROPS = "cat_id bigint, alert_date date, past_average double, current_average double, difference double"
 
 
-class LiveSpikes(LiveTable):
+class _LiveOnWeights(LiveTable):
+    def is_relevant(self) -> Column:
+        return is_text(WEIGHT)
+
+
+class LiveSpikes(_LiveOnWeights):
     """The current count of every window in which a cat was weighed too often.
 
     Counts only grow, so a spike is published as soon as it shows and is never taken back.
@@ -53,7 +58,7 @@ class LiveSpikes(LiveTable):
         self._spikes.upsert(rows, name)
 
 
-class LiveSilences(LiveTable):
+class LiveSilences(_LiveOnWeights):
     """The stretches of more than `seconds` without a reading, from the first to the last watched date.
 
     No silence fits between two readings in one period of that length, so only each period's first
@@ -75,7 +80,10 @@ class LiveSilences(LiveTable):
     def transform(self, stream: DataFrame) -> DataFrame:
         watched = stream.where((F.col("ts") > self._start) & (F.col("ts") < self._end))
         return cat_readings(watched, self._tables.cats).select(
-            "cat_id", period_number("ts", self._seconds).alias("period"), F.col("ts").alias("first"), F.col("ts").alias("last")
+            "cat_id",
+            period_number("ts", self._seconds).alias("period"),
+            F.col("ts").alias("first"),
+            F.col("ts").alias("last"),
         )
 
     def absorb(self, rows: DataFrame, name: str) -> None:
@@ -92,7 +100,7 @@ class LiveSilences(LiveTable):
         self._silences.replace(self.read().join(touched, "cat_id", "left_semi"), silences, name)
 
 
-class LiveWeightDrops(LiveTable):
+class LiveWeightDrops(_LiveOnWeights):
     """The weight-drop verdict of every cat on every date.
 
     A micro-batch adds its readings to tallies per day, and judges again only the cats and dates
@@ -114,7 +122,8 @@ class LiveWeightDrops(LiveTable):
     def absorb(self, rows: DataFrame, name: str) -> None:
         days = self._policy.longest_lookback
         arrived = self._tallies.append(lookback.weight_tallies(rows), name)
-        stale = lookback.for_alert_dates(arrived, days).groupBy("cat_id").agg(F.collect_set("alert_date").alias("stale"))
+        touched = lookback.for_alert_dates(arrived.select("cat_id", "day").distinct(), days)
+        stale = touched.groupBy("cat_id").agg(F.collect_set("alert_date").alias("stale"))
         is_stale = F.array_contains("stale", F.col("alert_date"))
         tallies = self._tallies.read().where(near_dates(F.col("day"), arrived.select("day"), days))
         dated = lookback.for_alert_dates(tallies.repartition("cat_id").join(stale, "cat_id"), days).where(is_stale)
@@ -126,30 +135,21 @@ def stream_usage_spikes(
     spark: SparkSession, data_dir: str, home: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream the stored weights into a table of usage spikes."""
-    tables = Tables(spark, data_dir)
-    return LiveSpikes(tables, table_path(spark, home, "live_spikes"), settings).catch_up(_weight_texts(tables), "fetched_at")
+    return LiveSpikes(Tables(spark, data_dir), table_path(spark, home, "live_spikes"), settings).catch_up()
 
 
 def stream_silent_cats(
     spark: SparkSession, data_dir: str, home: str | None = None, first: date = PERIOD_START, last: date = RUN_DATE
 ) -> DataFrame:
     """Stream the stored weights into a table of the times that a cat went unseen for over 24 hours."""
-    tables = Tables(spark, data_dir)
-    live = LiveSilences(tables, table_path(spark, home, "live_silences"), first, last)
-    return live.catch_up(_weight_texts(tables), "fetched_at")
+    return LiveSilences(Tables(spark, data_dir), table_path(spark, home, "live_silences"), first, last).catch_up()
 
 
 def stream_weight_drops(
     spark: SparkSession, data_dir: str, home: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Stream the stored weights into a table of each date's weight drops."""
-    tables = Tables(spark, data_dir)
-    live = LiveWeightDrops(tables, table_path(spark, home, "live_weight_drops"), settings)
-    return live.catch_up(_weight_texts(tables), "fetched_at")
-
-
-def _weight_texts(tables: Tables) -> DataFrame:
-    return tables.activity_log.where(is_text(WEIGHT))
+    return LiveWeightDrops(Tables(spark, data_dir), table_path(spark, home, "live_weight_drops"), settings).catch_up()
 
 
 def _per_period(sightings: DataFrame) -> DataFrame:

@@ -3,45 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import utc_date
+from boxwatch.operators import merging
 from boxwatch.operators.decoding import decode_lines
-from boxwatch.operators.merging import ENTRY, fetched_entries
-from boxwatch.operators.parsing import interpret
+from boxwatch.operators.parsing import EVENT_SCHEMA, interpret
 from boxwatch.sources import schemas
+from boxwatch.sources.history import History
 from boxwatch.sources.scratch import cached, table_path
 from boxwatch.sources.store import AppendTable
 from boxwatch.sources.tables import Tables
-from boxwatch.streaming.live import LiveTable, advance_state
-
-_ENTRIES = "account_id bigint, device_id bigint, ts timestamp, action_kind string, action string, event_date date"
-_EVENTS = "line_id bigint, account_id bigint, device_id bigint, ts timestamp, event_type string, value double, raw string"
+from boxwatch.streaming.live import LiveTable
 
 
 class LiveHistory(LiveTable):
-    """Every entry of a stream of overlapping fetch responses, exactly once."""
+    """Every entry of a stream of overlapping fetch responses, exactly once.
+
+    A repeat may come however late, so streaming deduplication would hold a second copy of the whole
+    history as its state. A micro-batch is instead compared with the stored dates that it touches.
+    """
+
+    source = "fetches"
 
     def __init__(self, tables: Tables, home: str):
         super().__init__(tables, home)
-        self._entries = AppendTable(self._spark, f"{home}/entries", _ENTRIES, "event_date")
+        self._history = History(self._spark, f"{home}/history")
 
     def read(self) -> DataFrame:
-        return self._entries.read().select(ENTRY)
+        return self._history.read().select(merging.ENTRY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return fetched_entries(stream).select(ENTRY).dropDuplicates().withColumn("event_date", utc_date("ts"))
+        return merging.fetched_entries(stream).select(*merging.ENTRY, "fetched_at")
 
     def absorb(self, rows: DataFrame, name: str) -> None:
-        if name in self._entries.names():
-            advance_state(rows)
-        self._entries.append(rows, name)
+        self._history.refresh(rows, merging.new_by_entry, name)
 
 
 class LiveEvents(LiveTable):
     """The typed events in a stream of landed lines. All other lines go to `quarantine` with a reason."""
 
+    source = "landing_lines"
+    arrival = "line_id"
+
     def __init__(self, tables: Tables, home: str):
         super().__init__(tables, home)
-        self._events = AppendTable(self._spark, f"{home}/events", _EVENTS)
+        self._events = AppendTable(self._spark, f"{home}/events", f"line_id bigint, {EVENT_SCHEMA}")
         self.quarantine = AppendTable(self._spark, f"{home}/quarantine", f"{schemas.LANDING_LINES}, reason string")
 
     def read(self) -> DataFrame:
@@ -59,11 +63,9 @@ class LiveEvents(LiveTable):
 
 def stream_refresh_dedup(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the fetch responses into a history that holds each entry once."""
-    tables = Tables(spark, data_dir)
-    return LiveHistory(tables, table_path(spark, home, "live_history")).catch_up(tables.fetches, "fetched_at")
+    return LiveHistory(Tables(spark, data_dir), table_path(spark, home, "live_history")).catch_up()
 
 
 def stream_landing_events(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the landed JSON lines into the typed event table."""
-    tables = Tables(spark, data_dir)
-    return LiveEvents(tables, table_path(spark, home, "live_events")).catch_up(tables.landing_lines, "line_id")
+    return LiveEvents(Tables(spark, data_dir), table_path(spark, home, "live_events")).catch_up()

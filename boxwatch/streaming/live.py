@@ -6,7 +6,8 @@ drop the former and be dragged ahead by the latter, so none is used: late rows a
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxwatch.sources.increments import increments
@@ -19,8 +20,17 @@ class LiveTable(ABC):
 
     Every write is named after its micro-batch. When Spark repeats a micro-batch after a stop, the
     writes that were committed are skipped and the others are made up for.
+
+    Attributes:
+        source: the input table whose kind of rows the stream carries.
+        arrival: the column of that table which rises as rows arrive.
+        needs_order: whether the result is right only if micro-batches come in order of arrival.
+        output_mode: Spark's output mode for the result of `transform`.
     """
 
+    source = "activity_log"
+    arrival = "fetched_at"
+    needs_order = False
     output_mode = "append"
 
     def __init__(self, tables: Tables, home: str):
@@ -32,9 +42,13 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished micro-batch."""
 
+    def is_relevant(self) -> Column:
+        """Which rows of the source can change the table."""
+        return F.lit(True)
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The part of the work that runs inside the streaming query."""
+        """The part of the work that runs inside the streaming query, on the relevant rows."""
 
     @abstractmethod
     def absorb(self, rows: DataFrame, name: str) -> None:
@@ -43,7 +57,7 @@ class LiveTable(ABC):
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the query. Without a trigger it stops when all available input is absorbed."""
         return (
-            self.transform(stream)
+            self.transform(stream.where(self.is_relevant()))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda rows, number: self.absorb(rows, f"micro_batch_{number}"))
             .option("checkpointLocation", f"{self._home}/checkpoint")
@@ -51,18 +65,28 @@ class LiveTable(ABC):
             .start()
         )
 
-    def catch_up(self, source: DataFrame, arrival: str, deliveries: int = 2) -> DataFrame:
-        """Stream the rows of a stored table in the order in which they arrived, and return the result.
+    def catch_up(self, deliveries: int = 2) -> DataFrame:
+        """Stream what the source table has gained since the last call, and return the result.
 
-        This builds a live table from existing history. Called again, it streams only newer rows.
+        A table of several files is streamed where it lies. Spark can't cut a single file into
+        micro-batches, nor put files in order of arrival. Where that is needed, the relevant rows
+        are passed through an inbox in so many `deliveries`.
         """
-        inbox = AppendTable(self._spark, f"{self._home}/inbox", source.schema.toDDL())
+        rows = self._tables.read(self.source)
+        inbox = AppendTable(self._spark, f"{self._home}/inbox", rows.schema.toDDL())
+        in_place = None if self.needs_order or inbox.exists() else self._tables.file_stream(self.source)
+        if in_place is None:
+            self._replay(rows.where(self.is_relevant()), inbox, deliveries)
+        else:
+            self.start(in_place).awaitTermination()
+        return self.read()
+
+    def _replay(self, rows: DataFrame, inbox: AppendTable, deliveries: int) -> None:
         if inbox.exists():
             self.start(inbox.read_stream()).awaitTermination()
-        for name, rows in increments(source, arrival, deliveries, done=inbox.names()):
-            inbox.append(rows, name)
+        for name, delivery in increments(rows, self.arrival, deliveries, done=inbox.names()):
+            inbox.append(delivery, name)
             self.start(inbox.read_stream()).awaitTermination()
-        return self.read()
 
 
 def advance_state(rows: DataFrame) -> None:

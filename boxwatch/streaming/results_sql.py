@@ -18,7 +18,8 @@ STREAM_VISIT_SESSIONS = f"{with_events()} SELECT * EXCLUDE (cat_id) FROM visits"
 
 STREAM_DURATION_ALERTS = f"""{with_events()}
 SELECT account_id, device_id, start_time, cat_id, duration_s,
-    round(abs(duration_s - avg(duration_s) OVER earlier) / nullif(stddev_samp(duration_s) OVER earlier, 0), 11) AS z_score
+    round(abs(duration_s - avg(duration_s) OVER earlier) / nullif(stddev_samp(duration_s) OVER earlier, 0), 11)
+        AS z_score
 FROM visits WHERE cat_id IS NOT NULL
 WINDOW earlier AS (
     PARTITION BY cat_id ORDER BY start_time::DATE RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
@@ -61,7 +62,8 @@ FROM placed JOIN passed USING (topic, place, run_at)"""
 
 _RUNS_ON_EVERY_DATE = f"""
 SELECT runs.* REPLACE (day AS d) FROM ({TODAYS_RUNS}) runs JOIN (
-    SELECT DISTINCT account_id, ts::DATE + to_days(unnest(range(7))::INTEGER) AS day FROM readings) USING (account_id)"""
+    SELECT DISTINCT account_id, ts::DATE + to_days(unnest(range(7))::INTEGER) AS day FROM readings
+) USING (account_id)"""
 
 STREAM_WEIGHT_DROPS = f"""{with_alerts(runs=_RUNS_ON_EVERY_DATE)}
 SELECT cat_id, alert_date, past_average, current_average, difference FROM drop_alerts"""

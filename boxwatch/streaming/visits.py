@@ -1,12 +1,13 @@
 """Live visits, and alerts on their length, from a stream whose entries arrive apart and out of order."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
 from boxwatch.functions.clock import each_date, utc_date
 from boxwatch.operators import sessions
 from boxwatch.operators.bands import attribute
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX
 from boxwatch.operators.sessions import Markers
@@ -43,6 +44,9 @@ class LiveVisits(LiveTable):
     def read(self) -> DataFrame:
         return self._visits.read().drop("day")
 
+    def is_relevant(self) -> Column:
+        return self._markers.shape_visits()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._markers.marks(stream).select(*BOX, "ts", "is_start", "is_end", "value")
 
@@ -56,12 +60,13 @@ class LiveVisits(LiveTable):
         self._days.append(days, name)
         with cached(_days_to_rebuild(self._days.read(), name)) as needed:
             marks = self._marks.read().where(near_dates(F.col("day"), needed.select("day")))
-            rebuilt = sessions.sessionize(lookup(marks, needed, _BOX_DAY, ["ts"], "left_semi"), BOX)
+            needed_marks = lookup(marks, needed, _BOX_DAY, ["ts"], "left_semi")
+            rebuilt = sessions.sessionize(needed_marks, BOX, HotKeys(marks, BOX))
             dated = rebuilt.withColumn("day", utc_date("start_time"))
             revised = lookup(dated, needed.where("stale"), _BOX_DAY, ["start_time"], "left_semi")
             # A session's start never goes away, but it may lose its completion to a late start.
-            visits = sessions.as_visits(revised, self._tables.accounts).withColumn("withdrawn", F.col("end_time").isNull())
-            return self._visits.upsert(visits, name)
+            visits = sessions.as_visits(revised, self._tables.accounts)
+            return self._visits.upsert(visits.withColumn("withdrawn", F.col("end_time").isNull()), name)
 
 
 class LiveDurationAlerts(LiveVisits):
@@ -92,7 +97,8 @@ class LiveDurationAlerts(LiveVisits):
             .groupBy("cat_id", "day")
             .agg(*stats.summed_moments())
         )
-        scored = sessions.score_durations(lookup(visits, stale, account_day, ["start_time"], "left_semi"), baselines, ["cat_id", "day"])
+        stale_visits = lookup(visits, stale, account_day, ["start_time"], "left_semi")
+        scored = sessions.score_durations(stale_visits, baselines, ["cat_id", "day"])
         alerts = scored.where(stats.exceeds(F.col("z_score"), self._settings.duration_stddev_multiplier))
         raised = self.read().withColumn("day", utc_date("start_time"))
         self._alerts.replace(lookup(raised, stale, account_day, ["start_time"], "left_semi"), alerts, name)
@@ -100,9 +106,7 @@ class LiveDurationAlerts(LiveVisits):
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Stream the stored entries into a table of visits that late entries correct."""
-    tables = Tables(spark, data_dir)
-    live = LiveVisits(tables, table_path(spark, home, "live_visits"))
-    return live.catch_up(tables.activity_log.where(Markers().shape_visits()), "fetched_at")
+    return LiveVisits(Tables(spark, data_dir), table_path(spark, home, "live_visits")).catch_up()
 
 
 def stream_duration_alerts(
@@ -111,8 +115,7 @@ def stream_duration_alerts(
     """Stream the stored entries into a table of unusually long or short visits."""
     tables = Tables(spark, data_dir)
     markers = Markers.listed_in(tables.status_codes)
-    live = LiveDurationAlerts(tables, table_path(spark, home, "live_duration_alerts"), markers, settings)
-    return live.catch_up(tables.activity_log.where(markers.shape_visits()), "fetched_at")
+    return LiveDurationAlerts(tables, table_path(spark, home, "live_duration_alerts"), markers, settings).catch_up()
 
 
 def _days_to_rebuild(index: DataFrame, batch_name: str) -> DataFrame:
