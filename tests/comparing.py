@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with what DuckDB computes from the same files."""
+"""Reading results, and comparing them with what DuckDB computes from the same files."""
 
 import math
 from pathlib import Path
@@ -8,6 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, sorted with nulls first. Instants carry their zone."""
+    found = [tuple(row.values()) for row in result.select(list(columns) or "*").toArrow().to_pylist()]
+    return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+
+def values(result: DataFrame, column: str) -> list:
+    return [value for (value,) in rows(result, column)]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
