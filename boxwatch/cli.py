@@ -37,6 +37,7 @@ def _add_monitor(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--date", type=date.fromisoformat, default=today, help="run date; today in UTC by default")
     parser.add_argument("--mode", choices=MODES, default="daily", help="which detections to run")
     parser.add_argument("--refresh", action="store_true", help="merge the fetches into the history first")
+    parser.add_argument("--only-new", action="store_true", help="leave out the alerts that earlier such runs posted")
     parser.add_argument("--merge-by", choices=_MERGES, default="timestamp", help="what makes a fetched entry new")
     parser.add_argument("--settings", type=partial(_changed, DEFAULTS), default=DEFAULTS, help=_SETTINGS_HELP)
     parser.add_argument("--owner-settings", action="store_true", help="let each account's own settings override them")
@@ -47,7 +48,7 @@ def _monitor(options: argparse.Namespace) -> None:
     tables, settings = Tables(build_session(), options.data_dir), options.settings
     policy = OwnerPolicy(tables.cats, tables.accounts, settings) if options.owner_settings else Policy(settings)
     monitor = Monitor(tables, options.home, policy, merge=_MERGES[options.merge_by])
-    alerts, messages = monitor.run(options.date, options.refresh, options.mode)
+    alerts, messages = monitor.run(options.date, options.refresh, options.mode, options.only_new)
     print(f"{options.mode} run for {options.date}: {alerts.count()} alerts, {messages.count()} new messages")
 
 

@@ -3,9 +3,6 @@
 Whether an alert fires must not change with the partitioning. Means that get rounded are therefore
 summed as whole numbers, and comparisons with a standard deviation treat values that differ only
 by floating-point error as equal.
-
-The whole numbers are held in doubles. These add exactly up to 2**53, and beyond that lose their last
-digits where a long would overflow and fail the job.
 """
 
 import math
@@ -30,7 +27,11 @@ def next_double(value: str) -> Column:
 
 
 def millionths(value: str) -> Column:
-    """The value as a whole number of millionths, which can be summed without error."""
+    """The value as a whole number of millionths, which can be summed without error.
+
+    It is held in a double. These add exactly up to 2**53, and beyond that lose their last digits
+    where a long would overflow and fail the job.
+    """
     return F.rint(F.col(value) * MILLION)
 
 
@@ -67,8 +68,11 @@ def least_squares_slope(x: Column, y: Column) -> Column:
 
 
 def moments(whole_number: str) -> list[Column]:
-    """Aggregates `n`, `total` and `squares`, which can be added up across groups."""
-    value = F.col(whole_number).cast("double")
+    """Aggregates `n`, `total` and `squares`, which can be added up across groups.
+
+    They are exact decimals. In doubles, the spread of large and similar values would cancel out.
+    """
+    value = F.col(whole_number).cast("decimal(18,0)")
     return [F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")]
 
 
@@ -78,11 +82,11 @@ def summed_moments() -> list[Column]:
 
 
 def mean_of_moments() -> Column:
-    return F.try_divide("total", "n")
+    return F.try_divide(F.col("total").cast("double"), "n")
 
 
 def deviation_of_moments() -> Column:
     """The sample standard deviation: null for one value, and exactly 0 if all are equal."""
     n, total = F.col("n"), F.col("total")
-    scatter = F.abs(n * F.col("squares") - total * total)
-    return F.sqrt(F.try_divide(scatter, n.cast("double") * (n - 1)))
+    scatter = F.try_multiply(n, "squares") - F.try_multiply(total, total)
+    return F.sqrt(F.try_divide(scatter.cast("double"), n.cast("double") * (n - 1)))

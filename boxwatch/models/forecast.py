@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before, each_date
-from boxwatch.operators.bands import cat_readings
 from boxwatch.operators.usage import visits_per_day
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources.tables import Tables
@@ -31,8 +30,7 @@ def visit_count_forecast(
     """
     tables, yesterday = Tables(spark, data_dir), days_before(cutoff, 1)
     last_forecast = yesterday + timedelta(days=horizon_days)
-    readings = cat_readings(tables.activity_log, tables.cats)
-    days = visits_per_day(readings, tables.cats, days_before(cutoff, history_days), yesterday)
+    days = visits_per_day(tables.activity_log, tables.cats, days_before(cutoff, history_days), yesterday)
     seen_by_then = F.max("visits").over(Window.partitionBy("cat_id").orderBy("visit_date")) > 0
     recency = F.ceil(_FULL_WEIGHT * F.pow(decay, F.datediff(F.lit(yesterday), "visit_date")))
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwatch.functions.stats import next_double
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import weights
 
@@ -64,6 +65,7 @@ def attribute(
     spread_by: str = "ts",
     keep_unmatched: bool = False,
     roster: Sequence[str] = _ACCOUNT,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Add the `cat_id` that each row's `weight` points to, and that cat's `carry` columns."""
     # No piece holds NaN, and unlike null it needs no check before the join.
@@ -75,13 +77,15 @@ def attribute(
         [spread_by],
         "left" if keep_unmatched else "inner",
         where=(F.col("piece_from") <= weight) & (weight < F.col("piece_until")),
+        hot_keys=hot_keys,
     )
     return matched.drop("cell", "piece_from", "piece_until")
 
 
 def cat_readings(entries: DataFrame, cats: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The weights in raw log entries that belong to a cat. Each one counts as a visit of that cat."""
-    return attribute(weights(entries), cats, carry)
+    hot_accounts = None if entries.isStreaming else HotKeys(entries, list(_ACCOUNT))
+    return attribute(weights(entries), cats, carry, hot_keys=hot_accounts)
 
 
 def possible_winners(cats: DataFrame) -> DataFrame:

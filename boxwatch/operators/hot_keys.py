@@ -1,12 +1,14 @@
-"""Sending the few keys that hold very many rows down a path of their own.
+"""Finding the few keys that hold very many rows, so that only they are split over many tasks.
 
-Splitting a key over many tasks takes extra shuffles. Nearly all accounts and boxes are small, so
-only the large ones should pay for that.
+Splitting a key takes extra shuffles, or copies of whatever it is joined to. Nearly all accounts and
+boxes are small, and should not pay for that.
 """
 
+import math
 from collections.abc import Callable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The session setting for a fixed number of rows from which a key counts as hot.
@@ -16,7 +18,7 @@ HOT_KEY_ROWS = "spark.boxwatch.hotKeyRows"
 _SMALLEST_HOT_KEY = 100_000
 _HOT_SHARE_OF_TASK = 0.5
 
-# With more hot keys than this, all keys take the path for hot ones, so the list stays small.
+# No more hot keys than this are listed. If there are more, all keys are treated as hot.
 _MOST_HOT_KEYS = 1000
 # Sizes are estimated from so many rows of the smallest key that could be hot.
 _PROBED_ROWS = 100
@@ -27,30 +29,46 @@ Path = Callable[..., DataFrame]
 class HotKeys:
     """The values of `keys` that would hold up a task, or that have more than about `limit` rows.
 
-    Finding them runs a small job that reads only the key columns. The estimate decides nothing but
-    the route: both paths process every row that they get, and give the same result.
+    On first use, a small job that reads only the key columns estimates their sizes. The estimate
+    decides nothing but how the work is spread: every row is processed, with the same result.
     """
 
     def __init__(self, rows: DataFrame, keys: list[str], limit: int | None = None):
-        conf = rows.sparkSession.conf
-        fixed_limit = limit or int(conf.get(HOT_KEY_ROWS, "0"))
-        smallest = fixed_limit or _SMALLEST_HOT_KEY
-        share = _PROBED_ROWS / max(smallest, _PROBED_ROWS)
+        self._rows = rows
+        self._keys = keys
+        self._limit = limit
         self._fingerprint = F.xxhash64(*keys)
 
-        probed = rows.select(keys).sample(share, seed=0).select(self._fingerprint.alias("key"))
-        largest = probed.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 2)
-        sizes = {key: count / share for key, count in largest.collect()}
-        average_task = sizes.pop(None, 0) / int(conf.get("spark.sql.shuffle.partitions"))
-        limit = fixed_limit or max(smallest, average_task * _HOT_SHARE_OF_TASK)
-        self._found = sorted(key for key, size in sizes.items() if size > limit)
-
     def route(self, *tables: DataFrame, ordinary: Path, hot: Path) -> DataFrame:
         """Call `hot` with the hot keys' rows of each table and `ordinary` with the rest, and unite the results."""
-        if not self._found:
+        if not self._parts:
             return ordinary(*tables)
-        if len(self._found) > _MOST_HOT_KEYS:
+        if len(self._parts) > _MOST_HOT_KEYS:
             return hot(*tables)
-        is_hot = self._fingerprint.isin(self._found)
+        is_hot = self._fingerprint.isin(*self._parts)
         of_ordinary_keys = ordinary(*[rows.where(~is_hot) for rows in tables])
         return of_ordinary_keys.unionByName(hot(*[rows.where(is_hot) for rows in tables]))
+
+    def n_parts(self) -> Column:
+        """Into how many parts the key of a row should be split; 1 for an ordinary key."""
+        if not self._parts:
+            return F.lit(1)
+        listed = F.map_from_arrays(F.lit(list(self._parts)), F.lit(list(self._parts.values())))
+        unlisted = min(self._parts.values()) if len(self._parts) > _MOST_HOT_KEYS else 1
+        return F.when(self._fingerprint.isin(*self._parts), listed[self._fingerprint]).otherwise(unlisted)
+
+    @cached_property
+    def _parts(self) -> dict[int, int]:
+        """The fingerprints of the largest hot keys, each with the number of tasks that it needs."""
+        conf = self._rows.sparkSession.conf
+        n_tasks = int(conf.get("spark.sql.shuffle.partitions"))
+        fixed_limit = self._limit or int(conf.get(HOT_KEY_ROWS, "0"))
+        share = min(1.0, _PROBED_ROWS / (fixed_limit or _SMALLEST_HOT_KEY))
+
+        probed = self._rows.select(self._keys).sample(share, seed=0).select(self._fingerprint.alias("key"))
+        largest = probed.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 2)
+        sizes = {key: count / share for key, count in largest.collect()}
+        total = sizes.pop(None, 0)
+
+        limit = fixed_limit or max(_SMALLEST_HOT_KEY, total / n_tasks * _HOT_SHARE_OF_TASK)
+        return {key: min(math.ceil(size / limit), n_tasks) for key, size in sorted(sizes.items()) if size > limit}

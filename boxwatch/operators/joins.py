@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 8
+from boxwatch.operators.hot_keys import HotKeys
+
+# Into how many parts every key is split if it is not known which ones are hot.
+_PARTS_PER_KEY = 8
 
 
 def lookup(
@@ -13,19 +16,23 @@ def lookup(
     spread_by: list[str],
     how: str = "inner",
     where: Column | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join many rows to a much smaller table on `keys` and perhaps `where`, as an inner, left or semi join.
 
     The table is broadcast only if it is below the session's broadcast threshold. Otherwise the
     rows of each key are dealt to several tasks by a hash of `spread_by`, and the table is repeated
-    for each of them. The salt has a second effect: both sides are shuffled right before the join
-    and no later step inherits its partitioning, which is the shape that adaptive execution needs
-    to split a partition that is still too large.
+    for each of them. Given `hot_keys` on some of the keys, that is done only where it is needed.
+
+    The salt has a second effect: both sides are shuffled right before the join and no later step
+    inherits its partitioning, which is the shape that adaptive execution needs to split a partition
+    that is still too large.
     """
     if _fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, where, how)
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
-    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    n_parts = hot_keys.n_parts() if hot_keys else F.lit(_PARTS_PER_KEY)
+    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_parts).cast("int"))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return _join(dealt, repeated, [*keys, "salt"], where, how).drop("salt")
 
 

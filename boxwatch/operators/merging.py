@@ -98,14 +98,19 @@ def lost_to_timestamps(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def refresh_times(stored: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The `account_id` and `fetched_at` of every stored entry and every response that did not fail."""
+    answered = fetches.where(F.col("activities.ts").isNotNull())
+    return stored.select("account_id", "fetched_at").unionByName(answered.select("account_id", "fetched_at"))
+
+
 def unreachable_stretches(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     """The stretches that no fetch covered, because two refreshes lay too far apart.
 
     Refreshes within one period of a fetch's reach leave no gap, so each account needs only the
     first and last of every such period.
     """
-    answered = fetches.where(F.col("activities").isNotNull())
-    refreshes = stored.select("account_id", "fetched_at").unionByName(answered.select("account_id", "fetched_at"))
+    refreshes = refresh_times(stored, fetches)
     periods = refreshes.groupBy("account_id", period_number("fetched_at", FETCH_REACH_SECONDS)).agg(
         F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last")
     )

@@ -69,10 +69,10 @@ def bursts(readings: DataFrame, seconds: int, threshold: int) -> DataFrame:
     )
 
 
-def visits_per_day(readings: DataFrame, cats: DataFrame, first: date, last: date) -> DataFrame:
+def visits_per_day(entries: DataFrame, cats: DataFrame, first: date, last: date) -> DataFrame:
     """Every cat's `visits` on every UTC `visit_date` from `first` to `last`, with 0 for quiet days."""
-    dated = readings.where(on_dates("ts", first, last)).withColumn("visit_date", utc_date("ts"))
-    counts = dated.groupBy("cat_id", "visit_date").agg(F.count("*").alias("visits"))
+    readings = cat_readings(entries.where(on_dates("ts", first, last)), cats)
+    counts = readings.groupBy("cat_id", utc_date("ts").alias("visit_date")).agg(F.count("*").alias("visits"))
     cat_dates = cats.select("cat_id", each_date(first, last).alias("visit_date"))
     return cat_dates.join(counts, ["cat_id", "visit_date"], "left").fillna(0, "visits")
 

@@ -26,15 +26,22 @@ def fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("device_id")
         .agg(F.count_if(is_cycle).alias("cycles"), F.count_if(is_fault).alias("faults"))
     )
+    # A rollup of nothing has no rows. One blank row gives even a silent fleet its line.
+    blank = spark.range(1).select(F.lit(0).alias("cycles"), F.lit(0).alias("faults"))
+    fleet = boxes.with_model(counts, tables.devices, "cycles").unionByName(blank, allowMissingColumns=True)
     grain = F.when(F.grouping("model") == 1, "fleet").when(F.grouping("firmware") == 1, "model").otherwise("firmware")
-    rates = boxes.with_model(counts, tables.devices, "cycles").rollup("model", "firmware").agg(
-        grain.alias("grain"),
-        F.count("*").alias("n_devices"),
-        F.sum("cycles").alias("n_cycles"),
-        F.sum("faults").alias("n_faults"),
-        F.try_divide(F.sum("faults") * 1000, F.sum("cycles")).alias("faults_per_1000"),
+    return (
+        fleet.rollup("model", "firmware")
+        .agg(
+            grain.alias("grain"),
+            F.count("device_id").alias("n_devices"),
+            F.sum("cycles").alias("n_cycles"),
+            F.sum("faults").alias("n_faults"),
+            F.try_divide(F.sum("faults") * 1000, F.sum("cycles")).alias("faults_per_1000"),
+        )
+        .where((F.col("grain") == "fleet") | (F.col("n_devices") > 0))
+        .select("grain", "model", "firmware", "n_devices", "n_cycles", "n_faults", "faults_per_1000")
     )
-    return rates.select("grain", "model", "firmware", "n_devices", "n_cycles", "n_faults", "faults_per_1000")
 
 
 def cycle_counter_usage(spark: SparkSession, data_dir: str) -> DataFrame:

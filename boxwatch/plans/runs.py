@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from boxwatch.functions.clock import days_before
 from boxwatch.operators import digest, merging, rules
 from boxwatch.operators.detections import Detector
-from boxwatch.operators.joins import lookup
+from boxwatch.operators.joins import lookup, matching
 from boxwatch.operators.policy import OwnerPolicy, Policy
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
@@ -25,6 +25,10 @@ _OUTBOX = """
     run_date date, run_mode string, account_id bigint, sender string, recipient string,
     n_alerts bigint, subject string, body string"""
 
+# What makes two alerts of one date the same, although a count or a duration has changed since.
+_SAME_ALERT = ["cat_id", "rule_triggered", "started_at"]
+_TOLD = "cat_id bigint, rule_triggered string, started_at timestamp"
+
 
 class Outcome(NamedTuple):
     """All alerts of a run, and the messages that it added to the outbox."""
@@ -62,11 +66,12 @@ class Monitor:
         self._adopts_log = adopt_log and tables.has("activity_log")
         self._merge = merge
 
-    def run(self, run_date: date, refresh: bool = False, mode: str = "daily") -> Outcome:
+    def run(self, run_date: date, refresh: bool = False, mode: str = "daily", only_new: bool = False) -> Outcome:
         """Run the detections of one mode, after merging the fetches if asked to or if there is no history.
 
         A run can be repeated or restarted at any point: no entry enters the history twice, and no
-        message enters the outbox twice for one date and mode.
+        message enters the outbox twice for one date and mode. A message lists all of the date's
+        alerts, or with `only_new` those that no earlier such run has posted.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
@@ -76,9 +81,11 @@ class Monitor:
             self._refresh()
         detected = MODES[mode](Detector(self._current_tables(run_date), run_date, self._policy))
         alerts = self.alerts(run_date, mode).rewrite(detected.withColumn("run_mode", F.lit(mode)))
-        return Outcome(alerts.drop("started_at"), self._post(alerts, run_date, mode))
+        post = self._post_new if only_new else self._post
+        return Outcome(alerts.drop("started_at"), post(alerts, run_date, mode))
 
     def alerts(self, run_date: date, mode: str) -> AppendTable:
+        """The table of what the latest run of this date and mode found."""
         return AppendTable(self._tables.spark, f"{self._home}/alerts/{run_date}/{mode}", _ALERTS)
 
     def _start_from_fetches(self) -> None:
@@ -113,6 +120,14 @@ class Monitor:
         posted = self.outbox.append_new(stamped, ["run_date", "run_mode", "account_id", "body"])
         return posted.drop("run_date", "run_mode")
 
+    def _post_new(self, alerts: DataFrame, run_date: date, mode: str) -> DataFrame:
+        told = AppendTable(self._tables.spark, f"{self._home}/told/{run_date}", _TOLD)
+        new_alerts = matching(alerts, told.read(), _SAME_ALERT, "left_anti")
+        # After a stop between these two writes the same messages are built again, and the outbox knows them.
+        messages = self._post(new_alerts, run_date, mode)
+        told.append(new_alerts)
+        return messages
+
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, home: str | None = None) -> DataFrame:
     """Post each account one message about its cats' weight drops, rising usage and missed days."""

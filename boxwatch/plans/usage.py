@@ -13,6 +13,7 @@ from boxwatch.operators.joins import lookup
 from boxwatch.plans.periods import PERIOD_START, RUN_DATE
 from boxwatch.plans.visits import visit_sessions
 from boxwatch.settings import DEFAULTS, Settings
+from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
 _WEEK = 7
@@ -39,7 +40,7 @@ def daily_visit_counts(
 ) -> DataFrame:
     """Each cat's visits on every date, whether that is more than typical, and the trailing week's mean."""
     tables = Tables(spark, data_dir)
-    days = usage.visits_per_day(cat_readings(tables.activity_log, tables.cats), tables.cats, first, last)
+    days = usage.visits_per_day(tables.activity_log, tables.cats, first, last)
     trailing_week = Window.partitionBy("cat_id").orderBy("visit_date").rowsBetween(1 - _WEEK, 0)
     return days.withColumns(
         {
@@ -55,7 +56,7 @@ def usage_trend_zero_filled(
     """Every cat's usage trend with quiet days counted as zero, beside the slope that skips them."""
     tables = Tables(spark, data_dir)
     first, last = days_before(run_date, settings.lookback_days), days_before(run_date, 1)
-    days = usage.visits_per_day(cat_readings(tables.activity_log, tables.cats), tables.cats, first, last)
+    days = usage.visits_per_day(tables.activity_log, tables.cats, first, last)
     day, visits = F.datediff("visit_date", F.lit(first)), F.col("visits")
     slope = least_squares_slope(day, visits)
     return days.groupBy("cat_id").agg(
@@ -151,7 +152,7 @@ def _with_usage_percentile(cats: DataFrame) -> DataFrame:
 
     A whole pound holds a large part of the fleet, so the ranking is done on counts of cats.
     """
-    classed = cats.withColumn("pound", F.floor("median_weight"))
+    classed = materialized(cats, "cat-weeks").withColumn("pound", F.floor("median_weight"))
     peers = Window.partitionBy("pound")
     fewer = F.sum("count").over(peers.orderBy("visits")) - F.col("count")
     standings = classed.groupBy("pound", "visits").count()

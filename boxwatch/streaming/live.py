@@ -76,7 +76,7 @@ class LiveTable(ABC):
         inbox = AppendTable(self._spark, f"{self._home}/inbox", rows.schema.toDDL())
         in_place = None if self.needs_order or inbox.exists() else self._tables.file_stream(self.source)
         if in_place is None:
-            self._replay(rows.where(self.is_relevant()), inbox, deliveries)
+            self._replay(rows, inbox, deliveries)
         else:
             self.start(in_place).awaitTermination()
         return self.read()
@@ -85,7 +85,7 @@ class LiveTable(ABC):
         if inbox.exists():
             self.start(inbox.read_stream()).awaitTermination()
         for name, delivery in increments(rows, self.arrival, deliveries, done=inbox.names()):
-            inbox.append(delivery, name)
+            inbox.append(delivery.where(self.is_relevant()), name)
             self.start(inbox.read_stream()).awaitTermination()
 
 

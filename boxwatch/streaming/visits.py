@@ -55,7 +55,7 @@ class LiveVisits(LiveTable):
 
     def _revise_visits(self, rows: DataFrame, name: str) -> DataFrame:
         """Store the marks, and return the visits that were written or withdrawn because of them."""
-        arrived = self._marks.append(rows.withColumn("day", utc_date("ts")), name)
+        arrived = self._marks.append(rows.withColumn("day", utc_date("ts")), name, in_order=True)
         days = arrived.groupBy(*_BOX_DAY).agg(F.max("is_start").alias("has_start"), F.lit(name).alias("arrived_with"))
         self._days.append(days, name)
         with cached(_days_to_rebuild(self._days.read(), name)) as needed:

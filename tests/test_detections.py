@@ -128,6 +128,12 @@ def test_a_visit_is_unusual_only_against_a_baseline_with_spread(spark, cases):
     ]
 
 
+def test_an_absurd_cycle_delay_shifts_all_durations_and_no_score(spark, cases):
+    log = [entry for day, seconds in {-3: 50, -2: 60, -1: 70, 0: 90}.items() for entry in visit(at(day), seconds)]
+    folder = cases([{"account_id": 0, "cycle_delay": 2**31 - 1}], absurd=log, usual=log)
+    assert values(detections.visit_duration_alerts(spark, folder), "z_score") == [3.0, 3.0]
+
+
 def test_each_account_is_judged_by_its_own_valid_settings(spark, cases):
     wishes = [
         {"spike_window": "30 minutes", "spike_visit_threshold": 1},

@@ -51,6 +51,17 @@ def test_the_first_run_fetches_unasked_and_later_runs_only_when_asked(spark, fle
     assert monitor.run(RUN_DATE, refresh=True).alerts.isEmpty()
 
 
+def test_a_spike_that_only_grew_is_not_posted_as_new(spark, fleet, home):
+    def hourly(log: list[dict]):
+        monitor = Monitor(Tables(spark, fleet(cats=CATS, activity_log=log)), home)
+        return monitor.run(RUN_DATE, mode="hourly", only_new=True)
+
+    assert values(hourly([weight(at(0), 10)] * 4).messages, "subject") == ["Litter box alert: Tom (1 total)"]
+    alerts, messages = hourly([weight(at(0), 10)] * 5 + [weight(at(0), 4)] * 4)
+    assert values(alerts, "cat_name") == ["Kit", "Tom"]
+    assert values(messages, "subject") == ["Litter box alert: Kit (1 total)"]
+
+
 def test_a_backfill_resumes_and_a_rerun_replaces_only_its_dates(spark, fleet, home):
     def backfill(folder: str, first: int, last: int, **options):
         return backfill_daily_alerts(spark, folder, at(first).date(), at(last).date(), home=home, **options)

@@ -83,6 +83,16 @@ def test_only_keys_that_would_hold_up_a_task_are_hot(spark):
     assert rows(routed.groupBy("hot").count()) == [(False, 4_000_000), (True, 2_000_000)]
 
 
+@pytest.mark.parametrize("n_keys", [3, 1200])
+def test_a_join_that_splits_only_hot_keys_loses_and_doubles_nothing(spark, configure, n_keys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = spark.range(6100).selectExpr("id", f"IF(id < 6000, id % {n_keys}, id) AS key")
+    hot_keys = HotKeys(many, ["key"], limit=2)
+    joined = lookup(many, spark.range(6100).toDF("key"), ["key"], ["id"], hot_keys=hot_keys)
+    assert values(joined, "id") == list(range(6100))
+    assert rows(many.select(hot_keys.n_parts()).distinct()) == ([(1,), (8,)] if n_keys == 3 else [(3,)])
+
+
 def test_a_run_reads_only_the_recent_partitions_of_the_history(spark, tiny_fleet, home, plan_of):
     history = History(spark, home)
     history.create(Tables(spark, tiny_fleet).activity_log)
