@@ -33,7 +33,7 @@ def discover_cats(spark: SparkSession, data_dir: str, min_day_share: float = 0.5
         .withColumn("cat_no", F.row_number().over(account.orderBy("weight")))
         .withColumn("n_cats_found", F.count("*").over(account))
     )
-    return attribute(found, tables.cats, spread_by="weight", keep_unmatched=True).select(
+    return attribute(found, tables.cats, keep_unmatched=True).select(
         "account_id",
         "cat_no",
         "n_cats_found",

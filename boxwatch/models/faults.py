@@ -45,9 +45,9 @@ def device_fault_model(
         )
         .dropna(subset="faults")
     )
-    boxes = materialized(with_model(boxes, tables.devices, "account_id"), "box-rates")
+    boxes = materialized(with_model(boxes, tables.devices), "box-rates")
     peers = boxes.groupBy("as_of", "firmware").agg(F.avg("faults").alias("firmware_faults"))
-    described = lookup(boxes, peers, ["as_of", "firmware"], ["device_id"])
+    described = lookup(boxes, peers, ["as_of", "firmware"])
     features = [F.col(name) for name in (*signals, "firmware_faults")]
     risk = learned_chance(described.where(F.col("as_of") < cutoff), features, "faulted")
     return described.where(F.col("as_of") == cutoff).select(*BOX, risk.alias("risk"))

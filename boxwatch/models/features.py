@@ -37,7 +37,7 @@ def cat_days(tables: Tables, first: date, last: date) -> DataFrame:
     )
     visits = completed_visits(entries, tables.status_codes, tables.accounts, [*BOX, "day"])
     timed = (
-        attribute(visits.where(F.col("duration_s").between(1, _LONGEST_VISIT)), tables.cats, spread_by="start_time")
+        attribute(visits.where(F.col("duration_s").between(1, _LONGEST_VISIT)), tables.cats)
         .groupBy("cat_id", "day")
         .agg(F.median("duration_s").alias("duration_s"), F.count("*").alias("n_timed"))
     )

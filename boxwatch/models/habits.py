@@ -28,7 +28,7 @@ def habit_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4, min_
     )
     mean_profile = F.array([F.avg(F.col("profile")[hour]) for hour in _HOURS])
     means = clustered.groupBy("cluster_id").agg(mean_profile.alias("mean"))
-    return lookup(clustered, means, ["cluster_id"], ["cat_id"]).select(
+    return lookup(clustered, means, ["cluster_id"]).select(
         "cat_id", "n_readings", "cluster_id", F.round(_distance(F.col("profile"), F.col("mean")), 10).alias("distance")
     )
 

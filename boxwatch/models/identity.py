@@ -42,14 +42,14 @@ def cat_identity_model(spark: SparkSession, data_dir: str, cutoff: date = days_b
     profiles = materialized(_profiles(examples, tables.cats), "cat-profiles")
 
     favourites = profiles.groupBy("account_id").agg(F.max(F.struct("n_tags", "cat_id"))["cat_id"].alias("favourite"))
-    asked = lookup(_weighings(tables.activity_log.where(F.col("ts") >= cut)), favourites, ["account_id"], ["ts"])
+    asked = lookup(_weighings(tables.activity_log.where(F.col("ts") >= cut)), favourites, ["account_id"])
     learned_bands = profiles.withColumns({"avg_weight": F.col("centre"), "weight_range": F.lit(3 * _SCALE_NOISE)})
     by_weight = attribute(asked, learned_bands, keep_unmatched=True).withColumns(
         {"cat_id": F.coalesce("cat_id", "favourite"), "n_on_box": F.lit(0)}
     )
-    candidates = lookup(asked, _regulars(examples), BOX, ["ts"]).unionByName(by_weight)
+    candidates = lookup(asked, _regulars(examples), BOX).unionByName(by_weight)
     return (
-        lookup(candidates, profiles.drop("account_id"), ["cat_id"], ["ts"])
+        lookup(candidates, profiles.drop("account_id"), ["cat_id"])
         .groupBy(*_WEIGHING)
         .agg(F.max(F.struct(_log_odds(), "cat_id"))["cat_id"].alias("cat_id"))
     )
@@ -63,7 +63,7 @@ def _regulars(examples: DataFrame) -> DataFrame:
     """How often each cat was tagged on each box that is not communal."""
     regulars = examples.groupBy(*BOX, "cat_id").agg(F.count("*").alias("n_on_box"))
     households = regulars.groupBy(*BOX).count().where(F.col("count") <= _LARGEST_HOUSEHOLD)
-    return lookup(regulars, households, BOX, ["cat_id"], "left_semi")
+    return lookup(regulars, households, BOX, "left_semi")
 
 
 def _profiles(examples: DataFrame, cats: DataFrame) -> DataFrame:

@@ -62,7 +62,6 @@ def attribute(
     rows: DataFrame,
     cats: DataFrame,
     carry: Sequence[str] = (),
-    spread_by: str = "ts",
     keep_unmatched: bool = False,
     roster: Sequence[str] = _ACCOUNT,
     hot_keys: HotKeys | None = None,
@@ -74,7 +73,6 @@ def attribute(
         rows.withColumn("cell", _cell("weight")),
         band_pieces(cats, carry, roster),
         [*roster, "cell"],
-        [spread_by],
         "left" if keep_unmatched else "inner",
         where=(F.col("piece_from") <= weight) & (weight < F.col("piece_until")),
         hot_keys=hot_keys,

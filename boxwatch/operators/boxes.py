@@ -12,10 +12,10 @@ from boxwatch.operators.timeline import Timelines, along_timelines
 _DRAWER_STATUSES = {"full": "DRAWER_FULL", "emptied": "EMPTY_CYCLE", "entered": "CAT_DETECTED"}
 
 
-def with_model(rows: DataFrame, devices: DataFrame, spread_by: str) -> DataFrame:
+def with_model(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Add the box's `model` and `firmware`, each 'unknown' where the register doesn't say."""
     register = devices.select("device_id", "model", "firmware")
-    return lookup(rows, register, ["device_id"], [spread_by], "left").fillna("unknown", ["model", "firmware"])
+    return lookup(rows, register, ["device_id"], "left").fillna("unknown", ["model", "firmware"])
 
 
 def outages(entries: DataFrame, status_codes: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class Detector:
 
     def window_counts(self) -> DataFrame:
         """Per cat and back-to-back spike window, the number of today's readings."""
-        readings = self._policy.attach(self._readings(F.col("ts") >= self._today), spread_by=["ts"])
+        readings = self._policy.attach(self._readings(F.col("ts") >= self._today), many_per_cat=True)
         window_start = period_start("ts", window_seconds("spike_window")).alias("window_start")
         return readings.groupBy("cat_id", window_start).agg(F.count("*").alias("activity_count"))
 
@@ -88,7 +88,7 @@ class Detector:
         tables = self._tables
         entries = tables.activity_log.where(F.col("ts") >= self._lookback_start)
         pooled = sessions.completed_visits(entries, tables.status_codes, tables.accounts, ["account_id"])
-        visits = self._policy.attach(attribute(pooled, tables.cats, spread_by="start_time"), spread_by=["start_time"])
+        visits = self._policy.attach(attribute(pooled, tables.cats), many_per_cat=True)
         recent = visits.where(F.datediff(F.lit(self._run_date), utc_date("start_time")) <= F.col("lookback_days"))
         return score_today(recent.select("cat_id", "start_time", "duration_s"), self._run_date)
 

@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from boxwatch.functions.mime import plain_text_mail
 from boxwatch.functions.text import joined_in_order, stripped
 
+# The wording of a message: its subject, the block of one cat, and how the line of an alert starts.
+_SUBJECT = "Litter box alert: %s (%s total)"
+_BLOCK = "%s (%s %s):\n%s"
+_BULLET = "  - "
+
 
 def digests(alerts: DataFrame, keys: list[str], order: Column) -> DataFrame:
     """Per key, `n_alerts`, a `subject` that names the cats, and a `body` with a block for each.
@@ -14,16 +19,16 @@ def digests(alerts: DataFrame, keys: list[str], order: Column) -> DataFrame:
     is one value, so its lines necessarily meet in one task; blocks are built per cat beforehand.
     """
     details = F.when(F.col("details") != "", F.concat(F.lit(": "), "details"))
-    line = F.concat_ws("", F.lit("  - "), F.coalesce("rule_triggered", F.lit("None")), details)
+    line = F.concat_ws("", F.lit(_BULLET), F.coalesce("rule_triggered", F.lit("None")), details)
     cats = alerts.groupBy(*keys, "cat_name").agg(
         F.count("*").alias("n"), F.min(order).alias("first"), joined_in_order(line, order, "\n").alias("lines")
     )
     noun = F.when(F.col("n") == 1, "alert").otherwise("alerts")
-    block = F.format_string("%s (%s %s):\n%s", "cat_name", "n", noun, "lines")
+    block = F.format_string(_BLOCK, "cat_name", "n", noun, "lines")
     names = joined_in_order("cat_name", "cat_name", ", ")
     return cats.groupBy(*keys).agg(
         F.sum("n").alias("n_alerts"),
-        F.format_string("Litter box alert: %s (%s total)", names, F.sum("n")).alias("subject"),
+        F.format_string(_SUBJECT, names, F.sum("n")).alias("subject"),
         stripped(joined_in_order(block, "first", "\n\n")).alias("body"),
     )
 

@@ -13,27 +13,30 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: list[str],
-    spread_by: list[str],
     how: str = "inner",
     where: Column | None = None,
     hot_keys: HotKeys | None = None,
+    small_bytes: int = -1,
 ) -> DataFrame:
-    """Join many rows to a much smaller table on `keys` and perhaps `where`, as an inner, left or semi join.
+    """Join many rows to a smaller table on `keys` and perhaps `where`, as an inner, left or semi join.
 
-    The table is broadcast only if it is below the session's broadcast threshold. Otherwise the
-    rows of each key are dealt to several tasks by a hash of `spread_by`, and the table is repeated
-    for each of them. Given `hot_keys` on some of the keys, that is done only where it is needed.
+    The table is broadcast only if it is below the session's broadcast threshold or `small_bytes`.
+    Otherwise the rows of each key are split into parts by a salt, and the table is repeated for each
+    part. Given `hot_keys` on some or all of the key columns, only hot keys are split.
+
+    The salt is the number of the task that a row comes from. That spreads even exact copies, and is
+    the same when a lost task is rerun. Spark moves no filter past it, so filter the rows beforehand.
 
     The salt has a second effect: both sides are shuffled right before the join and no later step
-    inherits its partitioning, which is the shape that adaptive execution needs to split a partition
-    that is still too large.
+    inherits its partitioning, which is the shape that adaptive execution needs to split a part that
+    is still too large.
     """
-    if _fits_broadcast(table):
+    if _fits_broadcast(table, small_bytes):
         return _join(rows, F.broadcast(table), keys, where, how)
     n_parts = hot_keys.n_parts() if hot_keys else F.lit(_PARTS_PER_KEY)
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), n_parts).cast("int"))
+    split = rows.withColumn("salt", F.spark_partition_id() % n_parts)
     repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return _join(dealt, repeated, [*keys, "salt"], where, how).drop("salt")
+    return _join(split, repeated, [*keys, "salt"], where, how).drop("salt")
 
 
 def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -50,7 +53,7 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], where: Column | No
     return rows.join(table.withColumnsRenamed(others), [*same_keys, where], how).drop(*others.values())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _fits_broadcast(table: DataFrame, small_bytes: int) -> bool:
     """PySpark has no call for a plan's estimated size, so this asks the JVM."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max(threshold, small_bytes)

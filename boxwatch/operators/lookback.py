@@ -62,7 +62,7 @@ def with_tallied_spread(tallies: DataFrame, keys: list[str], value: str, n: Colu
 def with_spread(readings: DataFrame, keys: list[str], value: Column) -> DataFrame:
     """Add the `mean` and sample `deviation` of the key's values to single readings, however many."""
     spreads = readings.groupBy(*keys).agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation"))
-    return lookup(readings, spreads, keys, ["ts"])
+    return lookup(readings, spreads, keys)
 
 
 def is_typical(value: str, multiplier: Column | float) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import DAY, HOUR, period_number, seconds_between, shifted
-from boxwatch.operators.joins import lookup, matching
+from boxwatch.operators.hot_keys import HotKeys
+from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX
 from boxwatch.operators.timeline import time_slice
 
@@ -35,7 +36,7 @@ def fetched_entries(fetches: DataFrame) -> DataFrame:
 def first_refreshes(fetches: DataFrame) -> DataFrame:
     """The responses of each account's earliest refresh."""
     earliest = fetches.groupBy("account_id").agg(F.min("fetched_at").alias("fetched_at"))
-    return lookup(fetches, earliest, ["account_id", "fetched_at"], ["fetch_id"], "left_semi")
+    return lookup(fetches, earliest, ["account_id", "fetched_at"], "left_semi")
 
 
 def newest_entries(entries: DataFrame, cap: int = DEFAULT_HISTORY_CAP) -> DataFrame:
@@ -82,7 +83,10 @@ def new_by_timestamp(fetched: DataFrame, stored: DataFrame) -> DataFrame:
     so any number of refreshes can be applied at once. Repeats within that refresh all stay.
     """
     unknown = _sightings(fetched, stored, _INSTANT).where(~F.col("stored"))
-    return matching(fetched, unknown, [*_INSTANT, "fetched_at"], "left_semi").select(*ENTRY, "fetched_at")
+    # Inside a struct, a null instant equals a null instant.
+    entries, wanted = (rows.withColumn("sighting", F.struct(*_INSTANT, "fetched_at")) for rows in (fetched, unknown))
+    new = lookup(entries, wanted, ["sighting"], "left_semi", hot_keys=HotKeys(fetched, _INSTANT))
+    return new.select(*ENTRY, "fetched_at")
 
 
 def lost_to_timestamps(fetched: DataFrame, stored: DataFrame) -> DataFrame:

@@ -18,11 +18,14 @@ COUNTER = "Clean Cycles"
 CAT_ENTERED = "Cat Detected"
 CYCLE_COMPLETE = "Clean Cycle Complete"
 
-# The leftmost number before 'lbs', and the digits that end a text. The search leaps to the first digit,
-# tries only where a run of digits starts and never backtracks, so that long dumps take linear time.
-_NUMBER_START = r"(?:\A[^0-9]*+|(?<![0-9]))"
-_POUNDS = _NUMBER_START + r"([0-9]++\.?+[0-9]*+)\s*+lbs"
-_FINAL_DIGITS = _NUMBER_START + r"([0-9]++)\n?\z"
+# The weight is the number in ([0-9]+\.?[0-9]*)\s*lbs, and the counter is the digits in ([0-9]+)$.
+# Those plain patterns backtrack badly in a long dump of digits. These find the same in linear time:
+# they leap to the first digit, try only where a run of digits starts, and never backtrack.
+_POUNDS = r"(?:\A[^0-9]*+|(?<![0-9]))([0-9]++\.?+[0-9]*+)\s*+lbs"
+_FINAL_DIGITS = r"(?:\A[^0-9]*+|(?<![0-9]))([0-9]++)\n?\z"
+
+# The statuses don't grow with the fleet. A list up to this size is never worth a shuffle of the log.
+_STATUS_LIST_BYTES = 1 << 20
 
 
 def is_text(beginning: str) -> Column:
@@ -46,7 +49,7 @@ def cycle_count() -> Column:
 def with_status(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
     """Add the `label` and `family` of known statuses; they are null for all other entries."""
     coded = entries.withColumn("code", F.when(F.col("action_kind") == "status", F.col("action")))
-    return lookup(coded, status_codes, ["code"], ["device_id", "ts"], "left").drop("code")
+    return _with_meaning(coded, status_codes, "left").drop("code")
 
 
 def interpret(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
@@ -89,4 +92,8 @@ def statuses(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
     """The dated entries that are known statuses, with their `code` and `family`."""
     dated = entries.where(F.col("ts").isNotNull() & (F.col("action_kind") == "status"))
     coded = dated.select(*BOX, "ts", F.col("action").alias("code"))
-    return lookup(coded, status_codes.select("code", "family"), ["code"], ["device_id", "ts"])
+    return _with_meaning(coded, status_codes.select("code", "family"), "inner")
+
+
+def _with_meaning(coded: DataFrame, status_codes: DataFrame, how: str) -> DataFrame:
+    return lookup(coded, status_codes, ["code"], how, small_bytes=_STATUS_LIST_BYTES)

@@ -33,10 +33,10 @@ class Policy:
         self.longest_lookback = settings.lookback_days
         self._settings = settings
 
-    def attach(self, rows: DataFrame, spread_by: list[str] | None = None) -> DataFrame:
+    def attach(self, rows: DataFrame, many_per_cat: bool = False) -> DataFrame:
         """Add a column per setting to rows with a `cat_id`.
 
-        Pass `spread_by` if a cat may have very many rows; see `joins.lookup`.
+        Rows that are partitioned by cat stay where they are, unless there may be very `many_per_cat`.
         """
         return rows.withColumns({name: F.lit(value) for name, value in asdict(self._settings).items()})
 
@@ -49,12 +49,12 @@ class OwnerPolicy(Policy):
         overrides = accounts.select("account_id", "detections").where(F.col("detections").isNotNull())
         longest = validated_settings(overrides, defaults).agg(F.max("lookback_days")).first()[0]
         self.longest_lookback = max(defaults.lookback_days, longest or 0)
-        per_cat = lookup(cats.select("cat_id", "account_id"), overrides, ["account_id"], ["cat_id"], "left")
+        per_cat = lookup(cats.select("cat_id", "account_id"), overrides, ["account_id"], "left")
         self._per_cat = validated_settings(per_cat, defaults).drop("account_id", "invalid_fields")
 
-    def attach(self, rows: DataFrame, spread_by: list[str] | None = None) -> DataFrame:
-        if spread_by:
-            return lookup(rows, self._per_cat, ["cat_id"], spread_by)
+    def attach(self, rows: DataFrame, many_per_cat: bool = False) -> DataFrame:
+        if many_per_cat:
+            return lookup(rows, self._per_cat, ["cat_id"])
         return rows.join(self._per_cat, "cat_id")
 
 

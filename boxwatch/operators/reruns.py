@@ -59,7 +59,7 @@ def _unusual_visits(entries: DataFrame, tables: Tables, today: Column, settings:
     marks = _per_span_of_runs(sessions.Markers.listed_in(tables.status_codes).marks(entries))
     started = sessions.sessionize(marks, ["account_id", *span], HotKeys(entries, ["account_id"]))
     completed = sessions.as_visits(sessions.completed(started), tables.accounts)
-    attributed = attribute(completed, tables.cats, spread_by="start_time")
+    attributed = attribute(completed, tables.cats)
     visits = materialized(attributed.select("cat_id", *span, "start_time", "duration_s"), "visits")
     each_run, is_today = F.explode(F.sequence(*span)), F.col("start_time") >= today
     baselines = (
@@ -108,7 +108,7 @@ def _per_span_of_runs(marks: DataFrame) -> DataFrame:
     )
     all_runs = F.array(_span(F.lit(FIRST_RUN), F.lit(LAST_RUN)))
     seeing = F.filter("spans", lambda span: span["first_run"] >= run)
-    return lookup(marks, accounts, ["account_id"], ["ts"]).select(
+    return lookup(marks, accounts, ["account_id"]).select(
         *marks.columns, F.inline(F.when(F.col("ts") < F.col("settled_until"), all_runs).otherwise(seeing))
     )
 

@@ -26,7 +26,7 @@ def huber_lines(
     large = sizes.where(F.col("size") > task_limit).drop("size")
     if large.isEmpty():
         return _fit_in_tasks(points, bend, min_distinct_x, tolerance)
-    marked = lookup(points, materialized(large, "large-cats"), ["cat_id"], ["x"], "left")
+    marked = lookup(points, materialized(large, "large-cats"), ["cat_id"], "left")
     small_lines = _fit_in_tasks(marked.where(F.col("pivot").isNull()), bend, min_distinct_x, tolerance)
     large_points = materialized(marked.dropna(subset="pivot"), "large-points")
     return small_lines.unionByName(_fit_across_tasks(large_points, bend, min_distinct_x, tolerance))
@@ -54,7 +54,7 @@ def _fit_across_tasks(points: DataFrame, bend: float, min_distinct_x: int, toler
     )
     finished, unfinished = [], start
     while not finished or not unfinished.isEmpty():
-        judged = materialized(_round(lookup(points, unfinished, ["cat_id"], ["x"]), bend, tolerance), "lines")
+        judged = materialized(_round(lookup(points, unfinished, ["cat_id"]), bend, tolerance), "lines")
         finished.append(judged.where(~F.col("goes_on")).select(_RESULT))
         unfinished = judged.where("goes_on").select("cat_id", "current", "next", "loss").toDF(*start.columns)
     return reduce(DataFrame.unionByName, finished)

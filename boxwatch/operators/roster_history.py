@@ -61,7 +61,7 @@ def _by_lists(rows: DataFrame, versions: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct(*_WINNER, "low", "high", "valid_from", "valid_until"))
     lists = usable_bands(versions).groupBy("account_id").agg(F.sort_array(listed, asc=False).alias("versions"))
     winner = F.inline(F.slice(F.filter("versions", applies), 1, 1))
-    return lookup(rows, lists, ["account_id"], ["ts"]).select(*rows.columns, winner).select(*rows.columns, *_WINNER)
+    return lookup(rows, lists, ["account_id"]).select(*rows.columns, winner).select(*rows.columns, *_WINNER)
 
 
 def _by_segment_tree(rows: DataFrame, versions: DataFrame) -> DataFrame:
@@ -79,19 +79,20 @@ def _by_segment_tree(rows: DataFrame, versions: DataFrame) -> DataFrame:
     depth = (epochs.agg(F.max("epoch")).first()[0] or 0).bit_length()
 
     for end, epoch in (("valid_from", "first_epoch"), ("valid_until", "end_epoch")):
-        versions = lookup(versions, epochs.toDF(*account, end, epoch), [*account, end], ["cat_id"], "left")
+        versions = lookup(versions, epochs.toDF(*account, end, epoch), [*account, end], "left")
     covering = _covering_nodes(F.col("first_epoch"), F.coalesce("end_epoch", F.lit(2**depth)), depth)
     filed = versions.withColumn("node", F.explode(covering))
 
-    placed, question = rows.join(epochs, [*account, "ts"]), [*account, "epoch", "weight"]
+    instant, question = [*account, "ts"], [*account, "epoch", "weight"]
+    placed = lookup(rows, epochs, instant, hot_keys=HotKeys(rows, instant))
     ancestors = F.array([F.shiftright(F.col("epoch") + 2**depth, level) for level in range(depth + 1)])
     asked = placed.select(question).distinct().withColumn("node", F.explode(ancestors))
     winners = (
-        attribute(asked, filed, carry=_WINNER[1:], spread_by="epoch", roster=[*account, "node"])
+        attribute(asked, filed, carry=_WINNER[1:], roster=[*account, "node"])
         .groupBy(*question)
         .agg(F.max(F.struct(*_WINNER)).alias("winner"))
     )
-    return lookup(placed, winners, question, ["ts"]).select(*rows.columns, "winner.*")
+    return lookup(placed, winners, question).select(*rows.columns, "winner.*")
 
 
 def _covering_nodes(first: Column, end: Column, depth: int) -> Column:

@@ -28,6 +28,7 @@ class Rule(NamedTuple):
     values: Callable[[], list[Column | str]]
 
 
+# The names and wordings are fixed, because owners' mail filters and stored alerts rely on them.
 WEIGHT_DROP = Rule(
     name="weight_trajectory_detection",
     fires=lambda: F.col("difference") > F.col("weight_drop_threshold"),

@@ -73,12 +73,15 @@ def with_session_numbers(
     events: DataFrame, keys: list[str], is_start: Column, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Add its instant's `session_id` to every event."""
-    starts_so_far = F.count_if(is_start).over(Window.partitionBy(*keys).orderBy("ts"))
-    return (hot_keys or HotKeys(events, keys)).route(
-        events,
-        ordinary=lambda part: part.withColumn("session_id", starts_so_far),
-        hot=lambda part: part.join(session_numbers(part, SlicedTimelines(keys), is_start), [*keys, "ts"]),
-    )
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn("session_id", F.count_if(is_start).over(Window.partitionBy(*keys).orderBy("ts")))
+
+    def by_slices(part: DataFrame) -> DataFrame:
+        numbers, instant = session_numbers(part, SlicedTimelines(keys), is_start), [*keys, "ts"]
+        return lookup(part, numbers, instant, hot_keys=HotKeys(part, instant))
+
+    return (hot_keys or HotKeys(events, keys)).route(events, ordinary=by_window, hot=by_slices)
 
 
 def net_duration(delay_minutes: Column) -> Column:
@@ -90,7 +93,7 @@ def as_visits(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sessions with their value as `weight`, and `duration_s` by the account's cycle delay."""
     delays = accounts.select("account_id", "cycle_delay")
     return (
-        lookup(sessions, delays, ["account_id"], ["start_time"], "left")
+        lookup(sessions, delays, ["account_id"], "left")
         .withColumn("duration_s", net_duration(F.coalesce("cycle_delay", F.lit(DEFAULT_CYCLE_DELAY))))
         .withColumnRenamed("value", "weight")
         .drop("cycle_delay")
@@ -126,7 +129,7 @@ def score_durations(visits: DataFrame, baselines: DataFrame, keys: list[str]) ->
         stats.mean_of_moments().alias("baseline_mean"),
         stats.deviation_of_moments().alias("baseline_sd"),
     )
-    return lookup(visits, summaries, keys, ["start_time"], "left").withColumns(
+    return lookup(visits, summaries, keys, "left").withColumns(
         {
             "baseline_n": F.zeroifnull("baseline_n"),
             "z_score": stats.z_score(F.col("duration_s"), F.col("baseline_mean"), F.col("baseline_sd")),

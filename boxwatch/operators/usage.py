@@ -80,7 +80,7 @@ def visits_per_day(entries: DataFrame, cats: DataFrame, first: date, last: date)
 def with_zone(cats: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add the account's `zone_name`, which is 'UTC' unless the account names a real zone."""
     zones = accounts.select("account_id", zone_or_utc("time_zone").alias("zone_name"))
-    return lookup(cats, zones, ["account_id"], ["cat_id"], "left").fillna("UTC", "zone_name")
+    return lookup(cats, zones, ["account_id"], "left").fillna("UTC", "zone_name")
 
 
 def local_readings(entries: DataFrame, zoned_cats: DataFrame) -> DataFrame:

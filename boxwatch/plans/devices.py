@@ -28,7 +28,7 @@ def fault_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A rollup of nothing has no rows. One blank row gives even a silent fleet its line.
     blank = spark.range(1).select(F.lit(0).alias("cycles"), F.lit(0).alias("faults"))
-    fleet = boxes.with_model(counts, tables.devices, "cycles").unionByName(blank, allowMissingColumns=True)
+    fleet = boxes.with_model(counts, tables.devices).unionByName(blank, allowMissingColumns=True)
     grain = F.when(F.grouping("model") == 1, "fleet").when(F.grouping("firmware") == 1, "model").otherwise("firmware")
     return (
         fleet.rollup("model", "firmware")

@@ -23,7 +23,7 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     visits = sessions.completed_visits(tables.activity_log, tables.status_codes, tables.accounts)
     return (
-        with_model(visits, tables.devices, "start_time")
+        with_model(visits, tables.devices)
         .groupBy("model", utc_date("start_time").alias("visit_date"))
         .agg(F.count("*").alias("n_visits"), *_quantiles("duration_s", p50_s=0.5, p90_s=0.9, p99_s=0.99))
     )

@@ -79,8 +79,8 @@ def missed_day_causes(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     todays_rows = log.where(F.col("ts") >= today)
     todays_weights = weights(todays_rows).select("account_id", "weight").distinct()
     hit_bands = sweeps.weighed_bands(todays_weights, tables.cats).withColumn("band_hit", F.lit(True))
-    with_hits = lookup(missed, hit_bands, sweeps.BAND, ["cat_id"], "left")
-    claimed = bands.attribute(todays_weights, tables.cats, spread_by="weight", keep_unmatched=True)
+    with_hits = lookup(missed, hit_bands, sweeps.BAND, "left")
+    claimed = bands.attribute(todays_weights, tables.cats, keep_unmatched=True)
     symptoms = _account_symptoms(statuses(log, tables.status_codes), todays_rows, claimed)
     cause = (
         F.when(F.col("low").isNull(), "no_band")
@@ -90,7 +90,7 @@ def missed_day_causes(spark: SparkSession, data_dir: str, run_date: date = RUN_D
         .when(F.col("stray_weight"), "unmatched_weight")
         .otherwise("unexplained")
     )
-    explained = lookup(with_hits, symptoms, ["account_id"], ["cat_id"], "left")
+    explained = lookup(with_hits, symptoms, ["account_id"], "left")
     return explained.select("cat_id", "account_id", cause.alias("cause"), "last_seen")
 
 

@@ -109,7 +109,7 @@ class Monitor:
             since = days_before(run_date, self._policy.longest_lookback)
             tables = tables.using(activity_log=self.history.read(since))
         if self._enrolled.exists():
-            watched = lookup(tables.cats, self._enrolled.read(), ["account_id"], ["cat_id"], "left_semi")
+            watched = lookup(tables.cats, self._enrolled.read(), ["account_id"], "left_semi")
             tables = tables.using(cats=watched)
         return tables
 

@@ -61,7 +61,7 @@ def scale_offsets(spark: SparkSession, data_dir: str, tolerance: float = 0.1, mi
     elsewhere = F.try_divide(F.col("all_total") - total, F.col("all_n") - n)
     is_off = exceeds(F.abs("offset_lbs"), tolerance)
     return (
-        lookup(per_box, overall, cat_day, ["device_id"], where=n < F.col("all_n"))
+        lookup(per_box, overall, cat_day, where=n < F.col("all_n"))
         .groupBy(*BOX)
         .agg(F.count("*").alias("n_comparisons"), (F.avg(total / n - elsewhere) / MILLION).alias("offset_lbs"))
         .withColumn("needs_zeroing", is_off & (F.col("n_comparisons") >= min_comparisons))

@@ -157,4 +157,4 @@ def _with_usage_percentile(cats: DataFrame) -> DataFrame:
     fewer = F.sum("count").over(peers.orderBy("visits")) - F.col("count")
     standings = classed.groupBy("pound", "visits").count()
     standings = standings.select("pound", "visits", (fewer / F.sum("count").over(peers)).alias("usage_percentile"))
-    return lookup(classed, standings, ["pound", "visits"], ["cat_id"], "left")
+    return lookup(classed, standings, ["pound", "visits"], "left")

@@ -22,7 +22,7 @@ def visit_sessions(spark: SparkSession, data_dir: str, since: date | None = None
     tables = Tables(spark, data_dir)
     entries = tables.activity_log.where(F.col("ts") >= midnight(since)) if since else tables.activity_log
     visits = sessions.completed_visits(entries, tables.status_codes, tables.accounts)
-    attributed = attribute(visits, tables.cats, spread_by="start_time", keep_unmatched=True)
+    attributed = attribute(visits, tables.cats, keep_unmatched=True)
     return attributed.select(*BOX, "start_time", "end_time", "weight", "cat_id", "duration_s")
 
 
@@ -62,7 +62,7 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per box, how many entries became completed, weighed, attributed and plausible visits."""
     tables = Tables(spark, data_dir)
     started = sessions.as_visits(sessions.logged_sessions(tables.activity_log, tables.status_codes), tables.accounts)
-    visits = attribute(started, tables.cats, spread_by="start_time", keep_unmatched=True)
+    visits = attribute(started, tables.cats, keep_unmatched=True)
     completed = F.col("end_time").isNotNull()
     attributed = completed & F.col("cat_id").isNotNull()
     return visits.groupBy(*BOX).agg(

@@ -5,42 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwatch.sources import schemas
 
-# The status codes, each with the family of things that it is about.
-FAMILIES = {
-    "BONNET_REMOVED": "other",
-    "CAT_DETECTED": "visit",
-    "CAT_SENSOR_FAULT": "fault",
-    "CAT_SENSOR_INTERRUPTED": "visit",
-    "CAT_SENSOR_TIMING": "visit",
-    "CLEAN_CYCLE": "cycle",
-    "CLEAN_CYCLE_COMPLETE": "cycle",
-    "DRAWER_FULL": "drawer",
-    "DRAWER_FULL_1": "drawer",
-    "DRAWER_FULL_2": "drawer",
-    "DUMP_HOME_POSITION_FAULT": "fault",
-    "DUMP_POSITION_FAULT": "fault",
-    "EMPTY_CYCLE": "cycle",
-    "HOME_POSITION_FAULT": "fault",
-    "OFF": "down",
-    "OFFLINE": "down",
-    "OVER_TORQUE_FAULT": "fault",
-    "PAUSED": "other",
-    "PINCH_DETECT": "fault",
-    "POWER_DOWN": "down",
-    "POWER_UP": "other",
-    "READY": "other",
-    "STARTUP_CAT_SENSOR_FAULT": "fault",
-    "STARTUP_DRAWER_FULL": "drawer",
-    "STARTUP_PINCH_DETECT": "fault",
-    "UNKNOWN": "other",
-}
-
-# A status is labelled by the words of its code, with this exception.
-_OWN_LABELS = {"CLEAN_CYCLE": "Clean Cycle In Progress"}
+# Each status code, its label as an event type, and the family of things that it is about.
+STATUSES = [
+    ("BONNET_REMOVED", "Bonnet Removed", "other"),
+    ("CAT_DETECTED", "Cat Detected", "visit"),
+    ("CAT_SENSOR_FAULT", "Cat Sensor Fault", "fault"),
+    ("CAT_SENSOR_INTERRUPTED", "Cat Sensor Interrupted", "visit"),
+    ("CAT_SENSOR_TIMING", "Cat Sensor Timing", "visit"),
+    ("CLEAN_CYCLE", "Clean Cycle In Progress", "cycle"),
+    ("CLEAN_CYCLE_COMPLETE", "Clean Cycle Complete", "cycle"),
+    ("DRAWER_FULL", "Drawer Full", "drawer"),
+    ("DRAWER_FULL_1", "Drawer Full 1", "drawer"),
+    ("DRAWER_FULL_2", "Drawer Full 2", "drawer"),
+    ("DUMP_HOME_POSITION_FAULT", "Dump Home Position Fault", "fault"),
+    ("DUMP_POSITION_FAULT", "Dump Position Fault", "fault"),
+    ("EMPTY_CYCLE", "Empty Cycle", "cycle"),
+    ("HOME_POSITION_FAULT", "Home Position Fault", "fault"),
+    ("OFF", "Off", "down"),
+    ("OFFLINE", "Offline", "down"),
+    ("OVER_TORQUE_FAULT", "Over Torque Fault", "fault"),
+    ("PAUSED", "Paused", "other"),
+    ("PINCH_DETECT", "Pinch Detect", "fault"),
+    ("POWER_DOWN", "Power Down", "down"),
+    ("POWER_UP", "Power Up", "other"),
+    ("READY", "Ready", "other"),
+    ("STARTUP_CAT_SENSOR_FAULT", "Startup Cat Sensor Fault", "fault"),
+    ("STARTUP_DRAWER_FULL", "Startup Drawer Full", "drawer"),
+    ("STARTUP_PINCH_DETECT", "Startup Pinch Detect", "fault"),
+    ("UNKNOWN", "Unknown", "other"),
+]
 
 
 def known_statuses(spark: SparkSession) -> DataFrame:
-    """The `code`, `label` and `family` of every known status."""
-    labels = [_OWN_LABELS.get(code, code.replace("_", " ").title()) for code in FAMILIES]
-    table = pa.table({"code": list(FAMILIES), "label": labels, "family": list(FAMILIES.values())})
-    return spark.createDataFrame(table, schemas.STATUS_CODES)
+    """The statuses as a table. It goes through Arrow so that Spark knows how small it is."""
+    columns = [list(column) for column in zip(*STATUSES)]
+    return spark.createDataFrame(pa.table(columns, ["code", "label", "family"]), schemas.STATUS_CODES)

@@ -19,6 +19,8 @@ from boxwatch.sources.tables import Tables
 from boxwatch.streaming.live import LiveTable
 
 _BOX_DAY = [*BOX, "day"]
+_ACCOUNT_DAY = ["account_id", "day"]
+_CAT_DAY = ["cat_id", "day"]
 _BOX_SCHEMA = "account_id bigint, device_id bigint"
 _MARKS = f"{_BOX_SCHEMA}, ts timestamp, is_start boolean, is_end boolean, value double, day date"
 _DAYS = f"{_BOX_SCHEMA}, day date, has_start boolean, arrived_with string"
@@ -60,10 +62,10 @@ class LiveVisits(LiveTable):
         self._days.append(days, name)
         with cached(_days_to_rebuild(self._days.read(), name)) as needed:
             marks = self._marks.read().where(near_dates(F.col("day"), needed.select("day")))
-            needed_marks = lookup(marks, needed, _BOX_DAY, ["ts"], "left_semi")
+            needed_marks = lookup(marks, needed, _BOX_DAY, "left_semi")
             rebuilt = sessions.sessionize(needed_marks, BOX, HotKeys(marks, BOX))
             dated = rebuilt.withColumn("day", utc_date("start_time"))
-            revised = lookup(dated, needed.where("stale"), _BOX_DAY, ["start_time"], "left_semi")
+            revised = lookup(dated, needed.where("stale"), _BOX_DAY, "left_semi")
             # A session's start never goes away, but it may lose its completion to a late start.
             visits = sessions.as_visits(revised, self._tables.accounts)
             return self._visits.upsert(visits.withColumn("withdrawn", F.col("end_time").isNull()), name)
@@ -85,23 +87,27 @@ class LiveDurationAlerts(LiveVisits):
         return self._alerts.read()
 
     def absorb(self, rows: DataFrame, name: str) -> None:
-        days, day, account_day = self._settings.lookback_days, F.col("day"), ["account_id", "day"]
-        changed = self._revise_visits(rows, name)
-        stale = changed.select("account_id", each_date(day, F.date_add(day, days)).alias("day")).distinct()
-        nearby = self._visits.read().where(near_dates(day, changed.select("day"), days))
-        touched = lookup(nearby, changed.select("account_id").distinct(), ["account_id"], ["start_time"], "left_semi")
-        visits = attribute(touched, self._tables.cats, spread_by="start_time")
+        days, day = self._settings.lookback_days, F.col("day")
+        with cached(self._revise_visits(rows, name).select(_ACCOUNT_DAY).distinct()) as changed:
+            nearby = self._visits.read().where(near_dates(day, changed.select(day), days))
+            touched = lookup(nearby, changed.select("account_id").distinct(), ["account_id"], "left_semi")
+            stale = changed.withColumn("day", each_date(day, F.date_add(day, days))).distinct()
+            raised = self.read().withColumn("day", utc_date("start_time"))
+            with cached(attribute(touched, self._tables.cats).drop("end_time", "weight")) as visits:
+                alerts = self._unusual(lookup(visits, stale, _ACCOUNT_DAY, "left_semi"), visits)
+                self._alerts.replace(lookup(raised, stale, _ACCOUNT_DAY, "left_semi"), alerts, name)
+
+    def _unusual(self, judged: DataFrame, visits: DataFrame) -> DataFrame:
+        """Those of the `judged` visits that stand out from the cat's `visits` on the dates before."""
+        following_dates = each_date(F.date_add("day", 1), F.date_add("day", self._settings.lookback_days))
         baselines = (
-            sessions.duration_baselines(visits, ["cat_id", "day"])
-            .withColumn("day", each_date(F.date_add(day, 1), F.date_add(day, days)))
-            .groupBy("cat_id", "day")
+            sessions.duration_baselines(visits, _CAT_DAY)
+            .withColumn("day", following_dates)
+            .groupBy(*_CAT_DAY)
             .agg(*stats.summed_moments())
         )
-        stale_visits = lookup(visits, stale, account_day, ["start_time"], "left_semi")
-        scored = sessions.score_durations(stale_visits, baselines, ["cat_id", "day"])
-        alerts = scored.where(stats.exceeds(F.col("z_score"), self._settings.duration_stddev_multiplier))
-        raised = self.read().withColumn("day", utc_date("start_time"))
-        self._alerts.replace(lookup(raised, stale, account_day, ["start_time"], "left_semi"), alerts, name)
+        scored = sessions.score_durations(judged, baselines, _CAT_DAY)
+        return scored.where(stats.exceeds(F.col("z_score"), self._settings.duration_stddev_multiplier))
 
 
 def stream_visit_sessions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:

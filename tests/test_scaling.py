@@ -50,10 +50,10 @@ def test_texts_are_parsed_once_in_the_jvm_and_nothing_meets_in_one_task(spark, t
 
 
 @pytest.mark.usefixtures("as_if_huge")
-def test_a_large_lookup_table_is_not_broadcast_and_a_hot_key_is_spread(spark, configure, plan_of):
+def test_a_large_lookup_table_is_not_broadcast_and_exact_copies_are_spread(spark, configure, plan_of):
     configure("spark.sql.adaptive.enabled", "false")
-    many = spark.range(30_000).withColumn("key", F.when(F.col("id") < 29_000, 0).otherwise(F.col("id")))
-    joined = lookup(many, spark.range(30_000).toDF("key"), ["key"], ["id"])
+    many = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id < 29000, 0, id) AS key")
+    joined = lookup(many, spark.range(30_000).toDF("key"), ["key"])
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 30_000
     assert largest_task_share(joined) < 0.5
@@ -88,7 +88,7 @@ def test_a_join_that_splits_only_hot_keys_loses_and_doubles_nothing(spark, confi
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     many = spark.range(6100).selectExpr("id", f"IF(id < 6000, id % {n_keys}, id) AS key")
     hot_keys = HotKeys(many, ["key"], limit=2)
-    joined = lookup(many, spark.range(6100).toDF("key"), ["key"], ["id"], hot_keys=hot_keys)
+    joined = lookup(many, spark.range(6100).toDF("key"), ["key"], hot_keys=hot_keys)
     assert values(joined, "id") == list(range(6100))
     assert rows(many.select(hot_keys.n_parts()).distinct()) == ([(1,), (8,)] if n_keys == 3 else [(3,)])
 
