@@ -67,8 +67,9 @@ class AppendTable:
         """Replace the content, which `rows` may be derived from, in one step."""
         return self._commit(rows, None, _REPLACES, in_order)
 
-    def read(self) -> DataFrame:
-        return self.read_batches(self.live_batches()).drop("batch")
+    def read(self, without: str | None = None) -> DataFrame:
+        """All rows, or all but those of the batch with this name."""
+        return self.read_batches([batch for batch in self.live_batches() if batch.name != without]).drop("batch")
 
     def read_stream(self) -> DataFrame:
         """The batches appended so far as a stream, for a query that runs between two writes."""

@@ -81,8 +81,9 @@ class LiveUnfinishedCycles(LiveTable):
         nearby = near_dates(F.col("day"), arrived.select("day"), days_around=2 * self._seconds // DAY + 1)
         from_now_on = Window.partitionBy(*scope).orderBy(F.desc("ts"))
         unfinished = (
-            self._in_periods(self._marks.read().where(nearby))
+            self._in_periods(self._marks.read(without=name).where(nearby))
             .join(stale, scope, "left_semi")
+            .unionByName(self._in_periods(arrived))
             .withColumn("completed_at", F.min(F.when(F.col("completes"), F.col("ts"))).over(from_now_on))
             .where(F.col("completed_at").isNull() | (F.col("completed_at") > shifted("ts", self._seconds)))
             .select(*scope, F.col("ts").alias("started_at"))

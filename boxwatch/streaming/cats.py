@@ -36,13 +36,17 @@ class LiveSpikes(_LiveOnWeights):
     """The current count of every window in which a cat was weighed too often.
 
     Counts only grow, so a spike is published as soon as it shows and is never taken back.
+
+    By default Spark keeps every window's count for good. A duration in `forget_after`, such as
+    '14 days', bounds that state, at the price of ignoring readings so much older than the newest.
     """
 
     output_mode = "update"
 
-    def __init__(self, tables: Tables, home: str, settings: Settings = DEFAULTS):
+    def __init__(self, tables: Tables, home: str, settings: Settings = DEFAULTS, forget_after: str | None = None):
         super().__init__(tables, home)
         self._settings = settings
+        self._forget_after = forget_after
         self._spikes = KeyedTable(self._spark, f"{home}/spikes", _SPIKES, ["cat_id", "window_start"])
 
     def read(self) -> DataFrame:
@@ -50,6 +54,8 @@ class LiveSpikes(_LiveOnWeights):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = cat_readings(stream, self._tables.cats)
+        if self._forget_after:
+            readings = readings.withWatermark("ts", self._forget_after)
         return busy_windows(readings, self._settings.spike_window, self._settings.spike_visit_threshold)
 
     def absorb(self, rows: DataFrame, name: str) -> None:

@@ -1,7 +1,7 @@
 """What all live tables share.
 
 Boxes upload entries days late, and their clocks jump to the past and the future. A watermark would
-drop the former and be dragged ahead by the latter, so none is used: late rows always count.
+drop the former and be dragged ahead by the latter, so none is used by default: late rows count.
 """
 
 from abc import ABC, abstractmethod

@@ -60,15 +60,18 @@ class LiveVisits(LiveTable):
         arrived = self._marks.append(rows.withColumn("day", utc_date("ts")), name, in_order=True)
         days = arrived.groupBy(*_BOX_DAY).agg(F.max("is_start").alias("has_start"), F.lit(name).alias("arrived_with"))
         self._days.append(days, name)
+        if self._marks.names() == {name}:
+            return self._store(_dated_sessions(arrived, HotKeys(arrived, BOX)), name)
         with cached(_days_to_rebuild(self._days.read(), name)) as needed:
-            marks = self._marks.read().where(near_dates(F.col("day"), needed.select("day")))
-            needed_marks = lookup(marks, needed, _BOX_DAY, "left_semi")
-            rebuilt = sessions.sessionize(needed_marks, BOX, HotKeys(marks, BOX))
-            dated = rebuilt.withColumn("day", utc_date("start_time"))
-            revised = lookup(dated, needed.where("stale"), _BOX_DAY, "left_semi")
-            # A session's start never goes away, but it may lose its completion to a late start.
-            visits = sessions.as_visits(revised, self._tables.accounts)
-            return self._visits.upsert(visits.withColumn("withdrawn", F.col("end_time").isNull()), name)
+            earlier = self._marks.read(without=name).where(near_dates(F.col("day"), needed.select("day")))
+            marks = arrived.unionByName(lookup(earlier, needed, _BOX_DAY, "left_semi"))
+            rebuilt = _dated_sessions(marks, HotKeys(arrived.unionByName(earlier), BOX))
+            return self._store(lookup(rebuilt, needed.where("stale"), _BOX_DAY, "left_semi"), name)
+
+    def _store(self, revised: DataFrame, name: str) -> DataFrame:
+        # A session's start never goes away, but it may lose its completion to a late start.
+        visits = sessions.as_visits(revised, self._tables.accounts)
+        return self._visits.upsert(visits.withColumn("withdrawn", F.col("end_time").isNull()), name)
 
 
 class LiveDurationAlerts(LiveVisits):
@@ -124,6 +127,10 @@ def stream_duration_alerts(
     return LiveDurationAlerts(tables, table_path(spark, home, "live_duration_alerts"), markers, settings).catch_up()
 
 
+def _dated_sessions(marks: DataFrame, hot_boxes: HotKeys) -> DataFrame:
+    return sessions.sessionize(marks, BOX, hot_boxes).withColumn("day", utc_date("start_time"))
+
+
 def _days_to_rebuild(index: DataFrame, batch_name: str) -> DataFrame:
     """The days of each box whose marks are needed now; `stale` ones have sessions that may have changed.
 

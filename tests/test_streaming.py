@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from boxwatch import catalog
+from boxwatch.settings import DEFAULTS
 from boxwatch.sources.tables import Tables
 from boxwatch.streaming import results_sql
 from boxwatch.streaming.alerts import stream_alert_cooldown
@@ -64,6 +65,15 @@ def test_a_clock_in_the_future_loses_no_late_reading(feed):
     assert rows(feed(LiveSpikes, [weight(at(-9, "01:00"), 10)]), "window_start", "activity_count") == [(at(-9), 4)]
 
 
+def test_bounded_state_forgets_only_windows_that_are_too_old(feed):
+    def spikes(readings: list[dict]) -> list:
+        return values(feed(LiveSpikes, readings, DEFAULTS, "14 days"), "window_start")
+
+    old, recent = weight(at(-20), 10), weight(at(-9), 10)
+    assert spikes([old, recent, weight(at(0), 10)] * 3) == []
+    assert spikes([old, recent]) == [at(-9)]
+
+
 def test_a_late_marker_takes_over_a_completion_days_away(feed):
     long_session = [status(at(-9), "CAT_DETECTED"), weight(at(-6), 10), status(at(-2), "CLEAN_CYCLE_COMPLETE")]
     assert rows(feed(LiveVisits, long_session), "start_time", "weight") == [(at(-9), 10)]
