@@ -55,7 +55,7 @@ def utc_hour(ts: Column | str) -> Column:
 
 def shifted(ts: Column | str, seconds: int | Column) -> Column:
     """The instant so many seconds later, or earlier if they are negative."""
-    return F.timestamp_micros(F.unix_micros(ts) + seconds * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("long") * 1_000_000)
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
-from boxwatch.functions.clock import HOUR, days_before, midnight, period_start, seconds_between, shifted, utc_date
+from boxwatch.functions.clock import HOUR, days_before, midnight, period_start, seconds_between, shifted
 from boxwatch.operators import rules, sessions
 from boxwatch.operators.bands import attribute, cat_readings
 from boxwatch.operators.hot_keys import HotKeys
@@ -23,6 +23,8 @@ from boxwatch.sources.tables import Tables
 FIRST_RUN = 1
 LAST_RUN = 23
 
+_SPAN = ["first_run", "last_run"]
+
 
 def alerts_per_run(tables: Tables, run_date: date, settings: Settings) -> DataFrame:
     """One row per `run_at` and alert, which is a `cat_id`, a `rule_triggered` and a `started_at`."""
@@ -31,7 +33,7 @@ def alerts_per_run(tables: Tables, run_date: date, settings: Settings) -> DataFr
     entries = (
         tables.activity_log.where(F.col("ts") >= midnight(days_before(run_date, settings.lookback_days)))
         .where(F.col("fetched_at") <= shifted(today, LAST_RUN * HOUR))
-        .withColumn("run", first_seen_by)
+        .withColumn("run", first_seen_by.cast("int"))
     )
     spikes = _spikes(cat_readings(entries.where(F.col("ts") >= today), tables.cats), settings)
     raised = spikes.unionByName(_unusual_visits(entries, tables, today, settings))
@@ -55,15 +57,13 @@ def _spikes(readings: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _unusual_visits(entries: DataFrame, tables: Tables, today: Column, settings: Settings) -> DataFrame:
-    span = ["first_run", "last_run"]
-    marks = _per_span_of_runs(sessions.Markers.listed_in(tables.status_codes).marks(entries))
-    started = sessions.sessionize(marks, ["account_id", *span], HotKeys(entries, ["account_id"]))
+    started = _sessions_per_span(entries, tables.status_codes)
     completed = sessions.as_visits(sessions.completed(started), tables.accounts)
     attributed = attribute(completed, tables.cats)
-    visits = materialized(attributed.select("cat_id", *span, "start_time", "duration_s"), "visits")
-    each_run, is_today = F.explode(F.sequence(*span)), F.col("start_time") >= today
+    visits = materialized(attributed.select("cat_id", *_SPAN, "start_time", "duration_s"), "visits")
+    each_run, is_today = F.explode(F.sequence(*_SPAN)), F.col("start_time") >= today
     baselines = (
-        sessions.duration_baselines(visits.where(~is_today), ["cat_id", *span])
+        sessions.duration_baselines(visits.where(~is_today), ["cat_id", *_SPAN])
         .withColumn("run", each_run)
         .groupBy("cat_id", "run")
         .agg(*stats.summed_moments())
@@ -77,41 +77,30 @@ def _unusual_visits(entries: DataFrame, tables: Tables, today: Column, settings:
     )
 
 
-def _per_span_of_runs(marks: DataFrame) -> DataFrame:
-    """Repeat each mark for the spans from `first_run` to `last_run` in which its account looks the same.
+def _sessions_per_span(entries: DataFrame, status_codes: DataFrame) -> DataFrame:
+    """Each account's sessions, with the runs from `first_run` to `last_run` that see them like this.
 
-    Sessions that a later start closed before the first day with a late mark are the same in all
-    runs. Their marks, which are most of the lookback, are not repeated.
+    The starts that even the first run knows cut the timeline into stretches that no session crosses.
+    Most stretches hold no late mark and are the same for all runs. Only the marks of the others are
+    repeated, once for each run that changes their stretch.
     """
-    run = F.col("run")
-    days = marks.groupBy("account_id", utc_date("ts").alias("day")).agg(
-        F.max(F.when(F.col("is_start"), F.col("ts"))).alias("last_start"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1), run.cast("int"))).alias("run_bits"),
-    )
-    has_late_marks = F.col("run_bits") != 1 << FIRST_RUN
-    late_so_far = F.max(has_late_marks).over(Window.partitionBy("account_id").orderBy("day"))
-    changes = F.filter(F.sequence(F.lit(FIRST_RUN), F.lit(LAST_RUN)), lambda number: F.getbit("run_bits", number) == 1)
-    spans = F.zip_with(
-        "changes",
-        F.slice("changes", 2, LAST_RUN),
-        lambda first, following: _span(first, F.coalesce(following - 1, F.lit(LAST_RUN))),
-    )
-    accounts = (
-        days.withColumn("settled", ~late_so_far)
-        .groupBy("account_id")
-        .agg(
-            F.max(F.when(F.col("settled"), F.col("last_start"))).alias("settled_until"),
-            F.bit_or("run_bits").alias("run_bits"),
-        )
-        .withColumn("changes", changes)
-        .select("account_id", "settled_until", spans.alias("spans"))
+    account, run = ["account_id"], F.col("run")
+    marks = sessions.Markers.listed_in(status_codes).marks(entries).select(*account, *sessions.MARK, run)
+    known_start = F.col("is_start") & (run == FIRST_RUN)
+    numbered = sessions.with_session_numbers(marks, account, known_start, HotKeys(entries, account))
+    marks = materialized(numbered.withColumnRenamed("session_id", "stretch"), "marks")
+
+    stretch = [*account, "stretch"]
+    long_stretches = HotKeys(marks, stretch)
+    late_runs = marks.where(run > FIRST_RUN).groupBy(*stretch).agg(F.sort_array(F.collect_set(run)).alias("late_runs"))
+    spans = F.arrays_zip(
+        F.array_prepend("late_runs", FIRST_RUN).alias("first_run"),
+        F.array_append(F.transform("late_runs", lambda late: late - 1), LAST_RUN).alias("last_run"),
     )
-    all_runs = F.array(_span(F.lit(FIRST_RUN), F.lit(LAST_RUN)))
-    seeing = F.filter("spans", lambda span: span["first_run"] >= run)
-    return lookup(marks, accounts, ["account_id"]).select(
-        *marks.columns, F.inline(F.when(F.col("ts") < F.col("settled_until"), all_runs).otherwise(seeing))
+    all_runs = F.array(F.struct(F.lit(FIRST_RUN).alias("first_run"), F.lit(LAST_RUN).alias("last_run")))
+    repeated = (
+        lookup(marks, late_runs.select(*stretch, spans.alias("spans")), stretch, "left", hot_keys=long_stretches)
+        .select(*marks.columns, F.inline(F.coalesce("spans", all_runs)))
+        .where(run <= F.col("first_run"))
     )
-
-
-def _span(first: Column, last: Column) -> Column:
-    return F.struct(first.alias("first_run"), last.alias("last_run"))
+    return sessions.sessionize(repeated, [*stretch, *_SPAN], long_stretches)

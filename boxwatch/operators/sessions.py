@@ -17,6 +17,9 @@ from boxwatch.operators.parsing import BOX, CAT_ENTERED, CYCLE_COMPLETE, WEIGHT,
 from boxwatch.operators.timeline import SlicedTimelines, Timelines
 from boxwatch.settings import DEFAULT_CYCLE_DELAY
 
+# The columns of a mark, apart from the keys of its timeline.
+MARK = ["ts", "is_start", "is_end", "value"]
+
 
 class Markers(NamedTuple):
     """The status codes that open and close a visit."""

@@ -50,7 +50,7 @@ class LiveVisits(LiveTable):
         return self._markers.shape_visits()
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._markers.marks(stream).select(*BOX, "ts", "is_start", "is_end", "value")
+        return self._markers.marks(stream).select(*BOX, *sessions.MARK)
 
     def absorb(self, rows: DataFrame, name: str) -> None:
         self._revise_visits(rows, name)
