@@ -38,11 +38,11 @@ class Detector:
         self._run_date = run_date
         self._policy = policy or Policy()
         self._today = midnight(run_date)
-        self._lookback_start = midnight(days_before(run_date, self._policy.longest_lookback))
+        self._recent = self._policy.recent(tables.activity_log, run_date)
 
     def daily_alerts(self) -> DataFrame:
         """Weight drops, rising usage and missed days, from a single pass over the log."""
-        measures = self._daily_measures(F.col("ts") >= self._lookback_start)
+        measures = self._daily_measures(self._recent)
         return self._alerts(measures, rules.DAILY_RULES, F.lit(None).cast("timestamp").alias("started_at"))
 
     def hourly_alerts(self) -> DataFrame:
@@ -62,7 +62,7 @@ class Detector:
 
     def missed_days(self) -> DataFrame:
         """Listed cats without a reading today, for whatever reason."""
-        seen = self._readings(F.col("ts") >= self._today).select("cat_id", F.lit(True).alias("seen")).distinct()
+        seen = self._todays_readings().select("cat_id", F.lit(True).alias("seen")).distinct()
         return self._alerts(seen, [rules.MISSED_DAY])
 
     def usage_spikes(self) -> DataFrame:
@@ -75,28 +75,27 @@ class Detector:
 
     def lookback_measures(self) -> DataFrame:
         """Per cat, the weight averages and the usage slope of the lookback."""
-        return self._daily_measures(F.col("ts").between(self._lookback_start, self._today)).drop("seen")
+        return self._daily_measures(self._recent.where(F.col("ts") <= self._today)).drop("seen")
 
     def window_counts(self) -> DataFrame:
         """Per cat and back-to-back spike window, the number of today's readings."""
-        readings = self._policy.attach(self._readings(F.col("ts") >= self._today), many_per_cat=True)
+        readings = self._policy.attach(self._todays_readings(), many_per_cat=True)
         window_start = period_start("ts", window_seconds("spike_window")).alias("window_start")
         return readings.groupBy("cat_id", window_start).agg(F.count("*").alias("activity_count"))
 
     def visit_scores(self) -> DataFrame:
         """Today's visits with their z-scores. The boxes of an account share one timeline."""
         tables = self._tables
-        entries = tables.activity_log.where(F.col("ts") >= self._lookback_start)
-        pooled = sessions.completed_visits(entries, tables.status_codes, tables.accounts, ["account_id"])
+        pooled = sessions.completed_visits(self._recent, tables.status_codes, tables.accounts, ["account_id"])
         visits = self._policy.attach(attribute(pooled, tables.cats), many_per_cat=True)
         recent = visits.where(F.datediff(F.lit(self._run_date), utc_date("start_time")) <= F.col("lookback_days"))
         return score_today(recent.select("cat_id", "start_time", "duration_s"), self._run_date)
 
-    def _readings(self, period: Column) -> DataFrame:
-        return cat_readings(self._tables.activity_log.where(period), self._tables.cats)
+    def _todays_readings(self) -> DataFrame:
+        return cat_readings(self._tables.activity_log.where(F.col("ts") >= self._today), self._tables.cats)
 
-    def _daily_measures(self, period: Column) -> DataFrame:
-        tallies = lookback.weight_tallies(self._readings(period)).repartition("cat_id")
+    def _daily_measures(self, entries: DataFrame) -> DataFrame:
+        tallies = lookback.weight_tallies(cat_readings(entries, self._tables.cats)).repartition("cat_id")
         return measure_cats(tallies.withColumn("alert_date", F.lit(self._run_date)), self._policy).drop("alert_date")
 
     def _alerts(self, measures: DataFrame, applied: Sequence[Rule], *evidence: str | Column) -> DataFrame:

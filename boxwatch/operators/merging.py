@@ -40,30 +40,11 @@ def first_refreshes(fetches: DataFrame) -> DataFrame:
 
 
 def newest_entries(entries: DataFrame, cap: int = DEFAULT_HISTORY_CAP) -> DataFrame:
-    """The `cap` newest entries of each box and refresh, numbered by `recency` from 1.
-
-    Entries are ranked within time slices, and the slices' sizes supply the offsets, so a flooding
-    box is never sorted by one task.
-    """
-    sliced = entries.withColumn("slice", F.coalesce(time_slice(), F.lit(_UNDATED_SLICE)))
-    newer_slices = Window.partitionBy(*_POOL).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*_POOL, "slice")
-        .count()
-        .select(*_POOL, "slice", F.zeroifnull(F.sum("count").over(newer_slices)).alias("offset"))
-        .where(F.col("offset") < cap)
-    )
-    newest_first = Window.partitionBy(*_POOL, "slice").orderBy(
-        F.desc("ts"), F.asc_nulls_last("action_kind"), F.asc_nulls_last("action")
-    )
-    return (
-        sliced.withColumn("place", F.row_number().over(newest_first))
-        .where(F.col("place") <= cap)
-        .join(offsets, [*_POOL, "slice"])
-        .withColumn("recency", F.col("offset") + F.col("place"))
-        .where(F.col("recency") <= cap)
-        .select(*_POOL, F.col("recency").cast("int"), "ts", "action_kind", "action")
+    """The `cap` newest entries of each box and refresh, numbered by `recency` from 1."""
+    newest = HotKeys(entries, _POOL).route(
+        entries, ordinary=lambda part: _newest(part, _POOL, cap), hot=lambda part: _newest_by_slices(part, cap)
     )
+    return newest.select(*_POOL, F.col("recency").cast("int"), "ts", "action_kind", "action")
 
 
 def distinct_entries(entries: DataFrame) -> DataFrame:
@@ -129,6 +110,32 @@ def unreachable_stretches(stored: DataFrame, fetches: DataFrame) -> DataFrame:
     )
 
 
+def _newest(entries: DataFrame, pool: list[str], cap: int) -> DataFrame:
+    order = [F.desc("ts"), F.asc_nulls_last("action_kind"), F.asc_nulls_last("action")]
+    numbered = entries.withColumn("recency", F.row_number().over(Window.partitionBy(*pool).orderBy(*order)))
+    return numbered.where(F.col("recency") <= cap)
+
+
+def _newest_by_slices(entries: DataFrame, cap: int) -> DataFrame:
+    """Rank within slices of time, whose sizes supply the offsets, so that no task sorts a flooding box alone."""
+    in_slice = [*_POOL, "slice"]
+    sliced = entries.withColumn("slice", F.coalesce(time_slice(entries), F.lit(_UNDATED_SLICE)))
+    newer_slices = Window.partitionBy(*_POOL).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy(*in_slice)
+        .count()
+        .select(*in_slice, F.zeroifnull(F.sum("count").over(newer_slices)).alias("offset"))
+        .where(F.col("offset") < cap)
+    )
+    return (
+        _newest(sliced, in_slice, cap)
+        .join(offsets, in_slice)
+        .withColumn("recency", F.col("offset") + F.col("recency"))
+        .where(F.col("recency") <= cap)
+        .drop("slice", "offset")
+    )
+
+
 def _sightings(fetched: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """Per key, whether it is `stored`, and its earliest `fetched_at` among the fetched entries.
 

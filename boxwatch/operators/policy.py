@@ -1,10 +1,12 @@
 """Which settings apply to which cat."""
 
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxwatch.functions.clock import days_before, midnight
 from boxwatch.operators.joins import lookup
 from boxwatch.settings import DEFAULTS, WINDOW_FORM, WINDOW_UNITS, Settings
 
@@ -40,6 +42,10 @@ class Policy:
         """
         return rows.withColumns({name: F.lit(value) for name, value in asdict(self._settings).items()})
 
+    def recent(self, entries: DataFrame, run_date: date) -> DataFrame:
+        """The log without entries that are too old to matter on the run date."""
+        return entries.where(_within_days(run_date, self.longest_lookback))
+
 
 class OwnerPolicy(Policy):
     """Every cat is judged by its account's valid settings, and otherwise by the defaults."""
@@ -47,8 +53,9 @@ class OwnerPolicy(Policy):
     def __init__(self, cats: DataFrame, accounts: DataFrame, defaults: Settings = DEFAULTS):
         super().__init__(defaults)
         overrides = accounts.select("account_id", "detections").where(F.col("detections").isNotNull())
-        longest = validated_settings(overrides, defaults).agg(F.max("lookback_days")).first()[0]
-        self.longest_lookback = max(defaults.lookback_days, longest or 0)
+        looks_further = F.col("lookback_days") > defaults.lookback_days
+        self._far_sighted = validated_settings(overrides, defaults).where(looks_further)
+        self.longest_lookback = self._far_sighted.agg(F.max("lookback_days")).first()[0] or defaults.lookback_days
         per_cat = lookup(cats.select("cat_id", "account_id"), overrides, ["account_id"], "left")
         self._per_cat = validated_settings(per_cat, defaults).drop("account_id", "invalid_fields")
 
@@ -57,6 +64,16 @@ class OwnerPolicy(Policy):
             return lookup(rows, self._per_cat, ["cat_id"])
         return rows.join(self._per_cat, "cat_id")
 
+    def recent(self, entries: DataFrame, run_date: date) -> DataFrame:
+        """Entries beyond the default lookback are kept only for the few owners who asked for more."""
+        entries, by_default = super().recent(entries, run_date), _within_days(run_date, self._settings.lookback_days)
+        older = entries.where(~by_default).join(self._far_sighted, "account_id", "left_semi")
+        return entries.where(by_default).unionByName(older)
+
+
+def _within_days(run_date: date, days: int) -> Column:
+    return F.col("ts") >= midnight(days_before(run_date, days))
+
 
 def _is_valid(name: str) -> Column:
     """Null if the owner left the setting out."""

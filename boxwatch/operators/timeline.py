@@ -5,20 +5,23 @@ to one task. `Timelines` does just that and serves ordinary keys. `SlicedTimelin
 results for hot keys, and `along_timelines` runs a computation with the right one for each key.
 """
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import HOUR, period_number
+from boxwatch.functions.clock import DAY, HOUR, period_number
 from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.sources.scratch import materialized
 
 Fold = Callable[[Column], Column]
 
 
-def time_slice(ts: str = "ts") -> Column:
-    return period_number(ts, HOUR)
+def time_slice(rows: DataFrame) -> Column:
+    """The slice of time that holds `ts`: an hour, or less if a day would not reach all tasks otherwise."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return period_number("ts", min(math.ceil(DAY / n_tasks), HOUR))
 
 
 class Timelines:
@@ -56,9 +59,9 @@ class Timelines:
 class SlicedTimelines(Timelines):
     """Timelines that never meet in one task. Without keys, the whole table is one timeline.
 
-    Windows run within one-hour slices, and only what crosses their edges is passed on between them.
-    Repeated rows are folded before they are shuffled, so a task sees at most one hour's clock ticks
-    of a key, or two rows per hour of its history.
+    Windows run within slices of time, and only what crosses their edges is passed on between them.
+    Repeated rows are folded before they are shuffled, so a window sees at most one slice's clock ticks
+    of a key, or two rows per slice of its history.
     """
 
     def instants(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -68,7 +71,7 @@ class SlicedTimelines(Timelines):
         in_slice, in_lane = [*self.keys, "slice"], [*self.keys, "lane"]
         ends_slice = F.lead("ts").over(_in_order(in_slice, "ts", backwards)).isNull()
         pieces = (
-            instants.withColumns({"slice": time_slice(), "marker_at": F.when(marker, F.col("ts"))})
+            instants.withColumns({"slice": time_slice(instants), "marker_at": F.when(marker, F.col("ts"))})
             .withColumns({"marker_at": _latest_marker(in_slice, backwards), "ends_slice": ends_slice})
             .groupBy(*in_slice, "marker_at")
             .agg(F.min("ts").alias("ts"), F.max("ends_slice").alias("ends_slice"), *folds)
@@ -89,7 +92,7 @@ class SlicedTimelines(Timelines):
     ) -> DataFrame:
         combine = {F.sum: _add, F.min: F.least, F.max: F.greatest}[fold]
         in_slice = [*self.keys, "slice"]
-        sliced = materialized(instants, "instants").withColumn("slice", time_slice())
+        sliced = materialized(instants, "instants").withColumn("slice", time_slice(instants))
         from_other_slices = (
             sliced.groupBy(*in_slice)
             .agg(fold(value).alias("carried"))

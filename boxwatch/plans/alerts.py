@@ -49,7 +49,7 @@ def mail_spool(spark: SparkSession, data_dir: str, home: str | None = None) -> D
 
 def alert_dedup(spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2) -> DataFrame:
     """Keep each distinct alert once, as first raised, with how often and until when reruns repeated it."""
-    raised = KeyedTable(spark, table_path(spark, home, "raised_alerts"), _RAISED, _SAME_ALERT)
+    raised = KeyedTable(spark, table_path(spark, home, "raised_alerts"), _RAISED, _SAME_ALERT, "alert_date")
     log = Tables(spark, data_dir).alert_log.withColumns({"repeats": F.lit(0), "last_run_at": F.col("run_at")})
     for name, runs in increments(log, "run_at", steps, done=raised.names()):
         raised.merge(runs, _fold_repeats, name)

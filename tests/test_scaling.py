@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.sessions import sessionize
+from boxwatch.operators.timeline import time_slice
 from boxwatch.plans import detections, rosters, visits
 from boxwatch.sources.history import History
 from boxwatch.sources.tables import Tables
@@ -73,6 +74,13 @@ def test_the_sessions_of_a_hot_box_are_built_by_many_tasks(spark, configure):
     assert largest_task_share(sessions) < 0.25
 
 
+@pytest.mark.parametrize(("n_tasks", "n_slices"), [(8, 24), (1440, 1440), (500_000, 86_400)])
+def test_a_larger_cluster_cuts_a_day_into_more_slices(spark, configure, n_tasks, n_slices):
+    day = spark.range(86_400).select(F.timestamp_seconds("id").alias("ts"))
+    configure("spark.sql.shuffle.partitions", str(n_tasks))
+    assert len(set(values(day.withColumn("slice", time_slice(day)), "slice"))) == n_slices
+
+
 def test_only_keys_that_would_hold_up_a_task_are_hot(spark):
     keyed = spark.range(6_000_000).selectExpr("IF(id < 2000000, 0, id DIV 200000) AS key")
     routed = HotKeys(keyed, ["key"]).route(
