@@ -84,9 +84,11 @@ def lost_to_timestamps(fetched: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def refresh_times(stored: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The `account_id` and `fetched_at` of every stored entry and every response that did not fail."""
+    """The `account_id` and `fetched_at` of every `stored` entry and of every response that did not fail."""
     answered = fetches.where(F.col("activities.ts").isNotNull())
-    return stored.select("account_id", "fetched_at").unionByName(answered.select("account_id", "fetched_at"))
+    return stored.select("account_id", "fetched_at", F.lit(True).alias("stored")).unionByName(
+        answered.select("account_id", "fetched_at", F.lit(False).alias("stored"))
+    )
 
 
 def unreachable_stretches(stored: DataFrame, fetches: DataFrame) -> DataFrame:

@@ -69,17 +69,27 @@ def scale_offsets(spark: SparkSession, data_dir: str, tolerance: float = 0.1, mi
 
 
 def refresh_due(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, warning_days: int = 5) -> DataFrame:
-    """The accounts that will lose history for good unless they refresh within `warning_days`.
+    """Per account, how long it can wait with its next refresh, and whether its last one is stored yet.
 
+    An account `is_due` if it loses history for good unless it refreshes within `warning_days`.
     `hours_left` counts from the end of the run date, and is negative once entries are being lost.
+    If the `store_lags`, nothing of the last refresh is in the history, so cats may only seem missing.
     """
     tables, now = Tables(spark, data_dir), midnight(run_date + timedelta(days=1))
     return (
         refresh_times(tables.activity_log, tables.fetches)
         .where(F.col("fetched_at") < now)
         .groupBy("account_id")
-        .agg(F.max("fetched_at").alias("last_refresh_at"))
+        .agg(
+            F.max("fetched_at").alias("last_refresh_at"),
+            F.max(F.when(F.col("stored"), F.col("fetched_at"))).alias("last_stored_at"),
+        )
         .withColumn("due_at", shifted("last_refresh_at", FETCH_REACH_SECONDS))
-        .withColumn("hours_left", seconds_between(now, "due_at") / HOUR)
-        .where(F.col("due_at") < shifted(now, warning_days * DAY))
+        .withColumns(
+            {
+                "hours_left": seconds_between(now, "due_at") / HOUR,
+                "is_due": F.col("due_at") < shifted(now, warning_days * DAY),
+                "store_lags": ~F.col("last_stored_at").eqNullSafe(F.col("last_refresh_at")),
+            }
+        )
     )

@@ -22,11 +22,11 @@ SELECT account_id, device_id, count(*) AS n_comparisons, round(avg(here - elsewh
     abs(offset_lbs) > 0.1 AND n_comparisons >= 10 AS needs_zeroing
 FROM compared GROUP BY account_id, device_id"""
 
-REFRESH_DUE = """
-SELECT account_id, make_timestamp(max(epoch_us(fetched_at))) AS last_refresh_at,
-    last_refresh_at + INTERVAL 7 DAYS AS due_at, epoch(due_at - TIMESTAMP '2025-03-22') / 3600 AS hours_left
+REFRESH_DUE = f"""{WITH_BASICS}
+SELECT account_id, max(fetched_at) AS last_refresh_at, max(fetched_at) FILTER (in_log) AS last_stored_at,
+    last_refresh_at + INTERVAL 7 DAYS AS due_at, epoch(due_at - TIMESTAMP '2025-03-22') / 3600 AS hours_left,
+    hours_left < 5 * 24 AS is_due, coalesce(last_stored_at < last_refresh_at, true) AS store_lags
 FROM (
-    SELECT account_id, fetched_at FROM activity_log
-    UNION ALL SELECT account_id, fetched_at FROM fetches WHERE activities IS NOT NULL)
-WHERE make_timestamp(epoch_us(fetched_at)) < '2025-03-22'
-GROUP BY account_id HAVING hours_left < 5 * 24"""
+    SELECT account_id, fetched_at, true AS in_log FROM log
+    UNION ALL SELECT account_id, make_timestamp(epoch_us(fetched_at)), false FROM fetches WHERE activities IS NOT NULL)
+WHERE fetched_at < '2025-03-22' GROUP BY account_id"""

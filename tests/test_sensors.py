@@ -30,4 +30,8 @@ def test_a_failed_fetch_does_not_put_off_the_deadline(spark, fleet):
     log = [status(at(day), "READY", account=account) for account, day in {1: -8, 2: -5, 3: -5}.items()]
     fetches = [fetch(1, at(0), None, account=2), fetch(2, at(0), [], account=3)]
     due = sensors.refresh_due(spark, fleet(activity_log=log, fetches=fetches))
-    assert rows(due, "account_id", "hours_left") == [(1, -48), (2, 24)]
+    assert rows(due, "account_id", "hours_left", "is_due", "store_lags") == [
+        (1, -48, True, False),
+        (2, 24, True, False),
+        (3, 144, False, True),
+    ]
