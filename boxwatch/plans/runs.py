@@ -77,7 +77,7 @@ class Monitor:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
         if not self._adopts_log and not self.history.exists():
             self._start_from_fetches()
-        elif refresh:
+        if refresh:
             self._refresh()
         detected = MODES[mode](Detector(self._current_tables(run_date), run_date, self._policy))
         alerts = self.alerts(run_date, mode).rewrite(detected.withColumn("run_mode", F.lit(mode)))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, fields
 
 # Minutes from a cat leaving the box to the cleaning cycle, where the account doesn't say.
 DEFAULT_CYCLE_DELAY = 8
@@ -37,10 +37,10 @@ class Settings:
     daily_usage_threshold: int = 4
 
     def __post_init__(self) -> None:
-        for name, value in asdict(self).items():
-            valid = re.fullmatch(WINDOW_FORM, value) if name == "spike_window" else 0 < value < math.inf
-            if not valid:
-                raise ValueError(f"invalid setting {name}: {value!r}")
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if not _is_valid(value, field.type):
+                raise ValueError(f"invalid setting {field.name}: {value!r}")
 
     @property
     def spike_window_seconds(self) -> int:
@@ -48,4 +48,10 @@ class Settings:
         return int(amount) * WINDOW_UNITS[unit]
 
 
+def _is_valid(value: object, kind: type) -> bool:
+    if kind is str:
+        return isinstance(value, str) and bool(re.fullmatch(WINDOW_FORM, value))
+    return type(value) in (int, kind) and 0 < value < math.inf
+
+
 DEFAULTS = Settings()

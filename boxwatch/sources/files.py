@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Left to itself, a file stream skips new files that are dated over a week before its newest one.
+STREAM_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)

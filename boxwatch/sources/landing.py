@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.sources import schemas
+from boxwatch.sources import files, schemas
 
 # Instants are ISO 8601 with an offset and up to six decimals.
 _INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -23,7 +23,8 @@ class LandedResponses:
 
     def load(self, landing_folder: str) -> None:
         """Append the responses in all files under the folder that were not loaded before."""
-        lines = self._spark.readStream.schema(_LOADED).json(
+        reader = self._spark.readStream.schema(_LOADED).options(**files.STREAM_FILES_OF_ANY_AGE)
+        lines = reader.json(
             landing_folder,
             timestampFormat=_INSTANT_FORMAT,
             recursiveFileLookup=True,

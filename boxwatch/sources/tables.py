@@ -70,7 +70,7 @@ class Tables:
         n_files = 0 if name in self._given else len(self.read(name).inputFiles())
         if n_files < 2:
             return None
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
+        reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**files.STREAM_FILES_OF_ANY_AGE)
         files_per_batch = min(math.ceil(n_files / 2), _MOST_FILES_PER_MICRO_BATCH)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._path(name))
 

@@ -1,6 +1,7 @@
 """Every batch job whose result SQL can state, compared with DuckDB on a whole fleet."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -16,10 +17,24 @@ def stated_result(name: str) -> str | None:
     return find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_fleet):
+    """The selected comparisons, running side by side in a session that is not on UTC."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+
+    def compare(name: str) -> int:
+        return assert_matches_sql(JOBS[name](session, small_fleet), stated_result(name), small_fleet)
+
+    selected = [test.callspec.params["name"] for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if stated_result(name)])
-def test_job_returns_what_its_sql_states_in_any_time_zone(spark, small_fleet, configure, name):
-    configure("spark.sql.session.timeZone", "Asia/Kolkata")
-    assert assert_matches_sql(JOBS[name](spark, small_fleet), stated_result(name), small_fleet) > 0
+def test_job_returns_what_its_sql_states_in_any_time_zone(comparisons, name):
+    assert comparisons[name].result() > 0
 
 
 @pytest.mark.usefixtures("as_if_huge")

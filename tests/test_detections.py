@@ -154,7 +154,9 @@ def test_each_account_is_judged_by_its_own_valid_settings(spark, cases):
     ]
 
 
-@pytest.mark.parametrize("wish", [{"lookback_days": 0}, {"weight_drop_threshold": math.nan}, {"spike_window": "2h"}])
+@pytest.mark.parametrize(
+    "wish", [{"lookback_days": 0}, {"lookback_days": 1.5}, {"weight_drop_threshold": math.nan}, {"spike_window": "2h"}]
+)
 def test_invalid_fleet_settings_are_refused(wish):
     with pytest.raises(ValueError, match="invalid setting"):
         Settings(**wish)

@@ -1,6 +1,7 @@
 """Entries and responses that land as JSON. All payloads are made up, many deliberately corrupted."""
 
 import json
+import os
 
 from boxwatch.plans.ingest import landing_ingest
 from boxwatch.sources.landing import LandedResponses, response_summaries
@@ -53,7 +54,7 @@ def test_offsets_and_escapes_are_resolved(spark, fleet):
     assert rows(landing_ingest(spark, folder), "ts", "action") == [(at(0, "10:00:00.25"), ' "é"\n')] * 3
 
 
-def test_landed_files_are_loaded_once_and_damage_is_set_aside(spark, tmp_path, home):
+def test_landed_files_are_loaded_once_however_old_and_damage_is_set_aside(spark, tmp_path, home):
     def response(fetch_id, activities) -> str:
         return json.dumps({"fetch_id": fetch_id, "fetched_at": "2025-03-21T12:00:00Z", "activities": activities})
 
@@ -63,6 +64,7 @@ def test_landed_files_are_loaded_once_and_damage_is_set_aside(spark, tmp_path, h
     (landing / "first.json").write_text("\n".join([response(1, entries), response(2, None), '{"fetch_id": ']))
     loaded.load(str(landing))
     (landing / "second.json").write_text(response(3, []))
+    os.utime(landing / "second.json", (at(-400).timestamp(),) * 2)
     loaded.load(str(landing))
     loaded.load(str(landing))
     assert rows(response_summaries(loaded.read()), "fetch_id", "n_entries", "first_ts", "action_chars") == [

@@ -51,6 +51,12 @@ def test_the_first_run_fetches_unasked_and_later_runs_only_when_asked(spark, fle
     assert monitor.run(RUN_DATE, refresh=True).alerts.isEmpty()
 
 
+def test_a_first_run_that_is_asked_to_refresh_takes_all_waiting_fetches(spark, fleet, home):
+    fetches = [fetch(1, at(0, "09:00"), [weight(at(0, "08:00"), 10)]), fetch(2, at(0, "11:00"), [weight(at(0), 4)])]
+    monitor = Monitor(Tables(spark, fleet(cats=CATS, fetches=fetches)), home, adopt_log=False)
+    assert monitor.run(RUN_DATE, refresh=True).alerts.isEmpty()
+
+
 def test_a_spike_that_only_grew_is_not_posted_as_new(spark, fleet, home):
     def hourly(log: list[dict]):
         monitor = Monitor(Tables(spark, fleet(cats=CATS, activity_log=log)), home)
