@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a failed task gets another attempt.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,8 +1,9 @@
-"""Stopping a job in the middle of its writes, as a lost machine would."""
+"""Stopping a job or its tasks in the middle of their work, as a lost machine would."""
 
 from collections.abc import Callable
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
@@ -41,3 +42,14 @@ def despite_crashes(job: Callable[[], DataFrame], at_writes: str = "", committed
             else:
                 assert crashed, "the job made no write to crash at"
                 return result
+
+
+def with_failing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die on their first attempt after handing them all on."""
+
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("a failure made up for the test")
+
+    return rows.mapInArrow(fail_once, rows.schema)

@@ -9,10 +9,11 @@ from boxwatch.cli import main
 from boxwatch.plans.backtests import backfill_daily_alerts
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.plans.runs import Monitor
+from boxwatch.plans.runs_sql import REFRESH_RUN
 from boxwatch.sources.tables import Tables
 from tests.building import at, cat, fetch, weight
-from tests.comparing import rows, values
-from tests.crashing import despite_crashes
+from tests.comparing import assert_matches_sql, rows, values
+from tests.crashing import despite_crashes, with_failing_tasks
 
 CATS = [cat(1, "Tom", 10), cat(2, "Kit", 4)]
 
@@ -42,6 +43,15 @@ def test_a_restarted_refresh_stores_each_entry_and_posts_each_message_once(spark
     ]
 
 
+def test_retried_tasks_lose_and_double_nothing(spark, tiny_fleet, home, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tables = Tables(spark, tiny_fleet)
+    unreliable = {name: with_failing_tasks(tables.read(name)) for name in ("activity_log", "fetches", "cats")}
+    monitor = Monitor(tables.using(**unreliable), home)
+    alerts = monitor.run(RUN_DATE, refresh=True).alerts.unionByName(monitor.run(RUN_DATE, mode="hourly").alerts)
+    assert assert_matches_sql(alerts, REFRESH_RUN, tiny_fleet) > 0
+
+
 def test_the_first_run_fetches_unasked_and_later_runs_only_when_asked(spark, fleet, home):
     fetches = [fetch(1, at(0, "09:00"), [weight(at(0, "08:00"), 10)]), fetch(2, at(0, "11:00"), [weight(at(0), 4)])]
     tables = Tables(spark, fleet(cats=[*CATS, cat(3, "Stranger", account=2)], fetches=fetches))
