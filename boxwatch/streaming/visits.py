@@ -59,10 +59,11 @@ class LiveVisits(LiveTable):
         """Store the marks, and return the visits that were written or withdrawn because of them."""
         arrived = self._marks.append(rows.withColumn("day", utc_date("ts")), name, in_order=True)
         days = arrived.groupBy(*_BOX_DAY).agg(F.max("is_start").alias("has_start"), F.lit(name).alias("arrived_with"))
-        self._days.append(days, name)
+        touched_boxes = self._days.append(days, name).select(BOX)
         if self._marks.names() == {name}:
             return self._store(_dated_sessions(arrived, HotKeys(arrived, BOX)), name)
-        with cached(_days_to_rebuild(self._days.read(), name)) as needed:
+        index = self._days.read().join(touched_boxes, BOX, "left_semi")
+        with cached(_days_to_rebuild(index, name)) as needed:
             earlier = self._marks.read(without=name).where(near_dates(F.col("day"), needed.select("day")))
             marks = arrived.unionByName(lookup(earlier, needed, _BOX_DAY, "left_semi"))
             rebuilt = _dated_sessions(marks, HotKeys(arrived.unionByName(earlier), BOX))
