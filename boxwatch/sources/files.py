@@ -23,6 +23,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all in it. This is only for working folders that the caller made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,6 +7,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwatch.sources import files
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -42,6 +46,43 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Workspace:
+    """The tables that a job of many steps writes to the shared folder, as a context manager.
+
+    Each table cuts the lineage, so the shuffle files that led to it are freed as soon as it is written.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._folder = new_folder(spark, purpose)
+        self._n_tables = 0
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        files.remove(self._spark, f"{self._folder}/steps")
+
+    def step(self, rows: DataFrame) -> DataFrame:
+        """Write and reread rows that are needed only until the block is left."""
+        return self._written(rows, "steps")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Write and reread rows that outlive the block."""
+        return self._written(rows, "results")
+
+    def _written(self, rows: DataFrame, shelf: str) -> DataFrame:
+        self._n_tables += 1
+        path = f"{self._folder}/{shelf}/{self._n_tables}"
+        before = self._spark.conf.get(_FREE_SHUFFLES)
+        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            self._spark.conf.set(_FREE_SHUFFLES, before)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several actions use them; lost parts are recomputed."""
