@@ -1,4 +1,4 @@
-"""Telling documents apart, and choosing some of them to learn from, when ids may be null or repeated."""
+"""Keys, joins and samples for tables whose ids may be null or repeated and whose keys may be very hot."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 KEY = ["doc", "variant"]
 KEY_SCHEMA = "doc long, variant int"
 
+_SALTS = 8
+
 
 def key_columns(id_col: str, text_col: str) -> list[Column]:
     """The key of a row: its id or else a hash of its text, and a checksum that parts texts of one id."""
@@ -35,24 +37,44 @@ def join_unsorted(wide: DataFrame, narrow: DataFrame, keys: list[str], how: str
     return wide.join(narrow.hint("shuffle_hash"), keys, how)
 
 
+def with_totals(
+    rows: DataFrame, keys: list[str], totals: list[Column], spread_by: str, only: Column | None = None
+) -> DataFrame:
+    """Add aggregates over each key to the key's rows, and drop the keys whose totals don't meet `only`.
+
+    A key's rows are salted by the column `spread_by`, and its totals go to the salts that are in use. Both
+    sides are thus shuffled right before the join, which also lets Spark split a salt that is still too large.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    per_key = salted.groupBy(keys).agg(*totals, F.expr("bit_or(shiftleft(1, salt))").alias("salts"))
+    per_salt = (
+        per_key.where(F.lit(True) if only is None else only)
+        .withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        .where(F.getbit("salts", F.col("salt")) == 1)
+    )
+    return join_unsorted(salted, per_salt, [*keys, "salt"]).drop("salt", "salts")
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label_col: str, size: int, id_col: str, text_col: str
+    docs: DataFrame, labels: DataFrame, label_col: str, size: int, id_col: str, text_col: str, balanced: bool = False
 ) -> DataFrame:
     """Up to `size` labelled documents as doc_id, label and text, chosen by a hash of the id.
 
-    Labels without a document, an id or a value are ignored. Of several labels of one id the highest
-    counts, and of several texts the one with the least checksum.
+    If `balanced`, every label gets about as many. The column `n_labelled` tells how many documents have
+    the label in all. Labels without a document, an id or a value are ignored. Of several labels of one id
+    the highest counts, and of several texts the one with the least checksum.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     marks = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label")).dropna()
-    chosen = (
+    labelled = (
         marks.unionByName(texts.select("doc_id", F.lit(True).alias("present")), allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"), F.max("present").alias("present"))
         .dropna()
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(size)
     )
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 12).cast("double") * (F.col("n_labelled") if balanced else 1)
+    sizes = labelled.groupBy("label").agg(F.count("*").alias("n_labelled"))
+    chosen = labelled.join(sizes, "label").orderBy(lot, "doc_id").limit(size)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("text")))
     sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("place", place)
-    return sample.where(F.col("place") == 1).select("doc_id", "label", "text")
+    return sample.where(F.col("place") == 1).select("doc_id", "label", "n_labelled", "text")

@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from boxwatch.llm.batches import Columns, flattened, map_tasks, text_batches
 from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts
-from boxwatch.llm.words import AS_WRITTEN, RunHashes, Words, decoded, is_first, mix, owners, ranges
+from boxwatch.llm.words import AS_WRITTEN, RunHashes, Words, decoded, is_first, merged_ranges, mix, owners, ranges
 
 _EDGES = f"{KEY_SCHEMA}, kmer long, context long, first int, last int"
 _SPANS = f"{KEY_SCHEMA}, high long, low long, start int, end int"
@@ -132,18 +132,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         words = Words(texts, AS_WRITTEN)
         spaced, places = words.single_spaced()
         (starts, bounds), (ends, _) = flattened(rows["start"]), flattened(rows["end"])
-        removed = [_merged(starts[low:high], ends[low:high]) for low, high in zip(bounds, bounds[1:])]
-        kept = []
-        for begin, count, gaps in zip(words.bounds, words.counts, removed):
+        removed, kept = [], []
+        for begin, count, low, high in zip(words.bounds, words.counts, bounds, bounds[1:]):
+            gaps = list(zip(*merged_ranges(starts[low:high], ends[low:high]))) if low < high else []
             cuts = places[begin + np.array([0, *(place for gap in gaps for place in gap), count])].tolist()
+            removed.append(gaps)
             kept.append(decoded(b"".join(spaced[start:end] for start, end in zip(cuts[::2], cuts[1::2]))[:-1]))
         yield rows["doc_id"], words.counts, [sum(end - start for start, end in gaps) for gaps in removed], removed, kept
-
-
-def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
-    """The union of ranges that are sorted by their starts."""
-    if not len(starts):
-        return []
-    reach = np.maximum.accumulate(ends)
-    breaks = np.flatnonzero(starts[1:] > reach[:-1])
-    return list(zip(starts[np.append(0, breaks + 1)].tolist(), reach[np.append(breaks, -1)].tolist()))

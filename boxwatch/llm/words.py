@@ -52,19 +52,7 @@ class Words:
         return owners(self.counts)
 
     def hashes(self) -> np.ndarray:
-        """A hash of all bytes of each word, which is the same in every batch."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        lengths = self.ends - self.starts
-        hashes = eights[self.starts] & _LOW_BYTES.take(lengths, mode="clip")
-        hashes += lengths.view(np.uint64) * np.uint64(_ODD)
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            n_more = (lengths[long] - 1) // 8
-            word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-            more = eights[self.starts[word] + skipped] & _LOW_BYTES.take(lengths[word] - skipped, mode="clip")
-            more += skipped.view(np.uint64) * np.uint64(_ODD)
-            hashes[long] += np.add.reduceat(mix(more), offsets(n_more)[:-1])
-        return mix(hashes)
+        return hash_slices(self.data, self.starts, self.ends)
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and where each word and the end lie in that."""
@@ -100,6 +88,22 @@ class Numbering:
         return self._index.get_indexer(keys)
 
 
+def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of all bytes of each slice. The data must go on for seven bytes after the last slice."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    lengths = ends - starts
+    hashes = eights[starts] & _LOW_BYTES.take(lengths, mode="clip")
+    hashes += lengths.view(np.uint64) * np.uint64(_ODD)
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        n_more = (lengths[long] - 1) // 8
+        word, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
+        more = eights[starts[word] + skipped] & _LOW_BYTES.take(lengths[word] - skipped, mode="clip")
+        more += skipped.view(np.uint64) * np.uint64(_ODD)
+        hashes[long] += np.add.reduceat(mix(more), offsets(n_more)[:-1])
+    return mix(hashes)
+
+
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for a null."""
     return [text or b"" for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -166,3 +170,10 @@ def tally(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
     first[bounds[bounds < len(values)]] = True
     places = np.flatnonzero(first)
     return values[places], np.diff(places, append=len(values)), np.searchsorted(places, bounds)
+
+
+def merged_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the union of some ranges, in order. Ranges that touch become one."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    gaps = starts[1:] > ends[:-1]
+    return np.append(starts[:1], starts[1:][gaps]), np.append(ends[:-1][gaps], ends[-1:])
