@@ -3,29 +3,97 @@
 Bulky outputs such as texts and token ids are reduced to digests, so that runs can be compared cheaply.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwatch.llm import pii, secret_scan
+from boxwatch.llm.decontamination import find_contamination
+from boxwatch.llm.embedding_dedup import near_duplicate_vectors
 from boxwatch.llm.jaccard_join import near_duplicate_groups
+from boxwatch.llm.packing import pack_documents
+from boxwatch.llm.patterns import Pattern
+from boxwatch.llm.pii_examples import starter_examples
+from boxwatch.llm.quality import fit_quality
 from boxwatch.llm.substring_dedup import remove_repeated_passages
 from boxwatch.llm.suffix_tree_lm import fit_suffix_tree
+from boxwatch.llm.toxicity import fit_toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and all spans."""
+    found = pii.fit_pii_tagger(starter_examples(spark)).find(table(spark, data_dir, "documents"))
+    kinds = F.lit([pattern.kind for pattern in pii.PATTERNS])
+
+    def sortable(span: Column) -> Column:
+        listed = F.array_position(kinds, span["kind"])
+        return F.struct(listed == 0, listed, *(span[name].alias(name) for name in ("kind", "start", "end", "by_pattern")))
+
+    return _span_report(found, F.sort_array(F.transform("pii_spans", sortable)), pii.PATTERNS)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 35 words that occur twice, and a digest of the rest."""
     cut = remove_repeated_passages(table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected severity on the scale of `labels.toxic`, and whether it is likelier toxic than not."""
+    docs = table(spark, data_dir, "documents")
+    scored = fit_toxicity(docs, table(spark, data_dir, "labels")).score(docs)
+    return scored.select("doc_id", "severity", "toxic_probability", (F.col("toxic_probability") >= 0.5).alias("toxic"))
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of what the patterns find, all spans, and the highest cost."""
+    docs = table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.corpus_guesser(docs))
+    hardest = F.array_max("secret_spans.log10_guesses").alias("max_log10_guesses")
+    return _span_report(found, F.col("secret_spans"), secret_scan.PATTERNS, hardest)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, learnt without the labels of a fifth of them."""
+    docs, held_out = table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    scored = fit_quality(docs, table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    score = F.col("quality_score")
+    return scored.select("doc_id", held_out, score.alias("score"), (score >= 0.3).cast("int").alias("predicted"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group under a cosine of 0.95 or more."""
+    return near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(table(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard index of 0.75 or more on five-word shingles."""
     return near_duplicate_groups(table(spark, data_dir, "documents"))
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and a digest of those items."""
+    return find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a suffix tree that has learnt from six sevenths of them."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(2, of=7)
@@ -37,3 +105,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is held out. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
+
+
+def _span_report(found: DataFrame, spans: Column, patterns: Sequence[Pattern], *more: Column) -> DataFrame:
+    def listed(column: str) -> Column:
+        return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = found.withColumn("spans", spans).withColumn("base", F.filter("spans", lambda span: span["by_pattern"]))
+    counts, digest = [count(pattern.kind) for pattern in patterns], F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, listed("spans").alias("spans"), *more)
