@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.operators import digest
-from boxwatch.sources.increments import increments
+from boxwatch.sources.increments import Inbox
 from boxwatch.sources.scratch import table_path
 from boxwatch.sources.store import AppendTable, KeyedTable
 from boxwatch.sources.tables import Tables
@@ -50,9 +50,9 @@ def mail_spool(spark: SparkSession, data_dir: str, home: str | None = None) -> D
 def alert_dedup(spark: SparkSession, data_dir: str, home: str | None = None, steps: int = 2) -> DataFrame:
     """Keep each distinct alert once, as first raised, with how often and until when reruns repeated it."""
     raised = KeyedTable(spark, table_path(spark, home, "raised_alerts"), _RAISED, _SAME_ALERT, "alert_date")
-    log = Tables(spark, data_dir).alert_log.withColumns({"repeats": F.lit(0), "last_run_at": F.col("run_at")})
-    for name, runs in increments(log, "run_at", steps, done=raised.names()):
-        raised.merge(runs, _fold_repeats, name)
+    inbox = Inbox(Tables(spark, data_dir), "alert_log", table_path(spark, home, "raised_alerts_inbox"))
+    for name, runs in inbox.increments("run_at", steps, done=raised.names()):
+        raised.merge(runs.withColumns({"repeats": F.lit(0), "last_run_at": F.col("run_at")}), _fold_repeats, name)
     return raised.read()
 
 

@@ -11,7 +11,7 @@ from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX, statuses, weights
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources import schemas
-from boxwatch.sources.increments import increments
+from boxwatch.sources.increments import Inbox
 from boxwatch.sources.scratch import table_path
 from boxwatch.sources.store import KeyedTable
 from boxwatch.sources.tables import Tables
@@ -62,7 +62,8 @@ def roster_upsert(spark: SparkSession, data_dir: str, home: str | None = None, s
     tables = Tables(spark, data_dir)
     roster = KeyedTable(spark, table_path(spark, home, "roster"), schemas.ROSTER_EDITS, ["cat_id"])
     roster.upsert(roster_history.as_unedited(tables.cats), "initial")
-    for name, edits in increments(tables.roster_edits, "edit_id", steps, done=roster.names()):
+    inbox = Inbox(tables, "roster_edits", table_path(spark, home, "roster_inbox"))
+    for name, edits in inbox.increments("edit_id", steps, done=roster.names()):
         roster.merge(edits, roster_history.deciding_edits, name)
     listed = roster.read().where(~F.col("removed"))
     return listed.select("cat_id", "account_id", "cat_name", "avg_weight", "weight_range", "edited_at")

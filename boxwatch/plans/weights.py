@@ -9,9 +9,10 @@ from boxwatch.functions.clock import days_before, midnight, on_dates, utc_date
 from boxwatch.functions.stats import MILLION, exceeds, millionths
 from boxwatch.operators import lookback
 from boxwatch.operators.bands import cat_readings
+from boxwatch.operators.parsing import WEIGHT, is_text
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
-from boxwatch.sources.increments import increments
+from boxwatch.sources.increments import Inbox
 from boxwatch.sources.scratch import table_path
 from boxwatch.sources.store import KeyedTable
 from boxwatch.sources.tables import Tables
@@ -114,7 +115,8 @@ def cat_daily_summary_upsert(spark: SparkSession, data_dir: str, home: str | Non
             F.col("fetched_at").alias("updated_at"),
         )
 
-    for name, entries in increments(tables.activity_log, "fetched_at", steps, done=summary.names()):
+    inbox = Inbox(tables, "activity_log", table_path(spark, home, "cat_days_inbox"), is_text(WEIGHT))
+    for name, entries in inbox.increments("fetched_at", steps, done=summary.names()):
         summary.merge(single_readings(entries), _fold_summaries, name)
     return summary.read().select(
         *_CAT_DAY,

@@ -1,32 +1,76 @@
-"""Reading a growing table piece by piece, in the order in which its rows arrived."""
+"""Taking in a growing table piece by piece, so that every row is taken exactly once."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterator
 from itertools import pairwise
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-_UP_TO = "up_to_"
+from boxwatch.sources import schemas
+from boxwatch.sources.store import AppendTable
+from boxwatch.sources.tables import FILE_LIST, Tables
 
 
-def increments(rows: DataFrame, arrival: str, count: int, done: Iterable[str] = ()) -> Iterator[tuple[str, DataFrame]]:
-    """Cut the rows into up to `count` equal spans of `arrival`, a rising timestamp or id.
+class Inbox:
+    """The `relevant` rows of an input table, stored under `path` in the deliveries in which they were received.
 
-    Yields each span's rows with a name that records where it ends. Given the names that are `done`,
-    it goes on after the last of them. Rows that arrived together stay together.
+    What is new is decided by membership, never by a highest value seen, so rows may arrive tied or late.
+    The inbox remembers the files that it has taken, and reads only the others. If one of them was rewritten
+    or removed, or the table has no files, all its rows are compared with those received, repeats counted.
     """
+
+    def __init__(self, tables: Tables, source: str, path: str, relevant: Column | None = None):
+        self._tables = tables
+        self._source = source
+        self._relevant = F.lit(True) if relevant is None else relevant
+        self._rows = AppendTable(tables.spark, f"{path}/rows", schemas.TABLES[source])
+        self._files = AppendTable(tables.spark, f"{path}/files", FILE_LIST)
+
+    def increments(self, arrival: str, count: int, done: Collection[str] = ()) -> Iterator[tuple[str, DataFrame]]:
+        """The name and rows of each earlier delivery that is not `done`, and then of each that `receive` adds."""
+        for batch in self._rows.live_batches():
+            if batch.name not in done:
+                yield batch.name, self._rows.read_batches([batch]).drop("batch")
+        yield from self.receive(arrival, count)
+
+    def receive(self, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
+        """Store what the table has gained in up to `count` deliveries by rising `arrival`, yielding each in turn."""
+        files = self._tables.files(self._source)
+        for rows in _spans(self._unseen(files), arrival, count):
+            name = f"delivery_{len(self._rows.names())}"
+            yield name, self._rows.append(rows, name)
+        if files is not None:
+            # The list is written last, and its name tells how many deliveries its files account for.
+            self._files.rewrite(files, f"{len(self._rows.names())}_{uuid4().hex}")
+
+    def stream(self) -> DataFrame | None:
+        """The deliveries so far as a stream, if there are any."""
+        return self._rows.read_stream() if self._rows.exists() else None
+
+    def _unseen(self, files: DataFrame | None) -> DataFrame:
+        rows, received = self._tables.read(self._source), self._rows.live_batches()
+        if files is not None and self._files.exists() and self._files.read().subtract(files).isEmpty():
+            new_files = [file.path for file in files.subtract(self._files.read()).collect()]
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(*new_files) if new_files else rows.limit(0)
+            received = received[int(self._files.live_batches()[-1].name.split("_")[0]) :]
+        seen = self._rows.read_batches(received).drop("batch")
+        rows = rows.where(self._relevant).select(seen.columns)
+        return rows.exceptAll(seen) if received else rows
+
+
+def _spans(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
+    """Cut the rows into up to `count` equal spans of a timestamp or id. Rows without one go with the first."""
     is_time = isinstance(rows.schema[arrival].dataType, TimestampType)
     position = F.unix_micros(arrival) if is_time else F.col(arrival)
 
-    def at(place: int) -> Column:
-        return F.timestamp_micros(F.lit(place)) if is_time else F.lit(place)
-
-    reached = [int(name.removeprefix(_UP_TO)) for name in done if name.startswith(_UP_TO)]
-    pending = rows.where(F.col(arrival) > at(max(reached))) if reached else rows
-    first, last = pending.agg(F.min(position), F.max(position)).first()
-    if first is None:
-        return
-    ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
-    for previous, end in pairwise([first - 1, *ends]):
-        yield f"{_UP_TO}{end}", rows.where(F.col(arrival).between(at(previous + 1), at(end)))
+    def up_to(place: int) -> Column:
+        return F.col(arrival) <= (F.timestamp_micros(F.lit(place)) if is_time else F.lit(place))
+
+    n_rows, first, last = rows.agg(F.count("*"), F.zeroifnull(F.min(position)), F.zeroifnull(F.max(position))).first()
+    if n_rows:
+        ends = sorted({first + (last - first) * step // count for step in range(1, count + 1)})
+        yield rows.where(up_to(ends[0]) | F.col(arrival).isNull())
+        for previous, end in pairwise(ends):
+            yield rows.where(~up_to(previous) & up_to(end))

@@ -37,8 +37,7 @@ class Batch(NamedTuple):
 class AppendTable:
     """A table that grows by atomic batches, optionally partitioned by a date column.
 
-    Rows are regrouped by that date before they are written, which gives evenly sized files. Rows
-    that come roughly `in_order` of it already, as those of a log do, are written without a shuffle.
+    Rows are regrouped by that date before they are written, which gives few, evenly sized files.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
@@ -55,17 +54,17 @@ class AppendTable:
         """The names of all committed batches."""
         return {batch.name for batch in self._committed()}
 
-    def append(self, rows: DataFrame, name: str | None = None, in_order: bool = False) -> DataFrame:
+    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the rows, unless a batch of this name exists, and return the batch as written."""
-        return self._commit(rows, name, _ADDS, in_order)
+        return self._commit(rows, name, _ADDS)
 
     def append_new(self, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose key the table lacks, and return them as written."""
         return self.append(matching(rows, self.read(), key, "left_anti") if self.exists() else rows)
 
-    def rewrite(self, rows: DataFrame, in_order: bool = False) -> DataFrame:
+    def rewrite(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Replace the content, which `rows` may be derived from, in one step."""
-        return self._commit(rows, None, _REPLACES, in_order)
+        return self._commit(rows, name, _REPLACES)
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, or all but those of the batch with this name."""
@@ -99,7 +98,7 @@ class AppendTable:
             batches.append(Batch(int(number), name, folder, marker == _REPLACES))
         return batches
 
-    def _commit(self, rows: DataFrame, name: str | None, marker: str, in_order: bool) -> DataFrame:
+    def _commit(self, rows: DataFrame, name: str | None, marker: str) -> DataFrame:
         if name is not None and not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name holds only letters, digits, '_' and '-': {name!r}")
         committed = self._committed()
@@ -108,12 +107,12 @@ class AppendTable:
             number = committed[-1].number + 1 if committed else 0
             folder = f"{self._path}/batch={number:010d}.{name or ''}.{uuid4().hex[:12]}"
             batch = Batch(number, name or "", folder, marker == _REPLACES)
-            self._write(rows.select(StructType.fromDDL(self._schema).names), folder, in_order)
+            self._write(rows.select(StructType.fromDDL(self._schema).names), folder)
             files.touch(self._spark, f"{folder}/{marker}")
         return self.read_batches([batch]).drop("batch")
 
-    def _write(self, rows: DataFrame, folder: str, in_order: bool) -> None:
-        if self._partition_by and not in_order:
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._partition_by:
             # Unlike repartitioning, rebalancing also splits a date that is too large for one task.
             rows = rows.hint("rebalance", self._partition_by)
         rows.write.parquet(folder, partitionBy=self._partition_by)

@@ -1,13 +1,13 @@
 """The input tables of a fleet of litter boxes."""
 
-import math
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwatch.sources import files, schemas
 from boxwatch.sources.statuses import known_statuses
 
-_MOST_FILES_PER_MICRO_BATCH = 10_000
+FILE_LIST = "path string, length bigint, modified_at timestamp"
 
 
 def _input_table(name: str) -> property:
@@ -65,13 +65,18 @@ class Tables:
             self._opened[name] = self.spark.read.schema(schemas.TABLES[name]).parquet(self._path(name))
         return self._opened[name]
 
-    def file_stream(self, name: str) -> DataFrame | None:
-        """The table's own files as a stream of several micro-batches, if it consists of several files."""
-        n_files = 0 if name in self._given else len(self.read(name).inputFiles())
-        if n_files < 2:
+    def files(self, name: str) -> DataFrame | None:
+        """The files behind `read`, as a `FILE_LIST`, unless the table was given as a DataFrame."""
+        if name in self._given:
             return None
+        if not (paths := [unquote(path) for path in self.read(name).inputFiles()]):
+            return schemas.empty_frame(self.spark, FILE_LIST)
+        listed = self.spark.read.format("binaryFile").load(paths)
+        return listed.select("path", "length", listed["modificationTime"].alias("modified_at"))
+
+    def file_stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+        """A table that is a folder, as a stream of its own files."""
         reader = self.spark.readStream.schema(schemas.TABLES[name]).options(**files.STREAM_FILES_OF_ANY_AGE)
-        files_per_batch = min(math.ceil(n_files / 2), _MOST_FILES_PER_MICRO_BATCH)
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self._path(name))
 
     def _path(self, name: str) -> str:

@@ -19,13 +19,13 @@ _OUTBOX = f"alert_id bigint, {_TOPIC_SCHEMA}, run_at timestamp, details string,
 class LiveOutbox(LiveTable):
     """The alerts worth sending: per account, cat and rule, one in every `cooldown_hours` at most.
 
-    Alerts must arrive in the order of their runs. Those of one run are counted before they are
-    shuffled, so that the walk through a topic takes one step per run and not one per alert.
+    What was passed on is never taken back, so an alert that arrives after a later one of its topic was
+    passed counts as muted. The alerts of one run are counted before they are shuffled, so that the walk
+    through a topic takes one step per run and not one per alert.
     """
 
     source = "alert_log"
     arrival = "run_at"
-    needs_order = True
 
     def __init__(self, tables: Tables, home: str, cooldown_hours: int = 72):
         if cooldown_hours <= 0:

@@ -1,7 +1,7 @@
 """What all live tables share.
 
 Boxes upload entries days late, and their clocks jump to the past and the future. A watermark would
-drop the former and be dragged ahead by the latter, so none is used by default: late rows count.
+drop the former and be dragged ahead by the latter, so none is used: late rows count.
 """
 
 from abc import ABC, abstractmethod
@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxwatch.sources.increments import increments
-from boxwatch.sources.store import AppendTable
+from boxwatch.sources.increments import Inbox
 from boxwatch.sources.tables import Tables
 
 
@@ -24,13 +23,11 @@ class LiveTable(ABC):
     Attributes:
         source: the input table whose kind of rows the stream carries.
         arrival: the column of that table which rises as rows arrive.
-        needs_order: whether the result is right only if micro-batches come in order of arrival.
         output_mode: Spark's output mode for the result of `transform`.
     """
 
     source = "activity_log"
     arrival = "fetched_at"
-    needs_order = False
     output_mode = "append"
 
     def __init__(self, tables: Tables, home: str):
@@ -68,26 +65,16 @@ class LiveTable(ABC):
     def catch_up(self, deliveries: int = 2) -> DataFrame:
         """Stream what the source table has gained since the last call, and return the result.
 
-        A table of several files is streamed where it lies. Spark can't cut a single file into
-        micro-batches, nor put files in order of arrival. Where that is needed, the relevant rows
-        are passed through an inbox in so many `deliveries`.
+        Spark can't cut a file into micro-batches, nor put files in order of arrival, so the relevant new
+        rows pass through an inbox in so many `deliveries`. A `home` is fed either by this or by `start`.
         """
-        rows = self._tables.read(self.source)
-        inbox = AppendTable(self._spark, f"{self._home}/inbox", rows.schema.toDDL())
-        in_place = None if self.needs_order or inbox.exists() else self._tables.file_stream(self.source)
-        if in_place is None:
-            self._replay(rows, inbox, deliveries)
-        else:
-            self.start(in_place).awaitTermination()
+        inbox = Inbox(self._tables, self.source, f"{self._home}/inbox", self.is_relevant())
+        if (unfinished := inbox.stream()) is not None:
+            self.start(unfinished).awaitTermination()
+        for _ in inbox.receive(self.arrival, deliveries):
+            self.start(inbox.stream()).awaitTermination()
         return self.read()
 
-    def _replay(self, rows: DataFrame, inbox: AppendTable, deliveries: int) -> None:
-        if inbox.exists():
-            self.start(inbox.read_stream()).awaitTermination()
-        for name, delivery in increments(rows, self.arrival, deliveries, done=inbox.names()):
-            inbox.append(delivery.where(self.is_relevant()), name)
-            self.start(inbox.read_stream()).awaitTermination()
-
 
 def advance_state(rows: DataFrame) -> None:
     """Run a repeated micro-batch whose output is stored already, so that Spark's state moves on too."""

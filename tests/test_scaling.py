@@ -105,3 +105,10 @@ def test_a_run_reads_only_the_recent_partitions_of_the_history(spark, tiny_fleet
     history = History(spark, home)
     history.create(Tables(spark, tiny_fleet).activity_log)
     assert re.search(r"PartitionFilters: .*event_date#\d+ >= 2025-03-15", plan_of(history.read(since=at(-6).date())))
+
+
+def test_a_shuffled_log_is_stored_in_one_file_for_each_date(spark, tiny_fleet, home):
+    history = History(spark, home)
+    history.create(Tables(spark, tiny_fleet).activity_log.repartition(16))
+    folders = [path.rsplit("/", 1)[0] for path in history.read().inputFiles()]
+    assert len(folders) == len(set(folders)) > 20

@@ -5,8 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from boxwatch.sources import scratch
-from boxwatch.sources.increments import increments
+from boxwatch.sources import files, scratch
 from boxwatch.sources.store import AppendTable, KeyedTable
 from tests.comparing import rows, values
 from tests.crashing import despite_crashes
@@ -60,11 +59,12 @@ def test_the_newest_version_of_a_key_counts(spark, home, pairs, max_batches):
     assert rows(table.read()) == [(None, 12), ("b", 5), ("c", 1)]
 
 
-def test_increments_cover_all_rows_once_and_go_on_where_they_stopped(spark):
-    pieces = dict(increments(spark.range(10), "id", 3))
-    assert [values(piece, "id") for piece in pieces.values()] == [[0, 1, 2, 3], [4, 5, 6], [7, 8, 9]]
-    assert not list(increments(spark.range(10), "id", 3, done=pieces))
-    assert [values(piece, "id") for _, piece in increments(spark.range(12), "id", 1, done=pieces)] == [[10, 11]]
+def test_a_workspace_removes_its_steps_and_keeps_its_results(spark):
+    with scratch.Workspace(spark, "numbers") as work:
+        step = work.step(spark.range(3))
+        written, result = step.inputFiles(), work.result(step.where("id > 0"))
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert values(result, "id") == [1, 2]
 
 
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):

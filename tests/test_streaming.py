@@ -43,12 +43,15 @@ def test_a_stream_that_crashes_after_each_write_ends_with_what_its_sql_states(sp
     assert assert_matches_sql(result, getattr(results_sql, name.upper()), small_fleet) > 0
 
 
-def test_a_table_of_several_files_is_streamed_where_it_lies(spark, tmp_path, home):
+def test_a_table_of_several_files_can_be_streamed_where_it_lies(spark, tmp_path, home):
     def add_file(day: int, code: str) -> None:
         write_rows(tmp_path / "activity_log.parquet" / f"{code}.parquet", "activity_log", [status(at(day), code)])
 
     def state() -> list[tuple]:
-        return rows(LiveBoxState(Tables(spark, str(tmp_path)), home).catch_up(), "n_events", "last_status")
+        tables = Tables(spark, str(tmp_path))
+        live = LiveBoxState(tables, home)
+        live.start(tables.file_stream("activity_log", files_per_batch=1)).awaitTermination()
+        return rows(live.read(), "n_events", "last_status")
 
     (tmp_path / "activity_log.parquet").mkdir()
     add_file(-2, "OFF")
