@@ -45,6 +45,15 @@ def matching(rows: DataFrame, others: DataFrame, keys: list[str], how: str) -> D
     return rows.join(renamed, [F.col(key).eqNullSafe(F.col(f"other_{key}")) for key in keys], how)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows whose key is not among the `wanted`, if these are few enough to do so without a shuffle.
+
+    It may keep more than asked for, so it serves only to spare a later shuffle most of its rows.
+    """
+    wanted = wanted.select(keys)
+    return rows.join(F.broadcast(wanted), keys, "left_semi") if _fits_broadcast(wanted, -1) else rows
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], where: Column | None, how: str) -> DataFrame:
     if where is None:
         return rows.join(table, keys, how)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import utc_date
 from boxwatch.operators import merging
+from boxwatch.operators.joins import narrowed
 from boxwatch.sources import schemas
 from boxwatch.sources.pruning import near_dates
+from boxwatch.sources.scratch import Workspace
 from boxwatch.sources.store import AppendTable
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -27,7 +29,7 @@ class History:
 
     def create(self, entries: DataFrame) -> None:
         """Start the history from these entries as they are. Doing so again changes nothing."""
-        self._table.append(_dated(entries), "initial")
+        self._append(entries, "initial")
 
     def read(self, since: date | None = None) -> DataFrame:
         """All entries, or only the partitions from a date on."""
@@ -37,17 +39,23 @@ class History:
     def refresh(self, fetched: DataFrame, merge: Merge, name: str | None = None) -> DataFrame:
         """Append the fetched entries that `merge` finds new, and return them as written.
 
-        Of the history, only the dates on which something was fetched are read.
+        Of the history, only the dates on which something was fetched are read, and unless very many
+        accounts fetched, only their entries are shuffled.
         """
-        stored = self._table.read()
-        if self.exists():
-            stored = stored.where(near_dates(F.col("event_date"), fetched.select(utc_date("ts"))))
-        return self._table.append(_dated(merge(fetched, stored)), name).drop("event_date")
+        if not self.exists():
+            return self._append(merge(fetched, self._table.read()), name)
+        with Workspace(fetched.sparkSession, "refresh") as work:
+            touched = work.step(_dated(fetched).select("account_id", "event_date").distinct())
+            stored = self._table.read().where(near_dates(F.col("event_date"), touched.select("event_date")))
+            return self._append(merge(fetched, narrowed(stored, touched, ["account_id"])), name)
 
     def compact(self, entries: DataFrame | None = None) -> None:
         """Replace the history, in one step, by its distinct entries or by those of another log."""
         self._table.rewrite(_dated(merging.distinct_entries(self.read() if entries is None else entries)))
 
+    def _append(self, entries: DataFrame, name: str | None) -> DataFrame:
+        return self._table.append(_dated(entries), name).drop("event_date")
+
 
 def _dated(entries: DataFrame) -> DataFrame:
     return entries.withColumn("event_date", utc_date("ts"))

@@ -22,16 +22,16 @@ from boxwatch.sources.schemas import empty_frame
 from boxwatch.sources.scratch import cached
 
 _ADDS = "_COMMIT_ADDS"
-_REPLACES = "_COMMIT_REPLACES"
+_REPLACES = "_COMMIT_REPLACES_FROM_"
 
 
 class Batch(NamedTuple):
-    """One committed write."""
+    """One committed write, which stands for all those from the number `first` to its own."""
 
     number: int
     name: str
     folder: str
-    replaces_earlier: bool
+    first: int
 
 
 class AppendTable:
@@ -45,6 +45,7 @@ class AppendTable:
         self._path = path
         self._schema = schema
         self._partition_by = partition_by
+        self._known: list[Batch] = []
 
     def exists(self) -> bool:
         """Whether any write, even an empty one, has been committed."""
@@ -62,9 +63,9 @@ class AppendTable:
         """Add the rows whose key the table lacks, and return them as written."""
         return self.append(matching(rows, self.read(), key, "left_anti") if self.exists() else rows)
 
-    def rewrite(self, rows: DataFrame, name: str | None = None) -> DataFrame:
-        """Replace the content, which `rows` may be derived from, in one step."""
-        return self._commit(rows, name, _REPLACES)
+    def rewrite(self, rows: DataFrame, name: str | None = None, first: int = 0) -> DataFrame:
+        """Replace the batches from the number `first` on, which `rows` may be derived from, in one step."""
+        return self._commit(rows, name, f"{_REPLACES}{first}")
 
     def read(self, without: str | None = None) -> DataFrame:
         """All rows, or all but those of the batch with this name."""
@@ -78,9 +79,11 @@ class AppendTable:
 
     def live_batches(self) -> list[Batch]:
         """The batches that no later rewrite has replaced, oldest first."""
-        committed = self._committed()
-        start = max((place for place, batch in enumerate(committed) if batch.replaces_earlier), default=0)
-        return committed[start:]
+        live = []
+        for batch in reversed(self._committed()):
+            if not live or batch.number < live[-1].first:
+                live.append(batch)
+        return live[::-1]
 
     def read_batches(self, batches: list[Batch]) -> DataFrame:
         """The rows of these batches, with a column `batch` that sorts in order of writing."""
@@ -91,11 +94,18 @@ class AppendTable:
         return reader.parquet(*[batch.folder for batch in batches]).select(StructType.fromDDL(schema).names)
 
     def _committed(self) -> list[Batch]:
+        """Commits are never undone, so after a first listing only the next numbers are looked for."""
+        while found := self._listed(f"{self._known[-1].number + 1:010d}.*" if self._known else "*"):
+            self._known += found
+        return self._known
+
+    def _listed(self, pattern: str) -> list[Batch]:
         batches = []
-        for path in files.glob(self._spark, f"{self._path}/batch=*/_COMMIT_*"):
+        for path in files.glob(self._spark, f"{self._path}/batch={pattern}/_COMMIT_*"):
             folder, marker = path.rsplit("/", 1)
             number, name, _attempt = folder.rsplit("/batch=", 1)[1].split(".")
-            batches.append(Batch(int(number), name, folder, marker == _REPLACES))
+            first = number if marker == _ADDS else marker[len(_REPLACES) :] or 0
+            batches.append(Batch(int(number), name, folder, int(first)))
         return batches
 
     def _commit(self, rows: DataFrame, name: str | None, marker: str) -> DataFrame:
@@ -106,9 +116,9 @@ class AppendTable:
         if batch is None:
             number = committed[-1].number + 1 if committed else 0
             folder = f"{self._path}/batch={number:010d}.{name or ''}.{uuid4().hex[:12]}"
-            batch = Batch(number, name or "", folder, marker == _REPLACES)
             self._write(rows.select(StructType.fromDDL(self._schema).names), folder)
             files.touch(self._spark, f"{folder}/{marker}")
+            batch = self._committed()[-1]
         return self.read_batches([batch]).drop("batch")
 
     def _write(self, rows: DataFrame, folder: str) -> None:
@@ -121,9 +131,9 @@ class AppendTable:
 class KeyedTable:
     """A table with one current row per key.
 
-    An upsert writes only the rows that it touches, and readers take the newest version of each
-    key. After `max_batches` upserts the versions are folded into one batch, to keep reads short.
-    `partition_by` must be part of the key.
+    An upsert writes only the rows that it touches, and readers take the newest version of each key.
+    When there are `max_batches`, the recent ones are folded into one, to keep reads short. That rewrites
+    only rows which those upserts touched. `partition_by`, a date, must be part of the key.
     """
 
     def __init__(
@@ -145,17 +155,17 @@ class KeyedTable:
         return self._versions.names()
 
     def read(self) -> DataFrame:
-        batches = self._versions.live_batches()
-        versions = self._versions.read_batches(batches)
-        if len(batches) > 1:
-            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch"), "withdrawn")
-            versions = versions.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") == 1)
-        return versions.where(~F.col("withdrawn")).drop("batch", "place", "withdrawn")
+        """The current rows. Spark applies filters on key columns before it ranks the versions."""
+        return self._newest(self._versions.live_batches()).where(~F.col("withdrawn")).drop("withdrawn")
+
+    def read_near(self, dates: DataFrame, days_around: int = 0) -> DataFrame:
+        """The current rows of at least the dates in a one-column DataFrame, and of the days around them."""
+        return self.read().where(near_dates(F.col(self._partition_by), dates, days_around))
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Insert or update rows with distinct keys, once per name. Those with a true `withdrawn` are removed."""
-        if len(self._versions.live_batches()) >= self._max_batches:
-            self._versions.rewrite(self.read().withColumn("withdrawn", F.lit(False)))
+        if len(batches := self._versions.live_batches()) >= max(3, self._max_batches):
+            self._fold_recent(batches)
         if "withdrawn" not in rows.columns:
             rows = rows.withColumn("withdrawn", F.lit(False))
         return self._versions.append(rows, name)
@@ -175,8 +185,20 @@ class KeyedTable:
             self.upsert(fold(rows), name)
             return
         with cached(fold(rows)) as increment:
-            stored = self.read()
-            if self._partition_by:
-                stored = stored.where(near_dates(F.col(self._partition_by), increment.select(self._partition_by)))
+            stored = self.read_near(increment.select(self._partition_by)) if self._partition_by else self.read()
             touched = matching(stored, increment, self._key, "left_semi")
             self.upsert(fold(touched.unionByName(increment)), name)
+
+    def _newest(self, batches: list[Batch]) -> DataFrame:
+        versions = self._versions.read_batches(batches)
+        if len(batches) > 1:
+            newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch"), "withdrawn")
+            versions = versions.withColumn("place", F.row_number().over(newest_first)).where(F.col("place") == 1)
+        return versions.drop("batch", "place")
+
+    def _fold_recent(self, batches: list[Batch]) -> None:
+        """An earlier fold joins only once as many upserts have followed it, and the first load never does."""
+        older, recent = batches[1:-2], batches[-2:]
+        while older and older[-1].number - older[-1].first <= recent[-1].number - recent[0].first:
+            recent.insert(0, older.pop())
+        self._versions.rewrite(self._newest(recent), first=recent[0].first)

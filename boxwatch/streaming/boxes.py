@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import DAY, MINUTE, period_number, shifted, utc_date
+from boxwatch.operators.joins import narrowed
 from boxwatch.operators.parsing import BOX, COUNTER, WEIGHT, interpret, is_status
 from boxwatch.sources.pruning import near_dates
 from boxwatch.sources.scratch import table_path
@@ -18,7 +19,7 @@ _STATE = """
     account_id bigint, device_id bigint, n_events bigint, last_event_at timestamp,
     last_status string, last_weight double, last_counter double"""
 _CYCLE_MARKS = "account_id bigint, device_id bigint, ts timestamp, completes boolean, day date"
-_UNFINISHED = "account_id bigint, device_id bigint, started_at timestamp"
+_UNFINISHED = "account_id bigint, device_id bigint, started_at timestamp, day date"
 
 
 class LiveBoxState(LiveTable):
@@ -63,10 +64,11 @@ class LiveUnfinishedCycles(LiveTable):
         super().__init__(tables, home)
         self._seconds = seconds
         self._marks = AppendTable(self._spark, f"{home}/marks", _CYCLE_MARKS, "day")
-        self._unfinished = KeyedTable(self._spark, f"{home}/unfinished", _UNFINISHED, [*BOX, "started_at"])
+        key = [*BOX, "started_at", "day"]
+        self._unfinished = KeyedTable(self._spark, f"{home}/unfinished", _UNFINISHED, key, "day")
 
     def read(self) -> DataFrame:
-        return self._unfinished.read()
+        return self._unfinished.read().drop("day")
 
     def is_relevant(self) -> Column:
         return F.col("ts").isNotNull() & is_status(_STARTED, _COMPLETED)
@@ -86,10 +88,11 @@ class LiveUnfinishedCycles(LiveTable):
             .unionByName(self._in_periods(arrived))
             .withColumn("completed_at", F.min(F.when(F.col("completes"), F.col("ts"))).over(from_now_on))
             .where(F.col("completed_at").isNull() | (F.col("completed_at") > shifted("ts", self._seconds)))
-            .select(*scope, F.col("ts").alias("started_at"))
+            .select(*scope, F.col("ts").alias("started_at"), "day")
             .distinct()
         )
-        reported = self.read().withColumn("period", period_number("started_at", self._seconds))
+        reported = narrowed(self._unfinished.read().where(nearby), arrived, BOX)
+        reported = reported.withColumn("period", period_number("started_at", self._seconds))
         self._unfinished.replace(reported.join(stale, scope, "left_semi"), unfinished, name)
 
     def _in_periods(self, marks: DataFrame) -> DataFrame:

@@ -5,24 +5,24 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import DAY, midnight, period_number, shifted
+from boxwatch.functions.clock import DAY, midnight, period_number, shifted, utc_date
 from boxwatch.operators import lookback, rules
 from boxwatch.operators.bands import cat_readings
 from boxwatch.operators.detections import measure_cats
+from boxwatch.operators.joins import narrowed
 from boxwatch.operators.parsing import WEIGHT, is_text
 from boxwatch.operators.policy import Policy
-from boxwatch.operators.usage import busy_windows
 from boxwatch.plans.periods import PERIOD_START, RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
 from boxwatch.sources.pruning import near_dates
-from boxwatch.sources.scratch import table_path
+from boxwatch.sources.scratch import cached, table_path
 from boxwatch.sources.store import AppendTable, KeyedTable
 from boxwatch.sources.tables import Tables
-from boxwatch.streaming.live import LiveTable, advance_state
+from boxwatch.streaming.live import LiveTable
 
-_SPIKES = "cat_id bigint, window_start timestamp, window_end timestamp, activity_count bigint"
-_SIGHTINGS = "cat_id bigint, period bigint, first timestamp, last timestamp"
-_SILENCES = "cat_id bigint, silent_from timestamp, seen_again_at timestamp"
+_WINDOWS = "cat_id bigint, window_start timestamp, window_end timestamp, activity_count bigint, day date"
+_WINDOW = ["cat_id", "window_start", "window_end", "day"]
+_SILENCES = "cat_id bigint, silent_from timestamp, seen_again_at timestamp, ended_on date"
 _TALLIES = "cat_id bigint, at_midnight boolean, weight double, n bigint, day date"
 _DROPS = "cat_id bigint, alert_date date, past_average double, current_average double, difference double"
 
@@ -35,75 +35,90 @@ class _LiveOnWeights(LiveTable):
 class LiveSpikes(_LiveOnWeights):
     """The current count of every window in which a cat was weighed too often.
 
-    Counts only grow, so a spike is published as soon as it shows and is never taken back.
-
-    By default Spark keeps every window's count for good. A duration in `forget_after`, such as
-    '14 days', bounds that state, at the price of ignoring readings so much older than the newest.
+    Counts only grow, so a spike is published as soon as it shows and is never taken back. A reading may
+    come however late, so all counts are kept, by date. A micro-batch reads only the dates that it touches.
     """
 
-    output_mode = "update"
-
-    def __init__(self, tables: Tables, home: str, settings: Settings = DEFAULTS, forget_after: str | None = None):
+    def __init__(self, tables: Tables, home: str, settings: Settings = DEFAULTS):
         super().__init__(tables, home)
         self._settings = settings
-        self._forget_after = forget_after
-        self._spikes = KeyedTable(self._spark, f"{home}/spikes", _SPIKES, ["cat_id", "window_start"])
+        self._windows = KeyedTable(self._spark, f"{home}/windows", _WINDOWS, _WINDOW, "day")
 
     def read(self) -> DataFrame:
-        return self._spikes.read()
+        return self._windows.read().where(F.col("activity_count") > self._settings.spike_visit_threshold).drop("day")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         readings = cat_readings(stream, self._tables.cats)
-        if self._forget_after:
-            readings = readings.withWatermark("ts", self._forget_after)
-        return busy_windows(readings, self._settings.spike_window, self._settings.spike_visit_threshold)
+        return readings.withColumn("window", F.window("ts", self._settings.spike_window)).select(
+            "cat_id",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.lit(1).alias("activity_count"),
+            utc_date("window.start").alias("day"),
+        )
 
     def absorb(self, rows: DataFrame, name: str) -> None:
-        if name in self._spikes.names():
-            advance_state(rows)
-        self._spikes.upsert(rows, name)
+        self._windows.merge(rows, _added_up, name)
 
 
 class LiveSilences(_LiveOnWeights):
     """The stretches of more than `seconds` without a reading, from the first to the last watched date.
 
-    No silence fits between two readings in one period of that length, so only each period's first
-    and last sighting is kept. A micro-batch revises the silences of the cats in it.
+    Every cat starts with one silence, and a reading can only split the silence that it falls into. So no
+    readings are kept, and a micro-batch reads only the silences that had not ended before its earliest.
     """
 
     def __init__(self, tables: Tables, home: str, first: date, last: date, seconds: int = DAY):
         super().__init__(tables, home)
         self._start, self._end = midnight(first), midnight(last + timedelta(days=1))
         self._seconds = seconds
-        self._sightings = AppendTable(self._spark, f"{home}/sightings", _SIGHTINGS)
-        self._silences = KeyedTable(self._spark, f"{home}/silences", _SILENCES, ["cat_id", "silent_from"])
-        never_seen = {"silent_from": self._start, "seen_again_at": F.lit(None).cast("timestamp")}
-        self._silences.upsert(tables.cats.withColumns(never_seen), "initial")
+        key = ["cat_id", "silent_from", "ended_on"]
+        self._silences = KeyedTable(self._spark, f"{home}/silences", _SILENCES, key, "ended_on")
+        self._watch_new_cats(AppendTable(self._spark, f"{home}/watched", "cat_id bigint"))
 
     def read(self) -> DataFrame:
-        return self._silences.read()
+        return self._silences.read().where(self._is_long(F.coalesce("seen_again_at", self._end))).drop("ended_on")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         watched = stream.where((F.col("ts") > self._start) & (F.col("ts") < self._end))
-        return cat_readings(watched, self._tables.cats).select(
-            "cat_id",
-            period_number("ts", self._seconds).alias("period"),
-            F.col("ts").alias("first"),
-            F.col("ts").alias("last"),
-        )
+        return cat_readings(watched, self._tables.cats).select("cat_id", "ts")
 
     def absorb(self, rows: DataFrame, name: str) -> None:
-        touched = self._sightings.append(_per_period(rows), name).select("cat_id")
-        periods = _per_period(self._sightings.read().join(touched, "cat_id", "left_semi"))
-        in_order = Window.partitionBy("cat_id").orderBy("period")
-        before = _pause(F.coalesce(F.lag("last").over(in_order), self._start), F.col("first"))
-        after = F.when(F.lead("first").over(in_order).isNull(), _pause(F.col("last"), F.lit(None)))
-        silences = (
-            periods.withColumn("pauses", F.array(before, after))
-            .select("cat_id", F.inline("pauses"))
-            .where(F.coalesce("seen_again_at", self._end) > shifted("silent_from", self._seconds))
+        # No silence fits into one period of its least length, so a period's first and last reading suffice.
+        periods = rows.groupBy("cat_id", period_number("ts", self._seconds))
+        with cached(periods.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))) as sightings:
+            earliest = sightings.agg(F.min(utc_date("first"))).first()[0]
+            stored = self._silences.read().where(F.col("ended_on").isNull() | (F.col("ended_on") >= earliest))
+            touched = stored.join(sightings, "cat_id", "left_semi")
+            self._silences.replace(touched, self._split(touched, sightings), name)
+
+    def _watch_new_cats(self, watched: AppendTable) -> None:
+        """Give each cat that has joined the roster its one silence. After a stop, the last cats get theirs first."""
+        never_seen = {"silent_from": self._start, "seen_again_at": F.lit(None).cast("timestamp")}
+
+        def start_latest() -> None:
+            for batch in watched.live_batches()[-1:]:
+                self._silences.upsert(_ended(watched.read_batches([batch]).withColumns(never_seen)), f"cats_{batch.number}")
+
+        start_latest()
+        watched.append_new(self._tables.cats, ["cat_id"])
+        start_latest()
+
+    def _split(self, silences: DataFrame, sightings: DataFrame) -> DataFrame:
+        """Walk through each cat's instants, counting the silences that have begun and not yet ended."""
+        ends = F.array(_point(F.col("silent_from"), 1), _point(F.coalesce("seen_again_at", self._end), -1))
+        cuts = F.array(_point(F.col("first"), 0), _point(F.col("last"), 0))
+        in_order = Window.partitionBy("cat_id").orderBy("silent_from")
+        pieces = (
+            silences.select("cat_id", F.inline(ends))
+            .unionByName(sightings.select("cat_id", F.inline(cuts)))
+            .withColumns({"depth": F.sum("change").over(in_order), "until": F.lead("silent_from").over(in_order)})
+            .where((F.col("depth") > 0) & self._is_long(F.col("until")))
         )
-        self._silences.replace(self.read().join(touched, "cat_id", "left_semi"), silences, name)
+        return _ended(pieces.withColumn("seen_again_at", F.nullif("until", self._end)))
+
+    def _is_long(self, until: Column) -> Column:
+        return until > shifted("silent_from", self._seconds)
 
 
 class LiveWeightDrops(_LiveOnWeights):
@@ -117,7 +132,7 @@ class LiveWeightDrops(_LiveOnWeights):
         super().__init__(tables, home)
         self._policy = Policy(settings)
         self._tallies = AppendTable(self._spark, f"{home}/tallies", _TALLIES, "day")
-        self._drops = KeyedTable(self._spark, f"{home}/drops", _DROPS, ["cat_id", "alert_date"])
+        self._drops = KeyedTable(self._spark, f"{home}/drops", _DROPS, ["cat_id", "alert_date"], "alert_date")
 
     def read(self) -> DataFrame:
         return self._drops.read()
@@ -132,9 +147,11 @@ class LiveWeightDrops(_LiveOnWeights):
         stale = touched.groupBy("cat_id").agg(F.collect_set("alert_date").alias("stale"))
         is_stale = F.array_contains("stale", F.col("alert_date"))
         tallies = self._tallies.read().where(near_dates(F.col("day"), arrived.select("day"), days))
-        dated = lookback.for_alert_dates(tallies.repartition("cat_id").join(stale, "cat_id"), days).where(is_stale)
+        tallies = narrowed(tallies, arrived, ["cat_id"]).repartition("cat_id")
+        dated = lookback.for_alert_dates(tallies.join(stale, "cat_id"), days).where(is_stale)
         drops = self._policy.attach(measure_cats(dated, self._policy)).where(rules.WEIGHT_DROP.fires())
-        self._drops.replace(self.read().join(stale, "cat_id").where(is_stale), drops, name)
+        judged = self._drops.read_near(arrived.select("day"), days).join(arrived, "cat_id", "left_semi")
+        self._drops.replace(judged.join(stale, "cat_id").where(is_stale), drops, name)
 
 
 def stream_usage_spikes(
@@ -158,9 +175,13 @@ def stream_weight_drops(
     return LiveWeightDrops(Tables(spark, data_dir), table_path(spark, home, "live_weight_drops"), settings).catch_up()
 
 
-def _per_period(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("cat_id", "period").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_WINDOW).agg(F.sum("activity_count").alias("activity_count"))
+
+
+def _point(instant: Column, change: int) -> Column:
+    return F.struct(instant.alias("silent_from"), F.lit(change).alias("change"))
 
 
-def _pause(start: Column, end: Column) -> Column:
-    return F.struct(start.alias("silent_from"), end.cast("timestamp").alias("seen_again_at"))
+def _ended(silences: DataFrame) -> DataFrame:
+    return silences.withColumn("ended_on", utc_date("seen_again_at"))

@@ -8,7 +8,7 @@ from boxwatch.functions.clock import each_date, utc_date
 from boxwatch.operators import sessions
 from boxwatch.operators.bands import attribute
 from boxwatch.operators.hot_keys import HotKeys
-from boxwatch.operators.joins import lookup
+from boxwatch.operators.joins import lookup, narrowed
 from boxwatch.operators.parsing import BOX
 from boxwatch.operators.sessions import Markers
 from boxwatch.settings import DEFAULTS, Settings
@@ -25,7 +25,7 @@ _BOX_SCHEMA = "account_id bigint, device_id bigint"
 _MARKS = f"{_BOX_SCHEMA}, ts timestamp, is_start boolean, is_end boolean, value double, day date"
 _DAYS = f"{_BOX_SCHEMA}, day date, has_start boolean, arrived_with string"
 _VISITS = f"{_BOX_SCHEMA}, start_time timestamp, end_time timestamp, weight double, duration_s bigint, day date"
-_ALERTS = f"{_BOX_SCHEMA}, start_time timestamp, cat_id bigint, duration_s bigint, z_score double"
+_ALERTS = f"{_BOX_SCHEMA}, start_time timestamp, cat_id bigint, duration_s bigint, z_score double, day date"
 
 
 class LiveVisits(LiveTable):
@@ -85,18 +85,18 @@ class LiveDurationAlerts(LiveVisits):
     def __init__(self, tables: Tables, home: str, markers: Markers = Markers(), settings: Settings = DEFAULTS):
         super().__init__(tables, home, markers)
         self._settings = settings
-        self._alerts = KeyedTable(self._spark, f"{home}/alerts", _ALERTS, [*BOX, "start_time"])
+        self._alerts = KeyedTable(self._spark, f"{home}/alerts", _ALERTS, [*_BOX_DAY, "start_time"], "day")
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().drop("day")
 
     def absorb(self, rows: DataFrame, name: str) -> None:
         days, day = self._settings.lookback_days, F.col("day")
         with cached(self._revise_visits(rows, name).select(_ACCOUNT_DAY).distinct()) as changed:
-            nearby = self._visits.read().where(near_dates(day, changed.select(day), days))
-            touched = lookup(nearby, changed.select("account_id").distinct(), ["account_id"], "left_semi")
+            nearby, accounts = near_dates(day, changed.select(day), days), changed.select("account_id").distinct()
+            touched = lookup(self._visits.read().where(nearby), accounts, ["account_id"], "left_semi")
+            raised = narrowed(self._alerts.read().where(nearby), accounts, ["account_id"])
             stale = changed.withColumn("day", each_date(day, F.date_add(day, days))).distinct()
-            raised = self.read().withColumn("day", utc_date("start_time"))
             with cached(attribute(touched, self._tables.cats).drop("end_time", "weight")) as visits:
                 alerts = self._unusual(lookup(visits, stale, _ACCOUNT_DAY, "left_semi"), visits)
                 self._alerts.replace(lookup(raised, stale, _ACCOUNT_DAY, "left_semi"), alerts, name)

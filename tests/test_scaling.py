@@ -112,3 +112,16 @@ def test_a_shuffled_log_is_stored_in_one_file_for_each_date(spark, tiny_fleet, h
     history.create(Tables(spark, tiny_fleet).activity_log.repartition(16))
     folders = [path.rsplit("/", 1)[0] for path in history.read().inputFiles()]
     assert len(folders) == len(set(folders)) > 20
+
+
+def test_a_refresh_of_one_account_is_compared_with_no_other_history(spark, tiny_fleet, home):
+    log, history, compared = Tables(spark, tiny_fleet).activity_log, History(spark, home), []
+
+    def merge(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+        compared.extend(rows(stored.select("account_id", "event_date").dropna().distinct()))
+        return fetched.limit(0)
+
+    history.create(log)
+    entry = log.where(F.col("ts").between(at(-3), at(-3, "23:00"))).first()
+    history.refresh(spark.createDataFrame([entry], log.schema), merge)
+    assert compared == [(entry.account_id, at(-3).date())]

@@ -1,5 +1,7 @@
 """Tables that survive restarts, and the shared working folder."""
 
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -59,6 +61,20 @@ def test_the_newest_version_of_a_key_counts(spark, home, pairs, max_batches):
     assert rows(table.read()) == [(None, 12), ("b", 5), ("c", 1)]
 
 
+def test_folding_keeps_withdrawals_and_leaves_untouched_dates_alone(spark, home):
+    def counts(*given):
+        return spark.createDataFrame(given, f"day date, {PAIRS}").coalesce(1)
+
+    old, new = date(2020, 1, 1), date(2020, 6, 1)
+    table = KeyedTable(spark, home, f"{PAIRS}, day date", ["key", "day"], "day", max_batches=3)
+    table.upsert(counts((old, "a", 0), (new, "a", 0), (new, "gone", 0)))
+    for n in range(1, 6):
+        table.replace(table.read().where(F.col("day") == new), counts((new, "a", n)))
+    assert rows(table.read()) == [("a", 0, old), ("a", 5, new)]
+    assert len(table.read().inputFiles()) == 4
+    assert len(list(Path(home).glob(f"*/day={old}"))) == 1
+
+
 def test_a_workspace_removes_its_steps_and_keeps_its_results(spark):
     with scratch.Workspace(spark, "numbers") as work:
         step = work.step(spark.range(3))

@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 
 from boxwatch import catalog
-from boxwatch.settings import DEFAULTS
 from boxwatch.sources.tables import Tables
 from boxwatch.streaming import results_sql
 from boxwatch.streaming.alerts import stream_alert_cooldown
@@ -68,13 +67,15 @@ def test_a_clock_in_the_future_loses_no_late_reading(feed):
     assert rows(feed(LiveSpikes, [weight(at(-9, "01:00"), 10)]), "window_start", "activity_count") == [(at(-9), 4)]
 
 
-def test_bounded_state_forgets_only_windows_that_are_too_old(feed):
-    def spikes(readings: list[dict]) -> list:
-        return values(feed(LiveSpikes, readings, DEFAULTS, "14 days"), "window_start")
-
-    old, recent = weight(at(-20), 10), weight(at(-9), 10)
-    assert spikes([old, recent, weight(at(0), 10)] * 3) == []
-    assert spikes([old, recent]) == [at(-9)]
+def test_a_micro_batch_opens_no_file_of_another_date(feed, home):
+    feed(LiveSpikes, [weight(at(-20), 10), weight(at(0), 10)] * 3)
+    # The older date's counts are damaged on purpose, so that reading them would fail.
+    (old_counts,) = Path(home).glob(f"windows/*/day={at(-20).date()}/*.parquet")
+    intact = old_counts.read_bytes()
+    old_counts.write_bytes(bytes(len(intact)))
+    spikes = feed(LiveSpikes, [weight(at(0), 10)])
+    old_counts.write_bytes(intact)
+    assert rows(spikes, "window_start", "activity_count") == [(at(0), 4)]
 
 
 def test_a_late_marker_takes_over_a_completion_days_away(feed):
@@ -103,6 +104,14 @@ def test_late_readings_close_and_withdraw_silences(feed):
     assert silences(at(-3), at(0)) == [(at(-2), at(0))]
 
 
+def test_a_cat_that_joins_the_roster_is_watched_too(feed, tmp_path):
+    watch = at(-4).date(), at(0).date()
+    feed(LiveSilences, [weight(at(0), 10)], *watch)
+    write_rows(tmp_path / "cats.parquet", "cats", [cat(1), cat(2, pounds=4)])
+    silences = feed(LiveSilences, [weight(at(-3), 4)], *watch)
+    assert rows(silences) == [(1, at(-4), at(0)), (2, at(-3), None)]
+
+
 def test_a_completion_may_arrive_before_or_after_its_cycle(feed):
     first = [status(at(0, "01:05"), "CLEAN_CYCLE"), status(at(0, "02:15"), "CLEAN_CYCLE_COMPLETE")]
     second = [status(at(0, clock), "CLEAN_CYCLE") for clock in ("02:04:59", "02:05")]
