@@ -38,7 +38,7 @@ class Inbox:
     def receive(self, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
         """Store what the table has gained in up to `count` deliveries by rising `arrival`, yielding each in turn."""
         files = self._tables.files(self._source)
-        for rows in _spans(self._unseen(files), arrival, count):
+        for rows in spans(self._unseen(files), arrival, count):
             name = f"delivery_{len(self._rows.names())}"
             yield name, self._rows.append(rows, name)
         if files is not None:
@@ -60,7 +60,7 @@ class Inbox:
         return rows.exceptAll(seen) if received else rows
 
 
-def _spans(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
+def spans(rows: DataFrame, arrival: str, count: int) -> Iterator[DataFrame]:
     """Cut the rows into up to `count` equal spans of a timestamp or id. Rows without one go with the first."""
     is_time = isinstance(rows.schema[arrival].dataType, TimestampType)
     position = F.unix_micros(arrival) if is_time else F.col(arrival)
