@@ -78,6 +78,11 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def row_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of lists."""
+    return lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def flattened(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values in a column of lists of numbers, and the bounds of each list. A null is an empty list."""
     sizes = pc.list_value_length(column).fill_null(0).to_numpy()

@@ -37,7 +37,7 @@ def _parcels(batches: Iterator[pa.RecordBatch], keys_of: Callable, n_buckets: in
         order = np.argsort(buckets, kind="stable")
         starts = np.flatnonzero(is_first(buckets[order]))
         parts = np.split(order, starts)[1:]
-        yield buckets[order[starts]], [len(part) for part in parts], [_packed(keys[part], counts[part]) for part in parts]
+        yield buckets[order[starts]], list(map(len, parts)), [_packed(keys[part], counts[part]) for part in parts]
 
 
 def _totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[Columns]:

@@ -99,7 +99,7 @@ def _forward_backward(
     emit, move = np.exp(emissions - peaks), np.exp(transitions)
     steps, is_last = list(_steps(bounds)), _is_last(bounds)
     emit[is_last] *= move[:, 0]
-    before, forward, backward, scales = np.zeros_like(emit), np.empty_like(emit), np.ones_like(emit), np.empty_like(peaks)
+    before, forward, scales = np.zeros_like(emit), np.empty_like(emit), np.empty_like(peaks)
     before[steps[0], 0] = 1
     for step, places in enumerate(steps):
         if step:
@@ -107,7 +107,7 @@ def _forward_backward(
         reached = before[places] @ move * emit[places]
         scales[places] = reached.sum(axis=1, keepdims=True)
         forward[places] = reached / scales[places]
-    emit /= scales
+    emit, backward = emit / scales, np.ones_like(emit)
     for places in reversed(steps[1:]):
         backward[places - 1] = (backward[places] * emit[places]) @ move.T
     return np.log(scales).sum() + peaks.sum(), forward * backward, move * (before.T @ (backward * emit))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, flattened, lists, map_tasks
+from boxwatch.llm.batches import Columns, flattened, map_tasks, row_lists
 from boxwatch.llm.components import connected_components, stars, with_roots
 from boxwatch.llm.rows import with_totals
 from boxwatch.llm.words import owners, ranges
@@ -120,8 +120,7 @@ def _descriptions(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, index:
             distances = _directions(rows["vector"], pivots.shape[1]).astype(np.float32) @ -pivots.T
             nearest = np.argpartition(distances, n_described - 1, axis=1)[:, :n_described]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
-            permutation = np.take_along_axis(nearest, order, axis=1).ravel()
-            yield rows["node"], rows["weight"], rows["vector"], lists(permutation, np.arange(len(rows) + 1) * n_described)
+            yield rows["node"], rows["weight"], rows["vector"], row_lists(np.take_along_axis(nearest, order, axis=1))
 
 
 def _links(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
@@ -178,5 +177,6 @@ def _directions(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     sizes = np.diff(bounds)
     # Scaling by the largest value keeps the squares from overflowing or vanishing.
     values = values / np.repeat(np.maximum.reduceat(np.abs(values), bounds[:-1]), sizes).astype(float)
-    matrix = np.bincount(owners(sizes) * width + ranges(0, sizes) % width, values, len(sizes) * width).reshape(-1, width)
+    cells = owners(sizes) * width + ranges(0, sizes) % width
+    matrix = np.bincount(cells, values, len(sizes) * width).reshape(-1, width)
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)

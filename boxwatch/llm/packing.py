@@ -110,8 +110,8 @@ def _ranked(pieces: DataFrame, most_of_a_size: int) -> DataFrame:
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("piece"), F.lit(n_salts)))
     earlier = F.sum("count").over(Window.partitionBy("size").orderBy("salt")) - F.col("count")
     starts = salted.groupBy("size", "salt").count().select("size", "salt", earlier.alias("earlier"))
-    place = F.row_number().over(Window.partitionBy("size", "salt").orderBy("piece")) - 1
-    return salted.join(starts, ["size", "salt"]).select("piece", "length", "size", (F.col("earlier") + place).alias("rank"))
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy("size", "salt").orderBy("piece")) - 1
+    return salted.join(starts, ["size", "salt"]).select("piece", "length", "size", rank.alias("rank"))
 
 
 def _places(ranked: DataFrame, plan: dict[Pattern, int]) -> DataFrame:

@@ -19,7 +19,18 @@ from pyspark.sql import functions as F
 from boxwatch.llm.batches import Columns, with_text_results
 from boxwatch.llm.crf import Crf, fit_crf
 from boxwatch.llm.patterns import Pattern, matches, redacted, uncovered
-from boxwatch.llm.words import AS_WRITTEN, Numbering, RunHashes, Words, code_points, decoded, hash_slices, is_first, mix, utf8
+from boxwatch.llm.words import (
+    AS_WRITTEN,
+    Numbering,
+    RunHashes,
+    Words,
+    code_points,
+    decoded,
+    hash_slices,
+    is_first,
+    mix,
+    utf8,
+)
 
 SPANS_SCHEMA = "array<struct<kind: string, start: int, end: int, by_pattern: boolean>>"
 
@@ -76,7 +87,7 @@ class PiiTagger:
         """Replace each span of `find` by its kind, as in <EMAIL>. Null texts and all other columns stay."""
         rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
         rows = with_text_results(rows, "text", "redacted string", self._redacted)
-        return rows.select(F.col("row").withField(text_col, F.coalesce("redacted", "text")).alias("row")).select("row.*")
+        return rows.withColumn("row", F.col("row").withField(text_col, F.coalesce("redacted", "text"))).select("row.*")
 
     def spans(self, texts: list[bytes]) -> list[list[tuple[str, int, int, bool]]]:
         by_pattern, by_field = [[] for _ in texts], [[] for _ in texts]
@@ -143,8 +154,8 @@ class _Tokens:
         closes = _IS_CLOSING[np.frombuffer(words.data, np.uint8)[words.ends - 1]] & (words.ends - words.starts > 1)
         self.bare_ends = words.ends - closes
         shapes = np.frombuffer(words.data.translate(_SHAPES), np.uint8)
-        new_run = is_first(shapes)
-        brief, exact = (Words([shapes[kept].tobytes()], AS_WRITTEN) for kept in (new_run, new_run | (shapes == ord("d"))))
+        new_run, is_digit = is_first(shapes), shapes == ord("d")
+        brief, exact = (Words([shapes[kept].tobytes()], AS_WRITTEN) for kept in (new_run, new_run | is_digit))
         self.attributes = [
             brief.hashes(),
             hash_slices(exact.data, exact.starts, exact.ends - closes) + np.uint64(1),

@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 from pyspark.sql import DataFrame
 
-from boxwatch.llm.batches import Columns, flattened, lists, with_text_results
+from boxwatch.llm.batches import Columns, flattened, row_lists, with_text_results
 from boxwatch.llm.optimizing import minimize, sigmoid
 from boxwatch.llm.random_indexing import WordVectors, fit_word_vectors
 from boxwatch.llm.rows import labelled_sample
@@ -71,7 +71,7 @@ def fit_quality(
     n_inputs = vectors.pooled([b""]).shape[1]
 
     def pools(texts: list[bytes]) -> Columns:
-        return [lists(vectors.pooled(texts).ravel(), np.arange(len(texts) + 1) * n_inputs)]
+        return [row_lists(vectors.pooled(texts))]
 
     sample = labelled_sample(docs, labels, label_col, max_examples, id_col, text_col)
     examples = with_text_results(sample, "text", "pool array<float>", pools).drop("text").toArrow().sort_by("doc_id")

@@ -32,7 +32,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def sortable(span: Column) -> Column:
         listed = F.array_position(kinds, span["kind"])
-        return F.struct(listed == 0, listed, *(span[name].alias(name) for name in ("kind", "start", "end", "by_pattern")))
+        fields = [span[name].alias(name) for name in ("kind", "start", "end", "by_pattern")]
+        return F.struct(listed == 0, listed, *fields)
 
     return _span_report(found, F.sort_array(F.transform("pii_spans", sortable)), pii.PATTERNS)
 

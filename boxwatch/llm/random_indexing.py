@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, flattened, lists, map_tasks, text_batches
+from boxwatch.llm.batches import Columns, flattened, map_tasks, row_lists, text_batches
 from boxwatch.llm.rows import text_of
 from boxwatch.llm.words import NO_PUNCTUATION, RunHashes, Words, alphabet, offsets, owners, ranges, sums, tally
 
@@ -85,7 +85,7 @@ def _context_sums(batches: Iterator[pa.RecordBatch], n_slots: int, width: int, r
                 np.add.at(table, rows[distance:] + places[:-distance], sign * together)
     table = table.reshape(n_slots, width)
     used = np.flatnonzero(table.any(axis=1))
-    yield used, lists(table[used].ravel(), np.arange(len(used) + 1) * width)
+    yield used, row_lists(table[used])
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

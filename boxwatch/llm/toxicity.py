@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, flattened, lists, with_text_results
+from boxwatch.llm.batches import Columns, flattened, lists, row_lists, with_text_results
 from boxwatch.llm.optimizing import minimize, sigmoid
 from boxwatch.llm.rows import labelled_sample
 from boxwatch.llm.words import NO_PUNCTUATION, Numbering, Words, owners, sums, tally
@@ -53,8 +53,7 @@ class ToxicityModel:
         weighted, counts, bounds = tally(numbers[places], np.searchsorted(places, words.bounds))
         positions = sums(self.weights[weighted] * np.sqrt(counts), bounds) / np.sqrt(np.maximum(words.counts, 1))
         chances = -np.diff(_exceedance(positions, self.thresholds))
-        per_text = np.arange(len(texts) + 1) * len(self.grades)
-        return chances @ self.grades, chances @ (self.grades > 0), lists(chances.ravel(), per_text)
+        return chances @ self.grades, chances @ (self.grades > 0), row_lists(chances)
 
 
 def fit_toxicity(
@@ -86,7 +85,8 @@ def fit_toxicity(
     words = words[n_examples >= _FEWEST_EXAMPLES_PER_WORD]
     columns = Numbering(words).of(hashes).astype(np.int32)
     known = columns >= 0
-    features = _Features(owners(np.diff(bounds))[known], columns[known], np.sqrt(shares[known]), len(levels), len(words))
+    rows = owners(np.diff(bounds))[known]
+    features = _Features(rows, columns[known], np.sqrt(shares[known]), len(levels), len(words))
     thresholds, weights = _fit(features, _Grades(levels, stands_for / stands_for.mean()), sparsity)
     return ToxicityModel(grades, thresholds, Numbering(words[weights != 0]), weights[weights != 0])
 

@@ -28,7 +28,7 @@ def test_counts_add_up_across_parcels(spark, monkeypatch):
     rng = random.Random(0)
     numbers = [rng.choices([-(2**63), 2**63 - 1, *range(-200, 200)], k=30) for _ in range(50)]
     docs = documents(spark, enumerate(" ".join(map(str, own)) for own in numbers))
-    counts = counting.count_keys(docs, lambda texts: np.array(list(map(int, b" ".join(texts).split())), np.int64), least=3)
+    counts = counting.count_keys(docs, lambda texts: np.fromiter(map(int, b" ".join(texts).split()), np.int64), least=3)
     assert bag(counts) == bag(item for item in Counter(sum(numbers, [])).items() if item[1] >= 3)
 
 

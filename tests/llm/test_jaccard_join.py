@@ -62,11 +62,11 @@ def test_the_threshold_is_inclusive_and_short_and_long_texts_are_whole(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(3, "a b c"), (2, "A B C"), (2, "A B C"), (None, "a b c"), (2, "other"), (None, "alone"), (5, None), (6, "")]
-    docs = documents(spark, rows)
+    staying = [(2, "A B C"), (2, "other"), (None, "alone"), (5, None), (6, "")]
+    docs = documents(spark, [(3, "a b c"), (2, "A B C"), (None, "a b c"), *staying])
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "text")) == bag([(2, "A B C"), (2, "other"), (None, "alone"), (5, None), (6, "")])
+    assert bag(kept.select("doc_id", "text")) == bag(staying)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -17,6 +17,8 @@ from boxwatch.llm.pii import PATTERNS, fit_pii_tagger
 from boxwatch.llm.pii_examples import EXAMPLES_SCHEMA, starter_examples
 from tests.llm.corpus import ODD_TEXTS, bag, documents
 
+FRAGMENTS = [*"a@._-+ ()10é🐈", "b@c.d", "1.2.", "0255", "256", "4111 1111-11111111", "+49 30"]
+
 
 @pytest.fixture(scope="module")
 def tagger(spark):
@@ -40,7 +42,7 @@ def plain_search(text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"a@._-+ ()10é🐈", "b@c.d", "1.2.", "0255", "256", "4111 1111 ", "+49 30"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_patterns_find_what_plain_searches_find(parts):
     text = "".join(parts)
     assert [(kind, *match.span()) for _, kind, match in matches([text.encode()], PATTERNS)] == plain_search(text)
@@ -73,7 +75,7 @@ def test_training_learns_what_only_transitions_tell():
 def test_held_out_examples_are_tagged_exactly(spark, tagger):
     rows = tagger.find(starter_examples(spark, 600, seed=1)).collect()
     true, found = (
-        {(number, *span[:3]) for number, row in enumerate(rows) for span in row[column] if span.kind not in ("ip", "card")}
+        {(number, *span[:3]) for number, row in enumerate(rows) for span in row[column] if span.kind in tagger.kinds}
         for column in ("spans", "pii_spans")
     )
     assert len(true & found) > 0.92 * len(true)
@@ -95,7 +97,7 @@ def test_redaction_keeps_every_row_and_column(spark, tagger):
     long = "word " * 200_000 + "a" * 200_000 + " " + "1" * 200_000
     rows = [*enumerate(ODD_TEXTS), (None, "from 10.0.0.1 on"), (None, "from 10.0.0.1 on"), (0, f"{long} x@y.zz")]
     docs = documents(spark, rows)
-    expected = [(doc_id, text and text.replace("10.0.0.1", "<IP>").replace("x@y.zz", "<EMAIL>")) for doc_id, text in rows]
+    expected = [*enumerate(ODD_TEXTS), (None, "from <IP> on"), (None, "from <IP> on"), (0, f"{long} <EMAIL>")]
     assert bag(tagger.redact(docs)) == bag(documents(spark, expected))
     assert tagger.redact(documents(spark, [])).count() == 0
 

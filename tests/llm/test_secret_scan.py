@@ -12,6 +12,7 @@ from boxwatch.llm.secret_scan import corpus_guesser, find_secrets
 from tests.llm.corpus import ODD_TEXTS, bag, documents
 
 GUESSER = Guesser()
+FRAGMENTS = [b"pass", b"word", b"T3st", b"19", b"99", b"asdf", b"x", b"!", b"\xc3\xa9"]
 
 
 def secrets_in(spark, texts, guesser=None):
@@ -33,7 +34,7 @@ def test_a_password_falls_into_its_parts(value, cover):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"pass", b"word", b"T3st", b"19", b"99", b"asdf", b"x", b"!", b"\xc3\xa9"]), max_size=6))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=6))
 def test_no_segmentation_is_cheaper(parts):
     value = b"".join(parts)
     patterns = GUESSER.patterns(value)
@@ -63,7 +64,8 @@ def test_patterns_need_their_least_lengths(spark):
 
 def test_only_values_that_are_hard_to_guess_are_added(spark):
     hard = ["pwd: x7#Kq!2vZ", 'passphrase = "x7#Kq!2vZ"', "db://app:x7#Kq!2vZ@host"]
-    easy = ["pwd: changeme", "password=Summer2019", "pwd=qwertyuiop", "pwd=${DB_PASS_MAIN}", "pwd=read_line()", "x7#Kq!2vZ"]
+    easy = ["pwd: changeme", "password=Summer2019", "pwd=qwertyuiop"]
+    easy += ["pwd=${DB_PASS_MAIN}", "pwd=read_line()", "x7#Kq!2vZ"]
     assert secrets_in(spark, hard + easy) == [[("credential", "x7#Kq!2vZ")]] * len(hard) + [[]] * len(easy)
 
 

@@ -55,7 +55,8 @@ def test_only_toxic_rows_are_dropped(spark, model):
 @pytest.mark.parametrize(("labels", "severity"), [([], 0), ([(1, None), (None, 1), (9, 1)], 0), ([(1, 2), (1, 0)], 2)])
 def test_too_few_grades_give_a_constant(spark, labels, severity):
     docs = documents(spark, [(1, "some words"), (1, "more"), (2, None)])
-    assert [row.severity for row in fit_toxicity(docs, labels_of(spark, labels)).score(docs).collect()] == [severity] * 3
+    scored = fit_toxicity(docs, labels_of(spark, labels)).score(docs)
+    assert [row.severity for row in scored.collect()] == [severity] * 3
 
 
 def test_empty_texts_teach_only_the_shares_of_the_grades(spark):
