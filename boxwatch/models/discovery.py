@@ -11,8 +11,6 @@ from boxwatch.sources.tables import Tables
 _BINS_PER_POUND = 10
 # Each bin's readings are spread over this many bins on either side, about the noise of a scale.
 _SMOOTHING_BINS = 2
-# Anything heavier is a misreading, or not a cat.
-_HEAVIEST_CAT = 45.0
 _NARROWEST_RANGE = 0.5
 
 
@@ -46,12 +44,12 @@ def discover_cats(spark: SparkSession, data_dir: str, min_day_share: float = 0.5
 
 
 def _hills(readings: DataFrame) -> DataFrame:
-    """Cut each account's smoothed histogram at its valleys. It has a fixed number of bins at most."""
+    """Cut each account's smoothed histogram at its valleys."""
     weight, n, own_bin = F.col("weight"), F.col("n"), F.col("offset") == 0
     all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
     offsets = F.sequence(F.lit(-_SMOOTHING_BINS), F.lit(_SMOOTHING_BINS))
     bins = (
-        readings.groupBy("account_id", F.when(weight <= _HEAVIEST_CAT, F.rint(weight * _BINS_PER_POUND)).alias("bin"))
+        readings.groupBy("account_id", F.rint(weight * _BINS_PER_POUND).alias("bin"))
         .agg(F.count("*").alias("n"), F.collect_set(utc_date("ts")).alias("days"))
         .withColumn("offset", F.explode(F.when(F.col("bin").isNotNull(), offsets)))
         .repartition("account_id")

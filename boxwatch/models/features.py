@@ -6,14 +6,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import DAY, MINUTE, on_dates, utc_date
-from boxwatch.operators.bands import attribute, cat_readings
+from boxwatch.functions.clock import DAY, midnight, utc_date
+from boxwatch.operators.bands import cat_readings
 from boxwatch.operators.parsing import BOX
-from boxwatch.operators.sessions import completed_visits
+from boxwatch.operators.sessions import cat_visits
 from boxwatch.sources.tables import Tables
 
-# A longer "visit" is a session that lost a marker, not a cat that stayed.
-_LONGEST_VISIT = 20 * MINUTE
+# Well above so many seconds, the scale of durations is logarithmic.
+_BRIEF_VISIT = 20
 
 
 def time_of_day(ts: str) -> Column:
@@ -21,23 +21,32 @@ def time_of_day(ts: str) -> Column:
     return F.pmod(F.unix_seconds(ts), F.lit(DAY)) * (math.tau / DAY)
 
 
-def cat_days(tables: Tables, first: date, last: date) -> DataFrame:
-    """One row per cat and UTC `day` on which it was weighed.
+def duration_level() -> Column:
+    """`duration_s` on a scale on which ratios are steps, and on which zero and negative ones have a place too."""
+    return F.asinh(F.col("duration_s") / _BRIEF_VISIT)
+
+
+def faded_days(youngest: Column, end: Column, decay: float) -> Column:
+    """The total weight of the days aged from `youngest` up to just before `end`, if each weighs `decay` to its age."""
+    return end - youngest if decay == 1 else (F.pow(decay, youngest) - F.pow(decay, end)) / (1 - decay)
+
+
+def cat_days(tables: Tables, before: date) -> DataFrame:
+    """One row per cat and UTC `day` on which it was weighed, over the whole history before a date.
 
     It has the number of `visits`, the median `weight`, the mean direction of the visits' times
-    (`time_x`, `time_y`), and the median `duration_s` of the `n_timed` visits with a plausible one.
+    (`time_x`, `time_y`), and the median `duration_s` of the `n_timed` visits that were completed.
     Sessions are cut at midnight, so that a row never depends on what happened on a later day.
     """
-    entries = tables.activity_log.where(on_dates("ts", first, last)).withColumn("day", utc_date("ts"))
+    entries = tables.activity_log.where(F.col("ts") < midnight(before)).withColumn("day", utc_date("ts"))
     weighed = cat_readings(entries, tables.cats).groupBy("cat_id", "day").agg(
         F.count("*").alias("visits"),
         F.median("weight").alias("weight"),
         F.avg(F.cos(time_of_day("ts"))).alias("time_x"),
         F.avg(F.sin(time_of_day("ts"))).alias("time_y"),
     )
-    visits = completed_visits(entries, tables.status_codes, tables.accounts, [*BOX, "day"])
     timed = (
-        attribute(visits.where(F.col("duration_s").between(1, _LONGEST_VISIT)), tables.cats)
+        cat_visits(entries, tables, [*BOX, "day"])
         .groupBy("cat_id", "day")
         .agg(F.median("duration_s").alias("duration_s"), F.count("*").alias("n_timed"))
     )

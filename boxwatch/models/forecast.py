@@ -2,16 +2,17 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import days_before, each_date
-from boxwatch.operators.usage import visits_per_day
+from boxwatch.functions.clock import days_before, each_date, midnight, utc_date
+from boxwatch.models.features import faded_days
+from boxwatch.operators.bands import cat_readings
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources.tables import Tables
 
 # The weight of the latest day. Spark's percentiles take only whole numbers as weights.
-_FULL_WEIGHT = 10_000
+_FULL_WEIGHT = 1e9
 
 
 def visit_count_forecast(
@@ -19,10 +20,9 @@ def visit_count_forecast(
     data_dir: str,
     cutoff: date = days_before(RUN_DATE, 3),
     horizon_days: int = 3,
-    history_days: int = 28,
     decay: float = 0.85,
 ) -> DataFrame:
-    """Forecast the dates from `cutoff` on as the median of the cat's earlier daily counts.
+    """Forecast the dates from `cutoff` on as the median of all the cat's earlier daily counts.
 
     Each day weighs `decay` times the day after it, so that the forecast follows a change of habit.
     A median minimises the absolute error, and a single burst or outage doesn't move it. Quiet days
@@ -30,12 +30,20 @@ def visit_count_forecast(
     """
     tables, yesterday = Tables(spark, data_dir), days_before(cutoff, 1)
     last_forecast = yesterday + timedelta(days=horizon_days)
-    days = visits_per_day(tables.activity_log, tables.cats, days_before(cutoff, history_days), yesterday)
-    seen_by_then = F.max("visits").over(Window.partitionBy("cat_id").orderBy("visit_date")) > 0
-    recency = F.ceil(_FULL_WEIGHT * F.pow(decay, F.datediff(F.lit(yesterday), "visit_date")))
-    return (
-        days.withColumn("visits", F.when(seen_by_then, F.col("visits")))
+    readings = cat_readings(tables.activity_log.where(F.col("ts") < midnight(cutoff)), tables.cats)
+    days = readings.groupBy("cat_id", F.datediff(F.lit(yesterday), utc_date("ts")).alias("age")).count()
+    age, next_age = F.col("age"), F.lag("age", default=-1).over(Window.partitionBy("cat_id").orderBy("age"))
+
+    def stretch(visits: Column, youngest: Column, end: Column) -> Column:
+        return F.struct(visits.alias("visits"), F.ceil(_FULL_WEIGHT * faded_days(youngest, end, decay)).alias("weight"))
+
+    seen_and_quiet = F.array(stretch(F.col("count"), age, age + 1), stretch(F.lit(0), F.col("next_age") + 1, age))
+    medians = (
+        days.withColumn("next_age", next_age)
+        .select("cat_id", F.inline(seen_and_quiet))
         .groupBy("cat_id")
-        .agg(F.zeroifnull(F.percentile("visits", 0.5, recency)).alias("expected_visits"))
-        .select("cat_id", each_date(cutoff, last_forecast).alias("visit_date"), "expected_visits")
+        .agg(F.percentile("visits", 0.5, F.col("weight")).alias("median"))
+    )
+    return tables.cats.join(medians, "cat_id", "left").select(
+        "cat_id", each_date(cutoff, last_forecast).alias("visit_date"), F.zeroifnull("median").alias("expected_visits")
     )

@@ -24,16 +24,16 @@ _DRIFT_ODDS = 0.02
 _MISREAD_ODDS = 0.001
 # A cat's favourite time of day counts half once it has this many tags.
 _TAGS_TO_TRUST_TIMING = 8
-# A box that more cats than this share is no clue to which one was in it.
-_LARGEST_HOUSEHOLD = 32
+# A cat is a candidate for the weights in its own cell of so many pounds and in the two next to it.
+_CELL_POUNDS = 3 * _DRIFT
 
 
 def cat_identity_model(spark: SparkSession, data_dir: str, cutoff: date = days_before(RUN_DATE, 6)) -> DataFrame:
     """Name the cat of every weighing from `cutoff` on, in the accounts that tagged some before it.
 
-    This is naive Bayes over weight, box and time of day. A weighing is compared with the cats that
-    were tagged on its box and the cat that its weight points to, never with a whole roster. On a
-    communal box, the weight alone decides.
+    This is naive Bayes over weight, box and time of day. A weighing is compared with the cats of about
+    that weight that were tagged on its box, with the box's most tagged cat and with the cat that its weight
+    alone points to, never with a whole roster.
     """
     tables, cut = Tables(spark, data_dir), midnight(cutoff)
     tags = tables.reading_tags.where(F.col("ts") < cut).join(tables.cats, ["account_id", "cat_id"], "left_semi")
@@ -43,11 +43,17 @@ def cat_identity_model(spark: SparkSession, data_dir: str, cutoff: date = days_b
 
     favourites = profiles.groupBy("account_id").agg(F.max(F.struct("n_tags", "cat_id"))["cat_id"].alias("favourite"))
     asked = lookup(_weighings(tables.activity_log.where(F.col("ts") >= cut)), favourites, ["account_id"])
+    asked = materialized(asked, "asked-weighings")
     learned_bands = profiles.withColumns({"avg_weight": F.col("centre"), "weight_range": F.lit(3 * _SCALE_NOISE)})
     by_weight = attribute(asked, learned_bands, keep_unmatched=True).withColumns(
         {"cat_id": F.coalesce("cat_id", "favourite"), "n_on_box": F.lit(0)}
     )
-    candidates = lookup(asked, _regulars(examples), BOX).unionByName(by_weight)
+    regulars = examples.groupBy(*BOX, "cat_id").agg(F.count("*").alias("n_on_box"))
+    main_users = regulars.groupBy(*BOX).agg(F.max(F.struct("n_on_box", "cat_id")).alias("main")).select(*BOX, "main.*")
+    cells = F.explode(F.array([_cell("centre") + step for step in (-1, 0, 1)])).alias("cell")
+    by_cell = regulars.join(profiles.select("cat_id", cells), "cat_id")
+    alike = lookup(asked.withColumn("cell", _cell("weight")), by_cell, [*BOX, "cell"]).drop("cell")
+    candidates = alike.unionByName(lookup(asked, main_users, BOX)).unionByName(by_weight)
     return (
         lookup(candidates, profiles.drop("account_id"), ["cat_id"])
         .groupBy(*_WEIGHING)
@@ -59,11 +65,8 @@ def _weighings(entries: DataFrame) -> DataFrame:
     return weights(entries).groupBy(*_WEIGHING).agg(F.min("weight").alias("weight")).dropna(subset="weight")
 
 
-def _regulars(examples: DataFrame) -> DataFrame:
-    """How often each cat was tagged on each box that is not communal."""
-    regulars = examples.groupBy(*BOX, "cat_id").agg(F.count("*").alias("n_on_box"))
-    households = regulars.groupBy(*BOX).count().where(F.col("count") <= _LARGEST_HOUSEHOLD)
-    return lookup(regulars, households, BOX, "left_semi")
+def _cell(pounds: str) -> Column:
+    return F.rint(F.col(pounds) / _CELL_POUNDS)
 
 
 def _profiles(examples: DataFrame, cats: DataFrame) -> DataFrame:

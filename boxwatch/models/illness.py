@@ -1,12 +1,13 @@
 """The chance that a vet finds a cat unwell, learned from earlier findings."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before
-from boxwatch.models.features import cat_days
+from boxwatch.models.features import cat_days, duration_level, faded_days
 from boxwatch.models.logistic import learned_chance
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources.scratch import materialized
@@ -17,17 +18,16 @@ _RECENT_DAYS = 3
 
 
 def illness_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = days_before(RUN_DATE, 1), evidence_days: int = 21
+    spark: SparkSession, data_dir: str, cutoff: date = days_before(RUN_DATE, 1), decay: float = 0.95
 ) -> DataFrame:
     """Learn from the decided checks before `cutoff`, and give every later check a `risk`.
 
-    A check is described only by the days before its own.
+    A check is described by all days before its own. Each weighs `decay` times the day after it.
     """
     tables = Tables(spark, data_dir)
     checks = tables.vet_checks
-    earliest, latest = (day or cutoff for day in checks.agg(F.min("checked_on"), F.max("checked_on")).first())
-    days = cat_days(tables, days_before(earliest, evidence_days), days_before(latest, 1))
-    signs = _warning_signs(checks.select(_CHECK).distinct(), days, evidence_days)
+    days = cat_days(tables, before=checks.agg(F.max("checked_on")).first()[0] or cutoff)
+    signs = _warning_signs(checks.select(_CHECK).distinct(), days, decay)
     cases = materialized(checks.join(signs, _CHECK, "left"), "vet-cases")
     features = [F.col(name) for name in signs.columns if name not in _CHECK]
     is_past = F.col("checked_on") < cutoff
@@ -35,28 +35,30 @@ def illness_risk_model(
     return cases.where(~is_past).select("check_id", "cat_id", risk.alias("risk"))
 
 
-def _warning_signs(checks: DataFrame, days: DataFrame, evidence_days: int) -> DataFrame:
+def _warning_signs(checks: DataFrame, days: DataFrame, decay: float) -> DataFrame:
     """How far the days before each check departed from the cat's own usual day."""
     age, visits, own_days = F.datediff("checked_on", "day"), F.col("visits"), Window.partitionBy(*_CHECK)
     usual_visits = F.median(visits).over(own_days)
-    compared = checks.join(days, "cat_id").where(age.between(1, evidence_days)).withColumns(
+    compared = checks.join(days, "cat_id").where(age >= 1).withColumns(
         {
             # The square root makes the noise in a count the same for quiet and busy cats.
             "surge": F.sqrt(visits) - F.sqrt(usual_visits),
             "busy": visits > 2 * usual_visits,
             "gain": F.col("weight") - F.median("weight").over(own_days),
-            "slowness": F.col("duration_s") / F.median("duration_s").over(own_days),
+            "slowness": duration_level() - F.median(duration_level()).over(own_days),
         }
     )
-    recent, slow = age <= _RECENT_DAYS, (F.col("slowness") > 1.4) & (F.col("n_timed") > 1)
+    recent, slow = age <= _RECENT_DAYS, (F.col("slowness") > math.log(1.4)) & (F.col("n_timed") > 1)
+    weight = F.pow(decay, age - 1)
+    missed = faded_days(F.lit(0), F.max(age), decay) - F.sum(weight)
     return compared.groupBy(*_CHECK).agg(
         F.lit(1).alias("seen"),
-        F.max("surge").alias("surge"),
+        F.max(weight * F.col("surge")).alias("surge"),
         F.max(F.when(recent, F.col("surge"))).alias("recent_surge"),
-        F.sqrt(F.count_if("busy")).alias("busy_days"),
+        F.sqrt(F.sum(F.when(F.col("busy"), weight))).alias("busy_days"),
         F.greatest(-F.max_by("gain", "day"), F.lit(0.0)).alias("weight_lost"),
         F.stddev_samp("weight").alias("weight_swing"),
-        F.avg(F.when(recent, F.log("slowness"))).alias("recent_slowness"),
-        F.sqrt(F.count_if(slow)).alias("slow_days"),
-        F.sqrt(F.max(age) - F.count("*")).alias("missed_days"),
+        F.median(F.when(recent, F.col("slowness"))).alias("recent_slowness"),
+        F.sqrt(F.sum(F.when(slow, weight))).alias("slow_days"),
+        F.sqrt(F.abs(F.round(missed, 6))).alias("missed_days"),
     )

@@ -1,15 +1,15 @@
 """Days that are odd for a cat as a whole, even if no single signal is alarming."""
 
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import days_before
-from boxwatch.models.features import cat_days
-from boxwatch.plans.periods import PERIOD_START, RUN_DATE
+from boxwatch.functions.clock import each_date
+from boxwatch.models.features import cat_days, duration_level
+from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
@@ -20,31 +20,36 @@ _LEAST_SPREAD = {"weight": 0.08, "usage": 0.3, "timing": 0.35, "duration": 0.1}
 _NORMAL_MAD = 0.6745
 # While the signals' interplay is learned they are cut off here, so that odd days don't define it.
 _LEARNING_LIMIT = 3.0
+# The signals of a day with a completed visit, of one without, and of one without any visit. With each
+# goes the distance that so many signals of pure noise exceed on one day in a hundred.
+_RARE_DISTANCES = {tuple(_LEAST_SPREAD): 3.64, ("weight", "usage", "timing"): 3.37, ("usage",): 2.58}
+# A first sighting with no other within so many days is taken for a reset clock, and starts no quiet days.
+_CONFIRMING_DAYS = 7
 
 
 def unusual_day_model(
     spark: SparkSession,
     data_dir: str,
-    first: date = PERIOD_START,
-    last: date = days_before(RUN_DATE, 1),
+    run_date: date = RUN_DATE,
     threshold: float = 3.64,
     single_threshold: float = 3.0,
 ) -> DataFrame:
-    """Score every day on which a cat was seen against that cat's own normal day.
+    """Score every day of a cat up to the run date, with or without visits, against its own normal day.
 
-    Each signal becomes a robust z-score from the cat's median and spread. The `score` is their
-    Mahalanobis distance, under the correlations that the signals have across the fleet. A day is
-    `unusual` above `threshold`, which one in a hundred days of pure noise would reach, and
-    `only_in_combination` if no signal reaches `single_threshold` by itself.
+    Each signal becomes a robust z-score from the cat's median and spread, and is null where the day lacks
+    it. The `score` is the Mahalanobis distance of those present, under the correlations that they have across
+    the fleet, scaled to be as rare as with all four. A day is `unusual` above `threshold`, which one in a
+    hundred days of pure noise would reach, and `only_in_combination` if no signal reaches `single_threshold`.
     """
-    days = materialized(_standardized(cat_days(Tables(spark, data_dir), first, last)), "standardized-days")
-    signals = [F.col(f"{name}_z") for name in _LEAST_SPREAD]
-    precision = np.linalg.inv(_correlations(days, signals)).round(6)
-    terms = [float(weight) * a * b for weight, (a, b) in zip(precision.flat, product(signals, repeat=2))]
+    seen = cat_days(Tables(spark, data_dir), before=run_date + timedelta(days=1))
+    days = materialized(_standardized(_with_quiet_days(seen, run_date)), "standardized-days")
+    correlations = _correlations(days.dropna(), [F.col(f"{name}_z") for name in _LEAST_SPREAD])
+    with_all = max(_RARE_DISTANCES.values())
+    score = F.coalesce(*[_distance(names, correlations) * (with_all / rare) for names, rare in _RARE_DISTANCES.items()])
     sizes = [F.struct(F.abs(f"{name}_z").alias("size"), F.lit(name).alias("name")) for name in _LEAST_SPREAD]
     strongest = F.greatest(*sizes)
     unusual = F.col("score") > threshold
-    return days.withColumn("score", F.round(F.sqrt(sum(terms)), 6)).withColumns(
+    return days.withColumn("score", F.round(score, 6)).withColumns(
         {
             "unusual": unusual,
             "main_signal": strongest["name"],
@@ -53,21 +58,47 @@ def unusual_day_model(
     )
 
 
+def _with_quiet_days(seen: DataFrame, last: date) -> DataFrame:
+    """Follow each day by those until the cat's next sighting, which have no visits and no other signal."""
+    in_order = Window.partitionBy("cat_id").orderBy("day")
+    confirmed = F.max(F.datediff("next_day", "day") <= _CONFIRMING_DAYS).over(in_order)
+    quiet_until = F.when(confirmed, F.coalesce(F.date_sub("next_day", 1), F.lit(last))).otherwise(F.col("day"))
+    days = (
+        seen.withColumn("next_day", F.lead("day").over(in_order))
+        .withColumn("quiet_until", quiet_until)
+        .withColumn("date", each_date(F.col("day"), F.col("quiet_until")))
+    )
+    measures = ("visits", "weight", "time_x", "time_y", "duration_s")
+    own = [F.when(F.col("date") == F.col("day"), F.col(name)).alias(name) for name in measures]
+    return days.select("cat_id", F.col("date").alias("day"), *own).fillna(0, "visits")
+
+
 def _standardized(days: DataFrame) -> DataFrame:
-    """Each signal as `<name>_z`; a missing one counts as normal. A cat has one row per day here."""
+    """Each signal as `<name>_z`. What is normal is learned from the days with visits."""
     cat = Window.partitionBy("cat_id")
-    # The mean time of few visits strays further by chance, which the square root makes up for.
-    time_shift = F.hypot(*[F.col(axis) - F.avg(axis).over(cat) for axis in ("time_x", "time_y")]) * F.sqrt("visits")
-    signals = days.withColumns({"usage": F.sqrt("visits"), "timing": time_shift, "duration": F.log("duration_s")})
-    centred = signals.withColumns({name: F.col(name) - F.median(name).over(cat) for name in _LEAST_SPREAD})
+
+    def usual(signal: Column) -> Column:
+        return F.median(F.when(F.col("visits") > 0, signal)).over(cat)
 
     def z_score(name: str) -> Column:
-        spread = F.greatest(F.median(F.abs(name)).over(cat) / _NORMAL_MAD, F.lit(_LEAST_SPREAD[name]))
-        return F.coalesce(F.round(F.col(name) / spread, 6), F.lit(0.0)).alias(f"{name}_z")
+        spread = F.greatest(usual(F.abs(name)) / _NORMAL_MAD, F.lit(_LEAST_SPREAD[name]))
+        return F.round(F.col(name) / spread, 6).alias(f"{name}_z")
 
+    # The mean time of few visits strays further by chance, which the square root makes up for.
+    time_shift = F.hypot(*[F.col(axis) - F.avg(axis).over(cat) for axis in ("time_x", "time_y")]) * F.sqrt("visits")
+    signals = days.withColumns({"usage": F.sqrt("visits"), "timing": time_shift, "duration": duration_level()})
+    centred = signals.withColumns({name: F.col(name) - usual(F.col(name)) for name in _LEAST_SPREAD})
     return centred.select("cat_id", "day", "visits", *map(z_score, _LEAST_SPREAD))
 
 
+def _distance(names: tuple[str, ...], correlations: np.ndarray) -> Column:
+    """The Mahalanobis distance of some of the signals; null if one of them is."""
+    places = [list(_LEAST_SPREAD).index(name) for name in names]
+    precision = np.linalg.inv(correlations[np.ix_(places, places)]).round(6)
+    pairs = product([F.col(f"{name}_z") for name in names], repeat=2)
+    return F.sqrt(sum(float(weight) * a * b for weight, (a, b) in zip(precision.flat, pairs)))
+
+
 def _correlations(days: DataFrame, signals: list[Column]) -> np.ndarray:
     """The signals' correlation matrix, drawn a little towards independence so that it is invertible."""
     limited = [F.greatest(F.least(signal, F.lit(_LEARNING_LIMIT)), F.lit(-_LEARNING_LIMIT)) for signal in signals]

@@ -9,7 +9,7 @@ one winner. A reading then matches at most one piece, in a plain join that needs
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.stats import next_double
@@ -41,20 +41,26 @@ def band_pieces(cats: DataFrame, carry: Sequence[str] = (), roster: Sequence[str
     """Per roster and `cell`, the disjoint ranges [`piece_from`, `piece_until`) and the `cat_id` that wins each.
 
     `roster` names the columns that tell rosters apart, and `carry` further columns of the winner to
-    keep. Cats with the same band are folded first, so a cell's list is as long as there are different
-    bands in it, however many cats share them.
+    keep. Cats with the same band are folded first. A cell's distinct band ends are then swept in a time
+    that is linear in their number, times its logarithm, however the bands overlap.
     """
     distinct_bands = (
         usable_bands(cats)
         .groupBy(*roster, "low", "high")
         .agg(F.max("cat_id").alias("cat_id"), *[F.max_by(name, "cat_id").alias(name) for name in carry])
     )
-    band = F.struct("cat_id", F.col("low").alias("piece_from"), next_double("high").alias("piece_until"), *carry)
-    return (
+    cell = [*roster, "cell"]
+    upwards = Window.partitionBy(*cell).orderBy("piece_from")
+    ends = (
         distinct_bands.withColumn("cell", F.explode(F.sequence(_cell("low"), _cell("high"))))
-        .groupBy(*roster, "cell")
-        .agg(F.sort_array(F.collect_list(band)).alias("bands"))
-        .select(*roster, "cell", F.inline(F.aggregate("bands", F.slice("bands", 1, 0), _laid_over)))
+        .withColumn("piece_from", F.explode(F.array("low", next_double("high"))))
+        .withColumn("place", F.dense_rank().over(upwards) - 1)
+    )
+    return (
+        _winners(ends, cell, F.struct("cat_id", *carry))
+        .withColumn("piece_until", F.lead("piece_from").over(upwards))
+        .where(F.col("winner").isNotNull())
+        .select(*cell, "piece_from", "piece_until", "winner.*")
     )
 
 
@@ -108,9 +114,24 @@ def _cell(weight: str) -> Column:
     return F.coalesce(cell.cast("int"), F.lit(0))
 
 
-def _laid_over(pieces: Column, band: Column) -> Column:
-    """The band, and what it leaves uncovered of the earlier pieces on either side."""
-    start, end = "piece_from", "piece_until"
-    below = F.transform(pieces, lambda piece: piece.withField(end, F.least(piece[end], band[start])))
-    above = F.transform(pieces, lambda piece: piece.withField(start, F.greatest(piece[start], band[end])))
-    return F.filter(F.concat(below, F.array(band), above), lambda piece: piece[start] < piece[end])
+def _winners(ends: DataFrame, cell: list[str], cat: Column) -> DataFrame:
+    """For each band end, the greatest `cat` whose band covers the stretch up to the next end.
+
+    The ends' places are halved again and again, and each band crosses the middle of a block on exactly one
+    level. There it covers everything between either of its ends and that middle, so that a running maximum
+    towards the middle finds each level's winner.
+    """
+    other_place = F.sum("place").over(Window.partitionBy(*cell, "cat_id")) - F.col("place")
+    half = F.expr("shiftright(place, level)")
+    is_lower = half % 2 == 0
+    inwards = Window.partitionBy(*cell, "level", half).orderBy(F.when(is_lower, 1).otherwise(-1) * F.col("place"))
+    crossing = F.max(F.when(F.expr("shiftright(differing_bits, level) = 1"), cat))
+    strictly_inwards = inwards.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        ends.withColumn("last_place", F.max("place").over(Window.partitionBy(*cell)))
+        .withColumn("differing_bits", other_place.bitwiseXOR(F.col("place")))
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.length(F.bin("last_place")) - 1)))
+        .withColumn("winner", F.when(is_lower, crossing.over(inwards)).otherwise(crossing.over(strictly_inwards)))
+        .groupBy(*cell, "piece_from")
+        .agg(F.max("winner").alias("winner"))
+    )

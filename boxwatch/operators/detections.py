@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before, each_date, midnight, on_dates, period_start, utc_date
 from boxwatch.operators import lookback, rules, sessions
-from boxwatch.operators.bands import attribute, cat_readings
+from boxwatch.operators.bands import cat_readings
 from boxwatch.operators.policy import Policy, window_seconds
 from boxwatch.operators.rules import ALERT_COLUMNS, Rule, raise_alerts
 from boxwatch.sources.scratch import materialized
@@ -85,9 +85,8 @@ class Detector:
 
     def visit_scores(self) -> DataFrame:
         """Today's visits with their z-scores. The boxes of an account share one timeline."""
-        tables = self._tables
-        pooled = sessions.completed_visits(self._recent, tables.status_codes, tables.accounts, ["account_id"])
-        visits = self._policy.attach(attribute(pooled, tables.cats), many_per_cat=True)
+        pooled = sessions.cat_visits(self._recent, self._tables, ["account_id"])
+        visits = self._policy.attach(pooled, many_per_cat=True)
         recent = visits.where(F.datediff(F.lit(self._run_date), utc_date("start_time")) <= F.col("lookback_days"))
         return score_today(recent.select("cat_id", "start_time", "duration_s"), self._run_date)
 

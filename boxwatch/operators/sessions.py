@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
 from boxwatch.functions.clock import MINUTE, whole_seconds_between
+from boxwatch.operators.bands import attribute
 from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.parsing import BOX, CAT_ENTERED, CYCLE_COMPLETE, WEIGHT, is_status, is_text, pounds
 from boxwatch.operators.timeline import SlicedTimelines, Timelines
 from boxwatch.settings import DEFAULT_CYCLE_DELAY
+from boxwatch.sources.tables import Tables
 
 # The columns of a mark, apart from the keys of its timeline.
 MARK = ["ts", "is_start", "is_end", "value"]
@@ -24,26 +26,26 @@ MARK = ["ts", "is_start", "is_end", "value"]
 class Markers(NamedTuple):
     """The status codes that open and close a visit."""
 
-    entered: str | None = "CAT_DETECTED"
-    completed: str | None = "CLEAN_CYCLE_COMPLETE"
+    entered: tuple[str, ...] = ("CAT_DETECTED",)
+    completed: tuple[str, ...] = ("CLEAN_CYCLE_COMPLETE",)
 
     @classmethod
     def listed_in(cls, status_codes: DataFrame) -> "Markers":
-        """Look the two codes up by their labels, so that the log's scan can filter on them."""
-        rows = status_codes.where(F.col("label").isin(CAT_ENTERED, CYCLE_COMPLETE)).select("label", "code")
-        codes = dict(rows.limit(2).collect())
-        return cls(codes.get(CAT_ENTERED), codes.get(CYCLE_COMPLETE))
+        """Look up all codes of the two labels, so that the log's scan can filter on them. The list doesn't grow."""
+        labels = CAT_ENTERED, CYCLE_COMPLETE
+        rows = status_codes.where(F.col("label").isin(*labels)).collect()
+        return cls(*[tuple(sorted(row.code for row in rows if row.label == label)) for label in labels])
 
     def shape_visits(self) -> Column:
         """Whether a raw entry is one of the two markers or a weight."""
-        return F.col("ts").isNotNull() & (is_status(*self) | is_text(WEIGHT))
+        return F.col("ts").isNotNull() & (is_status(*self.entered, *self.completed) | is_text(WEIGHT))
 
     def marks(self, entries: DataFrame) -> DataFrame:
         """The raw entries that shape visits, with `is_start`, `is_end` and the weight as `value`."""
         return entries.where(self.shape_visits()).withColumns(
             {
-                "is_start": is_status(self.entered),
-                "is_end": is_status(self.completed),
+                "is_start": is_status(*self.entered),
+                "is_end": is_status(*self.completed),
                 "value": F.when(is_text(WEIGHT), pounds()),
             }
         )
@@ -92,11 +94,11 @@ def net_duration(delay_minutes: Column) -> Column:
     return whole_seconds_between("start_time", "end_time") - delay_minutes.cast("long") * MINUTE
 
 
-def as_visits(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
+def as_visits(sessions: DataFrame, accounts: DataFrame, hot_accounts: HotKeys | None = None) -> DataFrame:
     """Sessions with their value as `weight`, and `duration_s` by the account's cycle delay."""
     delays = accounts.select("account_id", "cycle_delay")
     return (
-        lookup(sessions, delays, ["account_id"], "left")
+        lookup(sessions, delays, ["account_id"], "left", hot_keys=hot_accounts)
         .withColumn("duration_s", net_duration(F.coalesce("cycle_delay", F.lit(DEFAULT_CYCLE_DELAY))))
         .withColumnRenamed("value", "weight")
         .drop("cycle_delay")
@@ -112,11 +114,17 @@ def logged_sessions(entries: DataFrame, status_codes: DataFrame, keys: list[str]
     return sessionize(Markers.listed_in(status_codes).marks(entries), keys, HotKeys(entries, keys))
 
 
-def completed_visits(
-    entries: DataFrame, status_codes: DataFrame, accounts: DataFrame, keys: list[str] = BOX
-) -> DataFrame:
-    """The visits in raw log entries that ended in a cleaning cycle."""
-    return as_visits(completed(logged_sessions(entries, status_codes, keys)), accounts)
+def completed_visits(entries: DataFrame, tables: Tables) -> DataFrame:
+    """The visits of each box in raw log entries that ended in a cleaning cycle."""
+    finished = completed(logged_sessions(entries, tables.status_codes))
+    return as_visits(finished, tables.accounts, HotKeys(entries, ["account_id"]))
+
+
+def cat_visits(entries: DataFrame, tables: Tables, keys: list[str] = BOX, keep_unmatched: bool = False) -> DataFrame:
+    """The completed visits with their `cat_id`. One look for hot accounts serves both joins."""
+    hot_accounts = HotKeys(entries, ["account_id"])
+    visits = as_visits(completed(logged_sessions(entries, tables.status_codes, keys)), tables.accounts, hot_accounts)
+    return attribute(visits, tables.cats, keep_unmatched=keep_unmatched, hot_keys=hot_accounts)
 
 
 def duration_baselines(visits: DataFrame, keys: list[str | Column]) -> DataFrame:
@@ -132,7 +140,7 @@ def score_durations(visits: DataFrame, baselines: DataFrame, keys: list[str]) ->
         stats.mean_of_moments().alias("baseline_mean"),
         stats.deviation_of_moments().alias("baseline_sd"),
     )
-    return lookup(visits, summaries, keys, "left").withColumns(
+    return lookup(visits, summaries, keys, "left", hot_keys=HotKeys(visits, keys)).withColumns(
         {
             "baseline_n": F.zeroifnull("baseline_n"),
             "z_score": stats.z_score(F.col("duration_s"), F.col("baseline_mean"), F.col("baseline_sd")),

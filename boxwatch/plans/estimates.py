@@ -21,7 +21,7 @@ _DISTINCT_PRECISION = 14
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme visit durations per box model and date."""
     tables = Tables(spark, data_dir)
-    visits = sessions.completed_visits(tables.activity_log, tables.status_codes, tables.accounts)
+    visits = sessions.completed_visits(tables.activity_log, tables)
     return (
         with_model(visits, tables.devices)
         .groupBy("model", utc_date("start_time").alias("visit_date"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from boxwatch.functions.clock import midnight
 from boxwatch.operators import bands, roster_history, sweeps
 from boxwatch.operators.joins import lookup
-from boxwatch.operators.parsing import BOX, statuses, weights
+from boxwatch.operators.parsing import BOX, WEIGHT, is_text, pounds, statuses, weights
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.sources import schemas
 from boxwatch.sources.increments import Inbox
-from boxwatch.sources.scratch import table_path
+from boxwatch.sources.scratch import materialized, table_path
 from boxwatch.sources.store import KeyedTable
 from boxwatch.sources.tables import Tables
 
@@ -77,12 +77,13 @@ def missed_day_causes(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     cats = bands.with_band(tables.cats).join(last_seen, "cat_id", "left")
     missed = cats.where(F.col("last_seen").isNull() | (F.col("last_seen") < today))
 
-    todays_rows = log.where(F.col("ts") >= today)
-    todays_weights = weights(todays_rows).select("account_id", "weight").distinct()
+    # An entry that is no readable weight has a null one here, and still shows that its account has data.
+    todays_rows = log.where(F.col("ts") >= today).withColumn("weight", F.when(is_text(WEIGHT), pounds()))
+    todays_weights = materialized(todays_rows.select("account_id", "weight").distinct(), "todays-weights")
     hit_bands = sweeps.weighed_bands(todays_weights, tables.cats).withColumn("band_hit", F.lit(True))
     with_hits = lookup(missed, hit_bands, sweeps.BAND, "left")
     claimed = bands.attribute(todays_weights, tables.cats, keep_unmatched=True)
-    symptoms = _account_symptoms(statuses(log, tables.status_codes), todays_rows, claimed)
+    symptoms = _account_symptoms(statuses(log, tables.status_codes), claimed)
     cause = (
         F.when(F.col("low").isNull(), "no_band")
         .when(F.col("box_down"), "box_down")
@@ -95,12 +96,11 @@ def missed_day_causes(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     return explained.select("cat_id", "account_id", cause.alias("cause"), "last_seen")
 
 
-def _account_symptoms(known_statuses: DataFrame, todays_rows: DataFrame, todays_weights: DataFrame) -> DataFrame:
+def _account_symptoms(known_statuses: DataFrame, todays_weights: DataFrame) -> DataFrame:
     """Per account: whether a box is down, it has rows today, and a weight today fits no band."""
     last_down = F.max(F.when(F.col("family") == "down", F.col("ts")))
     boxes = known_statuses.groupBy(*BOX).agg((last_down == F.max("ts")).alias("box_down")).drop("device_id")
-    rows = todays_rows.select("account_id", F.lit(True).alias("has_rows"))
     is_stray = F.col("weight").isNotNull() & F.col("cat_id").isNull()
-    strays = todays_weights.select("account_id", is_stray.alias("stray_weight"))
-    signs = boxes.unionByName(rows, allowMissingColumns=True).unionByName(strays, allowMissingColumns=True)
+    today = todays_weights.select("account_id", F.lit(True).alias("has_rows"), is_stray.alias("stray_weight"))
+    signs = boxes.unionByName(today, allowMissingColumns=True)
     return signs.groupBy("account_id").agg(*[F.max(name).alias(name) for name in signs.columns[1:]])

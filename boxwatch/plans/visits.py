@@ -21,9 +21,8 @@ def visit_sessions(spark: SparkSession, data_dir: str, since: date | None = None
     """Every completed visit per box, with its weight, cat and duration; optionally only recent ones."""
     tables = Tables(spark, data_dir)
     entries = tables.activity_log.where(F.col("ts") >= midnight(since)) if since else tables.activity_log
-    visits = sessions.completed_visits(entries, tables.status_codes, tables.accounts)
-    attributed = attribute(visits, tables.cats, keep_unmatched=True)
-    return attributed.select(*BOX, "start_time", "end_time", "weight", "cat_id", "duration_s")
+    visits = sessions.cat_visits(entries, tables, keep_unmatched=True)
+    return visits.select(*BOX, "start_time", "end_time", "weight", "cat_id", "duration_s")
 
 
 def event_session_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +60,10 @@ def visit_duration_scores(
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per box, how many entries became completed, weighed, attributed and plausible visits."""
     tables = Tables(spark, data_dir)
-    started = sessions.as_visits(sessions.logged_sessions(tables.activity_log, tables.status_codes), tables.accounts)
-    visits = attribute(started, tables.cats, keep_unmatched=True)
+    started = sessions.logged_sessions(tables.activity_log, tables.status_codes)
+    hot = HotKeys(tables.activity_log, ["account_id"])
+    timed = sessions.as_visits(started, tables.accounts, hot)
+    visits = attribute(timed, tables.cats, keep_unmatched=True, hot_keys=hot)
     completed = F.col("end_time").isNotNull()
     attributed = completed & F.col("cat_id").isNotNull()
     return visits.groupBy(*BOX).agg(

@@ -98,7 +98,8 @@ class LiveSilences(_LiveOnWeights):
 
         def start_latest() -> None:
             for batch in watched.live_batches()[-1:]:
-                self._silences.upsert(_ended(watched.read_batches([batch]).withColumns(never_seen)), f"cats_{batch.number}")
+                silences = watched.read_batches([batch]).withColumns(never_seen)
+                self._silences.upsert(_ended(silences), f"cats_{batch.number}")
 
         start_latest()
         watched.append_new(self._tables.cats, ["cat_id"])

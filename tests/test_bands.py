@@ -51,6 +51,15 @@ def test_attribution_equals_trying_every_cat(spark, fleet):
     assert rows(attributed, "account_id", "weight", "cat_id") == [row for row in expected if row[-1] is not None]
 
 
+def test_thousands_of_bands_in_one_cell_are_settled_like_a_few(spark, fleet):
+    draw = random.Random(4)
+    cats = [cat(n, pounds=draw.uniform(10.5, 11.5), reach=draw.random() * (1 - n / 8000) ** 4 / 2) for n in range(8000)]
+    asked = [round(draw.uniform(10, 12), 4) for _ in range(300)]
+    attributed = rosters.attribute_readings(spark, fleet(activity_log=[weight(at(0), lbs) for lbs in asked], cats=cats))
+    expected = [(pounds, owner(cats, 1, pounds)) for pounds in sorted(asked)]
+    assert rows(attributed, "weight", "cat_id") == [row for row in expected if row[-1] is not None]
+
+
 @pytest.mark.parametrize("longest_list", [1, 100])
 def test_attribution_as_of_equals_replaying_the_edits(spark, fleet, longest_list):
     draw = random.Random(3)

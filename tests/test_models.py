@@ -114,6 +114,32 @@ def test_cats_of_one_weight_are_told_apart_by_their_box(spark, fleet):
     assert rows(cat_identity_model(spark, folder), "device_id", "cat_id") == [(1, 1), (2, 2), (3, 2)]
 
 
+@pytest.mark.parametrize("n_cats", [32, 33, 100])
+def test_cats_of_one_weight_are_told_apart_by_their_hours_however_many_share_the_box(spark, fleet, n_cats):
+    habits = {1: ("07:00", 10), 2: ("19:00", 10)}
+    habits |= {n: (f"12:{n // 60:02}:{n % 60:02}", 12 + n) for n in range(3, n_cats + 1)}
+    tags = [weight(at(day, clock), pounds) | {"cat_id": n} for n, (clock, pounds) in habits.items() for day in (-9, -8)]
+    log = [*tags, weight(at(0, "07:10"), 10), weight(at(0, "18:50"), 10)]
+    folder = fleet(activity_log=log, reading_tags=tags, cats=[cat(n, pounds=habits[n][1]) for n in habits])
+    assert [cat_id for _, cat_id in rows(cat_identity_model(spark, folder), "ts", "cat_id")] == [1, 2]
+
+
+def test_a_forecast_weighs_the_whole_history_and_its_quiet_days(spark, fleet):
+    log = [weight(at(day), 10) for day in range(-63, -3) for _ in range(5 if day < -31 else 1)]
+    folder = fleet(activity_log=[*log, *[weight(at(-6), 4)] * 9], cats=[cat(1), cat(2, pounds=4)])
+    for decay, expected in [(1, 5), (0.85, 1)]:
+        forecast = visit_count_forecast(spark, folder, horizon_days=1, decay=decay)
+        assert rows(forecast, "cat_id", "expected_visits") == [(1, expected), (2, 0)]
+
+
+def test_illness_risk_sees_a_change_that_began_two_months_ago(spark, fleet):
+    log = [weight(at(day), 10 + (n % 2 == 0 and day < -25), account=n) for n in range(8) for day in range(-60, 0)]
+    checks = [{"cat_id": n, "checked_on": at(-2 * (n < 6)).date(), "unwell": n % 2 == 0} for n in range(8)]
+    folder = fleet(cats=[cat(n, account=n) for n in range(8)], vet_checks=checks, activity_log=log)
+    (_, wasted), (_, steady) = rows(illness_risk_model(spark, folder), "cat_id", "risk")
+    assert steady < 0.2 < 0.8 < wasted
+
+
 def test_habit_clusters_are_tight_and_cats_sit_with_the_nearest(spark, small_fleet):
     found = habit_clusters(spark, small_fleet).toPandas().set_index("cat_id").sort_index()
     readings = facts("SELECT cat_id, hour(local_ts) AS hour FROM local_readings", small_fleet)
@@ -131,27 +157,40 @@ def test_habit_clusters_are_tight_and_cats_sit_with_the_nearest(spark, small_fle
 def test_an_unlisted_cat_is_discovered_among_misreadings(spark, fleet):
     draw = random.Random(7)
     days = [at(day) for day in range(-14, 0)]
-    log = [weight(ts, round(draw.gauss(pounds, 0.12), 2)) for ts in days * 3 for pounds in (6.5, 10)]
+    log = [weight(ts, round(draw.gauss(pounds, 0.12), 2)) for ts in days * 3 for pounds in (6.5, 10, 50)]
     log += [weight(ts, round(draw.uniform(1, 40), 2)) for ts in days] + [weight(at(0), 985), weight(at(0), "n/a")]
     found = discover_cats(spark, fleet(activity_log=log, cats=[cat(1), cat(2, pounds=20)]))
     assert rows(found, "avg_weight", "n_cats_found", "listed_cat_id") == [
-        (pytest.approx(6.5, abs=0.1), 2, None),
-        (pytest.approx(10, abs=0.1), 2, 1),
+        (pytest.approx(6.5, abs=0.1), 3, None),
+        (pytest.approx(10, abs=0.1), 3, 1),
+        (pytest.approx(50, abs=0.1), 3, None),
     ]
 
 
 def test_the_oddest_days_are_those_that_were_made_odd(spark, fleet):
     draw, log = random.Random(8), []
-    odd_days = {(0, -5): {"pounds": -0.8, "seconds": 0}, (1, -9): {"pounds": 0, "seconds": 200}}
+    normal = {"pounds": 10, "seconds": 60, "hours": (7, 8, 19)}
+    odd_days = {
+        (0, -55): {"pounds": 9.2},
+        (1, -9): {"seconds": 260},
+        (1, 0): {"seconds": 25 * 60},
+        (2, -4): {"hours": ()},
+        (3, -7): {"pounds": 9.775, "seconds": 80},
+    }
     for cat_id in range(4):
-        for day in range(-20, 0):
-            change = odd_days.get((cat_id, day), {"pounds": 0, "seconds": 0})
-            for hour in (7, 8, 19):
-                seconds, pounds = draw.randint(55, 65) + change["seconds"], draw.gauss(10, 0.05) + change["pounds"]
-                log += visit(at(day) + timedelta(hours=hour), seconds, round(pounds, 2), account=cat_id)
-    folder = fleet(activity_log=[*log, weight(at(-3), 10, account=4)], cats=[cat(n, account=n) for n in range(5)])
+        for day in range(-59, 1):
+            made, noise = normal | odd_days.get((cat_id, day), {}), (cat_id, day) not in odd_days
+            for hour in made["hours"]:
+                seconds = made["seconds"] + noise * draw.randint(-3, 3)
+                pounds = draw.gauss(made["pounds"], noise * 0.03)
+                log += visit(at(day) + timedelta(hours=hour), seconds, round(pounds, 3), account=cat_id)
+    log += [weight(at(-3), 10, account=4), weight(at(-200), 10, account=3)]
+    folder = fleet(activity_log=log, cats=[cat(n, account=n) for n in range(5)])
     unusual = unusual_day_model(spark, folder).where("unusual")
-    assert rows(unusual, "cat_id", "day", "main_signal") == [
-        (0, at(-5).date(), "weight"),
+    assert rows(unusual.where("only_in_combination"), "cat_id", "day") == [(3, at(-7).date())]
+    assert rows(unusual.where("not only_in_combination"), "cat_id", "day", "main_signal") == [
+        (0, at(-55).date(), "weight"),
         (1, at(-9).date(), "duration"),
+        (1, at(0).date(), "duration"),
+        (2, at(-4).date(), "usage"),
     ]
