@@ -1,17 +1,20 @@
 """Reports on whether the data can be trusted. A wrong clock or scale raises alerts on a healthy cat."""
 
 from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import DAY, HOUR, MINUTE, midnight, period_start, seconds_between, shifted, utc_date
-from boxwatch.functions.stats import MILLION, exceeds, millionths
-from boxwatch.operators.bands import cat_readings
+from boxwatch.functions.stats import exceeds
+from boxwatch.operators import merging
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
-from boxwatch.operators.merging import FETCH_REACH_SECONDS, refresh_times
-from boxwatch.operators.parsing import BOX
+from boxwatch.operators.merging import FETCH_REACH_SECONDS
+from boxwatch.operators.parsing import BOX, weights
 from boxwatch.plans.periods import RUN_DATE
+from boxwatch.sources.pruning import near_dates
 from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
@@ -46,50 +49,73 @@ def box_clock_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_offsets(spark: SparkSession, data_dir: str, tolerance: float = 0.1, min_comparisons: int = 10) -> DataFrame:
-    """Per box, by how many pounds it weighs cats heavier than their other boxes do on the same day.
+    """Per box, by how many pounds it weighs cats heavier than the median of their boxes on the same day.
 
-    A cat that switches to a box that reads low seems to lose weight. A box `needs_zeroing` if it is
-    off by more than `tolerance` pounds over at least `min_comparisons` days of its cats.
+    A cat that switches to a box that reads low seems to lose weight. Such readings may leave the cat's band,
+    so here every weight goes to the cat nearest to it. It takes three boxes to outvote one. With at least
+    `min_comparisons` such `n_decisive` days of its cats, a box's `verdict` is 'off' beyond `tolerance` pounds,
+    or else 'ok'. Otherwise it is 'undecided', and the offset is the difference from the one other box.
     """
-    tables, cat_day = Tables(spark, data_dir), ["cat_id", "day"]
-    readings = cat_readings(tables.activity_log, tables.cats).withColumn("day", utc_date("ts"))
-    sums = readings.groupBy(*cat_day, *BOX).agg(F.count("*").alias("n"), F.sum(millionths("weight")).alias("total"))
-    per_box = materialized(sums, "box-weights")
-    overall = per_box.groupBy(*cat_day).agg(F.sum("n").alias("all_n"), F.sum("total").alias("all_total"))
-    # All boxes minus this one are the others, so no box is ever paired with another.
-    n, total = F.col("n"), F.col("total")
-    elsewhere = F.try_divide(F.col("all_total") - total, F.col("all_n") - n)
-    is_off = exceeds(F.abs("offset_lbs"), tolerance)
-    return (
-        lookup(per_box, overall, cat_day, where=n < F.col("all_n"))
-        .groupBy(*BOX)
-        .agg(F.count("*").alias("n_comparisons"), (F.avg(total / n - elsewhere) / MILLION).alias("offset_lbs"))
-        .withColumn("needs_zeroing", is_off & (F.col("n_comparisons") >= min_comparisons))
+    tables, cat_day = Tables(spark, data_dir), ["account_id", "centre", "day"]
+    readings = _with_nearest_centre(tables).withColumn("day", utc_date("ts"))
+    shown = readings.groupBy(*cat_day, "device_id").agg(F.median("weight").alias("shown"))
+    per_box = materialized(shown, "box-weights")
+    overall = per_box.groupBy(*cat_day).agg(F.count("*").alias("n_boxes"), F.median("shown").alias("usual"))
+    n_boxes, offset = F.col("n_boxes"), F.col("shown") - F.col("usual")
+    decided = F.count_if(n_boxes > 2) >= max(min_comparisons, 1)
+    outvoted, paired = F.median(F.when(n_boxes > 2, offset)), F.median(F.when(n_boxes == 2, 2 * offset))
+    verdict = F.when(~decided, "undecided").when(exceeds(F.abs(outvoted), tolerance), "off").otherwise("ok")
+    return lookup(per_box, overall, cat_day).groupBy(*BOX).agg(
+        F.count_if(n_boxes > 1).alias("n_comparisons"),
+        F.count_if(n_boxes > 2).alias("n_decisive"),
+        F.when(decided, outvoted).otherwise(paired).alias("offset_lbs"),
+        verdict.alias("verdict"),
     )
 
 
 def refresh_due(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, warning_days: int = 5) -> DataFrame:
     """Per account, how long it can wait with its next refresh, and whether its last one is stored yet.
 
-    An account `is_due` if it loses history for good unless it refreshes within `warning_days`.
-    `hours_left` counts from the end of the run date, and is negative once entries are being lost.
-    If the `store_lags`, nothing of the last refresh is in the history, so cats may only seem missing.
+    An account `is_due` if it never refreshed, or loses history for good unless it does within `warning_days`.
+    `hours_left` counts from the end of the run date, and is negative once entries are being lost. If the
+    `store_lags`, a merge would add `n_unmerged` fetched entries to the history, so cats may only seem missing.
     """
     tables, now = Tables(spark, data_dir), midnight(run_date + timedelta(days=1))
+    stored, fetches = (table.where(F.col("fetched_at") < now) for table in (tables.activity_log, tables.fetches))
+    fetched = merging.fetched_entries(fetches)
+    fetched_dates = near_dates(utc_date("ts"), fetched.select(utc_date("ts")))
+    unmerged = merging.new_by_timestamp(fetched, stored.where(fetched_dates))
+    signs = [
+        merging.refresh_times(stored, fetches),
+        unmerged.select("account_id", F.lit(True).alias("unmerged")),
+        *[table.select("account_id") for table in (tables.accounts, tables.cats, tables.fetches)],
+    ]
     return (
-        refresh_times(tables.activity_log, tables.fetches)
-        .where(F.col("fetched_at") < now)
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), signs)
         .groupBy("account_id")
         .agg(
             F.max("fetched_at").alias("last_refresh_at"),
             F.max(F.when(F.col("stored"), F.col("fetched_at"))).alias("last_stored_at"),
+            F.count("unmerged").alias("n_unmerged"),
         )
         .withColumn("due_at", shifted("last_refresh_at", FETCH_REACH_SECONDS))
         .withColumns(
             {
                 "hours_left": seconds_between(now, "due_at") / HOUR,
-                "is_due": F.col("due_at") < shifted(now, warning_days * DAY),
-                "store_lags": ~F.col("last_stored_at").eqNullSafe(F.col("last_refresh_at")),
+                "is_due": F.col("due_at").isNull() | (F.col("due_at") < shifted(now, warning_days * DAY)),
+                "store_lags": F.col("n_unmerged") > 0,
             }
         )
     )
+
+
+def _with_nearest_centre(tables: Tables) -> DataFrame:
+    """The readings with the nearest configured weight of their account as `centre`; of two, the lighter."""
+    readings, scale = weights(tables.activity_log), ["account_id", "weight"]
+    centres = tables.cats.select("account_id", *[F.col("avg_weight").alias(name) for name in ("weight", "centre")])
+    points = readings.select(scale).unionByName(centres, allowMissingColumns=True).distinct()
+    weight, account = F.col("weight"), Window.partitionBy("account_id")
+    below, above = F.max("centre").over(account.orderBy(weight)), F.min("centre").over(account.orderBy(weight.desc()))
+    centre = F.when(below.isNull() | (above - weight < weight - below), above).otherwise(below)
+    nearest = points.where(F.abs(weight) < float("inf")).withColumn("centre", centre).dropna().distinct()
+    return lookup(readings, nearest, scale, hot_keys=HotKeys(tables.activity_log, ["account_id"]))

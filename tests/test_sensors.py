@@ -18,20 +18,35 @@ def test_each_impossible_time_counts_under_one_flaw(spark, fleet):
     ]
 
 
-def test_a_scale_is_compared_only_on_days_when_the_cat_used_another_box(spark, fleet):
-    shown = {1: 10, 2: 10, 3: 9.5}
-    log = [weight(at(day), pounds, device=device) for day in (-2, -1) for device, pounds in shown.items()]
-    folder = fleet(activity_log=[*log, weight(at(0), 9), weight(at(-5), 9, device=4)], cats=[cat(1)])
-    offsets = sensors.scale_offsets(spark, folder, tolerance=0.25, min_comparisons=2)
-    assert rows(offsets.drop("account_id")) == [(1, 2, 0.25, False), (2, 2, 0.25, False), (3, 2, -0.5, True)]
+def test_a_scale_far_off_is_outvoted_but_two_boxes_stay_undecided(spark, fleet):
+    shown = {(1, 1): 10, (1, 2): 10, (1, 3): 8.5, (2, 4): 10, (2, 5): 9.5}
+    log = [
+        weight(at(day), pounds, account=account, device=device)
+        for (account, device), pounds in shown.items()
+        for day in range(-10, 0)
+    ]
+    cats = [cat(1), cat(2, pounds=4), cat(3, account=2)]
+    offsets = sensors.scale_offsets(spark, fleet(activity_log=[*log, weight(at(0), 9, device=6)], cats=cats))
+    assert rows(offsets.drop("account_id")) == [
+        (1, 10, 10, 0, "ok"),
+        (2, 10, 10, 0, "ok"),
+        (3, 10, 10, -1.5, "off"),
+        (4, 10, 0, 0.5, "undecided"),
+        (5, 10, 0, -0.5, "undecided"),
+        (6, 0, 0, None, "undecided"),
+    ]
 
 
-def test_a_failed_fetch_does_not_put_off_the_deadline(spark, fleet):
-    log = [status(at(day), "READY", account=account) for account, day in {1: -8, 2: -5, 3: -5}.items()]
-    fetches = [fetch(1, at(0), None, account=2), fetch(2, at(0), [], account=3)]
-    due = sensors.refresh_due(spark, fleet(activity_log=log, fetches=fetches))
+def test_a_failed_fetch_puts_off_no_deadline_and_only_unstored_entries_make_the_store_lag(spark, fleet):
+    log = [status(at(day), "READY", account=account) for account, day in {1: -8, 2: -5, 3: -5, 4: -5, 5: -5}.items()]
+    answers = {2: None, 3: [], 4: [log[3]], 5: [log[4], status(at(-1), "OFF")]}
+    fetches = [fetch(account, at(0), entries, account=account) for account, entries in answers.items()]
+    due = sensors.refresh_due(spark, fleet(activity_log=log, fetches=fetches, accounts=[{"account_id": 6}]))
     assert rows(due, "account_id", "hours_left", "is_due", "store_lags") == [
         (1, -48, True, False),
         (2, 24, True, False),
-        (3, 144, False, True),
+        (3, 144, False, False),
+        (4, 144, False, False),
+        (5, 144, False, True),
+        (6, None, True, False),
     ]
