@@ -4,13 +4,14 @@ import argparse
 import inspect
 import json
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 from typing import get_args
 
 from boxwatch import catalog
 from boxwatch.operators import merging
 from boxwatch.operators.policy import OwnerPolicy, Policy
+from boxwatch.plans.periods import RUN_DATE
 from boxwatch.plans.runs import MODES, Monitor
 from boxwatch.session import build_session
 from boxwatch.settings import DEFAULTS, Settings
@@ -24,19 +25,20 @@ _SETTINGS_HELP = 'thresholds to change, as JSON like {"lookback_days": 14}'
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="boxwatch", description="Raise cat health alerts from litter box logs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    _add_monitor(commands.add_parser("monitor", help="update the history, detect, and post messages to the outbox"))
+    _add_monitor(commands.add_parser("monitor", help="update the history, detect, and spool the owners' e-mails"))
     _add_jobs(commands.add_parser("job", help="run a single job; 'job --help' lists them"))
     options = parser.parse_args(argv)
     options.command(options)
 
 
 def _add_monitor(parser: argparse.ArgumentParser) -> None:
-    today = datetime.now(UTC).date()
+    today = _now().date()
     parser.add_argument("data_dir", help="folder with the input tables")
-    parser.add_argument("home", help="folder for the history, the alerts and the outbox")
+    parser.add_argument("home", help="folder for the history, the alerts, the outbox and the mail spool")
     parser.add_argument("--date", type=date.fromisoformat, default=today, help="run date; today in UTC by default")
     parser.add_argument("--mode", choices=MODES, default="daily", help="which detections to run")
     parser.add_argument("--refresh", action="store_true", help="merge the fetches into the history first")
+    parser.add_argument("--landing", help="folder of fetch responses as JSON lines, in place of the table of fetches")
     parser.add_argument("--only-new", action="store_true", help="leave out the alerts that earlier such runs posted")
     parser.add_argument("--merge-by", choices=_MERGES, default="timestamp", help="what makes a fetched entry new")
     parser.add_argument("--settings", type=partial(_changed, DEFAULTS), default=DEFAULTS, help=_SETTINGS_HELP)
@@ -47,9 +49,12 @@ def _add_monitor(parser: argparse.ArgumentParser) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     tables, settings = Tables(build_session(), options.data_dir), options.settings
     policy = OwnerPolicy(tables.cats, tables.accounts, settings) if options.owner_settings else Policy(settings)
-    monitor = Monitor(tables, options.home, policy, merge=_MERGES[options.merge_by])
-    alerts, messages = monitor.run(options.date, options.refresh, options.mode, options.only_new)
-    print(f"{options.mode} run for {options.date}: {alerts.count()} alerts, {messages.count()} new messages")
+    monitor = Monitor(tables, options.home, policy, merge=_MERGES[options.merge_by], landing=options.landing)
+    alerts, _, posted = monitor.run(options.date, options.refresh, options.mode, options.only_new)
+    # A retry within the hour counts as the same run.
+    mails = monitor.dispatch(options.date, options.mode, _now().replace(minute=0, second=0, microsecond=0))
+    counts = f"{alerts.count()} alerts, {posted.count()} new messages, {mails.count()} new e-mails"
+    print(f"{options.mode} run for {options.date}: {counts}")
 
 
 def _add_jobs(parser: argparse.ArgumentParser) -> None:
@@ -68,6 +73,9 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a job's parameter as an option, if its type can be written as text."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
+    if kind is date:
+        # Unless told otherwise, the command judges today, and a job's other dates keep their distance from that.
+        default = _now().date() + (timedelta() if parameter.name == "run_date" else default - RUN_DATE)
     if kind is Settings:
         parser.add_argument(flag, type=partial(_changed, default), default=default, help=_SETTINGS_HELP)
     elif isinstance(default, (*_READERS, type(None))):
@@ -83,6 +91,10 @@ def _run_job(job: catalog.Job, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _now() -> datetime:
+    return datetime.now(UTC)
+
+
 def _changed(settings: Settings, changes: str) -> Settings:
     try:
         return replace(settings, **json.loads(changes))

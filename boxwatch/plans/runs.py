@@ -1,9 +1,9 @@
 """The scheduled job: bring the history up to date, detect, and post one message per account."""
 
-from datetime import date
+from datetime import UTC, date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import days_before
@@ -13,7 +13,9 @@ from boxwatch.operators.joins import lookup, matching
 from boxwatch.operators.policy import OwnerPolicy, Policy
 from boxwatch.plans.periods import RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
+from boxwatch.sources import schemas
 from boxwatch.sources.history import History, Merge
+from boxwatch.sources.landing import LandedResponses
 from boxwatch.sources.scratch import new_folder, table_path
 from boxwatch.sources.store import AppendTable
 from boxwatch.sources.tables import Tables
@@ -24,6 +26,7 @@ _ALERTS = f"run_mode string, {rules.ALERT_SCHEMA}, started_at timestamp"
 _OUTBOX = """
     run_date date, run_mode string, account_id bigint, sender string, recipient string,
     n_alerts bigint, subject string, body string"""
+_SAME_MESSAGE = ["run_date", "run_mode", "account_id", "body"]
 
 # What makes two alerts of one date the same, although a count or a duration has changed since.
 _SAME_ALERT = ["cat_id", "rule_triggered", "started_at"]
@@ -31,10 +34,11 @@ _TOLD = "cat_id bigint, rule_triggered string, started_at timestamp"
 
 
 class Outcome(NamedTuple):
-    """All alerts of a run, and the messages that it added to the outbox."""
+    """All alerts of a run, its messages as the outbox holds them, and those of them that it `posted` anew."""
 
     alerts: DataFrame
     messages: DataFrame
+    posted: DataFrame
 
 
 class Monitor:
@@ -43,6 +47,9 @@ class Monitor:
     - `history`: the raw entries. Until the first refresh, the input's `activity_log` serves as it.
     - `alerts`: what the latest run of each date and mode found.
     - `outbox`: the messages to deliver. The job itself never sends mail.
+    - `spool` and `alert_log`: the messages as complete e-mails, and the alerts of all runs; see `dispatch`.
+
+    Given a `landing` folder, the fetches are the responses that have landed there as JSON-lines files.
 
     With `adopt_log` false, or if there is no `activity_log`, the installation starts from nothing
     and watches only the accounts that have fetched.
@@ -55,16 +62,20 @@ class Monitor:
         policy: Policy | None = None,
         adopt_log: bool = True,
         merge: Merge = merging.new_by_timestamp,
+        landing: str | None = None,
     ):
         spark = tables.spark
         self.history = History(spark, f"{home}/history")
         self.outbox = AppendTable(spark, f"{home}/outbox", _OUTBOX)
+        self.spool = AppendTable(spark, f"{home}/spool", f"{_OUTBOX}, message string")
+        self.alert_log = AppendTable(spark, f"{home}/alert_log", schemas.ALERT_LOG)
         self._enrolled = AppendTable(spark, f"{home}/enrolled", "account_id bigint")
         self._tables = tables
         self._home = home
         self._policy = policy or Policy()
         self._adopts_log = adopt_log and tables.has("activity_log")
         self._merge = merge
+        self._landing = landing
 
     def run(self, run_date: date, refresh: bool = False, mode: str = "daily", only_new: bool = False) -> Outcome:
         """Run the detections of one mode, after merging the fetches if asked to or if there is no history.
@@ -82,26 +93,47 @@ class Monitor:
         detected = MODES[mode](Detector(self._current_tables(run_date), run_date, self._policy))
         alerts = self.alerts(run_date, mode).rewrite(detected.withColumn("run_mode", F.lit(mode)))
         post = self._post_new if only_new else self._post
-        return Outcome(alerts.drop("started_at"), post(alerts, run_date, mode))
+        return Outcome(alerts.drop("started_at"), *post(alerts, run_date, mode))
+
+    def dispatch(self, run_date: date, mode: str, run_at: datetime) -> DataFrame:
+        """Log the alerts of a run under the time `run_at`, spool its messages as e-mails, and return the new ones.
+
+        Repeating this logs and spools nothing twice. An account that lacks an address gets no e-mail.
+        """
+        first_id = (self.alert_log.read().agg(F.max("alert_id")).first()[0] or 0) + 1
+        alerts = self.alerts(run_date, mode).read().repartition("account_id").sortWithinPartitions(_alert_order())
+        numbered = alerts.withColumns({"alert_id": F.monotonically_increasing_id() + first_id, "run_at": F.lit(run_at)})
+        self.alert_log.append(numbered, f"{run_date}_{mode}_{run_at.astimezone(UTC):%Y%m%dT%H%M%S}")
+        messages = self.outbox.read().where((F.col("run_date") == run_date) & (F.col("run_mode") == mode))
+        return self.spool.append_new(digest.as_mail(messages), _SAME_MESSAGE)
 
     def alerts(self, run_date: date, mode: str) -> AppendTable:
         """The table of what the latest run of this date and mode found."""
         return AppendTable(self._tables.spark, f"{self._home}/alerts/{run_date}/{mode}", _ALERTS)
 
+    def _fetches(self) -> DataFrame:
+        if self._landing is None:
+            return self._tables.fetches
+        landed = LandedResponses(self._tables.spark, f"{self._home}/landed")
+        landed.load(self._landing)
+        return landed.read()
+
     def _start_from_fetches(self) -> None:
+        fetches = self._fetches()
         # The history is written last, because its presence is what marks the start as finished.
-        self._enrol()
-        self.history.create(merging.fetched_entries(merging.first_refreshes(self._tables.fetches)))
+        self._enrol(fetches)
+        self.history.create(merging.fetched_entries(merging.first_refreshes(fetches)))
 
     def _refresh(self) -> None:
         if not self.history.exists():
             self.history.create(self._tables.activity_log)
-        self.history.refresh(merging.fetched_entries(self._tables.fetches), self._merge)
+        fetches = self._fetches()
+        self.history.refresh(merging.fetched_entries(fetches), self._merge)
         if self._enrolled.exists():
-            self._enrol()
+            self._enrol(fetches)
 
-    def _enrol(self) -> None:
-        self._enrolled.append_new(self._tables.fetches.select("account_id").distinct(), ["account_id"])
+    def _enrol(self, fetches: DataFrame) -> None:
+        self._enrolled.append_new(fetches.select("account_id").distinct(), ["account_id"])
 
     def _current_tables(self, run_date: date) -> Tables:
         tables = self._tables
@@ -113,14 +145,15 @@ class Monitor:
             tables = tables.using(cats=watched)
         return tables
 
-    def _post(self, alerts: DataFrame, run_date: date, mode: str) -> DataFrame:
-        order = F.struct(rules.rule_rank(), "cat_id", "started_at")
-        messages = digest.addressed(digest.digests(alerts, ["account_id"], order), self._tables.accounts)
+    def _post(self, alerts: DataFrame, run_date: date, mode: str) -> tuple[DataFrame, DataFrame]:
+        messages = digest.addressed(digest.digests(alerts, ["account_id"], _alert_order()), self._tables.accounts)
         stamped = messages.withColumns({"run_date": F.lit(run_date), "run_mode": F.lit(mode)})
-        posted = self.outbox.append_new(stamped, ["run_date", "run_mode", "account_id", "body"])
-        return posted.drop("run_date", "run_mode")
+        is_first = not self.outbox.exists()
+        posted = self.outbox.append_new(stamped, _SAME_MESSAGE)
+        held = posted if is_first else matching(self.outbox.read(), stamped, _SAME_MESSAGE, "left_semi")
+        return held.drop("run_date", "run_mode"), posted.drop("run_date", "run_mode")
 
-    def _post_new(self, alerts: DataFrame, run_date: date, mode: str) -> DataFrame:
+    def _post_new(self, alerts: DataFrame, run_date: date, mode: str) -> tuple[DataFrame, DataFrame]:
         told = AppendTable(self._tables.spark, f"{self._home}/told/{run_date}", _TOLD)
         new_alerts = matching(alerts, told.read(), _SAME_ALERT, "left_anti")
         # After a stop between these two writes the same messages are built again, and the outbox knows them.
@@ -129,6 +162,10 @@ class Monitor:
         return messages
 
 
+def _alert_order() -> Column:
+    return F.struct(rules.rule_rank(), "cat_id", "started_at")
+
+
 def daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, home: str | None = None) -> DataFrame:
     """Post each account one message about its cats' weight drops, rising usage and missed days."""
     return Monitor(Tables(spark, data_dir), home or new_folder(spark, "daily")).run(run_date).messages

@@ -1,6 +1,10 @@
 """The scheduled job from end to end, backfills, and the command line."""
 
+import email
 import inspect
+import json
+from datetime import datetime
+from email.policy import default
 
 import pytest
 
@@ -8,7 +12,7 @@ from boxwatch import catalog
 from boxwatch.cli import main
 from boxwatch.plans.backtests import backfill_daily_alerts
 from boxwatch.plans.periods import RUN_DATE
-from boxwatch.plans.runs import Monitor
+from boxwatch.plans.runs import Monitor, daily_run, hourly_run
 from boxwatch.plans.runs_sql import REFRESH_RUN
 from boxwatch.sources.tables import Tables
 from tests.building import at, cat, fetch, weight
@@ -36,13 +40,39 @@ def test_a_restarted_refresh_stores_each_entry_and_posts_each_message_once(spark
     despite_crashes(lambda: Monitor(tables, home).run(RUN_DATE, refresh=True).alerts)
 
     monitor = Monitor(tables, home)
-    assert monitor.run(RUN_DATE, refresh=True).messages.isEmpty()
+    assert monitor.run(RUN_DATE, refresh=True).posted.isEmpty()
     assert values(monitor.history.read(), "ts") == [stored["ts"], fresh["ts"]]
     assert values(monitor.outbox.read(), "body") == [
         "Kit (1 alert):\n  - missed_day_detection: Kit was not seen using the litter box today"
     ]
 
 
+@pytest.mark.parametrize("job", [daily_run, hourly_run])
+def test_a_repeated_run_returns_its_messages_again_and_posts_them_once(spark, fleet, home, job):
+    folder = fleet(cats=CATS, activity_log=[weight(at(0), 10)] * 4)
+    first = rows(job(spark, folder, home=home))
+    assert rows(job(spark, folder, home=home)) == first
+    assert Monitor(Tables(spark), home).outbox.read().count() == len(first) == 1
+
+
+def test_landed_json_becomes_one_mail_and_one_logged_alert_despite_restarts(spark, fleet, home, tmp_path):
+    # The addresses are made up for the test.
+    accounts = [{"account_id": 1, "sender": "box@example.org", "recipient": "owner@example.org"}]
+    (landing := tmp_path / "landing").mkdir()
+    response = fetch(1, at(0, "09:00"), [weight(at(0, "08:00"), 10)])
+    (landing / "1.json").write_text(json.dumps(response, default=datetime.isoformat))
+    monitor = Monitor(Tables(spark, fleet(cats=CATS, accounts=accounts)), home, landing=str(landing))
+    monitor.run(RUN_DATE, refresh=True)
+    despite_crashes(lambda: monitor.dispatch(RUN_DATE, "daily", at(0, "20:00")), committed=True)
+    monitor.run(RUN_DATE, refresh=True)
+    assert monitor.dispatch(RUN_DATE, "daily", at(0, "20:00")).isEmpty()
+
+    (mail,) = [email.message_from_string(text, policy=default) for text in values(monitor.spool.read(), "message")]
+    assert (mail["To"], mail["Subject"]) == ("owner@example.org", "Litter box alert: Kit (1 total)")
+    assert "Kit was not seen" in mail.get_content()
+    assert rows(monitor.alert_log.read(), "run_at", "cat_name") == [(at(0, "20:00"), "Kit")]
+
+
 def test_retried_tasks_lose_and_double_nothing(spark, tiny_fleet, home, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     tables = Tables(spark, tiny_fleet)
@@ -73,7 +103,7 @@ def test_a_spike_that_only_grew_is_not_posted_as_new(spark, fleet, home):
         return monitor.run(RUN_DATE, mode="hourly", only_new=True)
 
     assert values(hourly([weight(at(0), 10)] * 4).messages, "subject") == ["Litter box alert: Tom (1 total)"]
-    alerts, messages = hourly([weight(at(0), 10)] * 5 + [weight(at(0), 4)] * 4)
+    alerts, messages, _ = hourly([weight(at(0), 10)] * 5 + [weight(at(0), 4)] * 4)
     assert values(alerts, "cat_name") == ["Kit", "Tom"]
     assert values(messages, "subject") == ["Litter box alert: Kit (1 total)"]
 
@@ -94,7 +124,7 @@ def test_the_command_line_runs_the_monitor(spark, fleet, home, capsys):
     folder = fleet(cats=CATS, activity_log=[weight(at(-3, "08:00"), 10)] * 2)
     options = ["--date", "2025-03-18", "--mode", "hourly", "--settings", '{"spike_visit_threshold": 1}']
     main(["monitor", folder, home, *options])
-    assert capsys.readouterr().out == "hourly run for 2025-03-18: 1 alerts, 1 new messages\n"
+    assert capsys.readouterr().out == "hourly run for 2025-03-18: 1 alerts, 1 new messages, 0 new e-mails\n"
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, fleet, home):
@@ -103,6 +133,13 @@ def test_the_command_line_runs_a_job_with_its_options(spark, fleet, home):
     assert values(spark.read.parquet(home), "cat_name") == ["Kit"]
 
 
+def test_the_command_line_judges_today_unless_told_otherwise(spark, fleet, home, monkeypatch):
+    monkeypatch.setattr("boxwatch.cli._now", lambda: at(400))
+    folder = fleet(cats=CATS, activity_log=[weight(at(400), 10), weight(at(399), 4)])
+    main(["job", "missed_day_alerts", folder, "--output", home])
+    assert rows(spark.read.parquet(home), "alert_date", "cat_name") == [(at(400).date(), "Kit")]
+
+
 def test_the_command_line_explains_a_bad_setting(capsys):
     with pytest.raises(SystemExit):
         main(["monitor", "data", "home", "--settings", '{"lookback_days": -1}'])
