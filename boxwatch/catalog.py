@@ -8,6 +8,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,15 @@ def jobs() -> dict[str, Job]:
     found = {}
     for package in (plans, streaming, models):
         for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(info.name), _is_job)
-            found |= {name: job for name, job in functions if job.__module__ == info.name}
+            found |= jobs_of(importlib.import_module(info.name))
     return found
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs that one module defines."""
+    return {name: job for name, job in inspect.getmembers(module, _is_job) if job.__module__ == module.__name__}
+
+
 def options_of(job: Job) -> list[inspect.Parameter]:
     """The parameters after `spark` and `data_dir`. They all have defaults."""
     return list(inspect.signature(job).parameters.values())[2:]

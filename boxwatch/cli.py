@@ -73,7 +73,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
     """Offer a job's parameter as an option, if its type can be written as text."""
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    if kind is date:
+    if isinstance(default, date):
         # Unless told otherwise, the command judges today, and a job's other dates keep their distance from that.
         default = _now().date() + (timedelta() if parameter.name == "run_date" else default - RUN_DATE)
     if kind is Settings:

@@ -79,7 +79,9 @@ class Workspace:
         try:
             rows.write.parquet(path, compression="zstd")
         finally:
-            self._spark.conf.set(_FREE_SHUFFLES, before)
+            # If it was on already, that may have been for another thread's write, which will turn it off.
+            if before != "true":
+                self._spark.conf.set(_FREE_SHUFFLES, before)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 

@@ -177,15 +177,15 @@ def test_the_oddest_days_are_those_that_were_made_odd(spark, fleet):
         (2, -4): {"hours": ()},
         (3, -7): {"pounds": 9.775, "seconds": 80},
     }
-    for cat_id in range(4):
+    for cat_id in range(20):
         for day in range(-59, 1):
             made, noise = normal | odd_days.get((cat_id, day), {}), (cat_id, day) not in odd_days
             for hour in made["hours"]:
                 seconds = made["seconds"] + noise * draw.randint(-3, 3)
                 pounds = draw.gauss(made["pounds"], noise * 0.03)
                 log += visit(at(day) + timedelta(hours=hour), seconds, round(pounds, 3), account=cat_id)
-    log += [weight(at(-3), 10, account=4), weight(at(-200), 10, account=3)]
-    folder = fleet(activity_log=log, cats=[cat(n, account=n) for n in range(5)])
+    log += [weight(at(-3), 10, account=20), weight(at(-200), 10, account=3)]
+    folder = fleet(activity_log=log, cats=[cat(n, account=n) for n in range(21)])
     unusual = unusual_day_model(spark, folder).where("unusual")
     assert rows(unusual.where("only_in_combination"), "cat_id", "day") == [(3, at(-7).date())]
     assert rows(unusual.where("not only_in_combination"), "cat_id", "day", "main_signal") == [

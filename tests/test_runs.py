@@ -63,7 +63,7 @@ def test_landed_json_becomes_one_mail_and_one_logged_alert_despite_restarts(spar
     (landing / "1.json").write_text(json.dumps(response, default=datetime.isoformat))
     monitor = Monitor(Tables(spark, fleet(cats=CATS, accounts=accounts)), home, landing=str(landing))
     monitor.run(RUN_DATE, refresh=True)
-    despite_crashes(lambda: monitor.dispatch(RUN_DATE, "daily", at(0, "20:00")), committed=True)
+    despite_crashes(lambda: monitor.dispatch(RUN_DATE, "daily", at(0, "20:00")), at_writes="/spool/")
     monitor.run(RUN_DATE, refresh=True)
     assert monitor.dispatch(RUN_DATE, "daily", at(0, "20:00")).isEmpty()
 
