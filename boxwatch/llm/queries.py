@@ -16,15 +16,12 @@ from boxwatch.llm.packing import pack_documents
 from boxwatch.llm.patterns import Pattern
 from boxwatch.llm.pii_examples import starter_examples
 from boxwatch.llm.quality import fit_quality
+from boxwatch.llm.rows import table
 from boxwatch.llm.substring_dedup import remove_repeated_passages
 from boxwatch.llm.suffix_tree_lm import fit_suffix_tree
 from boxwatch.llm.toxicity import fit_toxicity
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the patterns find, and all spans."""
     found = pii.fit_pii_tagger(starter_examples(spark)).find(table(spark, data_dir, "documents"))

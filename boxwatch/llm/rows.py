@@ -1,6 +1,6 @@
 """Keys, joins and samples for tables whose ids may be null or repeated and whose keys may be very hot."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Rows with the same key have the same text. A key is small and compresses well, unlike a digest of the text.
@@ -10,6 +10,11 @@ KEY_SCHEMA = "doc long, variant int"
 _SALTS = 8
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the corpus, with whatever columns it has."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def key_columns(id_col: str, text_col: str) -> list[Column]:
     """The key of a row: its id or else a hash of its text, and a checksum that parts texts of one id."""
     text = text_of(text_col)

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 
 from boxwatch.llm import queries, queries_sql
+from boxwatch.llm.__main__ import main
 from tests.comparing import assert_matches_sql, rows
 from tests.llm.corpus import documents
 
@@ -66,3 +67,8 @@ def test_the_language_model_learns_nothing_from_the_held_out_seventh(spark, fold
         (doc_id, held, 2, 2 - held, 2 * n, pytest.approx(known + (unknown if held else known)))
         for doc_id, held in enumerate(held_out)
     ]
+
+
+def test_the_command_line_writes_a_query(spark, folder_with, home):
+    main(["repeated_passages", folder_with("ha " * 36), home])
+    assert rows(spark.read.parquet(home)) == [(0, 36, 36, digest(""))]
