@@ -5,6 +5,8 @@ Each stage takes the documents that the one before it kept, and the folder with
 Every stage reads whole texts, accepts nulls in any column, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from boxwatch.llm.jaccard_join import drop_near_duplicates
 from boxwatch.llm.packing import pack_documents
 from boxwatch.llm.pii import fit_pii_tagger
 from boxwatch.llm.pii_examples import starter_examples
-from boxwatch.llm.queries import table
+from boxwatch.llm.rows import table
 from boxwatch.llm.toxicity import fit_toxicity
+from boxwatch.session import build_session
 from boxwatch.sources.scratch import Workspace
 
 
@@ -64,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             write = work.result if number == len(STAGES) else work.step
             docs = write(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
