@@ -15,27 +15,23 @@ from pyspark.sql import functions as F
 from boxwatch.llm.batches import Columns, map_tasks
 from boxwatch.sources.scratch import Workspace
 
+_LINKS = "node long, root long"
 _LINKS_IN_MEMORY = 1 << 20
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """For links between the nodes `a` and `b`, each `node` with the smallest node that it reaches as `root`.
 
-    The roots themselves are left out. The result is a step of `work`.
+    The roots themselves are left out. The links should be a stored table, and the result is a step of `work`.
     """
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    while True:
-        forest = work.step(map_tasks(links.hint("rebalance", "node"), "node long, root long", _contract))
-        ends = forest.unionByName(forest.select(F.col("root").alias("node")), allowMissingColumns=True)
-        tangled = (
-            ends.groupBy("node")
-            .agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
-            .where(F.col("lowest").isNotNull() & (F.col("degree") > 1))
-            .select(F.col("node").alias("root"), "lowest")
-        )
-        if tangled.isEmpty():
-            return forest
-        links = forest.join(tangled, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    # The fuller the tasks of the first contraction, the fewer joins follow.
+    forest = work.step(map_tasks(links.coalesce(links.count() // _LINKS_IN_MEMORY + 1), _LINKS, _contract))
+    while not (tangled := _tangled_roots(forest)).isEmpty():
+        moved = forest.join(work.step(tangled), "root", "left")
+        moved = moved.select("node", F.coalesce("lowest", "root").alias("root"))
+        forest = work.step(map_tasks(moved.hint("rebalance", "node"), _LINKS, _contract))
+    return forest
 
 
 def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -57,6 +53,17 @@ def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[below], nodes[parent[below]]
 
 
+def _tangled_roots(forest: DataFrame) -> DataFrame:
+    """The nodes that point to a `lowest` one and have a further link, named `root`. Stars have none."""
+    ends = forest.unionByName(forest.select(F.col("root").alias("node")), allowMissingColumns=True)
+    return (
+        ends.groupBy("node")
+        .agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
+        .where(F.col("lowest").isNotNull() & (F.col("degree") > 1))
+        .select(F.col("node").alias("root"), "lowest")
+    )
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     held, size = [], 0
     for batch in batches:
