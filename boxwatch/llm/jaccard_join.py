@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from boxwatch.llm.batches import Columns, flattened, lists, map_tasks, text_batches, with_text_results
 from boxwatch.llm.components import connected_components, with_roots
-from boxwatch.llm.rows import KEY, join_unsorted, key_columns, keyed_texts, one_per_key
+from boxwatch.llm.rows import KEY, join_unsorted, key_columns, keyed_texts, one_per_key, with_totals
 from boxwatch.llm.shingles import count_shared, shingle_sets
+from boxwatch.operators.joins import lookup
 from boxwatch.sources.scratch import Workspace
 
 # Further leaders are tried while the join would match each prefix entry more often than this.
@@ -87,10 +88,10 @@ def _members(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
         sized = with_text_results(texts, "text", "n_shingles long", partial(_set_sizes, n=similarity.ngram))
         sized = work.result(sized.withColumn("digest", F.unhex(F.sha2("text", 256))).drop("text"))
         nodes = work.step(_nodes(texts, sized, similarity))
-        sets = work.step(_rare_first_sets(texts, nodes, similarity))
+        sets = work.step(_rare_first_sets(texts, nodes, similarity, work))
         placed = with_roots(nodes, _PrefixJoin(sets, similarity, work).components())
-        firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-        groups = work.result(placed.select("root", "digest").join(firsts, "root").drop("root"))
+        groups = with_totals(placed, ["root"], [F.min("first").alias("earliest")], spread_by="node")
+        groups = work.result(groups.select("digest", F.col("earliest").alias("first")))
     is_first_row = (F.col("first.doc") == F.col("doc")) & (F.col("first.variant") == F.col("variant"))
     return sized.join(groups, "digest", "left").select(
         "doc_id",
@@ -114,19 +115,19 @@ def _nodes(texts: DataFrame, sized: DataFrame, similarity: Similarity) -> DataFr
     )
 
 
-def _rare_first_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_first_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
     """Each node's `size` and those of its n-grams that another node has too, as sorted `grams`.
 
     A gram is one number: the logarithm of the n-gram's frequency in the top byte, above its hash.
     """
     wanted = join_unsorted(one_per_key(texts, "doc_id"), nodes.select("node", "first.doc", "first.variant"), KEY)
     read = partial(_node_sets, n=similarity.ngram)
-    postings = map_tasks(wanted.select("node", "text"), "node long, shingles array<long>", read)
-    postings = postings.select("node", F.explode("shingles").alias("shingle"))
-    rarity = F.least(F.floor(4 * F.log2("count")), F.lit(127)).alias("rarity")
-    repeated = postings.groupBy("shingle").count().where(F.col("count") > 1).select("shingle", rarity)
-    gram = F.shiftleft("rarity", 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
-    sets = postings.join(repeated, "shingle").groupBy("node").agg(F.sort_array(F.collect_list(gram)).alias("grams"))
+    shingled = work.step(map_tasks(wanted.select("node", "text"), "node long, shingles array<long>", read))
+    postings = shingled.select("node", F.explode("shingles").alias("shingle"))
+    repeated = with_totals(postings, ["shingle"], [F.count("*").alias("n")], spread_by="node", only=F.col("n") > 1)
+    rarity = F.least(F.floor(4 * F.log2("n")), F.lit(127))
+    gram = F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned("shingle", 8))
+    sets = repeated.groupBy("node").agg(F.sort_array(F.collect_list(gram)).alias("grams"))
     sets = join_unsorted(sets, nodes.select("node", "size"), ["node"])
     return sets.where(similarity.covers(F.size("grams").cast("long"), F.col("size")))
 
@@ -169,9 +170,9 @@ class _PrefixJoin:
     def _against_leaders(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Pair each gram's most typical set with all its others. Returns those others' entries and the pairs."""
         typical = F.struct((F.col("left") / F.col("size")).alias("share"), "node", "size", "left")
-        leaders = entries.where("indexed").groupBy("gram").agg(F.max(typical).alias("other"))
-        followers = entries.join(leaders, "gram").where(F.col("node") != F.col("other.node"))
-        followers = self._work.step(followers)
+        leader = F.max(F.when(F.col("indexed"), typical)).alias("other")
+        led = with_totals(entries, ["gram"], [leader], spread_by="node")
+        followers = self._work.step(led.where(F.col("node") != F.col("other.node")))
         return followers.drop("other"), followers.where(self._may_link())
 
     def _unsettled(self, entries: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ class _PrefixJoin:
             F.max(F.struct("n", "root"))["root"].alias("main"),
             F.min("smallest").alias("smallest"),
         )
-        unsettled = entries.join(grams.where(F.col("matches") > 0), "gram")
+        unsettled = lookup(entries, grams.where(F.col("matches") > 0), ["gram"])
         return unsettled.where(self._similarity.suffices(F.col("left"), F.col("size"), F.col("smallest")))
 
     def _across_groups(self, entries: DataFrame) -> DataFrame:
