@@ -184,7 +184,8 @@ def test_the_oddest_days_are_those_that_were_made_odd(spark, fleet):
                 seconds = made["seconds"] + noise * draw.randint(-3, 3)
                 pounds = draw.gauss(made["pounds"], noise * 0.03)
                 log += visit(at(day) + timedelta(hours=hour), seconds, round(pounds, 3), account=cat_id)
-    log += [weight(at(-3), 10, account=20), weight(at(-200), 10, account=3)]
+    by_a_reset_clock = [weight(at(-200) + timedelta(hours=hour), 10, account=3) for hour in normal["hours"]]
+    log += [weight(at(-3), 10, account=20), *by_a_reset_clock]
     folder = fleet(activity_log=log, cats=[cat(n, account=n) for n in range(21)])
     unusual = unusual_day_model(spark, folder).where("unusual")
     assert rows(unusual.where("only_in_combination"), "cat_id", "day") == [(3, at(-7).date())]

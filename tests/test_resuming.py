@@ -28,7 +28,7 @@ def comes_late(table: str, rows) -> list[bool]:
     """Every third row, so that late rows tie with earlier ones and precede them. Alerts stay in order per account."""
     if table != "alert_log":
         return [place % 3 == 0 for place in range(len(rows))]
-    order = pc.rank(rows.select(["run_at", "alert_id"]).to_struct_array().combine_chunks()).to_pylist()
+    order = pc.sort_indices(pc.sort_indices(rows, [("run_at", "ascending"), ("alert_id", "ascending")])).to_pylist()
     return [account % 2 == 0 or place > len(rows) / 2 for account, place in zip(rows["account_id"].to_pylist(), order)]
 
 
