@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from boxwatch.llm.batches import Columns, flattened, map_tasks, row_lists
 from boxwatch.llm.components import connected_components, stars, with_roots
 from boxwatch.llm.rows import with_totals
 from boxwatch.llm.words import owners, ranges
+from boxwatch.operators.joins import lookup
 from boxwatch.sources.scratch import Workspace
 
 _SCORES_IN_MEMORY = 1 << 21
@@ -34,6 +36,8 @@ class PivotIndex:
     Attributes:
         n_described: how many nearest pivots describe a vector.
         n_posted: in the lists of how many of these it is entered.
+        pivots_per_list: how many of those name a list together. With 2, and 6 posted, a vector is in 15 lists,
+            but these stay short up to billions of vectors. With 1 they grow with the root of their number.
         min_shared: how many pivots the descriptions of a candidate pair share at least.
         max_pivot_values: the bound on the sample of vectors that become pivots, in components.
         block_size: about how many vectors of a list make a block.
@@ -41,10 +45,15 @@ class PivotIndex:
 
     n_described: int = 12
     n_posted: int = 4
+    pivots_per_list: int = 1
     min_shared: int = 3
     max_pivot_values: int = 1 << 22
     block_size: int = 512
 
+    def __post_init__(self):
+        if not 1 <= self.pivots_per_list <= min(2, self.n_posted) or self.n_posted > self.n_described:
+            raise ValueError("a list is named by 1 or 2 of the posted pivots, and those are among the described")
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -70,8 +79,10 @@ def near_duplicate_vectors(
         nodes = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("weight"), F.min("id").alias("id"))
         nodes = work.step(nodes.withColumn("node", F.monotonically_increasing_id()))
         describe = partial(_descriptions, pivots=_pivots(nodes, threshold, index), index=index)
-        schema = f"node long, weight long, vector {nodes.schema['vector'].dataType.simpleString()}, pivots array<int>"
-        found = work.step(_links(work.step(map_tasks(nodes, schema, describe)), threshold, index))
+        vector_type = nodes.schema["vector"].dataType.simpleString()
+        schema = f"node long, weight long, vector {vector_type}, pivots array<int>, lists array<long>"
+        described = work.step(map_tasks(nodes, schema, describe))
+        found = work.step(_links(described, work.step(_long_lists(described, index)), threshold, index))
         forest = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
         placed = with_roots(nodes.drop("vector"), connected_components(forest, work))
         n_links = (F.zeroifnull("n_others") + F.col("weight") - 1).alias("n_links")
@@ -102,7 +113,8 @@ def _pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray
     n_nodes, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if not n_nodes:
         return np.ones((1, 1), np.float32)
-    size = max(1, min(math.ceil(8 * math.sqrt(n_nodes)), index.max_pivot_values // width))
+    wanted = math.sqrt(n_nodes) * (8 if index.pivots_per_list == 1 else 0.5)
+    size = max(1, min(math.ceil(wanted), index.max_pivot_values // width))
     sample = nodes.where(F.size("vector") == width).orderBy("digest").limit(size).select("vector").toArrow()
     candidates, closest = _directions(sample["vector"], width).astype(np.float32), max(2 * threshold**2 - 1, 0.5)
     pivots, step = [], max(1, _SCORES_IN_MEMORY // len(candidates))
@@ -120,16 +132,24 @@ def _descriptions(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, index:
             distances = _directions(rows["vector"], pivots.shape[1]).astype(np.float32) @ -pivots.T
             nearest = np.argpartition(distances, n_described - 1, axis=1)[:, :n_described]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
-            yield rows["node"], rows["weight"], rows["vector"], row_lists(np.take_along_axis(nearest, order, axis=1))
+            nearest = np.take_along_axis(nearest, order, axis=1)
+            posted = np.sort(nearest[:, : index.n_posted]).T
+            names = combinations(posted, min(index.pivots_per_list, len(posted)))
+            numbers = np.column_stack([name[0] * len(pivots) + name[-1] for name in names])
+            yield rows["node"], rows["weight"], rows["vector"], row_lists(nearest), row_lists(numbers)
+
+
+def _long_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
+    sizes = described.select(F.explode("lists").alias("list")).groupBy("list").count()
+    return sizes.select("list", F.ceil(F.col("count") / index.block_size).alias("n_blocks")).where("n_blocks > 1")
 
 
-def _links(described: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
+def _links(described: DataFrame, long_lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
     """For each pair of blocks and each `node` linked there, the weight `n_others` of its partners and a `root`."""
-    posted = F.explode(F.slice("pivots", 1, index.n_posted)).alias("pivot")
-    postings, a_list = described.select("*", posted, F.size("vector").alias("width")), ["pivot", "width"]
-    n_blocks = F.ceil(F.count("*") / index.block_size).alias("n_blocks")
+    postings = described.withColumn("list", F.explode("lists")).withColumn("width", F.size("vector"))
     tiles = (
-        with_totals(postings, a_list, [n_blocks], spread_by="node")
+        lookup(postings, long_lists, ["list"], "left")
+        .fillna(1, "n_blocks")
         .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -138,17 +158,16 @@ def _links(described: DataFrame, threshold: float, index: PivotIndex) -> DataFra
     def compare(tile: pa.Table) -> pa.Table:
         return pa.table(_compare_blocks(tile, threshold, index), names=["node", "n_others", "root"])
 
-    return tiles.groupBy(*a_list, "low", "high").applyInArrow(compare, "node long, n_others long, root long")
+    return tiles.groupBy("list", "width", "low", "high").applyInArrow(compare, "node long, n_others long, root long")
 
 
 def _compare_blocks(tile: pa.Table, threshold: float, index: PivotIndex) -> list[np.ndarray]:
-    pivot, width, low, high = (tile[name][0].as_py() for name in ("pivot", "width", "low", "high"))
+    this_list, width, low, high = (tile[name][0].as_py() for name in ("list", "width", "low", "high"))
     nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
-    described = flattened(tile["pivots"])[0].reshape(len(nodes), -1)
+    described, listed = (flattened(tile[name])[0].reshape(len(nodes), -1) for name in ("pivots", "lists"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    posted = described[:, : index.n_posted]
-    candidate = _shared_pivots(described, left, right) >= min(index.min_shared, described.shape[1])
-    candidate &= _shared_pivots(np.where(posted < pivot, posted, -1), left, right) == 0
+    candidate = _n_shared(described, left, right) >= min(index.min_shared, described.shape[1])
+    candidate &= _n_shared(np.where(listed < this_list, listed, -1), left, right) == 0
     if low == high:
         candidate = np.triu(candidate, 1)
     rows, columns = candidate.any(axis=1), candidate.any(axis=0)
@@ -162,11 +181,11 @@ def _compare_blocks(tile: pa.Table, threshold: float, index: PivotIndex) -> list
     return [column[n_others > 0] for column in (nodes, n_others, roots)]
 
 
-def _shared_pivots(pivots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many pivots each of the rows `left` shares with each other one of the rows `right`. -1 is none."""
-    distinct, places, uses = np.unique(pivots, return_inverse=True, return_counts=True)
-    has = np.zeros((len(pivots), len(distinct)), bool)
-    np.put_along_axis(has, places.reshape(pivots.shape), True, axis=1)
+def _n_shared(numbers: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many numbers each of the rows `left` shares with each other one of the rows `right`. -1 is none."""
+    distinct, places, uses = np.unique(numbers, return_inverse=True, return_counts=True)
+    has = np.zeros((len(numbers), len(distinct)), bool)
+    np.put_along_axis(has, places.reshape(numbers.shape), True, axis=1)
     has = has[:, (distinct >= 0) & (uses > 1)].astype(np.float32)
     return has[left] @ has[right].T
 

@@ -28,13 +28,15 @@ def test_links_and_groups_equal_brute_force_when_lists_are_cut_into_blocks(spark
     assert bag(found) == bag((row, linked[row].sum(), group, row == group) for row, group in enumerate(groups))
 
 
-def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
+@pytest.mark.parametrize("index", [PivotIndex(), PivotIndex(n_posted=6, pivots_per_list=2)], ids=["single", "pairs"])
+def test_recall_just_above_the_threshold_and_no_link_just_below(spark, index):
     rng = np.random.default_rng(1)
     first, aside = unit(rng.normal(size=(4000, 64))), rng.normal(size=(4000, 64))
     aside = unit(aside - first * np.sum(aside * first, axis=1, keepdims=True))
     cosines = np.repeat([0.950001, 0.949999], 2000)[:, None]
     vectors = np.vstack([first, cosines * first + np.sqrt(1 - cosines**2) * aside])
-    found = near_duplicate_vectors(table_of(spark, enumerate(vectors.tolist()))).orderBy("vec_id").collect()
+    found = near_duplicate_vectors(table_of(spark, enumerate(vectors.tolist())), index=index)
+    found = found.orderBy("vec_id").collect()
     assert np.mean([row.n_links for row in found[:2000]]) > 0.98
     assert not any(row.n_links for row in found[2000:4000])
 
