@@ -22,9 +22,10 @@ Counts = tuple[np.ndarray, np.ndarray]
 def count_keys(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], least: int = 1) -> DataFrame:
     """Each `key` that `keys_of` yields at least `least` times for the column `text`, with its count `n`.
 
-    There is one bucket for each shuffle partition of the session, and a task holds its distinct keys.
+    A task holds the distinct keys of one bucket. There are at least as many buckets as the texts have
+    partitions, so these are on average no more than the keys of one such partition.
     """
-    n_buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
     pack = partial(_parcels, keys_of=keys_of, n_buckets=n_buckets)
     parcels = map_tasks(texts.select("text"), "bucket int, size long, counts binary", pack)
     return map_tasks(parcels.repartitionById(n_buckets, "bucket"), "key long, n long", partial(_totals, least=least))

@@ -48,7 +48,7 @@ _DATES = {
 }
 
 _WORD_LENGTHS = np.arange(3, 21)
-_STARTS_PER_LOOKUP = 4096
+_PIECE_BYTES = 4096
 _LONGEST_UNIT = 32
 # Each segment after the first could be of any of the five kinds.
 _SEGMENT_COST = math.log10(5)
@@ -70,9 +70,10 @@ class Guesser:
         self._ranks = Numbering(np.array(list(dict.fromkeys([*first.tolist(), *word_hashes]))))
 
     def cost(self, value: bytes) -> float:
-        """The log10 guesses for the cheapest cover; 0 for an empty value."""
-        segments = self.cheapest_cover(value)
-        return sum(segment.cost for segment in segments) + _SEGMENT_COST * len(segments[1:])
+        """The log10 guesses for the cheapest cover; 0 for an empty value. A huge one is covered piece by piece."""
+        pieces = (value[start : start + _PIECE_BYTES] for start in range(0, len(value), _PIECE_BYTES))
+        total = sum(segment.cost + _SEGMENT_COST for piece in pieces for segment in self.cheapest_cover(piece))
+        return max(total - _SEGMENT_COST, 0.0)
 
     def cheapest_cover(self, value: bytes) -> list[Segment]:
         ending_at = defaultdict(list)
@@ -98,17 +99,13 @@ class Guesser:
 
     def _words(self, value: bytes) -> Iterator[Segment]:
         """A word costs its rank, twice that for each look-alike, and more for capitals."""
+        starts, lengths = np.nonzero(np.arange(len(value))[:, None] + _WORD_LENGTHS <= len(value))
+        ends = starts + _WORD_LENGTHS[lengths]
         for spelling in dict.fromkeys([value.lower(), value.lower().translate(_LOOK_ALIKES)]):
-            padded = spelling + bytes(8)
-            for first in range(0, len(value), _STARTS_PER_LOOKUP):
-                starts = np.arange(first, min(first + _STARTS_PER_LOOKUP, len(value)))
-                fitting, lengths = np.nonzero(starts[:, None] + _WORD_LENGTHS <= len(value))
-                starts, ends = starts[fitting], starts[fitting] + _WORD_LENGTHS[lengths]
-                ranks = self._ranks.of(hash_slices(padded, starts, ends).view(np.int64)) + 1
-                for start, end, rank in np.stack([starts, ends, ranks], axis=1)[ranks > 0].tolist():
-                    n_swapped = sum(a != b for a, b in zip(value[start:end].lower(), spelling[start:end]))
-                    guesses = rank * 2**n_swapped * _capitalisations(value[start:end])
-                    yield Segment("word", start, end, math.log10(guesses))
+            ranks = self._ranks.of(hash_slices(spelling + bytes(8), starts, ends).view(np.int64)) + 1
+            for start, end, rank in np.stack([starts, ends, ranks], axis=1)[ranks > 0].tolist():
+                n_swapped = sum(a != b for a, b in zip(value[start:end].lower(), spelling[start:end]))
+                yield Segment("word", start, end, math.log10(rank * 2**n_swapped * _capitalisations(value[start:end])))
 
     def _repeats(self, value: bytes) -> Iterator[Segment]:
         """A repeat costs its unit times its count. Both the shortest and the longest units are tried."""
