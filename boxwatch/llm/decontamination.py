@@ -1,17 +1,18 @@
 """Finding benchmark questions and answers in training text, with one Aho-Corasick automaton.
 
-Both sides are normalised to lower-case words with single spaces. The automaton holds every window of
-every benchmark item, and each document is scanned once, with no shuffle. Matches are mapped back through
-the word boundaries to offsets in the original text.
+Both sides are normalised to lower-case words with single spaces, and each document is scanned once, with
+no shuffle. The automaton holds half-window seeds, spaced so that every window of every item contains one.
+That keeps it as small as the benchmark itself. The windows around a seed that occurs are compared word
+for word, and hits are mapped back through the word boundaries to offsets in the original text.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +31,14 @@ def find_contamination(
     text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
-    automaton_bytes: int = 1 << 22,
+    part_bytes: int = 1 << 22,
 ) -> DataFrame:
     """Mark the words of each document that lie in an occurrence of `window` consecutive words of an item.
 
     Words are split at all ASCII characters but letters and digits, with A-Z lower-cased. Each of
     `item_text_cols`, such as a question and its answer, is a text of its own; a shorter one is one window.
-    The windows of a benchmark are broadcast if they take at most `automaton_bytes`. A larger benchmark is
-    split into parts of about that size, each with a scan of its own, which gives the same result.
+    A benchmark of up to `part_bytes` of text is broadcast, and takes some 80 times that in a task. A larger
+    one is split into parts of about that size, each with a scan of its own, which gives the same result.
 
     Adds `n_words`, `n_hit`, the sorted `item_ids` as strings, and `hits`: the merged ranges, in word numbers
     and in code points, ends exclusive. Null texts and items have no words. An item without an id hits but
@@ -49,8 +50,8 @@ def find_contamination(
     texts = F.explode(F.array([F.col(name).cast("string") for name in item_text_cols]))
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item_id"), texts.alias("text"))
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    for number, part in enumerate(_parts(items, automaton_bytes / window)):
-        scan = partial(_scan, automaton=_automaton(part, window))
+    for number, part in enumerate(_parts(items, part_bytes)):
+        scan = _Matcher(part.distinct().toArrow(), window).scan
         if number:
             earlier = materialized(rows, "contamination").withColumnsRenamed({"hits": "old", "item_ids": "old_ids"})
             rows = with_text_results(earlier, "text", _RESULTS, scan)
@@ -70,48 +71,58 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     return find_contamination(rows, benchmark, **options).where(F.size("hits") == 0).select("original.*")
 
 
-def _parts(items: DataFrame, size: float) -> Iterator[DataFrame]:
+def _parts(items: DataFrame, size: int) -> Iterator[DataFrame]:
     n_parts = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / size))
     for part in range(n_parts):
         yield items.where(F.length("text") > 0).where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
 
 
-def _automaton(items: DataFrame, window: int) -> ahocorasick.Automaton:
-    """Maps each window, with a space on either side, to its number of words and its items.
+class _Matcher:
+    """The windows of some items, and the automaton over their seeds, which have a space on either side.
 
     Bytes are read as Latin-1, so that the automaton's offsets are byte offsets.
     """
-    table = items.distinct().toArrow()
-    words = Words(utf8(table["text"]), NO_PUNCTUATION)
-    spaced, places = words.single_spaced()
-    item_ids = defaultdict(set)
-    for item_id, begin, end in zip(table["item_id"].to_pylist(), words.bounds.tolist(), words.bounds[1:].tolist()):
-        length = min(window, end - begin)
-        for first in range(begin, end - length + 1) if length else ():
-            item_ids[spaced[places[first] : places[first + length]], length].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for (run, length), ids in item_ids.items():
-        automaton.add_word(" " + run.decode("latin-1"), (length, frozenset(ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scan(texts: list[bytes], automaton: ahocorasick.Automaton) -> Columns:
-    words = Words(texts, NO_PUNCTUATION)
-    spaced, places = words.single_spaced()
-    normal, begins = " " + spaced.decode("latin-1"), places[words.bounds].tolist()
-    hits, item_ids = [[] for _ in texts], [[] for _ in texts]
-    for row in range(len(texts)) if len(automaton) else ():
-        matches = list(automaton.iter(normal[begins[row] : begins[row + 1] + 1]))
-        if not matches:
-            continue
-        ends = np.searchsorted(places, [begins[row] + last for last, _ in matches])
-        first, end = merged_ranges(ends - [length for _, (length, _) in matches], ends)
-        in_bytes = np.concatenate([words.starts[first], words.ends[end - 1]]) - words.text_starts[row]
-        in_words = np.concatenate([first, end]) - words.bounds[row]
-        hits[row] = list(zip(*np.reshape([*in_words, *code_points(texts[row], in_bytes)], (4, -1)).tolist()))
-        item_ids[row] = sorted(frozenset().union(*{ids for _, (_, ids) in matches}))
-    return words.counts, hits, item_ids
+
+    def __init__(self, items: pa.Table, window: int):
+        words = Words(utf8(items["text"]), NO_PUNCTUATION)
+        spaced, places = words.single_spaced()
+        self._item_ids, seeds = defaultdict(list), defaultdict(set)
+        for item_id, begin, end in zip(items["item_id"].to_pylist(), words.bounds.tolist(), words.bounds[1:].tolist()):
+            if not (length := min(window, end - begin)):
+                continue
+            for first in range(begin, end - length + 1):
+                self._item_ids[spaced[places[first] : places[first + length]]].append(item_id)
+            slack = length // 2 if length == window else 0
+            for first in range(begin, end - length + slack + 1, slack + 1):
+                seeds[spaced[places[first] : places[first + length - slack]]].add((length, slack))
+        self._automaton = ahocorasick.Automaton()
+        for seed, shapes in seeds.items():
+            self._automaton.add_word(" " + seed.decode("latin-1"), tuple(shapes))
+        self._automaton.make_automaton()
+
+    def scan(self, texts: list[bytes]) -> Columns:
+        words = Words(texts, NO_PUNCTUATION)
+        spaced, places = words.single_spaced()
+        hits, item_ids = [[] for _ in texts], [[] for _ in texts]
+        for row, (begin, end) in enumerate(zip(words.bounds, words.bounds[1:])):
+            if found := self._windows(spaced, places[begin : end + 1]):
+                first, after = merged_ranges(*np.array(list(found)).T)
+                in_bytes = np.append(words.starts[begin + first], words.ends[begin + after - 1])
+                in_text = code_points(texts[row], in_bytes - words.text_starts[row])
+                hits[row] = list(zip(first.tolist(), after.tolist(), in_text, in_text[len(first) :]))
+                item_ids[row] = sorted({item for run in set(found.values()) for item in self._item_ids[run]} - {None})
+        return words.counts, hits, item_ids
+
+    def _windows(self, spaced: bytes, places: np.ndarray) -> dict[tuple[int, int], bytes]:
+        """The items' windows in the text whose words lie at these places, by their ranges of word numbers."""
+        found, text = {}, " " + spaced[places[0] : places[-1]].decode("latin-1")
+        for last, shapes in self._automaton.iter(text) if self._item_ids else ():
+            seed_end = int(np.searchsorted(places, places[0] + last))
+            for length, slack in shapes:
+                for end in range(max(seed_end, length), min(seed_end + slack + 1, len(places))):
+                    if (run := spaced[places[end - length] : places[end]]) in self._item_ids:
+                        found[end - length, end] = run
+        return found
 
 
 def _united(hits: Column) -> Column:

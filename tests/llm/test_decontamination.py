@@ -29,15 +29,15 @@ def brute_force(text, items, window):
     return len(words), len(hit), n_ranges, tuple(sorted(map(str, ids - {None})))
 
 
-@pytest.mark.parametrize("automaton_bytes", [1 << 22, 600])
-def test_hits_equal_a_search_for_each_window(spark, automaton_bytes):
+@pytest.mark.parametrize(("window", "part_bytes"), [(4, 1 << 22), (5, 1 << 22), (1, 1 << 22), (4, 150)])
+def test_hits_equal_a_search_for_each_window(spark, window, part_bytes):
     rng = random.Random(0)
     items = [(number, " ".join(prose(rng, rng.randint(2, 9), 5))) for number in range(20)]
     items += [items[0], (None, "one"), (1, "été 猫"), (30, None), (31, "?!"), (32, "ne")]
     rows = with_odd_rows([rng.choice([" ", ", ", "-\n"]).join(prose(rng, 40, 5)).title() for _ in range(40)])
-    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), 4, automaton_bytes=automaton_bytes)
+    found = find_contamination(documents(spark, rows), benchmark_of(spark, items), window, part_bytes=part_bytes)
     results = [(row.doc_id, row.n_words, row.n_hit, len(row.hits), tuple(row.item_ids)) for row in found.collect()]
-    assert bag(results) == bag((doc_id, *brute_force(text, items, 4)) for doc_id, text in rows)
+    assert bag(results) == bag((doc_id, *brute_force(text, items, window)) for doc_id, text in rows)
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):

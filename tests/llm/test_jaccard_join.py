@@ -7,6 +7,7 @@ import pytest
 
 from boxwatch.llm import jaccard_join
 from boxwatch.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups
+from tests.crashing import with_failing_tasks
 from tests.llm.corpus import bag, documents, prose, smallest_reachable, split, with_odd_rows
 
 
@@ -61,6 +62,24 @@ def test_the_threshold_is_inclusive_and_short_and_long_texts_are_whole(spark):
     assert [row.component_id for row in groups] == [1, 1, 3, 4, 5, 5, 7, 7, 9]
 
 
+def test_a_huge_group_of_near_copies_needs_few_comparisons_and_survives_failing_tasks(spark, monkeypatch):
+    rng, n_pairs, verify = random.Random(1), [], jaccard_join._PrefixJoin._verify
+    original, edits = prose(rng, 120), [rng.sample(range(120), doc_id % 3) for doc_id in range(6000)]
+    rows = [
+        (doc_id, " ".join(f"own{doc_id}" if at in edited else word for at, word in enumerate(original)))
+        for doc_id, edited in enumerate(edits)
+    ]
+
+    def counting(join, matches):
+        n_pairs.append(matches.count())
+        return verify(join, matches)
+
+    monkeypatch.setattr(jaccard_join._PrefixJoin, "_verify", counting)
+    groups = near_duplicate_groups(with_failing_tasks(documents(spark, rows).select("doc_id", "text")))
+    assert bag(groups.groupBy("component_id").count()) == bag([(0, len(rows))])
+    assert sum(n_pairs) < 50 * len(rows)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     staying = [(2, "A B C"), (2, "other"), (None, "alone"), (5, None), (6, "")]
     docs = documents(spark, [(3, "a b c"), (2, "A B C"), (None, "a b c"), *staying])
