@@ -38,7 +38,10 @@ class Inbox:
     def receive(self, arrival: str, count: int) -> Iterator[tuple[str, DataFrame]]:
         """Store what the table has gained in up to `count` deliveries by rising `arrival`, yielding each in turn."""
         files = self._tables.files(self._source)
-        for rows in spans(self._unseen(files), arrival, count):
+        new_files = self._added(files)
+        if new_files == []:
+            return
+        for rows in spans(self._unseen(new_files), arrival, count):
             name = f"delivery_{len(self._rows.names())}"
             yield name, self._rows.append(rows, name)
         if files is not None:
@@ -49,11 +52,16 @@ class Inbox:
         """The deliveries so far as a stream, if there are any."""
         return self._rows.read_stream() if self._rows.exists() else None
 
-    def _unseen(self, files: DataFrame | None) -> DataFrame:
+    def _added(self, files: DataFrame | None) -> list[str] | None:
+        """The paths of the files that were added since the last time, if nothing else has changed."""
+        if files is None or not self._files.exists() or not self._files.read().subtract(files).isEmpty():
+            return None
+        return [file.path for file in files.subtract(self._files.read()).collect()]
+
+    def _unseen(self, new_files: list[str] | None) -> DataFrame:
         rows, received = self._tables.read(self._source), self._rows.live_batches()
-        if files is not None and self._files.exists() and self._files.read().subtract(files).isEmpty():
-            new_files = [file.path for file in files.subtract(self._files.read()).collect()]
-            rows = rows.sparkSession.read.schema(rows.schema).parquet(*new_files) if new_files else rows.limit(0)
+        if new_files:
+            rows = rows.sparkSession.read.schema(rows.schema).parquet(*new_files)
             received = received[int(self._files.live_batches()[-1].name.split("_")[0]) :]
         seen = self._rows.read_batches(received).drop("batch")
         rows = rows.where(self._relevant).select(seen.columns)
