@@ -9,7 +9,8 @@
 4. The words at each path's source coordinates are read and digested: once for a whole straight path,
    and window by window where the graph branches. Only a span whose digest turns up twice is removed.
 
-Every aggregate is combined before its shuffle, so a passage may be in any share of the documents.
+Aggregates are combined before their shuffle and joined back with a salt, so a passage may be in any
+share of the documents.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from boxwatch.llm.batches import Columns, flattened, map_tasks, text_batches
-from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts
+from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts, with_totals
 from boxwatch.llm.words import AS_WRITTEN, RunHashes, Words, decoded, is_first, merged_ranges, mix, owners, ranges
 
 _EDGES = f"{KEY_SCHEMA}, kmer long, context long, first int, last int"
@@ -55,14 +56,9 @@ def remove_repeated_passages(
 
 def _repeated_paths(edges: DataFrame) -> DataFrame:
     """Per document, the first and last window of each compacted path, and whether it is straight."""
-    repeated = (
-        edges.groupBy("kmer")
-        .agg(F.count("*").alias("n"), (F.min("context") == F.max("context")).alias("straight"))
-        .where(F.col("n") > 1)
-        .drop("n")
-    )
-    walk = F.sort_array(F.collect_set(F.struct("first", "last", "straight")))
-    walks = join_unsorted(edges, repeated, ["kmer"]).groupBy(KEY).agg(walk.alias("walk"))
+    verdicts = [F.count("*").alias("n"), (F.min("context") == F.max("context")).alias("straight")]
+    repeated = with_totals(edges, ["kmer"], verdicts, spread_by="doc", only=F.col("n") > 1)
+    walks = repeated.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("first", "last", "straight"))).alias("walk"))
 
     def continues(before: Column, after: Column) -> Column:
         return (before["straight"] & after["straight"] & (before["last"] + 1 == after["first"])).eqNullSafe(True)
@@ -75,9 +71,7 @@ def _repeated_paths(edges: DataFrame) -> DataFrame:
 
 def _verified(spans: DataFrame) -> DataFrame:
     """Per document, the starts and ends of the spans whose words were found in two places."""
-    digest = ["high", "low"]
-    twice = spans.groupBy(digest).count().where(F.col("count") > 1).select(digest)
-    confirmed = join_unsorted(spans, twice, digest, "left_semi")
+    confirmed = with_totals(spans, ["high", "low"], [F.count("*").alias("n")], spread_by="doc", only=F.col("n") > 1)
     found = confirmed.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return found.select(*KEY, "spans.start", "spans.end")
 
