@@ -27,9 +27,11 @@ from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts, with_
 from boxwatch.llm.words import AS_WRITTEN, RunHashes, Words, decoded, is_first, merged_ranges, mix, owners, ranges
 
 _EDGES = f"{KEY_SCHEMA}, kmer long, context long, first int, last int"
-_SPANS = f"{KEY_SCHEMA}, high long, low long, start int, end int"
+_SPANS = f"{KEY_SCHEMA}, high long, low long, seen int, start int, end int"
 _RESULT = "doc_id long, n_words long, n_removed long, removed array<struct<start: int, end: int>>, kept_text string"
 
+_VERIFIED_TOGETHER = 2 << 20
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 35, kmer: int = 12, id_col: str = "doc_id", text_col: str = "text"
@@ -47,9 +49,9 @@ def remove_repeated_passages(
         raise ValueError("window and kmer must be at least 1")
     texts = keyed_texts(docs, id_col, text_col)
     edges = map_tasks(texts.drop("doc_id"), _EDGES, partial(_edges, window=window, k=min(kmer, window)))
+    paths = _repeated_paths(edges)
     # Both joins read the same shuffle of the texts.
-    sources = join_unsorted(texts, _repeated_paths(edges), KEY)
-    spans = map_tasks(sources, _SPANS, partial(_digests, window=window))
+    spans = map_tasks(join_unsorted(texts, paths, KEY), _SPANS, partial(_digests, window=window))
     cut = map_tasks(join_unsorted(texts, _verified(spans), KEY, "left"), _RESULT, _cut)
     return cut.withColumnRenamed("doc_id", id_col)
 
@@ -71,7 +73,7 @@ def _repeated_paths(edges: DataFrame) -> DataFrame:
 
 def _verified(spans: DataFrame) -> DataFrame:
     """Per document, the starts and ends of the spans whose words were found in two places."""
-    confirmed = with_totals(spans, ["high", "low"], [F.count("*").alias("n")], spread_by="doc", only=F.col("n") > 1)
+    confirmed = with_totals(spans, ["high", "low"], [F.sum("seen").alias("n")], spread_by="doc", only=F.col("n") > 1)
     found = confirmed.groupBy(KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return found.select(*KEY, "spans.start", "spans.end")
 
@@ -95,8 +97,7 @@ def _edges(batches: Iterator[pa.RecordBatch], window: int, k: int) -> Iterator[C
         begin, end = words.bounds[owner], words.bounds[owner + 1]
         before, after = np.maximum(first - 1, begin), np.minimum(last + window + 1, end)
         context = runs.of(before, after) + mix((chosen[heads] - before).view(np.uint64))
-        key = rows.select(KEY).take(owner).columns
-        yield *key, kmers[chosen[heads]].view(np.int64), context.view(np.int64), first - begin, last - begin
+        yield _located(rows, words, [kmers[chosen[heads]].view(np.int64), context.view(np.int64)], first, last)
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -109,16 +110,34 @@ def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _digests(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]:
-    for rows, texts in text_batches(batches):
+    """One span for each distinct digest of a batch, with how often it was `seen` there.
+
+    Those seen twice are verified already. They travel on merged into ranges, under a key of their own.
+    """
+    for rows, texts in text_batches(batches, _VERIFIED_TOGETHER):
         words = Words(texts, AS_WRITTEN)
         spaced, places = words.single_spaced()
         (first, bounds), (last, _), (straight, _) = (flattened(rows[name]) for name in ("first", "last", "straight"))
         n_spans = np.where(straight, 1, last - first + 1)
         path, starts = owners(n_spans), ranges(first, n_spans)
-        ends, owner = np.where(straight[path], last[path], starts) + window, owners(np.diff(bounds))[path]
-        cuts = zip(places[words.bounds[owner] + starts].tolist(), places[words.bounds[owner] + ends].tolist())
-        digests = np.frombuffer(b"".join([xxh3_128_digest(spaced[start:end]) for start, end in cuts]), np.int64)
-        yield *rows.select(KEY).take(owner).columns, digests[::2], digests[1::2], starts, ends
+        begin = words.bounds[owners(np.diff(bounds))[path]]
+        starts, ends = begin + starts, begin + np.where(straight[path], last[path], starts) + window
+        cuts = zip(places[starts].tolist(), places[ends].tolist())
+        digests = pa.array((xxh3_128_digest(spaced[start:end]) for start, end in cuts), pa.binary(16))
+        numbered = digests.dictionary_encode()
+        which = numbered.indices.to_numpy()
+        _, witnesses, seen = np.unique(which, return_index=True, return_counts=True)
+        high, low = np.frombuffer(numbered.dictionary.buffers()[1], np.int64, 2 * len(seen)).reshape(-1, 2).T
+        yield _located(rows, words, [high, low, seen], starts[witnesses], ends[witnesses])
+        # Without their last words, ranges of two documents never touch.
+        starts, ends = merged_ranges(starts[seen[which] > 1], ends[seen[which] > 1] - 1)
+        yield _located(rows, words, [starts, ends, np.full(len(starts), 2)], starts, ends + 1)
+
+
+def _located(rows: pa.RecordBatch, words: Words, columns: Columns, starts: np.ndarray, ends: np.ndarray) -> Columns:
+    """The columns between the key of each range's document and its word numbers within that."""
+    owner = np.searchsorted(words.bounds, starts, side="right") - 1
+    return *rows.select(KEY).take(owner).columns, *columns, starts - words.bounds[owner], ends - words.bounds[owner]
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
