@@ -25,6 +25,7 @@ from xxhash import xxh3_128_digest
 from boxwatch.llm.batches import Columns, flattened, map_tasks, text_batches
 from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts, with_totals
 from boxwatch.llm.words import AS_WRITTEN, RunHashes, Words, decoded, is_first, merged_ranges, mix, owners, ranges
+from boxwatch.sources.scratch import Workspace
 
 _EDGES = f"{KEY_SCHEMA}, kmer long, context long, first int, last int"
 _SPANS = f"{KEY_SCHEMA}, high long, low long, seen int, start int, end int"
@@ -49,7 +50,8 @@ def remove_repeated_passages(
         raise ValueError("window and kmer must be at least 1")
     texts = keyed_texts(docs, id_col, text_col)
     edges = map_tasks(texts.drop("doc_id"), _EDGES, partial(_edges, window=window, k=min(kmer, window)))
-    paths = _repeated_paths(edges)
+    with Workspace(docs.sparkSession, "substring_dedup") as work:
+        paths = work.result(_repeated_paths(edges))
     # Both joins read the same shuffle of the texts.
     spans = map_tasks(join_unsorted(texts, paths, KEY), _SPANS, partial(_digests, window=window))
     cut = map_tasks(join_unsorted(texts, _verified(spans), KEY, "left"), _RESULT, _cut)
