@@ -4,8 +4,10 @@ A vector is described by its nearest pivots, in order, and entered in the invert
 few. Two vectors of one list are candidates if their descriptions share enough pivots, and candidates
 are verified by their cosine in double precision, in the first list that they share.
 
-Equal vectors enter the index once, with their number as a weight. A long list is cut into blocks, and a
-task compares two blocks. It returns link counts and a spanning forest, never the pairs themselves.
+Equal vectors enter the index once, with their number as a weight. Vectors within half the threshold's
+angle of one pivot form its ball. They all link by the triangle inequality and are counted in bulk, so a
+large group of near copies costs linear time. A long list is cut into blocks, and a task compares two
+blocks. It returns link counts and a spanning forest, never the pairs themselves.
 """
 
 import math
@@ -27,6 +29,7 @@ from boxwatch.operators.joins import lookup
 from boxwatch.sources.scratch import Workspace
 
 _SCORES_IN_MEMORY = 1 << 21
+_NO_BALL = -1
 
 
 @dataclass(frozen=True)
@@ -78,11 +81,12 @@ def near_duplicate_vectors(
         copies = rows.where(F.col("digest").isNotNull()).groupBy("digest")
         nodes = copies.agg(F.first("vector").alias("vector"), F.count("*").alias("weight"), F.min("id").alias("id"))
         nodes = work.step(nodes.withColumn("node", F.monotonically_increasing_id()))
-        describe = partial(_descriptions, pivots=_pivots(nodes, threshold, index), index=index)
+        describe = partial(_descriptions, pivots=_pivots(nodes, threshold, index), threshold=threshold, index=index)
         vector_type = nodes.schema["vector"].dataType.simpleString()
-        schema = f"node long, weight long, vector {vector_type}, pivots array<int>, lists array<long>"
+        schema = f"node long, weight long, vector {vector_type}, pivots array<int>, lists array<long>, ball int"
         described = work.step(map_tasks(nodes, schema, describe))
-        found = work.step(_links(described, work.step(_long_lists(described, index)), threshold, index))
+        in_lists = _links(described, work.step(_long_lists(described, index)), threshold, index)
+        found = work.step(in_lists.unionByName(_links_in_balls(described)))
         forest = found.select(F.col("node").alias("a"), F.col("root").alias("b"))
         placed = with_roots(nodes.drop("vector"), connected_components(forest, work))
         n_links = (F.zeroifnull("n_others") + F.col("weight") - 1).alias("n_links")
@@ -112,47 +116,77 @@ def _pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray
     """
     n_nodes, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if not n_nodes:
-        return np.ones((1, 1), np.float32)
+        return np.ones((1, 1))
     wanted = math.sqrt(n_nodes) * (8 if index.pivots_per_list == 1 else 0.5)
     size = max(1, min(math.ceil(wanted), index.max_pivot_values // width))
     sample = nodes.where(F.size("vector") == width).orderBy("digest").limit(size).select("vector").toArrow()
-    candidates, closest = _directions(sample["vector"], width).astype(np.float32), max(2 * threshold**2 - 1, 0.5)
+    candidates, closest = _directions(sample["vector"], width), np.clip(2 * threshold**2 - 1, 0.5, 0.99)
     pivots, step = [], max(1, _SCORES_IN_MEMORY // len(candidates))
     for start in range(0, len(candidates), step):
         block = candidates[start : start + step]
-        near_earlier = np.tril(block @ candidates[: start + step].T > min(closest, 0.99), start - 1)
+        near_earlier = np.tril(block @ candidates[: start + step].T > closest, start - 1)
         pivots.append(block[~near_earlier.any(axis=1)])
     return np.concatenate(pivots)
 
 
-def _descriptions(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, index: PivotIndex) -> Iterator[Columns]:
+def _descriptions(
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, threshold: float, index: PivotIndex
+) -> Iterator[Columns]:
+    """Each vector with its nearest pivots in order, the numbers of its lists, and its ball."""
     n_described, step = min(index.n_described, len(pivots)), max(1, _SCORES_IN_MEMORY // len(pivots))
+    opposites, at_half_angle = -pivots.T.astype(np.float32), math.sqrt((1 + threshold) / 2) + 1e-12
     for batch in batches:
         for rows in (batch[start : start + step] for start in range(0, len(batch), step)):
-            distances = _directions(rows["vector"], pivots.shape[1]).astype(np.float32) @ -pivots.T
+            directions = _directions(rows["vector"], pivots.shape[1])
+            distances = directions.astype(np.float32) @ opposites
             nearest = np.argpartition(distances, n_described - 1, axis=1)[:, :n_described]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1, kind="stable")
             nearest = np.take_along_axis(nearest, order, axis=1)
             posted = np.sort(nearest[:, : index.n_posted]).T
             names = combinations(posted, min(index.pivots_per_list, len(posted)))
             numbers = np.column_stack([name[0] * len(pivots) + name[-1] for name in names])
-            yield rows["node"], rows["weight"], rows["vector"], row_lists(nearest), row_lists(numbers)
+            is_close = np.vecdot(directions, pivots[nearest[:, 0]]) > at_half_angle
+            is_close &= rows["vector"].value_lengths().to_numpy() == pivots.shape[1]
+            ball = np.where(is_close, nearest[:, 0], _NO_BALL)
+            yield rows["node"], rows["weight"], rows["vector"], row_lists(nearest), row_lists(numbers), ball
+
+
+def _links_in_balls(described: DataFrame) -> DataFrame:
+    totals = [F.sum("weight").alias("total"), F.min("node").alias("root")]
+    members = with_totals(described.where(F.col("ball") != _NO_BALL), ["ball"], totals, spread_by="node")
+    return members.select("node", (F.col("total") - F.col("weight")).alias("n_others"), "root")
 
 
 def _long_lists(described: DataFrame, index: PivotIndex) -> DataFrame:
-    sizes = described.select(F.explode("lists").alias("list")).groupBy("list").count()
-    return sizes.select("list", F.ceil(F.col("count") / index.block_size).alias("n_blocks")).where("n_blocks > 1")
+    """The lists of more than one block: their `main` ball, the blocks that it fills, and those that the rest fills."""
+    shares = described.select("ball", F.explode("lists").alias("list")).groupBy("list", "ball").count()
+    main = F.max(F.when(F.col("ball") != _NO_BALL, F.struct("count", "ball")))
+    sizes = shares.groupBy("list").agg(F.sum("count").alias("n"), main.alias("main"))
+    n_main = F.zeroifnull("main.count")
+    return sizes.where(F.col("n") > index.block_size).select(
+        "list",
+        F.col("main.ball").alias("main"),
+        F.ceil(n_main / index.block_size).alias("main_blocks"),
+        F.ceil((F.col("n") - n_main) / index.block_size).alias("rest_blocks"),
+    )
 
 
 def _links(described: DataFrame, long_lists: DataFrame, threshold: float, index: PivotIndex) -> DataFrame:
-    """For each pair of blocks and each `node` linked there, the weight `n_others` of its partners and a `root`."""
+    """For each pair of blocks and each `node` linked there, the weight `n_others` of its partners and a `root`.
+
+    The main ball's blocks are numbered after the others, and never meet each other.
+    """
     postings = described.withColumn("list", F.explode("lists")).withColumn("width", F.size("vector"))
+    in_main, n_rest, n_main = F.col("ball") == F.col("main"), F.col("rest_blocks"), F.col("main_blocks")
+    block = F.when(in_main, n_rest + F.pmod(F.xxhash64("node"), n_main)).otherwise(F.pmod(F.xxhash64("node"), n_rest))
+    n_met = F.when(in_main, n_rest).otherwise(n_rest + n_main)
     tiles = (
         lookup(postings, long_lists, ["list"], "left")
-        .fillna(1, "n_blocks")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+        .fillna({"rest_blocks": 1, "main_blocks": 0})
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.when(n_met > 0, F.sequence(F.lit(0).cast("long"), n_met - 1))))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("main", "main_blocks", "rest_blocks", "other")
     )
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -163,11 +197,12 @@ def _links(described: DataFrame, long_lists: DataFrame, threshold: float, index:
 
 def _compare_blocks(tile: pa.Table, threshold: float, index: PivotIndex) -> list[np.ndarray]:
     this_list, width, low, high = (tile[name][0].as_py() for name in ("list", "width", "low", "high"))
-    nodes, weights, blocks = (tile[name].to_numpy() for name in ("node", "weight", "block"))
+    nodes, weights, blocks, balls = (tile[name].to_numpy() for name in ("node", "weight", "block", "ball"))
     described, listed = (flattened(tile[name])[0].reshape(len(nodes), -1) for name in ("pivots", "lists"))
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     candidate = _n_shared(described, left, right) >= min(index.min_shared, described.shape[1])
     candidate &= _n_shared(np.where(listed < this_list, listed, -1), left, right) == 0
+    candidate &= (balls[left, None] != balls[right]) | (balls[right] == _NO_BALL)
     if low == high:
         candidate = np.triu(candidate, 1)
     rows, columns = candidate.any(axis=1), candidate.any(axis=0)

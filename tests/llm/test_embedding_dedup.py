@@ -41,6 +41,12 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, index):
     assert not any(row.n_links for row in found[2000:4000])
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    noisy = F.array([F.lit(float(axis % 3)) + F.randn(axis) / 50 for axis in range(16)])
+    found = near_duplicate_vectors(spark.range(100_000).select(F.col("id").alias("vec_id"), noisy.alias("embedding")))
+    assert bag(found.groupBy("n_links", "component_id").count()) == bag([(99_999, 0, 100_000)])
+
+
 def test_odd_vectors_link_with_nothing_and_odd_ids_are_carried(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (None, [1e300, 2e300]), (None, [-1.0, 0.0])]
