@@ -1,86 +1,40 @@
-"""Exact counts of 64-bit keys over all texts of a corpus, such as hashed words or numbered n-grams.
+"""Exact counts of 64-bit keys over all texts of a corpus, such as hashed words or numbered n-grams."""
 
-A text yields hundreds of keys, and a Spark row for each would cost far more than finding them. So each
-task counts its own keys in arrays, and the counts are shuffled as compressed parcels, one per bucket.
-"""
-
-from collections.abc import Callable, Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from boxwatch.llm.batches import Columns, map_tasks, text_batches
+from boxwatch.llm.parcels import Exchange, Records, joined, opened, shipments
 from boxwatch.llm.words import is_first, mix
 
-_KEYS_IN_MEMORY = 1 << 21
-
-Counts = tuple[np.ndarray, np.ndarray]
-
 
 def count_keys(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], least: int = 1) -> DataFrame:
     """Each `key` that `keys_of` yields at least `least` times for the column `text`, with its count `n`.
 
-    A task holds the distinct keys of one bucket. There are at least as many buckets as the texts have
-    partitions, so these are on average no more than the keys of one such partition.
+    Counts are added up before every shuffle, and a task holds the distinct keys of one bucket. There are at
+    least as many buckets as the texts have partitions, so these are no more than one such partition yields.
     """
     n_buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
-    pack = partial(_parcels, keys_of=keys_of, n_buckets=n_buckets)
-    parcels = map_tasks(texts.select("text"), "bucket int, size long, counts binary", pack)
-    return map_tasks(parcels.repartitionById(n_buckets, "bucket"), "key long, n long", partial(_totals, least=least))
-
-
-def _parcels(batches: Iterator[pa.RecordBatch], keys_of: Callable, n_buckets: int) -> Iterator[Columns]:
-    for found in _bundles((keys_of(texts) for _, texts in text_batches(batches)), _KEYS_IN_MEMORY):
-        keys, counts = np.unique(found, return_counts=True)
-        buckets = (mix(keys.view(np.uint64)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
-        order = np.argsort(buckets, kind="stable")
-        starts = np.flatnonzero(is_first(buckets[order]))
-        parts = np.split(order, starts)[1:]
-        yield buckets[order[starts]], list(map(len, parts)), [_packed(keys[part], counts[part]) for part in parts]
 
+    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for _, batch in text_batches(batches):
+            yield np.unique(keys_of(batch), return_counts=True)
 
-def _totals(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[Columns]:
-    held, n_held, room = [], 0, _KEYS_IN_MEMORY // 2
-    for batch in batches:
-        for size, parcel in zip(batch["size"].to_pylist(), batch["counts"]):
-            held.append(_unpacked(parcel.as_buffer(), size))
-            n_held += size
-            if n_held > room:
-                held = [_added(held)]
-                n_held = len(held[0][0])
-                room = max(room, 2 * n_held)
-    if held:
-        keys, counts = _added(held)
+    def totals(parcels: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        keys = counts = np.empty(0, np.int64)
+        for shipment in shipments(opened(parcels)):
+            keys, counts = _added(*joined([(keys, counts), shipment]))
         yield keys[counts >= least], counts[counts >= least]
 
+    exchange = Exchange(n_buckets, lambda keys: mix(keys.view(np.uint64)) % np.uint64(n_buckets), _added)
+    parcels = exchange.parcels(texts.select("text"), counts_of)
+    return map_tasks(parcels.repartitionById(n_buckets, "bucket"), "key long, n long", totals)
 
-def _bundles(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
-    held = []
-    for array in arrays:
-        held.append(array)
-        if sum(map(len, held)) >= size:
-            yield np.concatenate(held)
-            held = []
-    if held:
-        yield np.concatenate(held)
 
-
-def _added(parts: list[Counts]) -> Counts:
-    keys, counts = (np.concatenate(column) for column in zip(*parts))
+def _added(keys: np.ndarray, counts: np.ndarray) -> Records:
     order = np.argsort(keys, kind="stable")
     starts = np.flatnonzero(is_first(keys[order]))
     return keys[order[starts]], np.add.reduceat(counts[order], starts)
-
-
-def _packed(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    """Sorted keys are stored as their steps. Laid out byte plane by byte plane, the leading zeros vanish."""
-    planes = np.stack([np.diff(keys, prepend=0), counts], axis=1).view(np.uint8).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpacked(parcel: pa.Buffer, size: int) -> Counts:
-    planes = np.frombuffer(pa.decompress(parcel, 16 * size, "zstd"), np.uint8).reshape(16, size)
-    steps, counts = planes.T.copy().view(np.int64).T
-    return steps.cumsum(), counts.copy()

@@ -1,0 +1,93 @@
+"""Shuffling very many small records as compressed parcels.
+
+A text yields hundreds of hashes, and a Spark row for each would cost far more than finding them. So a task
+gathers a shipment of about a million records, combines what it can, and sends one row to each bucket.
+With very many buckets such parcels would be nearly empty. The records then travel in several shuffles,
+each of which divides them more finely, so that they take a few bytes each at any size of the corpus.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from boxwatch.llm.batches import Columns, map_tasks
+from boxwatch.llm.words import is_first
+
+_PARCELS = "bucket int, size long, records binary"
+_RECORDS_PER_SHIPMENT = 1 << 20
+_PARCELS_PER_SHIPMENT = 1 << 12
+
+# An array of 64-bit keys and one of their values.
+Records = tuple[np.ndarray, np.ndarray]
+Source = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
+
+
+@dataclass(frozen=True)
+class Exchange:
+    """Takes each record to the bucket below `n_buckets` that `bucket_of` gives for its key.
+
+    `combine` is applied to every shipment, and so must accept its own results.
+    """
+
+    n_buckets: int
+    bucket_of: Callable[[np.ndarray], np.ndarray]
+    combine: Callable[[np.ndarray, np.ndarray], Records]
+
+    def parcels(self, rows: DataFrame, source: Source) -> DataFrame:
+        """The records that `source` makes of each task's rows, in parcels to be grouped by their `bucket`."""
+        width = 1
+        while width * _PARCELS_PER_SHIPMENT < self.n_buckets:
+            width *= _PARCELS_PER_SHIPMENT
+        parcels = map_tasks(rows, _PARCELS, partial(self._ship, source=source, width=width))
+        while width := width // _PARCELS_PER_SHIPMENT:
+            gathered = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            parcels = map_tasks(gathered, _PARCELS, partial(self._ship, source=opened, width=width))
+        return parcels
+
+    def _ship(self, batches: Iterator[pa.RecordBatch], source: Source, width: int) -> Iterator[Columns]:
+        """One parcel of each shipment for every `width` buckets."""
+        for shipment in shipments(source(batches)):
+            keys, values = self.combine(*shipment)
+            buckets = (self.bucket_of(keys) // width).astype(np.min_scalar_type(self.n_buckets // width))
+            order = np.argsort(buckets, kind="stable")
+            starts = np.flatnonzero(is_first(buckets[order]))
+            parts = np.split(order, starts)[1:]
+            yield buckets[order[starts]], list(map(len, parts)), [_packed(keys[part], values[part]) for part in parts]
+
+
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
+    """The records of each parcel."""
+    for batch in batches:
+        for size, packed in zip(batch["size"].to_pylist(), batch["records"]):
+            planes = np.frombuffer(pa.decompress(packed.as_buffer(), 16 * size, "zstd"), np.uint8).reshape(16, size)
+            folded = planes.T.copy().view(np.uint64).T
+            keys, values = ((folded >> 1) ^ -(folded & 1)).view(np.int64)
+            yield keys.cumsum(), values.cumsum()
+
+
+def shipments(parts: Iterable[Records]) -> Iterator[Records]:
+    """The same records in fewer, larger arrays."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += len(part[0])
+        if size >= _RECORDS_PER_SHIPMENT:
+            yield joined(held)
+            held, size = [], 0
+    if size:
+        yield joined(held)
+
+
+def joined(parts: Iterable[Records]) -> Records:
+    keys, values = zip(*parts)
+    return np.concatenate(keys), np.concatenate(values)
+
+
+def _packed(keys: np.ndarray, values: np.ndarray) -> bytes:
+    """Numbers are stored as steps, with the sign in the lowest bit. Byte plane by byte plane, their zeros vanish."""
+    steps = np.diff(np.stack([keys, values], axis=1), axis=0, prepend=0)
+    return pa.compress(((steps << 1) ^ (steps >> 63)).view(np.uint8).T.tobytes(), "zstd", asbytes=True)

@@ -2,18 +2,17 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, map_tasks, text_batches
+from boxwatch.llm.batches import text_batches
+from boxwatch.llm.parcels import Exchange, Records, joined, opened
 from boxwatch.llm.words import LOWER_CASE, RunHashes, Words, is_first, mix, offsets, ranges, tally
 
 _SHINGLES_PER_BUCKET = 1 << 20
-_SHINGLES_PER_SHIPMENT = 1 << 20
 _FEWEST_BUCKETS = 128
 
 # The fingerprint that stands for any shingle already known to be repeated.
@@ -41,49 +40,34 @@ def count_shared(texts: DataFrame, n: int, n_shingles: int) -> DataFrame:
     fingerprints can only make a unique shingle look shared, which happens about once in 4,000 times.
     """
     n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
-    pack = partial(_parcels, n=n, n_buckets=n_buckets)
-    parcels = map_tasks(texts.select("doc", "text"), "bucket int, prints binary, docs binary", pack)
-    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "doc long, n_shared long")
-    return counts.groupBy("doc").agg(F.sum("n_shared").alias("n_shared"))
 
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        """A key has the bucket in its upper half and the fingerprint in its lower."""
+        for rows, batch in text_batches(batches):
+            hashes, bounds = shingle_sets(batch, n)
+            keys = (hashes >> 32) * np.uint64(n_buckets) >> 32 << 32 | hashes.astype(np.uint32)
+            yield keys.view(np.int64), np.repeat(rows["doc"].to_numpy(), np.diff(bounds))
 
-def _parcels(batches: Iterator[pa.RecordBatch], n: int, n_buckets: int) -> Iterator[Columns]:
-    shingles, docs = [], []
-    for rows, texts in text_batches(batches):
-        hashes, bounds = shingle_sets(texts, n)
-        shingles.append(hashes)
-        docs.append(np.repeat(rows["doc"].to_numpy(), np.diff(bounds)))
-        if sum(map(len, shingles)) >= _SHINGLES_PER_SHIPMENT:
-            yield _shipment(np.concatenate(shingles), np.concatenate(docs), n_buckets)
-            shingles, docs = [], []
-    if shingles:
-        yield _shipment(np.concatenate(shingles), np.concatenate(docs), n_buckets)
+    parcels = Exchange(n_buckets, lambda keys: keys >> 32, _salted).parcels(texts.select("doc", "text"), postings)
+    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "doc long, n_shared long")
+    return counts.groupBy("doc").agg(F.sum("n_shared").alias("n_shared"))
 
 
-def _shipment(shingles: np.ndarray, docs: np.ndarray, n_buckets: int) -> Columns:
-    """One parcel for each bucket.
+def _salted(keys: np.ndarray, docs: np.ndarray) -> Records:
+    """Two copies of a shingle are enough to tell its bucket that it is repeated.
 
-    Two copies of a shingle are enough to tell its bucket that it is repeated. Any further ones go to
-    their document's bucket instead, so that a passage which many documents share overloads none.
+    Any further ones go to a bucket that their document picks, so that no widely shared passage overloads one.
     """
-    order = np.argsort(shingles)
-    in_order = shingles[order]
-    surplus = order[2:][in_order[2:] == in_order[:-2]]
-    shingles[surplus] = mix(docs[surplus].view(np.uint64)) << 32 | _REPEATED
-    buckets = ((shingles >> 32) * np.uint64(n_buckets) >> 32).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    buckets, prints, docs = buckets[order], shingles.astype(np.uint32)[order], docs[order]
-    starts = np.flatnonzero(is_first(buckets))
-    parts = [slice(start, end) for start, end in zip(starts, [*starts[1:], None])]
-    steps = [pa.compress(np.diff(docs[part], prepend=0).tobytes(), "zstd", asbytes=True) for part in parts]
-    return buckets[starts], [prints[part].tobytes() for part in parts], steps
+    order = np.argsort(keys)
+    in_order = keys[order]
+    surplus, distinct = order[2:][in_order[2:] == in_order[:-2]], in_order[is_first(in_order)]
+    keys[surplus] = distinct[mix(docs[surplus].view(np.uint64)) % np.uint64(len(distinct))] >> 32 << 32 | _REPEATED
+    return keys, docs
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
-    prints = [np.frombuffer(packed, np.uint32) for packed in parcels["prints"].to_pylist()]
-    steps = [pa.decompress(packed, 8 * len(own), "zstd") for packed, own in zip(parcels["docs"].to_pylist(), prints)]
-    docs = np.concatenate([np.frombuffer(own, np.int64).cumsum() for own in steps])
-    numbered = np.sort(np.concatenate(prints).astype(np.uint64) << 32 | np.arange(len(docs), dtype=np.uint64))
+    keys, docs = joined(opened(parcels.to_batches()))
+    numbered = np.sort(keys << 32 | np.arange(len(keys)))
     first = is_first(numbered >> 32)
     alone = first & np.append(first[1:], True) & (numbered >> 32 != _REPEATED)
     sharing, counts = np.unique(docs[numbered[~alone].astype(np.uint32)], return_counts=True)

@@ -4,13 +4,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boxwatch.llm import components, counting
+from boxwatch.llm import components, counting, parcels
+from boxwatch.llm.rows import keyed_texts
+from boxwatch.llm.shingles import count_shared
 from boxwatch.llm.words import LOWER_CASE, Words
 from boxwatch.sources.scratch import Workspace
-from tests.llm.corpus import bag, documents, smallest_reachable, split
+from tests.llm.corpus import bag, documents, prose, smallest_reachable, split
 
 
 @settings(max_examples=200, deadline=None, database=None)
@@ -23,8 +26,24 @@ def test_hashes_are_equal_just_for_equal_words(texts):
     assert len(set(expected)) == len(set(words.hashes())) == len(set(zip(expected, words.hashes())))
 
 
-def test_counts_add_up_across_parcels(spark, monkeypatch):
-    monkeypatch.setattr(counting, "_KEYS_IN_MEMORY", 8)
+@pytest.fixture
+def in_several_shuffles(monkeypatch):
+    monkeypatch.setattr(parcels, "_RECORDS_PER_SHIPMENT", 8)
+    monkeypatch.setattr(parcels, "_PARCELS_PER_SHIPMENT", 6)
+
+
+@pytest.mark.usefixtures("in_several_shuffles")
+def test_shared_shingles_are_counted_even_if_all_documents_have_them(spark):
+    rng = random.Random(1)
+    sets = {doc: {"everywhere", *prose(rng, 40)} for doc in range(-30, 30)}
+    texts = keyed_texts(documents(spark, [(doc, " ".join(own)) for doc, own in sets.items()]), "doc_id", "text")
+    counts = Counter(word for own in sets.values() for word in own)
+    expected = [(doc, sum(counts[word] > 1 for word in own)) for doc, own in sets.items()]
+    assert bag(count_shared(texts, 1, counts.total())) == bag(expected)
+
+
+@pytest.mark.usefixtures("in_several_shuffles")
+def test_counts_add_up_across_parcels(spark):
     rng = random.Random(0)
     numbers = [rng.choices([-(2**63), 2**63 - 1, *range(-200, 200)], k=30) for _ in range(50)]
     docs = documents(spark, enumerate(" ".join(map(str, own)) for own in numbers))
