@@ -8,6 +8,7 @@ deleted. Each table must have one writer at a time.
 
 import re
 from collections.abc import Callable
+from datetime import date
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -162,6 +163,10 @@ class KeyedTable:
         """The current rows of at least the dates in a one-column DataFrame, and of the days around them."""
         return self.read().where(near_dates(F.col(self._partition_by), dates, days_around))
 
+    def read_from(self, first: date | None) -> DataFrame:
+        """The current rows without a date, and those dated from `first` on, if that is given."""
+        return self.read().where(F.col(self._partition_by).isNull() | (F.col(self._partition_by) >= first))
+
     def upsert(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Insert or update rows with distinct keys, once per name. Those with a true `withdrawn` are removed."""
         if len(batches := self._versions.live_batches()) >= max(3, self._max_batches):

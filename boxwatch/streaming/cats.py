@@ -87,8 +87,7 @@ class LiveSilences(_LiveOnWeights):
         # No silence fits into one period of its least length, so a period's first and last reading suffice.
         periods = rows.groupBy("cat_id", period_number("ts", self._seconds))
         with cached(periods.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))) as sightings:
-            earliest = sightings.agg(F.min(utc_date("first"))).first()[0]
-            stored = self._silences.read().where(F.col("ended_on").isNull() | (F.col("ended_on") >= earliest))
+            stored = self._silences.read_from(sightings.agg(F.min(utc_date("first"))).first()[0])
             touched = stored.join(sightings, "cat_id", "left_semi")
             self._silences.replace(touched, self._split(touched, sightings), name)
 

@@ -23,7 +23,7 @@ _ACCOUNT_DAY = ["account_id", "day"]
 _CAT_DAY = ["cat_id", "day"]
 _BOX_SCHEMA = "account_id bigint, device_id bigint"
 _MARKS = f"{_BOX_SCHEMA}, ts timestamp, is_start boolean, is_end boolean, value double, day date"
-_DAYS = f"{_BOX_SCHEMA}, day date, has_start boolean, arrived_with string"
+_DAYS = f"{_BOX_SCHEMA}, day date, has_start boolean, next_start date"
 _VISITS = f"{_BOX_SCHEMA}, start_time timestamp, end_time timestamp, weight double, duration_s bigint, day date"
 _ALERTS = f"{_BOX_SCHEMA}, start_time timestamp, cat_id bigint, duration_s bigint, z_score double, day date"
 
@@ -33,14 +33,15 @@ class LiveVisits(LiveTable):
 
     A late entry marker splits a session however old, so all marks are kept, partitioned by day. A
     small index of each box's days tells which days a micro-batch can have changed and which are
-    needed to rebuild them. Only those are read.
+    needed to rebuild them. Only those are read. The index is filed by the next day with a start, as
+    no mark from after that day can change anything before it.
     """
 
     def __init__(self, tables: Tables, home: str, markers: Markers = Markers()):
         super().__init__(tables, home)
         self._markers = markers
         self._marks = AppendTable(self._spark, f"{home}/marks", _MARKS, "day")
-        self._days = AppendTable(self._spark, f"{home}/days", _DAYS)
+        self._days = KeyedTable(self._spark, f"{home}/days", _DAYS, [*_BOX_DAY, "next_start"], "next_start")
         self._visits = KeyedTable(self._spark, f"{home}/visits", _VISITS, [*_BOX_DAY, "start_time"], "day")
 
     def read(self) -> DataFrame:
@@ -58,12 +59,16 @@ class LiveVisits(LiveTable):
     def _revise_visits(self, rows: DataFrame, name: str) -> DataFrame:
         """Store the marks, and return the visits that were written or withdrawn because of them."""
         arrived = self._marks.append(rows.withColumn("day", utc_date("ts")), name)
-        days = arrived.groupBy(*_BOX_DAY).agg(F.max("is_start").alias("has_start"), F.lit(name).alias("arrived_with"))
-        touched_boxes = self._days.append(days, name).select(BOX)
+        days = arrived.select(*_BOX_DAY, F.col("is_start").alias("has_start"), F.lit(True).alias("touched"))
         if self._marks.names() == {name}:
+            self._days.upsert(_indexed(days), name)
             return self._store(_dated_sessions(arrived, HotKeys(arrived, BOX)), name)
-        index = self._days.read().join(touched_boxes, BOX, "left_semi")
-        with cached(_days_to_rebuild(index, name)) as needed:
+        boxes = days.groupBy(*BOX).agg(F.min("day").alias("earliest"))
+        stored = self._days.read_from(days.agg(F.min("day")).first()[0]).join(boxes, BOX)
+        open_days = stored.where(F.coalesce("next_start", "earliest") >= F.col("earliest"))
+        with cached(_indexed(days.unionByName(open_days, allowMissingColumns=True))) as index:
+            self._days.replace(open_days, index, name)
+            needed = index.where("needed").select(*_BOX_DAY, "stale")
             earlier = self._marks.read(without=name).where(near_dates(F.col("day"), needed.select("day")))
             marks = arrived.unionByName(lookup(earlier, needed, _BOX_DAY, "left_semi"))
             rebuilt = _dated_sessions(marks, HotKeys(arrived.unionByName(earlier), BOX))
@@ -132,8 +137,8 @@ def _dated_sessions(marks: DataFrame, hot_boxes: HotKeys) -> DataFrame:
     return sessions.sessionize(marks, BOX, hot_boxes).withColumn("day", utc_date("start_time"))
 
 
-def _days_to_rebuild(index: DataFrame, batch_name: str) -> DataFrame:
-    """The days of each box whose marks are needed now; `stale` ones have sessions that may have changed.
+def _indexed(days: DataFrame) -> DataFrame:
+    """Each day of a box with its `next_start`, whether its sessions are `stale`, and whether its marks are `needed`.
 
     The sessions that start on one day reach as far as the next day with a start. They are stale if
     the batch touched any day of that stretch, and rebuilding them takes the whole stretch.
@@ -145,10 +150,9 @@ def _days_to_rebuild(index: DataFrame, batch_name: str) -> DataFrame:
     earlier_days = Window.partitionBy(*BOX).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
     continues_stale = F.last(F.when(has_start, F.col("stale")), ignorenulls=True).over(earlier_days)
     return (
-        index.groupBy(*_BOX_DAY)
-        .agg(F.max(has_start).alias("has_start"), F.max(F.col("arrived_with") == batch_name).alias("touched"))
-        .withColumn("stale", has_start & (next_touched <= F.coalesce(next_start, next_touched)).eqNullSafe(True))
-        .withColumn("continues_stale", continues_stale)
-        .where(F.col("stale") | F.col("continues_stale"))
-        .select(*_BOX_DAY, "stale")
+        days.groupBy(*_BOX_DAY)
+        .agg(F.max(has_start).alias("has_start"), F.max("touched").alias("touched"))
+        .withColumn("next_start", next_start)
+        .withColumn("stale", has_start & (next_touched <= F.coalesce("next_start", next_touched)).eqNullSafe(True))
+        .withColumn("needed", F.col("stale") | continues_stale)
     )
