@@ -152,13 +152,18 @@ def _nearest(home, centre, owner, weight, reach: int) -> np.ndarray:
 
 
 def _last_holding(home, low, high, owner, weight) -> np.ndarray:
-    """For each of the sorted weights, the last band of its account that holds it, or -1."""
+    """For each of the sorted weights, the last band of its account that holds it, or -1.
+
+    A band is noted on two runs of 2^k weights that cover it, and each run hands its winner down to its halves.
+    """
     line = _position(owner, weight)
     first = np.searchsorted(line, _position(home, low), side="left")
-    held = np.searchsorted(line, _position(home, high), side="right") - first
-    band = np.repeat(np.arange(len(home)), held)
+    end = np.searchsorted(line, _position(home, high), side="right")
     winner = np.full(len(weight), -1)
-    np.maximum.at(winner, np.arange(len(band)) + (first + held - np.cumsum(held))[band], band)
+    for run in 2 ** np.arange(int(np.max(end - first, initial=0)).bit_length())[::-1]:
+        winner[run:] = np.maximum(winner[run:], winner[:-run])
+        band = np.flatnonzero((end - first) // run == 1)
+        np.maximum.at(winner, np.append(first[band], end[band] - run), np.tile(band, 2))
     return winner
 
 

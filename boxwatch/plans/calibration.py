@@ -19,8 +19,9 @@ from boxwatch.plans.periods import PERIOD_START, RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
 from boxwatch.sources.tables import Tables
 
-# Up to this many pounds, a double holds a weight exactly to the millionth.
-_HEAVIEST = 1e9
+# Up to this many pounds, a double holds a weight exactly to the millionth. A configured weight or range beyond
+# a quarter of it is refused, so that the readings beyond it lie in no band.
+_LARGEST_EXACT = 8e9
 
 
 def iterative_weight_cleaning(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,7 +36,7 @@ def recalibrate_bands(spark: SparkSession, data_dir: str, reach: float = 2.0, ma
     """Correct the configured weights by k-means over each account's readings, and say by how much."""
     tables = Tables(spark, data_dir)
     cats = tables.cats.where(F.col("avg_weight").isNotNull())
-    accounts = _contenders(cats, max_rounds, centre=_in_millionths("avg_weight")).join(
+    accounts = _contenders(cats, max_rounds, centre=_configured("avg_weight")).join(
         _tally_lists(_exact_weights(tables.activity_log), "account_id"), "account_id"
     )
     recentred = fits.recentred(F.col("cats"), F.col("tallies"), round(reach * MILLION), max_rounds)
@@ -53,11 +54,11 @@ def track_weight_bands(
     """Let each band follow its cat from date to date, so that a growing or wasting cat stays in it."""
     tables, n_days = Tables(spark, data_dir), (last - first).days + 1
     cats = tables.cats.where(F.col("avg_weight").isNotNull() & F.col("weight_range").isNotNull())
-    banded = usable_bands(cats).withColumn("weight_range", F.least("weight_range", F.lit(_HEAVIEST)))
+    banded = usable_bands(cats)
     dated = _exact_weights(tables.activity_log.where(on_dates("ts", first, last)))
     tallies = _tally_lists(dated.withColumn("day", F.datediff(utc_date("ts"), F.lit(first))), "account_id", "day")
     moved = (
-        _contenders(banded, n_days, centre=_in_millionths("avg_weight"), reach=_in_millionths("weight_range"))
+        _contenders(banded, n_days, centre=_configured("avg_weight"), reach=_configured("weight_range"))
         .join(tallies, "account_id")
         .select(F.inline(fits.tracked(F.col("cats"), F.col("tallies"), n_days)))
         .withColumn("band_date", F.date_add(F.lit(first), F.col("day").cast("int")))
@@ -86,7 +87,12 @@ def robust_weight_trend(
 
 
 def _in_millionths(pounds: str) -> Column:
-    return F.when(F.abs(pounds) <= _HEAVIEST, F.rint(F.col(pounds) * MILLION).cast("long"))
+    return F.when(F.abs(pounds) <= _LARGEST_EXACT, F.rint(F.col(pounds) * MILLION).cast("long"))
+
+
+def _configured(pounds: str) -> Column:
+    refusal = F.raise_error(F.format_string(f"the {pounds} of cat %s is too large to compute with", "cat_id"))
+    return F.when(~F.isnan(pounds) & (F.abs(pounds) > _LARGEST_EXACT / 4), refusal).otherwise(_in_millionths(pounds))
 
 
 def _exact_weights(entries: DataFrame) -> DataFrame:

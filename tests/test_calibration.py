@@ -143,3 +143,11 @@ def test_a_cat_too_large_for_one_task_gets_as_good_a_line(spark):
     for (_, _, slope, intercept, loss), (x, y) in zip(rows(lines), samples, strict=True):
         assert loss == pytest.approx(huber_loss(x, y, slope, intercept))
         assert loss <= least_huber_loss(x, y) * 1.001
+
+
+def test_an_absurd_reading_is_harmless_but_an_absurd_band_is_refused(spark, fleet):
+    log = [weight(at(0), 10.5), weight(at(0), "9" * 30)]
+    recalibrated = calibration.recalibrate_bands(spark, fleet(activity_log=log, cats=[cat(1)]))
+    assert rows(recalibrated, "centre", "n_readings") == [(10.5, 1)]
+    with pytest.raises(Exception, match="weight_range of cat 1 is too large"):
+        calibration.track_weight_bands(spark, fleet(activity_log=log, cats=[cat(1, reach=1e30)])).collect()
