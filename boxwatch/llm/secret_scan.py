@@ -33,11 +33,11 @@ PATTERNS = (
 
 _KEY_NAMES = "pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|(?:api|access|private|secret)[_-]?key"
 # A variable, a template's blank or a call stands for a secret and is none.
-_REFERENCE = re.compile(r"\$\w+$|\$[{(]|\{\{|<.*>$|%\w+%$|%\(|[A-Za-z_][A-Za-z_.]*[(\[]")
+_STAND_IN = re.compile(r"\$\w+$|\$[{(]|\{\{|<.*>$|%\w+%$|%\(|[A-Za-z_][A-Za-z_.]*[(\[]")
 
 
 def _is_literal(match: re.Match) -> bool:
-    return not _REFERENCE.match(match["value"])
+    return not _STAND_IN.match(match["value"])
 
 
 # The places where a credential stands: after its name, in a URL, and in an authorisation header.
