@@ -11,7 +11,7 @@ from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
 _HOURS = range(24)
-_CATS_PER_TASK = 250_000
+_CATS_PER_TASK = 20_000
 
 
 def habit_clusters(spark: SparkSession, data_dir: str, n_clusters: int = 4, min_readings: int = 20) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
 from boxwatch.functions.clock import DAY, each_date, period_start, utc_date
+from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 
 _HALF_SUMS = ("past_total", "past_n", "current_total", "current_n")
@@ -62,7 +63,7 @@ def with_tallied_spread(tallies: DataFrame, keys: list[str], value: str, n: Colu
 def with_spread(readings: DataFrame, keys: list[str], value: Column) -> DataFrame:
     """Add the `mean` and sample `deviation` of the key's values to single readings, however many."""
     spreads = readings.groupBy(*keys).agg(F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation"))
-    return lookup(readings, spreads, keys)
+    return lookup(readings, spreads, keys, hot_keys=HotKeys(readings, keys))
 
 
 def is_typical(value: str, multiplier: Column | float) -> Column:

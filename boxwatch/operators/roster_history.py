@@ -61,7 +61,8 @@ def _by_lists(rows: DataFrame, versions: DataFrame) -> DataFrame:
     listed = F.collect_list(F.struct(*_WINNER, "low", "high", "valid_from", "valid_until"))
     lists = usable_bands(versions).groupBy("account_id").agg(F.sort_array(listed, asc=False).alias("versions"))
     winner = F.inline(F.slice(F.filter("versions", applies), 1, 1))
-    return lookup(rows, lists, ["account_id"]).select(*rows.columns, winner).select(*rows.columns, *_WINNER)
+    with_lists = lookup(rows, lists, ["account_id"], hot_keys=HotKeys(rows, ["account_id"]))
+    return with_lists.select(*rows.columns, winner).select(*rows.columns, *_WINNER)
 
 
 def _by_segment_tree(rows: DataFrame, versions: DataFrame) -> DataFrame:

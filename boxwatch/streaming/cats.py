@@ -28,9 +28,14 @@ _DROPS = "cat_id bigint, alert_date date, past_average double, current_average d
 
 
 class _LiveOnWeights(LiveTable):
+    """Weights are given to cats in each micro-batch, not in the stream, so that hot accounts can be found and split."""
+
     def is_relevant(self) -> Column:
         return is_text(WEIGHT)
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("account_id", "ts", "action_kind", "action")
+
 
 class LiveSpikes(_LiveOnWeights):
     """The current count of every window in which a cat was weighed too often.
@@ -47,18 +52,16 @@ class LiveSpikes(_LiveOnWeights):
     def read(self) -> DataFrame:
         return self._windows.read().where(F.col("activity_count") > self._settings.spike_visit_threshold).drop("day")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        readings = cat_readings(stream, self._tables.cats)
-        return readings.withColumn("window", F.window("ts", self._settings.spike_window)).select(
+    def absorb(self, rows: DataFrame, name: str) -> None:
+        readings = cat_readings(rows, self._tables.cats)
+        counts = readings.withColumn("window", F.window("ts", self._settings.spike_window)).select(
             "cat_id",
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             F.lit(1).alias("activity_count"),
             utc_date("window.start").alias("day"),
         )
-
-    def absorb(self, rows: DataFrame, name: str) -> None:
-        self._windows.merge(rows, _added_up, name)
+        self._windows.merge(counts, _added_up, name)
 
 
 class LiveSilences(_LiveOnWeights):
@@ -79,13 +82,10 @@ class LiveSilences(_LiveOnWeights):
     def read(self) -> DataFrame:
         return self._silences.read().where(self._is_long(F.coalesce("seen_again_at", self._end))).drop("ended_on")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        watched = stream.where((F.col("ts") > self._start) & (F.col("ts") < self._end))
-        return cat_readings(watched, self._tables.cats).select("cat_id", "ts")
-
     def absorb(self, rows: DataFrame, name: str) -> None:
+        watched = rows.where((F.col("ts") > self._start) & (F.col("ts") < self._end))
         # No silence fits into one period of its least length, so a period's first and last reading suffice.
-        periods = rows.groupBy("cat_id", period_number("ts", self._seconds))
+        periods = cat_readings(watched, self._tables.cats).groupBy("cat_id", period_number("ts", self._seconds))
         with cached(periods.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))) as sightings:
             stored = self._silences.read_from(sightings.agg(F.min(utc_date("first"))).first()[0])
             touched = stored.join(sightings, "cat_id", "left_semi")
@@ -137,12 +137,9 @@ class LiveWeightDrops(_LiveOnWeights):
     def read(self) -> DataFrame:
         return self._drops.read()
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return cat_readings(stream, self._tables.cats).select("cat_id", "ts", "weight")
-
     def absorb(self, rows: DataFrame, name: str) -> None:
         days = self._policy.longest_lookback
-        arrived = self._tallies.append(lookback.weight_tallies(rows), name)
+        arrived = self._tallies.append(lookback.weight_tallies(cat_readings(rows, self._tables.cats)), name)
         touched = lookback.for_alert_dates(arrived.select("cat_id", "day").distinct(), days)
         stale = touched.groupBy("cat_id").agg(F.collect_set("alert_date").alias("stale"))
         is_stale = F.array_contains("stale", F.col("alert_date"))
