@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.llm.batches import Columns, flattened, map_tasks, row_lists
 from boxwatch.llm.components import connected_components, stars, with_roots
-from boxwatch.llm.rows import with_totals
+from boxwatch.llm.rows import lot, may_be_drawn, with_totals
 from boxwatch.llm.words import owners, ranges
 from boxwatch.operators.joins import lookup
 from boxwatch.sources.scratch import Workspace
@@ -110,16 +110,18 @@ def _is_usable(vector: Column) -> Column:
 
 
 def _pivots(nodes: DataFrame, threshold: float, index: PivotIndex) -> np.ndarray:
-    """A sample of the vectors that grows with the root of their number, thinned so that no two are close.
+    """A sample of the vectors of the commonest width, thinned so that no two are close.
 
     Otherwise a large group of near copies would supply many pivots, and its members would disagree on them.
     """
-    n_nodes, width = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
+    widths = nodes.groupBy(F.size("vector").alias("width")).count()
+    width, n_nodes = widths.orderBy(F.desc("count"), "width").first() or (1, 0)
     if not n_nodes:
         return np.ones((1, 1))
     wanted = math.sqrt(n_nodes) * (8 if index.pivots_per_list == 1 else 0.5)
     size = max(1, min(math.ceil(wanted), index.max_pivot_values // width))
-    sample = nodes.where(F.size("vector") == width).orderBy("digest").limit(size).select("vector").toArrow()
+    drawn = nodes.where((F.size("vector") == width) & may_be_drawn("digest", size, n_nodes))
+    sample = drawn.orderBy(lot("digest")).limit(size).select("vector").toArrow()
     candidates, closest = _directions(sample["vector"], width), np.clip(2 * threshold**2 - 1, 0.5, 0.99)
     pivots, step = [], max(1, _SCORES_IN_MEMORY // len(candidates))
     for start in range(0, len(candidates), step):

@@ -60,6 +60,16 @@ def with_totals(
     return join_unsorted(salted, per_salt, [*keys, "salt"]).drop("salt", "salts")
 
 
+def lot(column: str) -> Column:
+    """A number from 0 to 1 that looks random, and depends only on the column."""
+    return F.shiftrightunsigned(F.xxhash64(column), 12) / 2**52
+
+
+def may_be_drawn(column: str, size: int, n_rows: Column | int) -> Column:
+    """Whether a row's lot could be among the `size` lowest, so that few others reach the task that picks them."""
+    return lot(column) * n_rows < 2 * size + 100
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, size: int, id_col: str, text_col: str, balanced: bool = False
 ) -> DataFrame:
@@ -77,9 +87,9 @@ def labelled_sample(
         .agg(F.max("label").alias("label"), F.max("present").alias("present"))
         .dropna()
     )
-    lot = F.shiftrightunsigned(F.xxhash64("doc_id"), 12).cast("double") * (F.col("n_labelled") if balanced else 1)
     sizes = labelled.groupBy("label").agg(F.count("*").alias("n_labelled"))
-    chosen = labelled.join(sizes, "label").orderBy(lot, "doc_id").limit(size)
+    drawn = labelled.join(sizes, "label").where(may_be_drawn("doc_id", size, F.col("n_labelled")))
+    chosen = drawn.orderBy(lot("doc_id") * (F.col("n_labelled") if balanced else 1), "doc_id").limit(size)
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("text")))
     sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("place", place)
     return sample.where(F.col("place") == 1).select("doc_id", "label", "n_labelled", "text")

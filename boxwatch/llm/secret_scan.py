@@ -16,6 +16,7 @@ from boxwatch.llm.guess_cost import Guesser
 from boxwatch.llm.patterns import Pattern, matches, uncovered
 from boxwatch.llm.rows import text_of
 from boxwatch.llm.words import NO_PUNCTUATION, Words
+from boxwatch.sources.scratch import Workspace
 
 SPANS_SCHEMA = """array<struct<
     kind: string, start: int, end: int, value_start: int, log10_guesses: double, by_pattern: boolean>>"""
@@ -59,8 +60,11 @@ def corpus_guesser(docs: DataFrame, n_words: int = 30_000, text_col: str = "text
     def hashes(texts: list[bytes]) -> np.ndarray:
         return Words(texts, NO_PUNCTUATION).hashes().view(np.int64)
 
-    counts = count_keys(docs.select(text_of(text_col).alias("text")), hashes, least=5)
-    return Guesser(counts.orderBy(F.desc("n"), "key").limit(n_words).toArrow()["key"].to_pylist())
+    with Workspace(docs.sparkSession, "dictionary") as work:
+        counts = work.step(count_keys(docs.select(text_of(text_col).alias("text")), hashes, least=5))
+        # At most a million words reach the task that ranks them.
+        common = counts.where(F.col("n") >= (counts.agg(F.sum("n")).first()[0] or 0) / 1e6)
+        return Guesser(common.orderBy(F.desc("n"), "key").limit(n_words).toArrow()["key"].to_pylist())
 
 
 def find_secrets(
