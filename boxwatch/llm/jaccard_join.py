@@ -26,9 +26,9 @@ from boxwatch.llm.shingles import count_shared, shingle_sets
 from boxwatch.operators.joins import lookup
 from boxwatch.sources.scratch import Workspace
 
-# Further leaders are tried while the join would match each prefix entry more often than this.
+# Further leaders are tried while the join would exceed both of these, and as long as they halve it.
 _MATCHES_PER_ENTRY = 2
-_MATCHES_PER_SALT = 100_000
+_MATCHES_PER_SALT = 200_000
 _SUFFIX_PARTS = 64
 
 
@@ -135,8 +135,8 @@ def _rare_first_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity,
 class _PrefixJoin:
     """Links between `sets`, found through their prefixes.
 
-    A prefix entry is a `gram` of a `node`, with the number of its grams `left` from that one on. The
-    smaller set of a pair must have their first common gram even earlier; such entries are `indexed`.
+    A prefix entry is a `gram` of a `node` in the group `root`, with the number of grams `left` from that one on.
+    The smaller set of a pair must have their first common gram even earlier; such entries are `indexed`.
     """
 
     def __init__(self, sets: DataFrame, similarity: Similarity, work: Workspace):
@@ -146,7 +146,7 @@ class _PrefixJoin:
         self._verdicts: DataFrame | None = None
 
     def components(self) -> DataFrame:
-        entries, matches_before = self._prefixes(), float("inf")
+        entries, matches_before = self._prefixes().withColumn("root", F.col("node")), float("inf")
         while True:
             followers, pairs = self._against_leaders(entries)
             components = self._verify(pairs)
@@ -154,9 +154,9 @@ class _PrefixJoin:
             n_entries, matches = entries.agg(F.count("*"), F.sum(F.col("matches") / F.col("n"))).first()
             if not n_entries:
                 return components
-            if matches <= _MATCHES_PER_ENTRY * n_entries or matches > matches_before / 2:
+            if matches <= max(_MATCHES_PER_ENTRY * n_entries, _MATCHES_PER_SALT) or matches > matches_before / 2:
                 return self._verify(self._across_groups(entries))
-            entries, matches_before = entries.select("gram", "node", "size", "left", "indexed"), matches
+            entries, matches_before = entries.select("gram", "node", "root", "size", "left", "indexed"), matches
 
     def _prefixes(self) -> DataFrame:
         size, shared = F.col("size"), F.size("grams").cast("long")
@@ -169,11 +169,11 @@ class _PrefixJoin:
 
     def _against_leaders(self, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Pair each gram's most typical set with all its others. Returns those others' entries and the pairs."""
-        typical = F.struct((F.col("left") / F.col("size")).alias("share"), "node", "size", "left")
+        typical = F.struct((F.col("left") / F.col("size")).alias("share"), "node", "size", "left", "root")
         leader = F.max(F.when(F.col("indexed"), typical)).alias("other")
         led = with_totals(entries, ["gram"], [leader], spread_by="node")
         followers = self._work.step(led.where(F.col("node") != F.col("other.node")))
-        return followers.drop("other"), followers.where(self._may_link())
+        return followers.drop("other", "root"), followers.where(self._may_link())
 
     def _unsettled(self, entries: DataFrame) -> DataFrame:
         """The entries that could still link two groups, with their gram's size, matches and `main` group."""
@@ -206,13 +206,14 @@ class _PrefixJoin:
         probes = entries.select("gram", sides, salt, "node", "size", "left", "root")
         is_larger = F.struct("size", "node") > F.struct("other.size", "other.node")
         matches = probes.join(index, ["gram", "side", "salt"])
-        return matches.where((F.col("root") != F.col("other.root")) & is_larger & self._may_link())
+        return matches.where(is_larger & self._may_link())
 
     def _may_link(self) -> Column:
-        """The length filter and the positional filter, between an entry and an `other` of the same gram."""
+        """Whether an entry and an `other` of its gram are in two groups and pass the length and positional filter."""
         sizes = F.col("size"), F.col("other.size")
         alike_in_length = self._similarity.covers(F.least(*sizes), F.greatest(*sizes))
-        return alike_in_length & self._similarity.suffices(F.least("left", "other.left"), *sizes)
+        enough_left = self._similarity.suffices(F.least("left", "other.left"), *sizes)
+        return (F.col("root") != F.col("other.root")) & alike_in_length & enough_left
 
     def _verify(self, matches: DataFrame) -> DataFrame:
         """Verify each pair that has no verdict yet, and return the components under all links so far."""
