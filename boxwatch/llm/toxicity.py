@@ -3,24 +3,28 @@
 One weight vector gives each text a position, and ordered thresholds cut that scale into grades:
 P(grade > k) = sigmoid(position - threshold[k]). A feature is the square root of a word's share of its
 text, so a text is judged alike at any length. An L1 penalty leaves weights on few words only.
+
+The examples' features stay in Spark, which finds the words whose weights most want to leave zero. Only
+the columns of those words are fetched and fitted, and the new errors then point to further words.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, flattened, lists, row_lists, with_text_results
+from boxwatch.llm.batches import Columns, lists, row_lists, with_text_results
 from boxwatch.llm.optimizing import minimize, sigmoid
 from boxwatch.llm.rows import labelled_sample
-from boxwatch.llm.words import NO_PUNCTUATION, Numbering, Words, owners, sums, tally
+from boxwatch.llm.words import NO_PUNCTUATION, Numbering, Words, sums, tally
+from boxwatch.sources.scratch import Workspace
 
 _RESULTS = "severity double, toxic_probability double, grade_probabilities array<double>"
 
-# The fit looks at so many more words in each pass: those whose weights most want to leave zero.
-_WORDS_PER_PASS = 300
-_MOST_PASSES = 12
+_WORDS_PER_PASS = 600
+_MOST_PASSES = 3
 _FEWEST_EXAMPLES_PER_WORD = 2
 
 
@@ -73,44 +77,66 @@ def fit_toxicity(
     """
     sample = labelled_sample(docs, labels, grade_col, max_examples, id_col, text_col, balanced=True)
     counted = with_text_results(sample, "text", "words array<long>, shares array<float>", _word_shares)
-    examples = counted.drop("text").toArrow().sort_by("doc_id")
-    grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
-    if len(grades) < 2:
-        only = grades if len(grades) else np.zeros(1)
-        return ToxicityModel(only, np.empty(0), Numbering(np.empty(0, np.int64)), np.empty(0))
-    (hashes, bounds), (shares, _) = flattened(examples["words"]), flattened(examples["shares"])
-    stands_for = examples["n_labelled"].to_numpy() / np.bincount(levels)[levels]
-    del examples
-    words, n_examples = np.unique(hashes, return_counts=True)
-    words = words[n_examples >= _FEWEST_EXAMPLES_PER_WORD]
-    columns = Numbering(words).of(hashes).astype(np.int32)
-    known = columns >= 0
-    rows = owners(np.diff(bounds))[known]
-    features = _Features(rows, columns[known], np.sqrt(shares[known]), len(levels), len(words))
-    thresholds, weights = _fit(features, _Grades(levels, stands_for / stands_for.mean()), sparsity)
-    return ToxicityModel(grades, thresholds, Numbering(words[weights != 0]), weights[weights != 0])
+    with Workspace(docs.sparkSession, "toxicity") as work:
+        examples = work.step(counted.drop("text"))
+        graded = examples.select("doc_id", "label", "n_labelled").toArrow().sort_by("doc_id")
+        grades, levels = np.unique(graded["label"].to_numpy(), return_inverse=True)
+        if len(grades) < 2:
+            only = grades if len(grades) else np.zeros(1)
+            return ToxicityModel(only, np.empty(0), Numbering(np.empty(0, np.int64)), np.empty(0))
+        stands_for = graded["n_labelled"].to_numpy() / np.bincount(levels)[levels]
+        features = _Features(examples, graded["doc_id"])
+        thresholds, weights = _fit(features, _Grades(levels, stands_for / stands_for.mean()), sparsity)
+    return ToxicityModel(grades, thresholds, Numbering(features.words[weights != 0]), weights[weights != 0])
 
 
-@dataclass(frozen=True)
 class _Features:
-    """A sparse matrix with a row for each example and a column for each word."""
+    """A sparse matrix with a row for each of the `doc_ids`, and a column for each of the `words` fetched so far.
+
+    A column's penalty is in proportion to its entry in `lengths`: its own length, with a floor against rare words.
+    """
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
-    n_rows: int
-    n_columns: int
+    def __init__(self, examples: DataFrame, doc_ids: pa.ChunkedArray):
+        entries = examples.select("doc_id", F.inline(F.arrays_zip("words", "shares")).alias("word", "share"))
+        self._entries = entries.withColumn("value", F.sqrt("share"))
+        self._doc_ids = doc_ids
+        self.words = self._rows = self._columns = np.empty(0, np.int64)
+        self.lengths = self._values = np.empty(0)
+
+    def fetch(self, errors: np.ndarray, least_pull: float) -> int:
+        """Add the columns that correlate most with the rows' errors, if by enough, and return their number."""
+        by_row = self._entries.sparkSession.createDataFrame(pa.table({"doc_id": self._doc_ids, "error": errors}))
+        length = F.sqrt(F.sum("share") + 0.1)
+        # Partial sums arrive in any order. Rounding keeps that out of the model.
+        pull = F.round(F.abs(F.sum(F.col("value") * F.col("error"))) / length, 6)
+        strongest = (
+            self._entries.join(F.broadcast(by_row), "doc_id")
+            .groupBy("word")
+            .agg(F.count("*").alias("n"), F.round(length, 6).alias("length"), pull.alias("pull"))
+            .where((F.col("n") >= _FEWEST_EXAMPLES_PER_WORD) & (F.col("pull") > least_pull))
+            .orderBy(F.desc("pull"), "word")
+            .limit(_WORDS_PER_PASS)
+            .toArrow()
+        )
+        new = strongest.filter(~np.isin(strongest["word"].to_numpy(), self.words))
+        if len(new):
+            self._add(new)
+        return len(new)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
+        return np.bincount(self._rows, self._values * weights[self._columns], len(self._doc_ids))
 
     def transposed_times(self, errors: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, self.values * errors[self.rows], self.n_columns)
+        return np.bincount(self._columns, self._values * errors[self._rows], len(self.words))
 
-    def only(self, wanted: np.ndarray) -> "_Features":
-        kept = wanted[self.columns]
-        columns = (np.cumsum(wanted) - 1)[self.columns[kept]]
-        return _Features(self.rows[kept], columns, self.values[kept], self.n_rows, int(wanted.sum()))
+    def _add(self, new: pa.Table) -> None:
+        wanted = F.broadcast(self._entries.sparkSession.createDataFrame(new))
+        entries = self._entries.join(wanted, "word", "left_semi").drop("share").toArrow()
+        entries = entries.sort_by([("doc_id", "ascending"), ("word", "ascending")])
+        self.words, self.lengths = np.append(self.words, new["word"]), np.append(self.lengths, new["length"])
+        self._rows = np.append(self._rows, Numbering(self._doc_ids.to_numpy()).of(entries["doc_id"].to_numpy()))
+        self._columns = np.append(self._columns, Numbering(self.words).of(entries["word"].to_numpy()))
+        self._values = np.append(self._values, entries["value"])
 
 
 @dataclass(frozen=True)
@@ -130,33 +156,24 @@ class _Grades:
 
 
 def _fit(features: _Features, grades: _Grades, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds and weights of least penalised loss, found on a growing set of active words.
-
-    A word's penalty is in proportion to the length of its column, with a floor against rare words.
-    """
-    lengths = np.sqrt(np.bincount(features.columns, features.values**2, features.n_columns) + 0.1)
-    at_most = np.cumsum(np.bincount(grades.levels, grades.importance))[:-1] / features.n_rows
-    thresholds, weights = np.log(at_most / (1 - at_most)), np.zeros(features.n_columns)
-    errors = grades.loss(np.zeros(features.n_rows), thresholds)[1]
-    penalty = sparsity * errors.std()
+    """The thresholds and weights of least penalised loss, on a growing set of words."""
+    at_most = np.cumsum(np.bincount(grades.levels, grades.importance))[:-1] / len(grades.levels)
+    thresholds, weights = np.log(at_most / (1 - at_most)), np.empty(0)
+    errors = grades.loss(features.times(weights), thresholds)[1]
+    penalty = sparsity * float(errors.std())
     for _ in range(_MOST_PASSES):
-        active = weights != 0
-        pull = np.where(active, 0, np.abs(features.transposed_times(errors)) / lengths)
-        entering = np.argsort(-pull, kind="stable")[: min(_WORDS_PER_PASS, np.count_nonzero(pull > 1.02 * penalty))]
-        if not len(entering):
+        if not (n_new := features.fetch(errors, least_pull=1.05 * penalty)):
             break
-        active[entering] = True
-        chosen = features.only(active)
-        thresholds, weights[active] = _refit(chosen, lengths[active], grades, thresholds, weights[active], penalty)
-        errors = grades.loss(chosen.times(weights[active]), thresholds)[1]
+        thresholds, weights = _refit(features, grades, thresholds, np.pad(weights, (0, n_new)), penalty)
+        errors = grades.loss(features.times(weights), thresholds)[1]
     return thresholds, weights
 
 
 def _refit(
-    features: _Features, lengths: np.ndarray, grades: _Grades, thresholds: np.ndarray, weights: np.ndarray, l1: float
+    features: _Features, grades: _Grades, thresholds: np.ndarray, weights: np.ndarray, l1: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Thresholds are varied as the first and the logarithms of the gaps, which keeps them in order."""
-    n_thresholds = len(thresholds)
+    n_thresholds, lengths = len(thresholds), features.lengths
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.cumsum([point[0], *np.exp(point[1:n_thresholds])]), point[n_thresholds:] / lengths
