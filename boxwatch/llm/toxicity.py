@@ -15,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, lists, row_lists, with_text_results
+from boxwatch.llm.batches import Columns, flattened, lists, row_lists, with_text_results
 from boxwatch.llm.optimizing import minimize, sigmoid
 from boxwatch.llm.rows import labelled_sample
-from boxwatch.llm.words import NO_PUNCTUATION, Numbering, Words, sums, tally
+from boxwatch.llm.words import NO_PUNCTUATION, Numbering, Words, owners, sums, tally
 from boxwatch.sources.scratch import Workspace
 
 _RESULTS = "severity double, toxic_probability double, grade_probabilities array<double>"
@@ -91,26 +91,26 @@ def fit_toxicity(
 
 
 class _Features:
-    """A sparse matrix with a row for each of the `doc_ids`, and a column for each of the `words` fetched so far.
+    """A sparse matrix with a row for each of the sorted `doc_ids`, and a column for each of the `words` fetched.
 
     A column's penalty is in proportion to its entry in `lengths`: its own length, with a floor against rare words.
     """
 
     def __init__(self, examples: DataFrame, doc_ids: pa.ChunkedArray):
-        entries = examples.select("doc_id", F.inline(F.arrays_zip("words", "shares")).alias("word", "share"))
-        self._entries = entries.withColumn("value", F.sqrt("share"))
+        self._examples = examples.select("doc_id", F.arrays_zip("words", "shares").alias("entries"))
         self._doc_ids = doc_ids
         self.words = self._rows = self._columns = np.empty(0, np.int64)
         self.lengths = self._values = np.empty(0)
 
     def fetch(self, errors: np.ndarray, least_pull: float) -> int:
         """Add the columns that correlate most with the rows' errors, if by enough, and return their number."""
-        by_row = self._entries.sparkSession.createDataFrame(pa.table({"doc_id": self._doc_ids, "error": errors}))
+        by_row = self._examples.sparkSession.createDataFrame(pa.table({"doc_id": self._doc_ids, "error": errors}))
         length = F.sqrt(F.sum("share") + 0.1)
         # Partial sums arrive in any order. Rounding keeps that out of the model.
-        pull = F.round(F.abs(F.sum(F.col("value") * F.col("error"))) / length, 6)
+        pull = F.round(F.abs(F.sum(F.sqrt("share") * F.col("error"))) / length, 6)
         strongest = (
-            self._entries.join(F.broadcast(by_row), "doc_id")
+            self._examples.join(F.broadcast(by_row), "doc_id")
+            .select("error", F.inline("entries").alias("word", "share"))
             .groupBy("word")
             .agg(F.count("*").alias("n"), F.round(length, 6).alias("length"), pull.alias("pull"))
             .where((F.col("n") >= _FEWEST_EXAMPLES_PER_WORD) & (F.col("pull") > least_pull))
@@ -130,13 +130,14 @@ class _Features:
         return np.bincount(self._columns, self._values * errors[self._rows], len(self.words))
 
     def _add(self, new: pa.Table) -> None:
-        wanted = F.broadcast(self._entries.sparkSession.createDataFrame(new))
-        entries = self._entries.join(wanted, "word", "left_semi").drop("share").toArrow()
-        entries = entries.sort_by([("doc_id", "ascending"), ("word", "ascending")])
+        wanted = F.expr(f"filter(entries, entry -> entry.words IN ({', '.join(map(str, new['word'].to_pylist()))}))")
+        fetched = self._examples.withColumn("entries", wanted).select("doc_id", "entries.words", "entries.shares")
+        table = fetched.toArrow().sort_by("doc_id")
+        (words, bounds), (shares, _) = flattened(table["words"]), flattened(table["shares"])
         self.words, self.lengths = np.append(self.words, new["word"]), np.append(self.lengths, new["length"])
-        self._rows = np.append(self._rows, Numbering(self._doc_ids.to_numpy()).of(entries["doc_id"].to_numpy()))
-        self._columns = np.append(self._columns, Numbering(self.words).of(entries["word"].to_numpy()))
-        self._values = np.append(self._values, entries["value"])
+        self._rows = np.append(self._rows, owners(np.diff(bounds)))
+        self._columns = np.append(self._columns, Numbering(self.words).of(words))
+        self._values = np.append(self._values, np.sqrt(shares, dtype=float))
 
 
 @dataclass(frozen=True)
