@@ -1,85 +1,81 @@
 """A language model for scoring documents: a probabilistic suffix tree over words (Ron et al., 1996).
 
-The root is the add-one distribution of all training words, which stays a distributed table. A node
-below it is a context of up to `max_depth` words. Contexts grow one word per pass over the corpus, from
-those that reach a least probability, and are retained if a likelihood-ratio test tells their next words
-from those of the context one word shorter. A word is scored in the longest retained context before it.
-
-The least probability `min_share` bounds the tree by 1 / `min_share` entries for each depth, whatever
-the size of the corpus, so the tree can be broadcast. Words are identified by 64-bit hashes.
+The root is the add-one distribution of all training words. A node below it is a context of up to
+`max_depth` words, with an entry for each word that follows it five times or more, in a corpus of any size.
+Contexts grow one word per pass over the corpus, and are retained if a likelihood-ratio test tells their
+next words from those of the context one word shorter. A word is scored in the longest retained context
+before it.
+
+The tree is counted, tested and smoothed as distributed tables. It ends as one gain for each run of words,
+and a text gains over the root the sum for all its runs. The most frequent runs are broadcast and the others
+joined, with the same result. Words and runs are identified by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwatch.llm.batches import Columns, map_tasks, text_batches
 from boxwatch.llm.counting import count_keys
 from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts, text_of
-from boxwatch.llm.words import LOWER_CASE, Numbering, Words, offsets, owners, sums, tally
+from boxwatch.llm.words import LOWER_CASE, Numbering, Words, mix, offsets, owners, sums, tally
 from boxwatch.sources.scratch import Workspace
 
 # The token that ends a text. It also stands for the start, as the context of the first word.
 _END = 0
 _FEWEST_OCCURRENCES = 5
 
+# These two bound what is broadcast. They decide how many rows are shuffled, and never what the tree holds.
+_BROADCAST_RUNS = 1 << 20
+_SIEVE_SLOTS = 1 << 21
 
-@dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, each numbered as an entry of the level above.
-
-    An entry is a frequent pair of a context and a next symbol. Gains are log10 factors on the probability
-    under the next shorter context, and are 0 for a context that is not retained. All gains end with a 0
-    for what the tree does not hold.
-    """
-
-    entries: Numbering
-    entry_gains: np.ndarray
-    backoff_gains: np.ndarray
-    retained: np.ndarray
+_SIEVE_SHIFTS = (0, 6, 12)
 
 
-@dataclass(frozen=True)
-class _Counts:
-    """The entries of one length as counted: their `context`, their `suffix` one level up, and their number."""
+class _Sieve:
+    """A Bloom filter that passes every `key` of a table, and the more other keys the fuller it is."""
 
-    entries: Numbering
-    context: np.ndarray
-    suffix: np.ndarray
-    n: np.ndarray
+    def __init__(self, table: DataFrame):
+        self.n_keys = table.count()
+        self._slots = np.zeros(min(1 << (self.n_keys // 4).bit_length(), _SIEVE_SLOTS), np.int64)
+        slot = F.shiftright("key", 32).bitwiseAND(len(self._slots) - 1).alias("slot")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _SIEVE_SHIFTS))
+        filled = table.groupBy(slot).agg(F.bit_or(bits).alias("bits")).toArrow()
+        self._slots[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
 
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        slots, found = self._slots[keys >> 32 & len(self._slots) - 1], 1
+        for shift in _SIEVE_SHIFTS:
+            found &= slots >> (keys >> shift & 63)
+        return found.astype(bool)
 
-class _Walk:
-    """The tokens of a batch as one stream that begins with an end, with their places in the tree."""
 
-    def __init__(self, texts: list[bytes], symbols: Numbering):
-        self.tokens, self.bounds = _tokens(texts)
-        self.symbols = symbols.of(np.append(np.int64(_END), self.tokens))
-        self._n_symbols, self._entries, self._depth = len(symbols), self.symbols, 0
+@dataclass(frozen=True)
+class _Common:
+    """What each task knows of the tree: the most frequent `runs` with their values, and a `sieve` of all runs.
 
-    def candidates(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's context of the next length, and the places and keys of its possible entries.
+    The values end with a 0 for the other runs.
+    """
 
-        Only a run whose beginning and whose end are frequent can be frequent itself.
-        """
-        contexts = self._entries[:-1].copy()
-        if self._depth:
-            contexts[self.bounds[:-1]] = -1
-        places = np.flatnonzero((contexts >= 0) & (self._entries[1:] >= 0))
-        return contexts, places, contexts[places] * self._n_symbols + self.symbols[places + 1]
+    depth: int
+    sieve: _Sieve
+    runs: Numbering
+    logs: np.ndarray
+    gains: np.ndarray
 
-    def descend(self, entries: Numbering) -> tuple[np.ndarray, np.ndarray]:
-        """Go one level down, and return each token's context and entry there, or -1."""
-        contexts, places, keys = self.candidates()
-        self._entries, self._depth = np.full(len(self.symbols), -1), self._depth + 1
-        self._entries[places + 1] = entries.of(keys)
-        return contexts, self._entries[1:]
+    def find(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of tokens, the keys of all runs that the tree may hold, and their bounds by text."""
+        tokens, bounds = _tokens(texts)
+        levels = [(keys, whole & self.sieve.passes(keys)) for keys, whole in _runs(tokens, bounds, self.depth)]
+        keys, passed = (np.stack(part, axis=1)[1:].ravel() for part in zip(*levels))
+        places = np.flatnonzero(passed)
+        return np.diff(bounds), keys[places], np.searchsorted(places, bounds * len(levels))
 
 
 @dataclass(frozen=True)
@@ -87,20 +83,20 @@ class SuffixTreeModel:
     """A fitted model.
 
     Attributes:
-        vocabulary: every training token as `key`, with its count `n`.
+        runs: every training token, and every longer run that has a `gain`, as `key` with its count `n`.
+            `log` is log10(n + 1) for a token, and 0 for a longer run.
         n_tokens, n_distinct: the numbers of all and of distinct training tokens.
     """
 
-    vocabulary: DataFrame
+    runs: DataFrame
     n_tokens: int
     n_distinct: int
-    symbols: Numbering
-    symbol_counts: np.ndarray
-    levels: list[_Level]
+    common: _Common
+    n_retained: tuple[int, ...]
 
     def n_contexts(self) -> list[int]:
         """The number of retained contexts of each length from 1."""
-        return [int(level.retained.sum()) for level in self.levels]
+        return list(self.n_retained)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Each row's id, `n_tokens`, `n_known`, and log10 probability at the root (`base_score`) and in the tree.
@@ -110,37 +106,34 @@ class SuffixTreeModel:
         more word of the vocabulary. Repeated rows and null ids are scored like any, other columns ignored.
         """
         texts = keyed_texts(docs, id_col, text_col)
-        in_tree = partial(_tree_scores, symbols=self.symbols, counts=self.symbol_counts, levels=self.levels)
-        schema = f"doc_id long, {KEY_SCHEMA}, n_tokens long, n_common long, common_logs double, gain double"
-        rare = map_tasks(texts, f"{KEY_SCHEMA}, key long, times long", partial(_rare_words, symbols=self.symbols))
-        rare = join_unsorted(rare, self.vocabulary, ["key"], "left").groupBy(KEY)
-        # Decimal sums don't depend on their order.
-        logs = (F.col("times") * F.log10(F.zeroifnull("n") + 1)).cast("decimal(18, 9)")
+        schema = f"doc_id long, {KEY_SCHEMA}, n_tokens long, n_left long, n_common long, logs double, gains double"
+        common = map_tasks(texts, schema, partial(_common_scores, common=self.common))
+        rare = map_tasks(texts, f"{KEY_SCHEMA}, key long, times long", partial(_rare_runs, common=self.common))
+        # Both sides are shuffled right before the join, which lets Spark split a run that many texts have.
+        rare = join_unsorted(rare, self.runs, ["key"], "left").groupBy(KEY)
         rare = rare.agg(
             F.sum("times").alias("n_rare"),
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("n_seen"),
-            F.sum(logs).cast("double").alias("rare_logs"),
+            F.sum(F.when(F.col("log") > 0, F.col("times")).otherwise(0)).alias("n_seen"),
+            _steady_sum("times * log", "decimal(18, 9)").alias("rare_logs"),
+            _steady_sum("times * gain", "decimal(18, 9)").alias("rare_gains"),
         )
         # Rows with the same id and text have been summed together.
-        copies = F.expr("n_rare div nullif(n_tokens - n_common, 0)")
-        logs = F.col("common_logs") + F.zeroifnull(F.col("rare_logs") / copies)
+        copies = F.expr("n_rare div nullif(n_left, 0)")
+        logs = F.col("logs") + F.zeroifnull(F.col("rare_logs") / copies)
         base = logs - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-        return map_tasks(texts, schema, in_tree).join(rare, KEY, "left").select(
+        score = base + F.col("gains") + F.zeroifnull(F.col("rare_gains") / copies)
+        return common.join(rare, KEY, "left").select(
             F.col("doc_id").alias(id_col),
             "n_tokens",
             (F.col("n_common") + F.zeroifnull(F.col("n_seen") / copies).cast("long")).alias("n_known"),
             base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
-            F.pow(10.0, -(base + F.col("gain")) / F.col("n_tokens")).alias("perplexity"),
+            score.alias("score"),
+            F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )
 
 
 def fit_suffix_tree(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 1e-6,
-    prior_weight: float = 20.0,
-    text_col: str = "text",
+    docs: DataFrame, max_depth: int = 3, *, prior_weight: float = 20.0, text_col: str = "text"
 ) -> SuffixTreeModel:
     """Count over all the texts and fit the tree.
 
@@ -148,59 +141,101 @@ def fit_suffix_tree(
     too rare after it share what is left in the suffix's proportions. Repeated rows count each time.
     Without any text the model has no words, and gives every text the probability 1.
     """
-    if max_depth < 0 or not 0 < min_share <= 1 or prior_weight <= 0:
-        raise ValueError("max_depth must not be negative, min_share in (0, 1] and prior_weight above 0")
+    if max_depth < 0 or prior_weight <= 0:
+        raise ValueError("max_depth must not be negative, and prior_weight must be above 0")
     texts = docs.select(text_of(text_col).alias("text"))
     with Workspace(docs.sparkSession, "suffix_tree") as work:
-        vocabulary = work.result(count_keys(texts, lambda batch: _tokens(batch)[0]))
+        vocabulary = work.step(count_keys(texts, lambda batch: _tokens(batch)[0]))
         n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-        least = max(_FEWEST_OCCURRENCES, math.ceil(min_share * n_tokens))
-        words, counts = _in_order(vocabulary.where(F.col("n") >= least))
-        symbols, counted = Numbering(words), []
-        while len(counted) < max_depth and len(counted[-1].n if counted else words):
-            runs = partial(_candidate_keys, symbols=symbols, above=[level.entries for level in counted])
-            keys, n = _in_order(work.step(count_keys(texts, runs, least)))
-            context, symbol = np.divmod(keys, len(symbols))
-            suffix = counted[-1].entries.of(counted[-1].suffix[context] * len(symbols) + symbol) if counted else symbol
-            counted.append(_Counts(Numbering(keys), context, suffix, n))
-    root = (counts + 1) / (n_tokens + n_distinct + 1)
-    levels = _smoothed(counted, _retained(counted, counts, n_tokens), counts, root, prior_weight)
-    return SuffixTreeModel(vocabulary, n_tokens, n_distinct, symbols, counts, levels)
-
-
-def _retained(counted: list[_Counts], symbol_counts: np.ndarray, n_tokens: int) -> list[np.ndarray]:
-    """Which contexts of each length diverge from their suffix, or are the suffix of one that does.
+        above = vocabulary.where(F.col("n") >= _FEWEST_OCCURRENCES).withColumn("total", F.lit(n_tokens).cast("long"))
+        levels = []
+        while len(levels) < max_depth and (frequent := _Sieve(above)).n_keys:
+            counted = work.step(_counted(texts, len(levels), frequent))
+            levels.append(above := work.step(_linked(counted, above)))
+        retained = _retained(levels, n_tokens, work)
+        root = vocabulary.select("key", ((F.col("n") + 1) / (n_tokens + n_distinct + 1)).alias("own"))
+        parts = [vocabulary.selectExpr("key", "n", "log10(n + 1) AS log", "0D AS gain")]
+        parts += _gains(levels, retained, root, prior_weight, work)
+        by_run = reduce(DataFrame.unionByName, parts).groupBy("key")
+        runs = work.result(by_run.agg(F.max("n").alias("n"), F.max("log").alias("log"), F.sum("gain").alias("gain")))
+        n_retained = tuple(contexts.count() for contexts in retained)
+    return SuffixTreeModel(runs, n_tokens, n_distinct, _most_common(runs, len(levels)), n_retained)
+
+
+def _counted(texts: DataFrame, depth: int, frequent: _Sieve) -> DataFrame:
+    """The entries below those of `depth`: each run's `key` and count `n`, its `context` and its `suffix`.
+
+    The context is the run without its last token, and the suffix the run without its first.
+    """
+    pairs = map_tasks(texts, "context long, suffix long", partial(_candidates, depth=depth, frequent=frequent))
+    counts = pairs.groupBy("context", "suffix").agg(F.count("*").alias("n")).where(F.col("n") >= _FEWEST_OCCURRENCES)
+    return map_tasks(counts, "key long, context long, suffix long, n long", _with_keys)
+
+
+def _linked(counted: DataFrame, above: DataFrame) -> DataFrame:
+    """Add the count of each entry's context as `total`, and the counts and the `shorter` context of its suffix."""
+    shorter = "context" if "context" in above.columns else "bigint(NULL)"
+    suffixes = above.selectExpr("key AS suffix", "n AS suffix_n", "total AS suffix_total", f"{shorter} AS shorter")
+    in_context = join_unsorted(counted, above.selectExpr("key AS context", "n AS total"), ["context"])
+    return join_unsorted(in_context, suffixes, ["suffix"])
+
+
+def _retained(levels: list[DataFrame], n_tokens: int, work: Workspace) -> list[DataFrame]:
+    """The contexts of each length that diverge from their suffix, or are the suffix of one that does.
 
     A context diverges if its count times the Kullback-Leibler divergence pays for its entries at the
     price that the Bayesian information criterion sets.
     """
-    retained, totals, shares_above = [], symbol_counts, symbol_counts / max(n_tokens, 1)
-    for level in counted:
-        per_context = partial(np.bincount, level.context, minlength=len(totals))
-        shares, expected = level.n / totals[level.context], shares_above[level.suffix]
-        rest, rest_expected = (np.maximum(1 - per_context(part), 1e-12) for part in (shares, expected))
-        divergence = per_context(shares * np.log(shares / expected)) + rest * np.log(rest / rest_expected)
-        retained.append(totals * divergence > np.maximum(per_context(), 1) * math.log(n_tokens) / 2)
-        totals, shares_above = level.n, shares
-    for depth in reversed(range(1, len(counted))):
-        retained[depth - 1][counted[depth - 1].suffix[retained[depth]]] = True
+    listed = _steady_sum("n * ln(n / total / (suffix_n / suffix_total))", "decimal(28, 12)")
+    rest = F.greatest(1 - F.sum("n") / F.max("total"), F.lit(1e-12))
+    rest_expected = F.greatest(1 - F.sum("suffix_n") / F.max("suffix_total"), F.lit(1e-12))
+    evidence = listed + F.max("total") * rest * F.log(rest / rest_expected)
+    retained = []
+    for entries in reversed(levels):
+        diverges = evidence > F.count("*") * math.log(n_tokens) / 2
+        contexts = entries.groupBy("context").agg(F.max("shorter").alias("shorter"), diverges.alias("kept"))
+        if retained:
+            needed = retained[0].selectExpr("shorter AS context", "true AS kept")
+            contexts = contexts.unionByName(needed, allowMissingColumns=True).groupBy("context")
+            contexts = contexts.agg(F.max("shorter").alias("shorter"), F.max("kept").alias("kept"))
+        retained.insert(0, work.step(contexts.where("kept").drop("kept")))
     return retained
 
 
-def _smoothed(
-    counted: list[_Counts], retained: list[np.ndarray], totals: np.ndarray, above: np.ndarray, prior_weight: float
-) -> list[_Level]:
-    levels = []
-    for level, kept in zip(counted, retained):
-        per_context = partial(np.bincount, level.context, minlength=len(totals))
-        inherited = above[level.suffix]
-        own = (level.n + prior_weight * inherited) / (totals[level.context] + prior_weight)
-        own = np.where(kept[level.context], own, inherited)
-        rest, rest_inherited = (np.maximum(1 - per_context(part), 1e-15) for part in (own, inherited))
-        gains = (np.append(np.log10(factors), 0) for factors in (own / inherited, rest / rest_inherited))
-        levels.append(_Level(level.entries, *gains, kept))
-        totals, above = level.n, own
-    return levels
+def _gains(
+    levels: list[DataFrame], retained: list[DataFrame], above: DataFrame, prior_weight: float, work: Workspace
+) -> Iterator[DataFrame]:
+    """Log10 factors on the probability under the next shorter context, for each retained context and its entries.
+
+    A context gets the factor of the words that it has no entry for, and an entry its own factor less that.
+    Along a text they thus add up to the log ratio between the longest retained contexts and the root.
+    """
+    own = (F.col("n") + prior_weight * F.col("inherited")) / (F.col("total") + prior_weight)
+    rest_inherited = F.greatest(1 - _steady_sum("inherited", "decimal(28, 26)"), F.lit(1e-15))
+    backoff = F.log10(((F.max("total") - F.sum("n")) / rest_inherited + prior_weight) / (F.max("total") + prior_weight))
+    for entries, contexts in zip(levels, retained):
+        kept = join_unsorted(entries, contexts.select("context"), ["context"])
+        kept = join_unsorted(kept, above.selectExpr("key AS suffix", "own AS inherited"), ["suffix"])
+        above = work.step(kept.select("key", "context", "n", "total", "inherited", own.alias("own")))
+        backoffs = work.step(above.groupBy("context").agg(F.max("total").alias("total"), backoff.alias("backoff")))
+        yield backoffs.selectExpr("context AS key", "total AS n", "0D AS log", "backoff AS gain")
+        smoothed = join_unsorted(above, backoffs.drop("total"), ["context"])
+        yield smoothed.selectExpr("key", "n", "0D AS log", "log10(own / inherited) - backoff AS gain")
+
+
+def _most_common(runs: DataFrame, depth: int) -> _Common:
+    """Runs are taken by whole bands of their count, so that no task has to rank them."""
+    band = F.floor(8 * F.log2("n"))
+    sizes = runs.groupBy(band.alias("band")).count().toArrow().sort_by([("band", "descending")])
+    left_out = sizes["band"].to_numpy()[sizes["count"].to_numpy().cumsum() > _BROADCAST_RUNS]
+    table = runs.where(band > int(left_out.max(initial=-1))).select("key", "log", "gain").toArrow()
+    values = (np.append(table[name].to_numpy(), 0) for name in ("log", "gain"))
+    return _Common(depth, _Sieve(runs), Numbering(table["key"].to_numpy()), *values)
+
+
+def _steady_sum(values: str, decimal: str) -> Column:
+    """Decimal sums don't depend on their order."""
+    return F.sum(F.expr(values).cast(decimal)).cast("double")
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -208,37 +243,58 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), offsets(words.counts + 1)
 
 
-def _in_order(frequent: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = frequent.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["n"].to_numpy()
+def _run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return mix(mix(~contexts.view(np.uint64)) + suffixes.view(np.uint64)).view(np.int64)
 
 
-def _candidate_keys(texts: list[bytes], symbols: Numbering, above: list[Numbering]) -> np.ndarray:
-    walk = _Walk(texts, symbols)
-    for entries in above:
-        walk.descend(entries)
-    return walk.candidates()[2]
+def _runs(tokens: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each depth from 0, the key of the run that ends at each place, and whether it lies within one text.
 
+    The places are those of the tokens as one stream that begins with an end.
+    """
+    keys = np.append(np.int64(_END), tokens)
+    whole = np.ones(len(keys), bool)
+    yield keys, whole
+    for above in range(depth):
+        keys = np.append(keys[:1], _run_keys(keys[:-1], keys[1:]))
+        whole = np.append(False, _extensible(whole, bounds, above))
+        yield keys, whole
+
+
+def _extensible(usable: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+    """Whether the runs of this depth before and at each token are both usable, and make one run of a text."""
+    both = usable[:-1] & usable[1:]
+    if depth:
+        both[bounds[:-1]] = False
+    return both
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], depth: int, frequent: _Sieve) -> Iterator[Columns]:
+    """Only a run whose context and whose suffix are frequent can be frequent itself."""
+    for _, texts in text_batches(batches):
+        tokens, bounds = _tokens(texts)
+        *_, (keys, whole) = _runs(tokens, bounds, depth)
+        places = np.flatnonzero(_extensible(whole & frequent.passes(keys), bounds, depth))
+        yield keys[places], keys[places + 1]
+
+
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        yield _run_keys(batch["context"].to_numpy(), batch["suffix"].to_numpy()), *batch.columns
 
-def _tree_scores(
-    batches: Iterator[pa.RecordBatch], symbols: Numbering, counts: np.ndarray, levels: list[_Level]
-) -> Iterator[Columns]:
-    """The gains along the path from the root add up to the log ratio in the longest retained context."""
-    logs = np.append(np.log10(counts + 1), 0)
+
+def _common_scores(batches: Iterator[pa.RecordBatch], common: _Common) -> Iterator[Columns]:
     for rows, texts in text_batches(batches):
-        walk = _Walk(texts, symbols)
-        gains = np.zeros(len(walk.tokens))
-        for level in levels:
-            contexts, entries = walk.descend(level.entries)
-            gains += np.where(entries >= 0, level.entry_gains[entries], level.backoff_gains[contexts])
-        own = walk.symbols[1:]
-        totals = (sums(values, walk.bounds) for values in (own >= 0, logs[own], gains))
-        yield *rows.select(["doc_id", *KEY]).columns, np.diff(walk.bounds), *totals
+        n_tokens, keys, bounds = common.find(texts)
+        numbers = common.runs.of(keys)
+        logs = common.logs[numbers]
+        totals = (sums(values, bounds) for values in (numbers < 0, logs > 0, logs, common.gains[numbers]))
+        yield *rows.select(["doc_id", *KEY]).columns, n_tokens, *totals
 
 
-def _rare_words(batches: Iterator[pa.RecordBatch], symbols: Numbering) -> Iterator[Columns]:
+def _rare_runs(batches: Iterator[pa.RecordBatch], common: _Common) -> Iterator[Columns]:
     for rows, texts in text_batches(batches):
-        tokens, bounds = _tokens(texts)
-        places = np.flatnonzero(symbols.of(tokens) < 0)
-        words, times, bounds = tally(tokens[places], np.searchsorted(places, bounds))
-        yield *rows.select(KEY).take(owners(np.diff(bounds))).columns, words, times
+        _, keys, bounds = common.find(texts)
+        places = np.flatnonzero(common.runs.of(keys) < 0)
+        keys, times, bounds = tally(keys[places], np.searchsorted(places, bounds))
+        yield *rows.select(KEY).take(owners(np.diff(bounds))).columns, keys, times

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from boxwatch.llm import suffix_tree_lm
 from boxwatch.llm.suffix_tree_lm import fit_suffix_tree
 from tests.llm.corpus import documents, prose, split, with_odd_rows
 
@@ -59,6 +60,28 @@ def test_scores_follow_the_smoothed_counts(spark):
     assert scores(spark, model, ["A B", None, "a new", "b a"]) == pytest.approx([math.log10(p) for p in expected])
 
 
+def test_a_rare_phrase_keeps_its_entry_beside_millions_of_other_words(spark):
+    texts = ["cup tea"] * 5 + ["bag sand"] * 5 + ["x " * 100_000] * 60
+    model = fit_suffix_tree(documents(spark, enumerate(texts)), max_depth=1)
+    root = 6 / (model.n_tokens + model.n_distinct + 1)
+    right, wrong = scores(spark, model, ["cup tea", "cup sand"])
+    assert right - wrong == pytest.approx(math.log10((5 + 20 * root) / (20 * root)))
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch):
+    docs = documents(spark, with_odd_rows(phrase_texts(random.Random(4), 200)))
+
+    def results(model):
+        return sorted((str(row.doc_id), row.n_tokens, row.n_known, row.score) for row in model.score(docs).collect())
+
+    expected = results(fit_suffix_tree(docs.where("doc_id < 150")))
+    monkeypatch.setattr(suffix_tree_lm, "_BROADCAST_RUNS", 3)
+    monkeypatch.setattr(suffix_tree_lm, "_SIEVE_SLOTS", 1)
+    model = fit_suffix_tree(docs.where("doc_id < 150"))
+    assert len(model.common.runs) <= 3 < model.runs.count()
+    assert results(model) == [(*row[:3], pytest.approx(row[3], abs=1e-7)) for row in expected]
+
+
 def test_independent_words_need_no_context(spark):
     rng = random.Random(3)
     texts = [" ".join(prose(rng, 2000, 8)) for _ in range(20)]
