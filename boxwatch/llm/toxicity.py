@@ -5,7 +5,8 @@ P(grade > k) = sigmoid(position - threshold[k]). A feature is the square root of
 text, so a text is judged alike at any length. An L1 penalty leaves weights on few words only.
 
 The examples' features stay in Spark, which finds the words whose weights most want to leave zero. Only
-the columns of those words are fetched and fitted, and the new errors then point to further words.
+the columns of those words are fetched and fitted, and the new errors then point to further words. This
+goes on until no word is left that outweighs the penalty.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,6 @@ from boxwatch.sources.scratch import Workspace
 _RESULTS = "severity double, toxic_probability double, grade_probabilities array<double>"
 
 _WORDS_PER_PASS = 600
-_MOST_PASSES = 3
 _FEWEST_EXAMPLES_PER_WORD = 2
 
 
@@ -99,30 +99,44 @@ class _Features:
     def __init__(self, examples: DataFrame, doc_ids: pa.ChunkedArray):
         self._examples = examples.select("doc_id", F.arrays_zip("words", "shares").alias("entries"))
         self._doc_ids = doc_ids
-        self.words = self._rows = self._columns = np.empty(0, np.int64)
+        self.words = self._dropped = self._rows = self._columns = np.empty(0, np.int64)
         self.lengths = self._values = np.empty(0)
 
     def fetch(self, errors: np.ndarray, least_pull: float) -> int:
-        """Add the columns that correlate most with the rows' errors, if by enough, and return their number."""
-        by_row = self._examples.sparkSession.createDataFrame(pa.table({"doc_id": self._doc_ids, "error": errors}))
+        """Add the new columns that correlate most with the rows' errors, if by enough, and return their number."""
+        spark = self._examples.sparkSession
+        by_row = spark.createDataFrame(pa.table({"doc_id": self._doc_ids, "error": errors}))
+        held = spark.createDataFrame(pa.table({"word": self.words}))
         length = F.sqrt(F.sum("share") + 0.1)
         # Partial sums arrive in any order. Rounding keeps that out of the model.
         pull = F.round(F.abs(F.sum(F.sqrt("share") * F.col("error"))) / length, 6)
-        strongest = (
+        new = (
             self._examples.join(F.broadcast(by_row), "doc_id")
             .select("error", F.inline("entries").alias("word", "share"))
             .groupBy("word")
             .agg(F.count("*").alias("n"), F.round(length, 6).alias("length"), pull.alias("pull"))
             .where((F.col("n") >= _FEWEST_EXAMPLES_PER_WORD) & (F.col("pull") > least_pull))
+            .join(F.broadcast(held), "word", "left_anti")
             .orderBy(F.desc("pull"), "word")
             .limit(_WORDS_PER_PASS)
             .toArrow()
         )
-        new = strongest.filter(~np.isin(strongest["word"].to_numpy(), self.words))
         if len(new):
             self._add(new)
         return len(new)
 
+    def drop_unused(self, weights: np.ndarray) -> np.ndarray:
+        """Free the columns without a weight, and return the weights of the others.
+
+        A dropped word can be fetched again, and then stays, so the passes cannot go round in a circle.
+        """
+        kept = (weights != 0) | np.isin(self.words, self._dropped)
+        self._dropped = np.append(self._dropped, self.words[~kept])
+        self.words, self.lengths, cells = self.words[kept], self.lengths[kept], kept[self._columns]
+        self._rows, self._values = self._rows[cells], self._values[cells]
+        self._columns = (np.cumsum(kept) - 1)[self._columns[cells]]
+        return weights[kept]
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._values * weights[self._columns], len(self._doc_ids))
 
@@ -157,15 +171,14 @@ class _Grades:
 
 
 def _fit(features: _Features, grades: _Grades, sparsity: float) -> tuple[np.ndarray, np.ndarray]:
-    """The thresholds and weights of least penalised loss, on a growing set of words."""
+    """The thresholds and weights of least penalised loss, on as many words as that takes."""
     at_most = np.cumsum(np.bincount(grades.levels, grades.importance))[:-1] / len(grades.levels)
     thresholds, weights = np.log(at_most / (1 - at_most)), np.empty(0)
     errors = grades.loss(features.times(weights), thresholds)[1]
     penalty = sparsity * float(errors.std())
-    for _ in range(_MOST_PASSES):
-        if not (n_new := features.fetch(errors, least_pull=1.05 * penalty)):
-            break
+    while n_new := features.fetch(errors, least_pull=penalty):
         thresholds, weights = _refit(features, grades, thresholds, np.pad(weights, (0, n_new)), penalty)
+        weights = features.drop_unused(weights)
         errors = grades.loss(features.times(weights), thresholds)[1]
     return thresholds, weights
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.llm.rows import labelled_sample
 from boxwatch.llm.toxicity import fit_toxicity
-from tests.llm.corpus import ODD_TEXTS, bag, documents, prose
+from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, word
 
 INSULTS = {0: [], 1: ["blorp", "snarg"], 2: ["grumwit", "zonk"], 3: ["vexmaw", "Krull!"]}
 
@@ -44,6 +44,16 @@ def test_four_grades_share_one_scale(spark, model):
     assert [row.toxic_probability for row in scored] == pytest.approx(1 - chances[:, 0])
 
 
+def test_every_word_of_a_wide_toxic_vocabulary_gets_a_weight(spark):
+    # Each of the 2,500 insults is made up for the test, and is the whole text of two examples.
+    insults = [f"{word(number)}x" for number in range(2500)]
+    texts = [*insults, *insults, *[""] * 5000]
+    labels = labels_of(spark, [(doc_id, int(text != "")) for doc_id, text in enumerate(texts)])
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    assert (model.weights > 0).sum() == len(insults)
+    assert [row.text for row in model.drop_toxic(documents(spark, enumerate([*insults, "fine"]))).collect()] == ["fine"]
+
+
 def test_only_toxic_rows_are_dropped(spark, model):
     long = " ".join(prose(random.Random(2), 150_000))
     clean = [*enumerate(ODD_TEXTS), (None, "same"), (None, "same"), (0, long)]
