@@ -5,36 +5,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from boxwatch.llm.batches import Columns, map_tasks, text_batches
-from boxwatch.llm.parcels import Exchange, Records, joined, opened, shipments
-from boxwatch.llm.words import is_first, mix
 
 
 def count_keys(texts: DataFrame, keys_of: Callable[[list[bytes]], np.ndarray], least: int = 1) -> DataFrame:
-    """Each `key` that `keys_of` yields at least `least` times for the column `text`, with its count `n`.
+    """Each `key` that `keys_of` yields at least `least` times for the column `text`, with its count `n`."""
 
-    Counts are added up before every shuffle, and a task holds the distinct keys of one bucket. There are at
-    least as many buckets as the texts have partitions, so these are no more than one such partition yields.
-    """
-    n_buckets = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), texts.rdd.getNumPartitions())
-
-    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+    def counts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for _, batch in text_batches(batches):
             yield np.unique(keys_of(batch), return_counts=True)
 
-    def totals(parcels: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        keys = counts = np.empty(0, np.int64)
-        for shipment in shipments(opened(parcels)):
-            keys, counts = _added(*joined([(keys, counts), shipment]))
-        yield keys[counts >= least], counts[counts >= least]
-
-    exchange = Exchange(n_buckets, lambda keys: mix(keys.view(np.uint64)) % np.uint64(n_buckets), _added)
-    parcels = exchange.parcels(texts.select("text"), counts_of)
-    return map_tasks(parcels.repartitionById(n_buckets, "bucket"), "key long, n long", totals)
-
-
-def _added(keys: np.ndarray, counts: np.ndarray) -> Records:
-    order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(is_first(keys[order]))
-    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+    counts = map_tasks(texts.select("text"), "key long, n long", counts_of)
+    return counts.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

@@ -104,7 +104,7 @@ def _members(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
 
 def _nodes(texts: DataFrame, sized: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct texts that share enough of their n-grams to link at all, each with its `first` row."""
-    shared = count_shared(texts, similarity.ngram, sized.agg(F.sum("n_shingles")).first()[0] or 0)
+    shared = count_shared(texts, similarity.ngram, sized)
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), *KEY, "doc_id")
     return (
         sized.join(shared, "doc")

@@ -1,6 +1,5 @@
 """Sets of word n-grams, and a cheap count of how many of a document's n-grams occur in others too."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,15 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import text_batches
-from boxwatch.llm.parcels import Exchange, Records, joined, opened
-from boxwatch.llm.words import LOWER_CASE, RunHashes, Words, is_first, mix, offsets, ranges, tally
+from boxwatch.llm.batches import Columns, map_tasks, text_batches
+from boxwatch.llm.words import LOWER_CASE, RunHashes, Words, is_first, offsets, ranges, tally
 
-_SHINGLES_PER_BUCKET = 1 << 20
-_FEWEST_BUCKETS = 128
+_SHINGLES_PER_PARTITION = 1 << 20
 
-# The fingerprint that stands for any shingle already known to be repeated.
-_REPEATED = 0
+# A fingerprint has so many bits more than it takes to number all shingles.
+_SPARE_BITS = 12
+_FEWEST_BITS = 39
 
 
 def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,43 +30,34 @@ def shingle_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, bounds
 
 
-def count_shared(texts: DataFrame, n: int, n_shingles: int) -> DataFrame:
+def count_shared(texts: DataFrame, n: int, sizes: DataFrame) -> DataFrame:
     """For each `doc`, an upper bound `n_shared` on the number of its shingles that another row has too.
 
-    Documents that share nothing get no row. `n_shingles`, the size of all sets together, sets the number
-    of buckets. Every shingle of the corpus is shuffled to a bucket, packed into about five bytes. Short
-    fingerprints can only make a unique shingle look shared, which happens about once in 4,000 times.
+    `sizes` has each row's `doc` and `n_shingles`, from which the shingles that occur only once are taken off.
+    So no widely shared passage is joined back to its documents. Documents that share nothing get no row.
+    Short fingerprints can only make a unique shingle look shared, which happens at most once in 4,000 times.
     """
-    n_buckets = max(_FEWEST_BUCKETS, math.ceil(n_shingles / _SHINGLES_PER_BUCKET))
+    n_shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
+    n_bits = min(max(_FEWEST_BITS, n_shingles.bit_length() + _SPARE_BITS), 64)
+    n_partitions = n_shingles // _SHINGLES_PER_PARTITION + 1
 
-    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        """A key has the bucket in its upper half and the fingerprint in its lower."""
+    def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """One row for each fingerprint of a batch, without a `doc` if it is repeated there."""
         for rows, batch in text_batches(batches):
             hashes, bounds = shingle_sets(batch, n)
-            keys = (hashes >> 32) * np.uint64(n_buckets) >> 32 << 32 | hashes.astype(np.uint32)
-            yield keys.view(np.int64), np.repeat(rows["doc"].to_numpy(), np.diff(bounds))
-
-    parcels = Exchange(n_buckets, lambda keys: keys >> 32, _salted).parcels(texts.select("doc", "text"), postings)
-    counts = parcels.groupBy("bucket").applyInArrow(_count_bucket, "doc long, n_shared long")
-    return counts.groupBy("doc").agg(F.sum("n_shared").alias("n_shared"))
-
-
-def _salted(keys: np.ndarray, docs: np.ndarray) -> Records:
-    """Two copies of a shingle are enough to tell its bucket that it is repeated.
-
-    Any further ones go to a bucket that their document picks, so that no widely shared passage overloads one.
-    """
-    order = np.argsort(keys)
-    in_order = keys[order]
-    surplus, distinct = order[2:][in_order[2:] == in_order[:-2]], in_order[is_first(in_order)]
-    keys[surplus] = distinct[mix(docs[surplus].view(np.uint64)) % np.uint64(len(distinct))] >> 32 << 32 | _REPEATED
-    return keys, docs
-
-
-def _count_bucket(parcels: pa.Table) -> pa.Table:
-    keys, docs = joined(opened(parcels.to_batches()))
-    numbered = np.sort(keys << 32 | np.arange(len(keys)))
-    first = is_first(numbered >> 32)
-    alone = first & np.append(first[1:], True) & (numbered >> 32 != _REPEATED)
-    sharing, counts = np.unique(docs[numbered[~alone].astype(np.uint32)], return_counts=True)
-    return pa.table({"doc": sharing, "n_shared": counts})
+            order = np.argsort(hashes)
+            fingerprints = (hashes[order] >> 64 - n_bits).view(np.int64)
+            starts = np.flatnonzero(is_first(fingerprints))
+            docs = np.repeat(rows["doc"].to_numpy(), np.diff(bounds))[order[starts]]
+            yield fingerprints[starts], pa.array(docs, mask=np.diff(starts, append=len(order)) > 1)
+
+    # Most shingles of a task are distinct, so aggregating them before the shuffle would only fill its memory.
+    unique = (
+        map_tasks(texts.select("doc", "text"), "fingerprint long, doc long", postings)
+        .repartition(n_partitions, "fingerprint")
+        .groupBy("fingerprint")
+        .agg(F.count("*").alias("n"), F.min("doc").alias("doc"))
+        .where((F.col("n") == 1) & F.col("doc").isNotNull())
+    )
+    terms = sizes.select("doc", "n_shingles").union(unique.select("doc", F.lit(-1)))
+    return terms.groupBy("doc").agg(F.sum("n_shingles").alias("n_shared")).where(F.col("n_shared") > 0)

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from boxwatch.llm import components, counting, parcels
+from boxwatch.llm import components, counting
 from boxwatch.llm.rows import keyed_texts
 from boxwatch.llm.shingles import count_shared
 from boxwatch.llm.words import LOWER_CASE, Words
@@ -26,24 +26,17 @@ def test_hashes_are_equal_just_for_equal_words(texts):
     assert len(set(expected)) == len(set(words.hashes())) == len(set(zip(expected, words.hashes())))
 
 
-@pytest.fixture
-def in_several_shuffles(monkeypatch):
-    monkeypatch.setattr(parcels, "_RECORDS_PER_SHIPMENT", 8)
-    monkeypatch.setattr(parcels, "_PARCELS_PER_SHIPMENT", 6)
-
-
-@pytest.mark.usefixtures("in_several_shuffles")
 def test_shared_shingles_are_counted_even_if_all_documents_have_them(spark):
     rng = random.Random(1)
     sets = {doc: {"everywhere", *prose(rng, 40)} for doc in range(-30, 30)}
     texts = keyed_texts(documents(spark, [(doc, " ".join(own)) for doc, own in sets.items()]), "doc_id", "text")
     counts = Counter(word for own in sets.values() for word in own)
     expected = [(doc, sum(counts[word] > 1 for word in own)) for doc, own in sets.items()]
-    assert bag(count_shared(texts, 1, counts.total())) == bag(expected)
+    sizes = spark.createDataFrame([(doc, len(own)) for doc, own in sets.items()], "doc long, n_shingles long")
+    assert bag(count_shared(texts, 1, sizes)) == bag(expected)
 
 
-@pytest.mark.usefixtures("in_several_shuffles")
-def test_counts_add_up_across_parcels(spark):
+def test_counts_add_up_across_tasks(spark):
     rng = random.Random(0)
     numbers = [rng.choices([-(2**63), 2**63 - 1, *range(-200, 200)], k=30) for _ in range(50)]
     docs = documents(spark, enumerate(" ".join(map(str, own)) for own in numbers))
@@ -51,6 +44,14 @@ def test_counts_add_up_across_parcels(spark):
     assert bag(counts) == bag(item for item in Counter(sum(numbers, [])).items() if item[1] >= 3)
 
 
+def test_spark_adds_up_words_and_shingles_by_their_keys(spark, capsys):
+    texts = keyed_texts(documents(spark, [(1, "two words")]), "doc_id", "text")
+    counting.count_keys(texts, lambda batch: Words(batch, LOWER_CASE).hashes().view(np.int64)).explain()
+    assert "HashAggregate(keys=[key#" in capsys.readouterr().out
+    count_shared(texts, 1, texts.selectExpr("doc", "2L AS n_shingles")).explain()
+    assert "HashAggregate(keys=[fingerprint#" in capsys.readouterr().out
+
+
 def test_components_of_chains_and_hubs_across_tasks(spark, monkeypatch, configure):
     monkeypatch.setattr(components, "_LINKS_IN_MEMORY", 200)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
