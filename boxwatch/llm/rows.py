@@ -49,6 +49,7 @@ def with_totals(
 
     A key's rows are salted by the column `spread_by`, and its totals go to the salts that are in use. Both
     sides are thus shuffled right before the join, which also lets Spark split a salt that is still too large.
+    `rows` is read twice, so store it first unless it comes out the same each time.
     """
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     per_key = salted.groupBy(keys).agg(*totals, F.expr("bit_or(shiftleft(1, salt))").alias("salts"))

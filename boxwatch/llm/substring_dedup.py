@@ -51,10 +51,11 @@ def remove_repeated_passages(
     texts = keyed_texts(docs, id_col, text_col)
     edges = map_tasks(texts.drop("doc_id"), _EDGES, partial(_edges, window=window, k=min(kmer, window)))
     with Workspace(docs.sparkSession, "substring_dedup") as work:
-        paths = work.result(_repeated_paths(edges))
-    # Both joins read the same shuffle of the texts.
-    spans = map_tasks(join_unsorted(texts, paths, KEY), _SPANS, partial(_digests, window=window))
-    cut = map_tasks(join_unsorted(texts, _verified(spans), KEY, "left"), _RESULT, _cut)
+        paths = work.step(_repeated_paths(edges))
+        # The spans depend on which texts share a batch, and a shuffle gives another order each time it is read.
+        spans = work.step(map_tasks(join_unsorted(texts, paths, KEY), _SPANS, partial(_digests, window=window)))
+        verified = work.result(_verified(spans))
+    cut = map_tasks(join_unsorted(texts, verified, KEY, "left"), _RESULT, _cut)
     return cut.withColumnRenamed("doc_id", id_col)
 
 

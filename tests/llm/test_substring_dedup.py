@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
+from boxwatch.llm import substring_dedup
 from boxwatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import bag, documents, prose, split, with_odd_rows
 
@@ -39,6 +42,19 @@ def test_exactly_the_words_of_repeated_windows_go(spark, window, kmer, vocabular
     assert bag(cut.drop("removed")) == bag(brute_force(rows, window))
 
 
+def test_the_order_in_which_a_shuffle_delivers_the_texts_changes_nothing(spark, monkeypatch):
+    digests = substring_dedup._digests
+
+    def in_any_order(batches, window):
+        singles = [batch.slice(at, 1) for batch in batches for at in range(len(batch))]
+        random.Random(TaskContext.get().taskAttemptId()).shuffle(singles)
+        return digests((pa.concat_batches(singles[at : at + 9]) for at in range(0, len(singles), 9)), window)
+
+    monkeypatch.setattr(substring_dedup, "_digests", in_any_order)
+    rows = with_odd_rows(spliced_texts(random.Random(1), 35, 2000))
+    assert bag(remove_repeated_passages(documents(spark, rows)).drop("removed")) == bag(brute_force(rows, 35))
+
+
 def test_removed_ranges_are_merged_and_case_matters(spark):
     rows = [(1, "x a b c d y a b c"), (2, "b c d"), (3, "A b c")]
     cut = {row.doc_id: row for row in remove_repeated_passages(documents(spark, rows), window=3).collect()}
