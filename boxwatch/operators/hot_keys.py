@@ -11,10 +11,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxwatch.operators.spreading import task_rows
+
 # The session setting for a fixed number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.boxwatch.hotKeyRows"
 
-# Without that setting, a key is hot if it has this many rows and fills this share of an average task.
+# Without that setting, a key is hot if it has this many rows and fills this share of an average task,
+# or has more rows than any task should get.
 _SMALLEST_HOT_KEY = 100_000
 _HOT_SHARE_OF_TASK = 0.5
 
@@ -57,18 +60,28 @@ class HotKeys:
         unlisted = min(self._parts.values()) if len(self._parts) > _MOST_HOT_KEYS else 1
         return F.when(self._fingerprint.isin(*self._parts), listed[self._fingerprint]).otherwise(unlisted)
 
+    def n_rows(self) -> int:
+        """About how many rows all keys have together."""
+        return round(self._sizes.get(None, 0))
+
     @cached_property
-    def _parts(self) -> dict[int, int]:
-        """The fingerprints of the largest hot keys, each with the number of tasks that it needs."""
-        conf = self._rows.sparkSession.conf
-        n_tasks = int(conf.get("spark.sql.shuffle.partitions"))
-        fixed_limit = self._limit or int(conf.get(HOT_KEY_ROWS, "0"))
-        share = min(1.0, _PROBED_ROWS / (fixed_limit or _SMALLEST_HOT_KEY))
+    def _fixed_limit(self) -> int:
+        return self._limit or int(self._rows.sparkSession.conf.get(HOT_KEY_ROWS, "0"))
 
+    @cached_property
+    def _sizes(self) -> dict[int | None, float]:
+        """The estimated rows of the largest keys by fingerprint, and of all keys under None."""
+        share = min(1.0, _PROBED_ROWS / (self._fixed_limit or _SMALLEST_HOT_KEY))
         probed = self._rows.select(self._keys).sample(share, seed=0).select(self._fingerprint.alias("key"))
         largest = probed.rollup("key").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 2)
-        sizes = {key: count / share for key, count in largest.collect()}
-        total = sizes.pop(None, 0)
+        return {key: count / share for key, count in largest.collect()}
 
-        limit = fixed_limit or max(_SMALLEST_HOT_KEY, total / n_tasks * _HOT_SHARE_OF_TASK)
+    @cached_property
+    def _parts(self) -> dict[int, int]:
+        """The fingerprints of the largest hot keys, each with the number of tasks that it needs."""
+        spark = self._rows.sparkSession
+        n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        sizes = {key: size for key, size in self._sizes.items() if key is not None}
+        crowding = min(self.n_rows() / n_tasks * _HOT_SHARE_OF_TASK, task_rows(spark))
+        limit = self._fixed_limit or max(_SMALLEST_HOT_KEY, crowding)
         return {key: min(math.ceil(size / limit), n_tasks) for key, size in sorted(sizes.items()) if size > limit}

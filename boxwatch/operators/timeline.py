@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from boxwatch.functions.clock import DAY, HOUR, period_number
 from boxwatch.operators.hot_keys import HotKeys
+from boxwatch.operators.spreading import by_key
 from boxwatch.sources.scratch import materialized
 
 Fold = Callable[[Column], Column]
@@ -25,14 +26,15 @@ def time_slice(rows: DataFrame) -> Column:
 
 
 class Timelines:
-    """The timelines of keys whose rows fit into one task. Time is in the column `ts`."""
+    """The timelines of keys whose rows fit into one task, with about `n_rows` in all. Time is in the column `ts`."""
 
-    def __init__(self, keys: list[str]):
+    def __init__(self, keys: list[str], n_rows: int = 0):
         self.keys = keys
+        self._n_rows = n_rows
 
     def instants(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key and instant, which is the input that the other methods need."""
-        return rows.repartition(*self.keys).groupBy(*self.keys, "ts").agg(*aggregates)
+        return by_key(rows, self.keys, self._n_rows).groupBy(*self.keys, "ts").agg(*aggregates)
 
     def segments(self, instants: DataFrame, marker: Column, folds: list[Column], backwards: bool = False) -> DataFrame:
         """Cut each timeline at the instants where `marker` is true, and aggregate the stretches between.
@@ -110,9 +112,10 @@ def along_timelines(
     rows: DataFrame, keys: list[str], compute: Callable[[DataFrame, Timelines], DataFrame]
 ) -> DataFrame:
     """Apply `compute` to the rows of ordinary keys and to those of hot keys, each with its kind of timelines."""
-    return HotKeys(rows, keys).route(
+    hot_keys = HotKeys(rows, keys)
+    return hot_keys.route(
         rows,
-        ordinary=lambda part: compute(part, Timelines(keys)),
+        ordinary=lambda part: compute(part, Timelines(keys, hot_keys.n_rows())),
         hot=lambda part: compute(part, SlicedTimelines(keys)),
     )
 

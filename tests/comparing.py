@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
@@ -18,6 +19,11 @@ def values(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows(result, column)]
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task holds."""
+    return max(values(result.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count"))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -10,11 +10,11 @@ from boxwatch.operators.hot_keys import HotKeys
 from boxwatch.operators.joins import lookup
 from boxwatch.operators.sessions import sessionize
 from boxwatch.operators.timeline import time_slice
-from boxwatch.plans import detections, rosters, visits
+from boxwatch.plans import detections, devices, rosters, visits
 from boxwatch.sources.history import History
 from boxwatch.sources.tables import Tables
-from tests.building import at
-from tests.comparing import rows, values
+from tests.building import at, status
+from tests.comparing import largest_task, rows, values
 
 
 @pytest.fixture
@@ -91,6 +91,21 @@ def test_only_keys_that_would_hold_up_a_task_are_hot(spark):
     assert rows(routed.groupBy("hot").count()) == [(False, 4_000_000), (True, 2_000_000)]
 
 
+def test_more_boxes_get_more_tasks_instead_of_larger_ones(spark, fleet, configure):
+    configure("spark.boxwatch.taskRows", "1000")
+    story = [(at(-day), "OFFLINE" if day % 2 else "READY") for day in range(10)]
+    log = [status(ts, code, device=box) for box in range(2000) for ts, code in story]
+    outages = devices.device_outages(spark, fleet(activity_log=log))
+    assert values(outages, "down_seconds") == [86_400] * 10_000
+    assert largest_task(outages) < 1000
+
+
+def test_a_key_too_large_for_a_task_is_hot_however_small_its_share(spark):
+    keyed = spark.range(40_000_000).selectExpr("IF(id < 900000, 0, id) AS key")
+    parts = spark.range(2).toDF("key").withColumn("parts", HotKeys(keyed, ["key"]).n_parts())
+    assert rows(parts) == [(0, 2), (1, 1)]
+
+
 @pytest.mark.parametrize("n_keys", [3, 1200])
 def test_a_join_that_splits_only_hot_keys_loses_and_doubles_nothing(spark, configure, n_keys):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
