@@ -12,6 +12,7 @@ from boxwatch.operators.detections import measure_cats
 from boxwatch.operators.joins import narrowed
 from boxwatch.operators.parsing import WEIGHT, is_text
 from boxwatch.operators.policy import Policy
+from boxwatch.operators.spreading import by_key
 from boxwatch.plans.periods import PERIOD_START, RUN_DATE
 from boxwatch.settings import DEFAULTS, Settings
 from boxwatch.sources.pruning import near_dates
@@ -140,14 +141,18 @@ class LiveWeightDrops(_LiveOnWeights):
     def absorb(self, rows: DataFrame, name: str) -> None:
         days = self._policy.longest_lookback
         arrived = self._tallies.append(lookback.weight_tallies(cat_readings(rows, self._tables.cats)), name)
-        touched = lookback.for_alert_dates(arrived.select("cat_id", "day").distinct(), days)
-        stale = touched.groupBy("cat_id").agg(F.collect_set("alert_date").alias("stale"))
-        is_stale = F.array_contains("stale", F.col("alert_date"))
         tallies = self._tallies.read().where(near_dates(F.col("day"), arrived.select("day"), days))
-        tallies = narrowed(tallies, arrived, ["cat_id"]).repartition("cat_id")
-        dated = lookback.for_alert_dates(tallies.join(stale, "cat_id"), days).where(is_stale)
+        tallies = narrowed(tallies, arrived, ["cat_id"])
+        # Both sides of the join get the same tasks, enough for the tallies once they are repeated for each date.
+        n_dated = tallies.count() * (days + 1)
+        touched = by_key(arrived.select("cat_id", "day").distinct(), ["cat_id"], n_dated)
+        stale_dates = F.collect_set("alert_date").alias("stale")
+        stale = lookback.for_alert_dates(touched, days).groupBy("cat_id").agg(stale_dates)
+        is_stale = F.array_contains("stale", F.col("alert_date"))
+        tallies = by_key(tallies, ["cat_id"], n_dated).join(stale, "cat_id")
+        dated = lookback.for_alert_dates(tallies, days).where(is_stale)
         drops = self._policy.attach(measure_cats(dated, self._policy)).where(rules.WEIGHT_DROP.fires())
-        judged = self._drops.read_near(arrived.select("day"), days).join(arrived, "cat_id", "left_semi")
+        judged = narrowed(self._drops.read_near(arrived.select("day"), days), arrived, ["cat_id"])
         self._drops.replace(judged.join(stale, "cat_id").where(is_stale), drops, name)
 
 

@@ -5,15 +5,16 @@ from pathlib import Path
 import pytest
 
 from boxwatch import catalog
+from boxwatch.operators.detections import measure_cats
 from boxwatch.sources.tables import Tables
 from boxwatch.streaming import results_sql
 from boxwatch.streaming.alerts import stream_alert_cooldown
 from boxwatch.streaming.boxes import LiveBoxState, LiveUnfinishedCycles
-from boxwatch.streaming.cats import LiveSilences, LiveSpikes, LiveWeightDrops
+from boxwatch.streaming.cats import LiveSilences, LiveSpikes, LiveWeightDrops, stream_weight_drops
 from boxwatch.streaming.ingest import LiveEvents
 from boxwatch.streaming.visits import LiveDurationAlerts, LiveVisits
 from tests.building import alert, at, cat, status, visit, weight, write_rows
-from tests.comparing import assert_matches_sql, rows, values
+from tests.comparing import assert_matches_sql, largest_task, rows, values
 from tests.crashing import despite_crashes
 
 STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
@@ -95,6 +96,22 @@ def test_a_late_reading_withdraws_a_weight_drop(feed):
     assert feed(LiveWeightDrops, [weight(at(-1), 12)]).isEmpty()
 
 
+def test_tallies_repeated_for_each_date_stay_within_the_size_of_a_task(spark, fleet, configure, monkeypatch):
+    sizes = []
+
+    def measure(dated, policy):
+        sizes.append(largest_task(dated))
+        return measure_cats(dated, policy)
+
+    configure("spark.boxwatch.taskRows", "300")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("boxwatch.streaming.cats.measure_cats", measure)
+    log = [weight(at(day), pounds, account=n) for n in range(400) for day, pounds in [(-6, 11), (-1, 10)]]
+    drops = stream_weight_drops(spark, fleet(activity_log=log, cats=[cat(n, account=n) for n in range(400)]))
+    assert rows(drops, "cat_id", "alert_date") == [(n, at(0).date()) for n in range(400)]
+    assert max(sizes) < 600
+
+
 def test_late_readings_close_and_withdraw_silences(feed):
     def silences(*times) -> list[tuple]:
         table = feed(LiveSilences, [weight(ts, 10) for ts in times], at(-4).date(), at(0).date())
