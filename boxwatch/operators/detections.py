@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from boxwatch.functions.clock import days_before, each_date, midnight, on_dates, period_start, utc_date
 from boxwatch.operators import lookback, rules, sessions
 from boxwatch.operators.bands import cat_readings
+from boxwatch.operators.parsing import weights
 from boxwatch.operators.policy import Policy, window_seconds
 from boxwatch.operators.rules import ALERT_COLUMNS, Rule, raise_alerts
+from boxwatch.operators.spreading import by_key
 from boxwatch.sources.scratch import materialized
 from boxwatch.sources.tables import Tables
 
@@ -109,15 +111,22 @@ def score_today(visits: DataFrame, run_date: date) -> DataFrame:
     return sessions.score_durations(visits.where(is_today), baselines, ["cat_id"])
 
 
-def daily_alerts_between(entries: DataFrame, cats: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
-    """The daily alerts of every date in a range, each as a run at the end of that date gives them.
+def dated_tallies(
+    entries: DataFrame, cats: DataFrame, first: date, last: date, days: int, *further_keys: Column, copies: int = 1
+) -> DataFrame:
+    """The weight tallies by cat, repeated for each `alert_date` of a range that looks back so many `days` on them.
 
-    The log is read and shuffled once. Its tallies are repeated for the dates that look back on
-    them only after the last shuffle.
+    They are repeated only after the last shuffle, whose tasks are sized for so many `copies` of the result.
     """
-    period = on_dates("ts", days_before(first, policy.longest_lookback), last)
-    tallies = lookback.weight_tallies(cat_readings(entries.where(period), cats)).repartition("cat_id")
-    measures = measure_cats(lookback.for_alert_dates(tallies, policy.longest_lookback, first, last), policy)
+    entries = entries.where(on_dates("ts", days_before(first, days), last))
+    tallies = lookback.weight_tallies(cat_readings(entries, cats), *further_keys)
+    n_dated = weights(entries).count() * (min(days, (last - first).days) + 1)
+    return lookback.for_alert_dates(by_key(tallies, ["cat_id"], n_dated * copies), days, first, last)
+
+
+def daily_alerts_between(entries: DataFrame, cats: DataFrame, first: date, last: date, policy: Policy) -> DataFrame:
+    """The daily alerts of every date in a range, each as a run at the end of that date gives them."""
+    measures = measure_cats(dated_tallies(entries, cats, first, last, policy.longest_lookback), policy)
     cat_dates = policy.attach(cats).withColumn("alert_date", each_date(first, last))
     measured = cat_dates.join(measures, ["cat_id", "alert_date"], "left")
     return raise_alerts(measured, rules.DAILY_RULES).select(ALERT_COLUMNS)

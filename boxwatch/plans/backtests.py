@@ -6,11 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwatch.functions.clock import days_before, each_date, on_dates, utc_date
+from boxwatch.functions.clock import each_date, utc_date
 from boxwatch.functions.stats import exceeds
-from boxwatch.operators import lookback, rules
-from boxwatch.operators.bands import cat_readings
-from boxwatch.operators.detections import Detector, daily_alerts_between, measure_cats
+from boxwatch.operators import rules
+from boxwatch.operators.detections import Detector, daily_alerts_between, dated_tallies, measure_cats
 from boxwatch.operators.policy import Policy
 from boxwatch.operators.reruns import alerts_per_run
 from boxwatch.plans.periods import FIRST_FULL_LOOKBACK, RUN_DATE
@@ -76,9 +75,8 @@ def late_data_revisions(
 ) -> DataFrame:
     """The daily alerts that entries stored after the end of the day have 'withdrawn' or 'added'."""
     tables, policy = Tables(spark, data_dir), Policy(settings)
-    entries = tables.activity_log.where(on_dates("ts", days_before(first, settings.lookback_days), last))
-    tallies = lookback.weight_tallies(cat_readings(entries, tables.cats), utc_date("fetched_at").alias("stored_on"))
-    dated = lookback.for_alert_dates(tallies.repartition("cat_id"), settings.lookback_days, first, last)
+    stored_on = utc_date("fetched_at").alias("stored_on")
+    dated = dated_tallies(tables.activity_log, tables.cats, first, last, settings.lookback_days, stored_on, copies=2)
     views = F.when(F.col("stored_on") <= F.col("alert_date"), F.lit(["timely", "final"])).otherwise(F.lit(["final"]))
     measures = policy.attach(measure_cats(dated.withColumn("view", F.explode(views)), policy, ["view"]))
 
