@@ -7,7 +7,7 @@ by floating-point error as equal.
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MILLION = 1_000_000
@@ -76,9 +76,9 @@ def moments(whole_number: str) -> list[Column]:
     return [F.count(value).alias("n"), F.sum(value).alias("total"), F.sum(value * value).alias("squares")]
 
 
-def summed_moments() -> list[Column]:
-    """Aggregates that merge rows of `moments`."""
-    return [F.sum(name).alias(name) for name in ("n", "total", "squares")]
+def summed_moments(window: WindowSpec | None = None) -> list[Column]:
+    """Aggregates that merge rows of `moments`, in a group or over a window."""
+    return [(F.sum(name).over(window) if window else F.sum(name)).alias(name) for name in ("n", "total", "squares")]
 
 
 def mean_of_moments() -> Column:

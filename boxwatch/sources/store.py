@@ -126,7 +126,7 @@ class AppendTable:
         if self._partition_by:
             # Unlike repartitioning, rebalancing also splits a date that is too large for one task.
             rows = rows.hint("rebalance", self._partition_by)
-        rows.write.parquet(folder, partitionBy=self._partition_by)
+        rows.write.parquet(folder, partitionBy=self._partition_by, compression="zstd")
 
 
 class KeyedTable:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwatch.functions import stats
-from boxwatch.functions.clock import each_date, utc_date
+from boxwatch.functions.clock import utc_date
 from boxwatch.operators import sessions
 from boxwatch.operators.bands import attribute
 from boxwatch.operators.hot_keys import HotKeys
@@ -19,8 +19,8 @@ from boxwatch.sources.tables import Tables
 from boxwatch.streaming.live import LiveTable
 
 _BOX_DAY = [*BOX, "day"]
-_ACCOUNT_DAY = ["account_id", "day"]
-_CAT_DAY = ["cat_id", "day"]
+_ACCOUNT = ["account_id"]
+_CAT_DAY = ["account_id", "cat_id", "day"]
 _BOX_SCHEMA = "account_id bigint, device_id bigint"
 _MARKS = f"{_BOX_SCHEMA}, ts timestamp, is_start boolean, is_end boolean, value double, day date"
 _DAYS = f"{_BOX_SCHEMA}, day date, has_start boolean, next_start date"
@@ -62,7 +62,7 @@ class LiveVisits(LiveTable):
         days = arrived.select(*_BOX_DAY, F.col("is_start").alias("has_start"), F.lit(True).alias("touched"))
         if self._marks.names() == {name}:
             self._days.upsert(_indexed(days), name)
-            return self._store(_dated_sessions(arrived, HotKeys(arrived, BOX)), name)
+            return self._store(_dated_sessions(arrived, HotKeys(arrived, BOX)), arrived, name)
         boxes = days.groupBy(*BOX).agg(F.min("day").alias("earliest"))
         stored = self._days.read_from(days.agg(F.min("day")).first()[0]).join(boxes, BOX)
         open_days = stored.where(F.coalesce("next_start", "earliest") >= F.col("earliest"))
@@ -70,13 +70,16 @@ class LiveVisits(LiveTable):
             self._days.replace(open_days, index, name)
             needed = index.where("needed").select(*_BOX_DAY, "stale")
             earlier = self._marks.read(without=name).where(near_dates(F.col("day"), needed.select("day")))
-            marks = arrived.unionByName(lookup(earlier, needed, _BOX_DAY, "left_semi"))
-            rebuilt = _dated_sessions(marks, HotKeys(arrived.unionByName(earlier), BOX))
-            return self._store(lookup(rebuilt, needed.where("stale"), _BOX_DAY, "left_semi"), name)
-
-    def _store(self, revised: DataFrame, name: str) -> DataFrame:
+            nearby = arrived.unionByName(earlier)
+            hot_boxes = HotKeys(nearby, BOX)
+            marks = arrived.unionByName(lookup(earlier, needed, _BOX_DAY, "left_semi", hot_keys=hot_boxes))
+            rebuilt = _dated_sessions(marks, hot_boxes)
+            revised = lookup(rebuilt, needed.where("stale"), _BOX_DAY, "left_semi", hot_keys=hot_boxes)
+            return self._store(revised, nearby, name)
+
+    def _store(self, revised: DataFrame, marks: DataFrame, name: str) -> DataFrame:
         # A session's start never goes away, but it may lose its completion to a late start.
-        visits = sessions.as_visits(revised, self._tables.accounts)
+        visits = sessions.as_visits(revised, self._tables.accounts, HotKeys(marks, _ACCOUNT))
         return self._visits.upsert(visits.withColumn("withdrawn", F.col("end_time").isNull()), name)
 
 
@@ -97,25 +100,29 @@ class LiveDurationAlerts(LiveVisits):
 
     def absorb(self, rows: DataFrame, name: str) -> None:
         days, day = self._settings.lookback_days, F.col("day")
-        with cached(self._revise_visits(rows, name).select(_ACCOUNT_DAY).distinct()) as changed:
-            nearby, accounts = near_dates(day, changed.select(day), days), changed.select("account_id").distinct()
-            touched = lookup(self._visits.read().where(nearby), accounts, ["account_id"], "left_semi")
-            raised = narrowed(self._alerts.read().where(nearby), accounts, ["account_id"])
-            stale = changed.withColumn("day", each_date(day, F.date_add(day, days))).distinct()
-            with cached(attribute(touched, self._tables.cats).drop("end_time", "weight")) as visits:
-                alerts = self._unusual(lookup(visits, stale, _ACCOUNT_DAY, "left_semi"), visits)
-                self._alerts.replace(lookup(raised, stale, _ACCOUNT_DAY, "left_semi"), alerts, name)
-
-    def _unusual(self, judged: DataFrame, visits: DataFrame) -> DataFrame:
-        """Those of the `judged` visits that stand out from the cat's `visits` on the dates before."""
-        following_dates = each_date(F.date_add("day", 1), F.date_add("day", self._settings.lookback_days))
-        baselines = (
-            sessions.duration_baselines(visits, _CAT_DAY)
-            .withColumn("day", following_dates)
-            .groupBy(*_CAT_DAY)
-            .agg(*stats.summed_moments())
-        )
-        scored = sessions.score_durations(judged, baselines, _CAT_DAY)
+        revised = self._revise_visits(rows, name)
+        changed = revised.groupBy(*_ACCOUNT).agg(F.collect_set(day).alias("changed_days"))
+        is_stale = F.exists("changed_days", lambda changed_day: F.datediff(day, changed_day).between(0, days))
+        nearby = near_dates(day, revised.select(day), days)
+        hot_accounts = HotKeys(self._marks.read().where(nearby), _ACCOUNT)
+
+        def stale(dated: DataFrame) -> DataFrame:
+            return lookup(dated, changed, _ACCOUNT, "left_semi", where=is_stale, hot_keys=hot_accounts)
+
+        touched = narrowed(self._visits.read().where(nearby), changed, _ACCOUNT)
+        raised = narrowed(self._alerts.read().where(nearby), changed, _ACCOUNT)
+        with cached(attribute(touched, self._tables.cats, hot_keys=hot_accounts).drop("end_time", "weight")) as visits:
+            self._alerts.replace(stale(raised), self._unusual(visits, stale(self._baselines(visits))), name)
+
+    def _baselines(self, visits: DataFrame) -> DataFrame:
+        """For each date on which a cat has visits, the moments of those on the dates before."""
+        in_order = Window.partitionBy("cat_id").orderBy(F.unix_date("day"))
+        before = in_order.rangeBetween(-self._settings.lookback_days, -1)
+        return sessions.duration_baselines(visits, _CAT_DAY).select(*_CAT_DAY, *stats.summed_moments(before))
+
+    def _unusual(self, visits: DataFrame, baselines: DataFrame) -> DataFrame:
+        """The visits that have one of the `baselines` and stand out from it."""
+        scored = sessions.score_durations(visits, baselines, _CAT_DAY)
         return scored.where(stats.exceeds(F.col("z_score"), self._settings.duration_stddev_multiplier))
 
 
