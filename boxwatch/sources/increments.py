@@ -2,7 +2,6 @@
 
 from collections.abc import Collection, Iterator
 from itertools import pairwise
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +45,7 @@ class Inbox:
             yield name, self._rows.append(rows, name)
         if files is not None:
             # The list is written last, and its name tells how many deliveries its files account for.
-            self._files.rewrite(files, f"{len(self._rows.names())}_{uuid4().hex}")
+            self._files.rewrite(files, f"{len(self._rows.names())}_{len(self._files.names())}")
 
     def stream(self) -> DataFrame | None:
         """The deliveries so far as a stream, if there are any."""
