@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, map_tasks, text_batches
+from boxwatch.llm.batches import Columns, lists, map_tasks, text_batches
 from boxwatch.llm.counting import count_keys
-from boxwatch.llm.rows import KEY, KEY_SCHEMA, join_unsorted, keyed_texts, text_of
+from boxwatch.llm.rows import join_unsorted, text_of
 from boxwatch.llm.words import LOWER_CASE, Numbering, Words, mix, offsets, owners, sums, tally
 from boxwatch.sources.scratch import Workspace
 
@@ -37,6 +37,9 @@ _SIEVE_SLOTS = 1 << 21
 
 _SIEVE_SHIFTS = (0, 6, 12)
 
+_COMMON_SCORES = """
+    doc_id long, n_tokens long, n_common long, logs double, gains double, key array<long>, times array<int>"""
+
 
 class _Sieve:
     """A Bloom filter that passes every `key` of a table, and the more other keys the fuller it is."""
@@ -105,27 +108,25 @@ class SuffixTreeModel:
         space with A-Z lower-cased, and one end; a null text has only that. All unknown words count as one
         more word of the vocabulary. Repeated rows and null ids are scored like any, other columns ignored.
         """
-        texts = keyed_texts(docs, id_col, text_col)
-        schema = f"doc_id long, {KEY_SCHEMA}, n_tokens long, n_left long, n_common long, logs double, gains double"
-        common = map_tasks(texts, schema, partial(_common_scores, common=self.common))
-        rare = map_tasks(texts, f"{KEY_SCHEMA}, key long, times long", partial(_rare_runs, common=self.common))
+        texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_of(text_col).alias("text"))
+        common = map_tasks(texts, _COMMON_SCORES, partial(_common_scores, common=self.common))
+        with Workspace(docs.sparkSession, "suffix_tree_scores") as work:
+            common = work.result(common.withColumn("row", F.monotonically_increasing_id()))
+        rare = common.select("row", F.inline(F.arrays_zip("key", "times")))
         # Both sides are shuffled right before the join, which lets Spark split a run that many texts have.
-        rare = join_unsorted(rare, self.runs, ["key"], "left").groupBy(KEY)
+        rare = join_unsorted(rare, self.runs, ["key"], "left").groupBy("row")
         rare = rare.agg(
-            F.sum("times").alias("n_rare"),
             F.sum(F.when(F.col("log") > 0, F.col("times")).otherwise(0)).alias("n_seen"),
-            _steady_sum("times * log", "decimal(18, 9)").alias("rare_logs"),
-            _steady_sum("times * gain", "decimal(18, 9)").alias("rare_gains"),
+            _sum_of_billionths("times * log").alias("rare_logs"),
+            _sum_of_billionths("times * gain").alias("rare_gains"),
         )
-        # Rows with the same id and text have been summed together.
-        copies = F.expr("n_rare div nullif(n_left, 0)")
-        logs = F.col("logs") + F.zeroifnull(F.col("rare_logs") / copies)
+        logs = F.col("logs") + F.zeroifnull("rare_logs")
         base = logs - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
-        score = base + F.col("gains") + F.zeroifnull(F.col("rare_gains") / copies)
-        return common.join(rare, KEY, "left").select(
+        score = base + F.col("gains") + F.zeroifnull("rare_gains")
+        return common.join(rare, "row", "left").select(
             F.col("doc_id").alias(id_col),
             "n_tokens",
-            (F.col("n_common") + F.zeroifnull(F.col("n_seen") / copies).cast("long")).alias("n_known"),
+            (F.col("n_common") + F.zeroifnull("n_seen")).alias("n_known"),
             base.alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
@@ -238,6 +239,11 @@ def _steady_sum(values: str, decimal: str) -> Column:
     return F.sum(F.expr(values).cast(decimal)).cast("double")
 
 
+def _sum_of_billionths(values: str) -> Column:
+    """As steady as a decimal sum and much cheaper, for totals as small as those of one text."""
+    return F.sum(F.rint(F.expr(values) * 1e9).cast("long")) / 1e9
+
+
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, LOWER_CASE)
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), offsets(words.counts + 1)
@@ -284,17 +290,12 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _common_scores(batches: Iterator[pa.RecordBatch], common: _Common) -> Iterator[Columns]:
+    """Each text's sums over the broadcast runs, and lists of its other runs with the times that it has each."""
     for rows, texts in text_batches(batches):
         n_tokens, keys, bounds = common.find(texts)
         numbers = common.runs.of(keys)
         logs = common.logs[numbers]
-        totals = (sums(values, bounds) for values in (numbers < 0, logs > 0, logs, common.gains[numbers]))
-        yield *rows.select(["doc_id", *KEY]).columns, n_tokens, *totals
-
-
-def _rare_runs(batches: Iterator[pa.RecordBatch], common: _Common) -> Iterator[Columns]:
-    for rows, texts in text_batches(batches):
-        _, keys, bounds = common.find(texts)
-        places = np.flatnonzero(common.runs.of(keys) < 0)
-        keys, times, bounds = tally(keys[places], np.searchsorted(places, bounds))
-        yield *rows.select(KEY).take(owners(np.diff(bounds))).columns, keys, times
+        totals = [sums(values, bounds) for values in (logs > 0, logs, common.gains[numbers])]
+        places = np.flatnonzero(numbers < 0)
+        rare, times, bounds = tally(keys[places], np.searchsorted(places, bounds))
+        yield rows["doc_id"], n_tokens, *totals, lists(rare, bounds), lists(times, bounds)

@@ -82,6 +82,21 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch):
     assert results(model) == [(*row[:3], pytest.approx(row[3], abs=1e-7)) for row in expected]
 
 
+def test_scoring_goes_through_each_text_once(spark, monkeypatch):
+    docs = documents(spark, enumerate(phrase_texts(random.Random(5), 50))).select("doc_id", "text")
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(suffix_tree_lm, "_BROADCAST_RUNS", 3)
+    scored = fit_suffix_tree(docs, max_depth=0).score(docs.mapInArrow(counted, docs.schema)).collect()
+    assert [row.n_known for row in scored] == [row.n_tokens for row in scored]
+    assert n_read.value == len(scored) == 50
+
+
 def test_independent_words_need_no_context(spark):
     rng = random.Random(3)
     texts = [" ".join(prose(rng, 2000, 8)) for _ in range(20)]
