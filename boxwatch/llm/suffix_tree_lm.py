@@ -15,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from boxwatch.llm.batches import Columns, lists, map_tasks, text_batches
 from boxwatch.llm.counting import count_keys
 from boxwatch.llm.rows import join_unsorted, text_of
-from boxwatch.llm.words import LOWER_CASE, Numbering, Words, mix, offsets, owners, sums, tally
+from boxwatch.llm.words import LOWER_CASE, Numbering, Words, is_first, mix, offsets, sums, tally
 from boxwatch.sources.scratch import Workspace
 
 # The token that ends a text. It also stands for the start, as the context of the first word.
@@ -37,6 +38,11 @@ _SIEVE_SLOTS = 1 << 21
 
 _SIEVE_SHIFTS = (0, 6, 12)
 
+# A task tallies about so many runs at once, and lists them by so many leading bits of their keys.
+_TALLIED_RUNS = 1 << 20
+_RANGE_BITS = 12
+
+_TALLIES = "key_range int, context array<long>, suffix array<long>, n array<int>"
 _COMMON_SCORES = """
     doc_id long, n_tokens long, n_common long, logs double, gains double, key array<long>, times array<int>"""
 
@@ -73,12 +79,18 @@ class _Common:
     gains: np.ndarray
 
     def find(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's number of tokens, the keys of all runs that the tree may hold, and their bounds by text."""
+        """Each text's number of tokens, the keys of all runs that the tree may hold, and their bounds by text.
+
+        The tree holds the suffix of each of its runs, so the search at a token ends with the first run that fails.
+        """
         tokens, bounds = _tokens(texts)
-        levels = [(keys, whole & self.sieve.passes(keys)) for keys, whole in _runs(tokens, bounds, self.depth)]
-        keys, passed = (np.stack(part, axis=1)[1:].ravel() for part in zip(*levels))
-        places = np.flatnonzero(passed)
-        return np.diff(bounds), keys[places], np.searchsorted(places, bounds * len(levels))
+        places, levels = np.arange(1, len(tokens) + 1), []
+        for keys, whole in _runs(tokens, bounds, self.depth):
+            places = places.compress(whole[places] & self.sieve.passes(keys[places]))
+            levels.append((places, keys[places]))
+        places, keys = map(np.concatenate, zip(*levels))
+        order = np.argsort(places, kind="stable")
+        return np.diff(bounds), keys[order], np.searchsorted(places[order], bounds + 1)
 
 
 @dataclass(frozen=True)
@@ -148,17 +160,20 @@ def fit_suffix_tree(
     with Workspace(docs.sparkSession, "suffix_tree") as work:
         vocabulary = work.step(count_keys(texts, lambda batch: _tokens(batch)[0]))
         n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-        above = vocabulary.where(F.col("n") >= _FEWEST_OCCURRENCES).withColumn("total", F.lit(n_tokens).cast("long"))
+        is_frequent = F.col("n") >= _FEWEST_OCCURRENCES
+        above = vocabulary.where(is_frequent).withColumn("total", F.lit(n_tokens).cast("long"))
         levels = []
         while len(levels) < max_depth and (frequent := _Sieve(above)).n_keys:
             counted = work.step(_counted(texts, len(levels), frequent))
             levels.append(above := work.step(_linked(counted, above)))
         retained = _retained(levels, n_tokens, work)
-        root = vocabulary.select("key", ((F.col("n") + 1) / (n_tokens + n_distinct + 1)).alias("own"))
-        parts = [vocabulary.selectExpr("key", "n", "log10(n + 1) AS log", "0D AS gain")]
-        parts += _gains(levels, retained, root, prior_weight, work)
+        words = vocabulary.selectExpr("key", "n", "log10(n + 1) AS log", "0D AS gain")
+        root = words.where(is_frequent).select("key", ((F.col("n") + 1) / (n_tokens + n_distinct + 1)).alias("own"))
+        parts = [words.where(is_frequent), *_gains(levels, retained, root, prior_weight, work)]
         by_run = reduce(DataFrame.unionByName, parts).groupBy("key")
-        runs = work.result(by_run.agg(F.max("n").alias("n"), F.max("log").alias("log"), F.sum("gain").alias("gain")))
+        summed = by_run.agg(F.max("n").alias("n"), F.max("log").alias("log"), F.sum("gain").alias("gain"))
+        # Most words are too rare to be part of a longer run, and so need no further shuffle.
+        runs = work.result(summed.unionByName(words.where(~is_frequent)))
         n_retained = tuple(contexts.count() for contexts in retained)
     return SuffixTreeModel(runs, n_tokens, n_distinct, _most_common(runs, len(levels)), n_retained)
 
@@ -166,11 +181,14 @@ def fit_suffix_tree(
 def _counted(texts: DataFrame, depth: int, frequent: _Sieve) -> DataFrame:
     """The entries below those of `depth`: each run's `key` and count `n`, its `context` and its `suffix`.
 
-    The context is the run without its last token, and the suffix the run without its first.
+    The context is the run without its last token, and the suffix the run without its first. Few runs repeat
+    within a task, so they are shuffled as lists and become rows only where they are summed.
     """
-    pairs = map_tasks(texts, "context long, suffix long", partial(_candidates, depth=depth, frequent=frequent))
-    counts = pairs.groupBy("context", "suffix").agg(F.count("*").alias("n")).where(F.col("n") >= _FEWEST_OCCURRENCES)
-    return map_tasks(counts, "key long, context long, suffix long, n long", _with_keys)
+    tallies = map_tasks(texts, _TALLIES, lambda batches: starmap(_tallied, _candidates(batches, depth, frequent)))
+    runs = tallies.repartition("key_range").select("key_range", F.inline(F.arrays_zip("context", "suffix", "n")))
+    counts = runs.groupBy("key_range", "context", "suffix").agg(F.sum("n").alias("n")).drop("key_range")
+    entries = counts.where(F.col("n") >= _FEWEST_OCCURRENCES)
+    return map_tasks(entries, "key long, context long, suffix long, n long", _with_keys)
 
 
 def _linked(counted: DataFrame, above: DataFrame) -> DataFrame:
@@ -277,11 +295,31 @@ def _extensible(usable: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarra
 
 def _candidates(batches: Iterator[pa.RecordBatch], depth: int, frequent: _Sieve) -> Iterator[Columns]:
     """Only a run whose context and whose suffix are frequent can be frequent itself."""
+    contexts, suffixes, n_held = [], [], 0
     for _, texts in text_batches(batches):
         tokens, bounds = _tokens(texts)
         *_, (keys, whole) = _runs(tokens, bounds, depth)
         places = np.flatnonzero(_extensible(whole & frequent.passes(keys), bounds, depth))
-        yield keys[places], keys[places + 1]
+        contexts.append(keys[places])
+        suffixes.append(keys[places + 1])
+        n_held += len(places)
+        if n_held >= _TALLIED_RUNS:
+            yield np.concatenate(contexts), np.concatenate(suffixes)
+            contexts, suffixes, n_held = [], [], 0
+    if n_held:
+        yield np.concatenate(contexts), np.concatenate(suffixes)
+
+
+def _tallied(contexts: np.ndarray, suffixes: np.ndarray) -> Columns:
+    """The distinct runs with their counts, as lists for each range of keys."""
+    keys = _run_keys(contexts, suffixes)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(is_first(keys[order]))
+    distinct, counts = order[firsts], np.diff(firsts, append=len(keys))
+    key_ranges = keys[distinct] >> (64 - _RANGE_BITS)
+    starts = np.flatnonzero(is_first(key_ranges))
+    bounds = np.append(starts, len(distinct))
+    return key_ranges[starts], *(lists(part, bounds) for part in (contexts[distinct], suffixes[distinct], counts))
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -3,6 +3,8 @@
 import math
 import random
 from collections import Counter
+from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
@@ -97,6 +99,35 @@ def test_scoring_goes_through_each_text_once(spark, monkeypatch):
     assert n_read.value == len(scored) == 50
 
 
+def test_runs_are_counted_exactly_without_a_shuffled_row_for_each(spark, configure):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(5000)) for _ in range(60)]
+    pairs = Counter(pair for text in texts for pair in pairwise([None, *split(text, lower=True), None]))
+    docs = documents(spark, enumerate(texts)).select("text").coalesce(2)
+    words = fit_suffix_tree(docs, max_depth=0).common.sieve
+    configure("spark.sql.adaptive.enabled", "false")
+    counted = suffix_tree_lm._counted(docs, 0, words)
+    assert sorted(row.n for row in counted.collect()) == sorted(n for n in pairs.values() if n >= 5)
+    step = counted._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    assert 0 < step.metrics().apply("shuffleRecordsWritten").value() < len(pairs) / 10
+
+
+def test_a_task_with_more_runs_than_it_tallies_at_once_loses_none(spark):
+    docs = documents(spark, enumerate(["a b " * 100_000] * 7)).select("text").coalesce(1)
+    counted = suffix_tree_lm._counted(docs, 0, fit_suffix_tree(docs, max_depth=0).common.sieve)
+    assert sorted(row.n for row in counted.collect()) == [7, 7, 699_993, 700_000]
+
+
+def test_no_run_is_looked_up_whose_suffix_is_not_in_the_tree():
+    (unknown, _), _ = suffix_tree_lm._tokens([b"new"])
+    sieve = SimpleNamespace(passes=lambda keys: keys != unknown)
+    n_tokens, _, bounds = suffix_tree_lm._Common(3, sieve, None, None, None).find([b"a b c", b"", b"a b new"])
+    assert n_tokens.tolist() == [4, 1, 4]
+    assert [end - start for start, end in pairwise(bounds)] == [2 + 3 + 4 + 4, 2, 2 + 3 + 0 + 4]
+
+
 def test_independent_words_need_no_context(spark):
     rng = random.Random(3)
     texts = [" ".join(prose(rng, 2000, 8)) for _ in range(20)]
