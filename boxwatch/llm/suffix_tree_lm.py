@@ -8,24 +8,25 @@ before it.
 
 The tree is counted, tested and smoothed as distributed tables. It ends as one gain for each run of words,
 and a text gains over the root the sum for all its runs. The most frequent runs are broadcast and the others
-joined, with the same result. Words and runs are identified by 64-bit hashes.
+shuffled to their part of the tree, with the same result. Words and runs are identified by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import starmap
+from itertools import groupby, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwatch.llm.batches import Columns, lists, map_tasks, text_batches
+from boxwatch.llm.batches import Columns, flattened, lists, map_tasks, text_batches
 from boxwatch.llm.counting import count_keys
 from boxwatch.llm.rows import join_unsorted, text_of
-from boxwatch.llm.words import LOWER_CASE, Numbering, Words, is_first, mix, offsets, sums, tally
+from boxwatch.llm.words import LOWER_CASE, Numbering, Words, is_first, mix, offsets, owners, sums, tally
 from boxwatch.sources.scratch import Workspace
 
 # The token that ends a text. It also stands for the start, as the context of the first word.
@@ -42,9 +43,16 @@ _SIEVE_SHIFTS = (0, 6, 12)
 _TALLIED_RUNS = 1 << 20
 _RANGE_BITS = 12
 
+# A text is shuffled as its place in a block of so many rows, which takes two bytes.
+_BLOCK_ROWS = 1 << 15
+
 _TALLIES = "key_range int, context array<long>, suffix array<long>, n array<int>"
 _COMMON_SCORES = """
     doc_id long, n_tokens long, n_common long, logs double, gains double, key array<long>, times array<int>"""
+_TREE = "key_range int, key array<long>, log array<double>, gain array<double>"
+_WANTED = "block long, key_range int, key array<long>, place array<short>, times array<int>"
+_FOUND = "block long, place array<short>, n_seen array<int>, logs array<long>, gains array<long>"
+_RARE_SCORES = "row long, n_seen long, rare_logs double, rare_gains double"
 
 
 class _Sieve:
@@ -124,14 +132,7 @@ class SuffixTreeModel:
         common = map_tasks(texts, _COMMON_SCORES, partial(_common_scores, common=self.common))
         with Workspace(docs.sparkSession, "suffix_tree_scores") as work:
             common = work.result(common.withColumn("row", F.monotonically_increasing_id()))
-        rare = common.select("row", F.inline(F.arrays_zip("key", "times")))
-        # Both sides are shuffled right before the join, which lets Spark split a run that many texts have.
-        rare = join_unsorted(rare, self.runs, ["key"], "left").groupBy("row")
-        rare = rare.agg(
-            F.sum(F.when(F.col("log") > 0, F.col("times")).otherwise(0)).alias("n_seen"),
-            _sum_of_billionths("times * log").alias("rare_logs"),
-            _sum_of_billionths("times * gain").alias("rare_gains"),
-        )
+        rare = _rare_scores(common.select("row", "key", "times"), self.runs)
         logs = F.col("logs") + F.zeroifnull("rare_logs")
         base = logs - F.col("n_tokens") * math.log10(self.n_tokens + self.n_distinct + 1)
         score = base + F.col("gains") + F.zeroifnull("rare_gains")
@@ -184,7 +185,8 @@ def _counted(texts: DataFrame, depth: int, frequent: _Sieve) -> DataFrame:
     The context is the run without its last token, and the suffix the run without its first. Few runs repeat
     within a task, so they are shuffled as lists and become rows only where they are summed.
     """
-    tallies = map_tasks(texts, _TALLIES, lambda batches: starmap(_tallied, _candidates(batches, depth, frequent)))
+    candidates = partial(_candidates, depth=depth, frequent=frequent)
+    tallies = map_tasks(texts, _TALLIES, lambda batches: starmap(_tallied, _gathered(candidates(batches))))
     runs = tallies.repartition("key_range").select("key_range", F.inline(F.arrays_zip("context", "suffix", "n")))
     counts = runs.groupBy("key_range", "context", "suffix").agg(F.sum("n").alias("n")).drop("key_range")
     entries = counts.where(F.col("n") >= _FEWEST_OCCURRENCES)
@@ -252,16 +254,25 @@ def _most_common(runs: DataFrame, depth: int) -> _Common:
     return _Common(depth, _Sieve(runs), Numbering(table["key"].to_numpy()), *values)
 
 
+def _rare_scores(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each `row`, the sums over the runs that it lists as `key` and `times`.
+
+    The larger the tree, the more of a text's runs lie outside the broadcast. So they never become rows: a
+    batch of texts sends at most one list to each range of keys, and gets back sums by text. The tree's runs
+    are sorted before the lists of their range, so that a task holds one range and streams the lists past it.
+    """
+    tree = map_tasks(runs.select("key", "log", "gain"), _TREE, _tree_by_range)
+    both = tree.unionByName(map_tasks(texts, _WANTED, _wanted), allowMissingColumns=True)
+    both = both.repartition("key_range").sortWithinPartitions("key_range", F.col("block").isNotNull())
+    found = map_tasks(both, _FOUND, lambda batches: starmap(_summed_by_row, _gathered(_looked_up(batches))))
+    return found.groupBy("block").applyInArrow(_block_totals, _RARE_SCORES)
+
+
 def _steady_sum(values: str, decimal: str) -> Column:
     """Decimal sums don't depend on their order."""
     return F.sum(F.expr(values).cast(decimal)).cast("double")
 
 
-def _sum_of_billionths(values: str) -> Column:
-    """As steady as a decimal sum and much cheaper, for totals as small as those of one text."""
-    return F.sum(F.rint(F.expr(values) * 1e9).cast("long")) / 1e9
-
-
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, LOWER_CASE)
     return np.insert(words.hashes().view(np.int64), words.bounds[1:], _END), offsets(words.counts + 1)
@@ -295,19 +306,24 @@ def _extensible(usable: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarra
 
 def _candidates(batches: Iterator[pa.RecordBatch], depth: int, frequent: _Sieve) -> Iterator[Columns]:
     """Only a run whose context and whose suffix are frequent can be frequent itself."""
-    contexts, suffixes, n_held = [], [], 0
     for _, texts in text_batches(batches):
         tokens, bounds = _tokens(texts)
         *_, (keys, whole) = _runs(tokens, bounds, depth)
         places = np.flatnonzero(_extensible(whole & frequent.passes(keys), bounds, depth))
-        contexts.append(keys[places])
-        suffixes.append(keys[places + 1])
-        n_held += len(places)
+        yield keys[places], keys[places + 1]
+
+
+def _gathered(parts: Iterator[Columns]) -> Iterator[Columns]:
+    """Put consecutive parts together until they have as many runs as are tallied at once."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(part)
+        n_held += len(part[0])
         if n_held >= _TALLIED_RUNS:
-            yield np.concatenate(contexts), np.concatenate(suffixes)
-            contexts, suffixes, n_held = [], [], 0
+            yield [np.concatenate(column) for column in zip(*held)]
+            held, n_held = [], 0
     if n_held:
-        yield np.concatenate(contexts), np.concatenate(suffixes)
+        yield [np.concatenate(column) for column in zip(*held)]
 
 
 def _tallied(contexts: np.ndarray, suffixes: np.ndarray) -> Columns:
@@ -316,10 +332,13 @@ def _tallied(contexts: np.ndarray, suffixes: np.ndarray) -> Columns:
     order = np.argsort(keys)
     firsts = np.flatnonzero(is_first(keys[order]))
     distinct, counts = order[firsts], np.diff(firsts, append=len(keys))
-    key_ranges = keys[distinct] >> (64 - _RANGE_BITS)
-    starts = np.flatnonzero(is_first(key_ranges))
-    bounds = np.append(starts, len(distinct))
-    return key_ranges[starts], *(lists(part, bounds) for part in (contexts[distinct], suffixes[distinct], counts))
+    return _listed(keys[distinct] >> (64 - _RANGE_BITS), contexts[distinct], suffixes[distinct], counts)
+
+
+def _listed(groups: np.ndarray, *columns: np.ndarray) -> Columns:
+    """The distinct values of the sorted `groups`, and each column as one list for each of them."""
+    starts = np.flatnonzero(is_first(groups))
+    return groups[starts], *(lists(column, np.append(starts, len(groups))) for column in columns)
 
 
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -337,3 +356,74 @@ def _common_scores(batches: Iterator[pa.RecordBatch], common: _Common) -> Iterat
         places = np.flatnonzero(numbers < 0)
         rare, times, bounds = tally(keys[places], np.searchsorted(places, bounds))
         yield rows["doc_id"], n_tokens, *totals, lists(rare, bounds), lists(times, bounds)
+
+
+def _cut(batch: pa.RecordBatch, groups: np.ndarray) -> list[pa.RecordBatch]:
+    """The parts of a batch in which `groups` stays the same."""
+    starts = np.flatnonzero(is_first(groups)).tolist()
+    return [batch[start:end] for start, end in pairwise([*starts, len(batch)])]
+
+
+def _tree_by_range(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for keys, logs, gains in _gathered([column.to_numpy() for column in batch.columns] for batch in batches):
+        yield _by_range(keys, logs, gains)
+
+
+def _by_range(keys: np.ndarray, *columns: np.ndarray) -> Columns:
+    """The ranges that the keys lie in, and the keys and each column as one list for each range."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    return _listed(keys >> (64 - _RANGE_BITS), keys, *(column[order] for column in columns))
+
+
+def _wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Regroup the runs of each batch from lists by text into lists by block and range of keys."""
+    for batch in batches:
+        for texts in _cut(batch, batch["row"].to_numpy() // _BLOCK_ROWS):
+            blocks, places = np.divmod(texts["row"].to_numpy(), _BLOCK_ROWS)
+            (keys, bounds), (times, _) = flattened(texts["key"]), flattened(texts["times"])
+            key_ranges, *columns = _by_range(keys, places.astype(np.int16).repeat(np.diff(bounds)), times)
+            yield np.full(len(key_ranges), blocks[0]), key_ranges, *columns
+
+
+def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """In each range the tree's runs come first, and have no block."""
+    parts = (part for batch in batches for part in _cut(batch, batch["key_range"].to_numpy()))
+    for _, same_range in groupby(parts, lambda part: part["key_range"][0].as_py()):
+        runs = []
+        for part in same_range:
+            if n_runs := part["block"].null_count:
+                runs.append(part[:n_runs])
+            if runs and n_runs < len(part):
+                yield _values(part[n_runs:], pa.Table.from_batches(runs))
+
+
+def _values(wanted: pa.RecordBatch, runs: pa.Table) -> Columns:
+    """Each wanted run's row, and what it adds there: known tokens, and its log and gain in billionths.
+
+    Sums of whole numbers don't depend on their order. A run that the tree lacks adds nothing.
+    """
+    (keys, bounds), (places, _), (times, _) = (flattened(wanted[name]) for name in ("key", "place", "times"))
+    numbers = pc.index_in(keys, pc.list_flatten(runs["key"])).fill_null(-1).to_numpy()
+    logs, gains = (np.append(flattened(runs[name])[0], 0)[numbers] for name in ("log", "gain"))
+    rows = wanted["block"].to_numpy()[owners(np.diff(bounds))] * _BLOCK_ROWS + places
+    return rows, times * (logs > 0), *(np.rint(times * values * 1e9).astype(np.int64) for values in (logs, gains))
+
+
+def _summed_by_row(rows: np.ndarray, *columns: np.ndarray) -> Columns:
+    """The distinct rows with their sums of each column, as lists for each block."""
+    order = np.argsort(rows)
+    firsts = np.flatnonzero(is_first(rows[order]))
+    totals = (np.add.reduceat(column[order], firsts) for column in columns)
+    return _listed(*np.divmod(rows[order[firsts]], _BLOCK_ROWS), *totals)
+
+
+def _block_totals(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = np.zeros((3, _BLOCK_ROWS), np.int64)
+    for batch in batches:
+        places, _ = flattened(batch["place"])
+        for total, name in zip(totals, ("n_seen", "logs", "gains")):
+            np.add.at(total, places, flattened(batch[name])[0].astype(np.int64))
+    places = np.flatnonzero(totals.any(axis=0))
+    rows, (n_seen, logs, gains) = key[0].as_py() * _BLOCK_ROWS + places, totals[:, places]
+    yield pa.record_batch({"row": rows, "n_seen": n_seen, "rare_logs": logs / 1e9, "rare_gains": gains / 1e9})

@@ -23,6 +23,14 @@ def phrase_texts(rng, n_texts):
     return [" ".join(rng.choices(phrases, k=rng.randint(5, 30))) for _ in range(n_texts)]
 
 
+def most_rows(step):
+    """The most rows that any step of an executed plan has made or shuffled."""
+    metrics, children = step.metrics(), step.children()
+    names = [name for name in ("numOutputRows", "shuffleRecordsWritten") if metrics.contains(name)]
+    below = [most_rows(children.apply(number)) for number in range(children.size())]
+    return max([0, *below, *(metrics.apply(name).value() for name in names)])
+
+
 def test_the_base_is_the_add_one_distribution_of_all_training_words(spark):
     rng = random.Random(1)
     texts = [" ".join(prose(rng, 40, 20) + prose(rng, 20)).title() for _ in range(30)]
@@ -84,6 +92,37 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch):
     assert results(model) == [(*row[:3], pytest.approx(row[3], abs=1e-7)) for row in expected]
 
 
+def test_runs_outside_the_broadcast_are_scored_without_a_row_for_each(spark, configure, monkeypatch):
+    rng = random.Random(7)
+    texts = [" ".join(prose(rng, 500)) for _ in range(400)]
+    docs = documents(spark, enumerate(texts))
+    monkeypatch.setattr(suffix_tree_lm, "_BROADCAST_RUNS", 0)
+    model = fit_suffix_tree(docs, max_depth=0)
+    configure("spark.sql.adaptive.enabled", "false")
+    scored = model.score(docs)
+    assert [row.n_known for row in scored.collect()] == [501] * 400
+    n_runs = sum(len(set(split(text))) for text in texts)
+    assert 0 < most_rows(scored._jdf.queryExecution().executedPlan()) < n_runs / 10
+
+
+def test_a_task_with_more_texts_and_runs_than_it_scores_at_once_loses_none(spark, configure, monkeypatch):
+    rng = random.Random(8)
+    words = [f"w{number}" for number in range(3000)]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(60))) for _ in range(40_000)]
+    counts = Counter(token for text in texts[:200] for token in [*split(text), None])
+    monkeypatch.setattr(suffix_tree_lm, "_BROADCAST_RUNS", 1)
+    monkeypatch.setattr(suffix_tree_lm, "_SIEVE_SLOTS", 1)
+    model = fit_suffix_tree(documents(spark, enumerate(texts[:200])), max_depth=0)
+    configure("spark.sql.shuffle.partitions", "1")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    scored = sorted(model.score(documents(spark, enumerate(texts)).coalesce(1)).collect())
+    seen = [[counts[token] for token in [*split(text), None]] for text in texts]
+    n_all = counts.total() + len(counts) + 1
+    assert [row.n_known for row in scored] == [sum(n > 0 for n in text) for text in seen]
+    expected = [sum(math.log10((n + 1) / n_all) for n in text) for text in seen]
+    assert [row.base_score for row in scored] == pytest.approx(expected, abs=1e-7)
+
+
 def test_scoring_goes_through_each_text_once(spark, monkeypatch):
     docs = documents(spark, enumerate(phrase_texts(random.Random(5), 50))).select("doc_id", "text")
     n_read = spark.sparkContext.accumulator(0)
